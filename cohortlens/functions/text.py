@@ -17,3 +17,12 @@ def parse_code(text: str) -> str:
     A bare cast is too lenient, because it also skips tabs, line breaks and control characters.
     """
     return rf"if({text} RLIKE r'\A *[+-]?[0-9]+ *\z', try_cast({text} AS bigint), NULL)"
+
+
+def code_key(text: str) -> str:
+    """Text that equals an id's decimal form exactly when `parse_code` would give that id.
+
+    Only text that starts with a space, sign or zero needs parsing. Nearly all codes start with another
+    digit, and those either are in decimal form already or match nothing.
+    """
+    return f"if({text} >= '1', rtrim({text}), string({parse_code(text)}))"

@@ -29,9 +29,8 @@ def stored_indicators(store: Store) -> DataFrame:
     return store.read(BULK_INDICATORS).unionByName(store.read(DIFFERENTIAL_INDICATORS))
 
 
-def append_unseen(store: Store, part: Table, offered: DataFrame, run: int | None = None) -> None:
-    """Add the offered indicators whose keys the table lacks. Repeating the call adds nothing."""
-    unseen = offered.join(stored_indicators(store), list(INDICATOR_KEY), "left_anti")
+def append_indicators(store: Store, part: Table, unseen: DataFrame, run: int | None = None) -> None:
+    """Add indicators whose keys the table lacks to one of its parts."""
     # Later stages read a few categories and recent dates; this order lets Parquet statistics skip the rest.
     store.append(part, extend(unseen, added_in_run=literal(run)).sortWithinPartitions("category", "indicator_date"))
 
@@ -68,7 +67,8 @@ def load_indicators(
 
     def load(part: Table, names: Sequence[str]) -> None:
         chosen = one_of("data_source", names)
-        append_unseen(store, part, first_source_wins(tagged.where(chosen), sources), run)
+        offered = first_source_wins(tagged.where(chosen), sources)
+        append_indicators(store, part, offered.join(stored_indicators(store), list(INDICATOR_KEY), "left_anti"), run)
         store.merge(FINISHED_LOADS, sources.where(chosen))
 
     step = sources_per_step or max(len(bulk), 1)

@@ -10,8 +10,8 @@ from cohortlens.operators.frames import extend, scalar, summarise
 from cohortlens.operators.peers import join_weekly
 from cohortlens.operators.placement import as_lookup
 from cohortlens.plans.indicators import INDICATOR_KEY
-from cohortlens.plans.network import MEASURED_TOPICS, Network
-from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS, practice_weeks
+from cohortlens.plans.network import Network
+from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS
 from cohortlens.plans.reporting import first_run_to_see, run_dates
 from cohortlens.sources.store import Store, Table
 
@@ -71,7 +71,7 @@ def add_missing_weeks(
     step = weeks_per_step or max(len(pending), 1)
     for start in range(0, len(pending), step):
         chosen = pending[start : start + step]
-        rows = _measure(network, indicators, range(chosen[0], chosen[-1] + 1)).where(one_of("week", chosen))
+        rows = network.practice_weeks(indicators, range(chosen[0], chosen[-1] + 1)).where(one_of("week", chosen))
         store.append(PRACTICE_WEEKS, _for_storage(rows, run))
     return [iso_number(week) for week in pending]
 
@@ -83,7 +83,7 @@ def restate_weeks(network: Network, store: Store, indicators: DataFrame, weeks:
     """
     if not weeks:
         return
-    after = _measure(network, indicators, weeks)
+    after = network.practice_weeks(indicators, weeks)
     before = store.read(PRACTICE_WEEKS).where(one_of("year_week", map(iso_number, weeks)))
     versions = before.alias("old").join(after.alias("new"), list(PRACTICE_WEEKS.key), "full")
     counts = [(literal(name), f"coalesce(old.{name}, 0)", f"coalesce(new.{name}, 0)") for name in COUNT_COLUMNS]
@@ -148,11 +148,7 @@ def replay_weekly_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     indicators = summarise(tagged, INDICATOR_KEY, delivery_date=first_delivery).join(
         as_lookup(first_run_to_see(runs, weeks)), "delivery_date"
     )
-    return join_weekly(_measure(network, indicators, weeks), runs).drop("week")
-
-
-def _measure(network: Network, indicators: DataFrame, weeks: range) -> DataFrame:
-    return practice_weeks(network.patient_spans(*MEASURED_TOPICS, weeks=weeks, indicators=indicators))
+    return join_weekly(network.practice_weeks(indicators, weeks), runs).drop("week")
 
 
 def _delivered_by(tagged: DataFrame, day: date) -> DataFrame:

@@ -1,5 +1,5 @@
 -- Violations of each input's key, required columns and text widths.
-UNPIVOT (
+WITH checked AS (
     SELECT 'clinical_events' AS table_name, count(*) AS row_count,
         count(*) - count(DISTINCT (data_source, practice_id, patient_id, event_date, concept_id)) AS key,
         count(*) FILTER (event_date IS NULL OR age IS NULL OR concept_id IS NULL) AS required,
@@ -29,4 +29,6 @@ UNPIVOT (
         count(*) FILTER (iso_year IS NULL OR iso_week IS NULL),
         count(*) FILTER (length(practice_id) > 6 OR length(data_source) > 100)
     FROM practice_usage
-) ON key, required, width INTO NAME check_name VALUE violations
+)
+SELECT table_name, check_name, row_count, violations
+FROM (UNPIVOT checked ON key, required, width INTO NAME check_name VALUE violations)

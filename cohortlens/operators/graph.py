@@ -1,5 +1,8 @@
 """Reachability in a directed graph that may have cycles and several paths between two nodes."""
 
+from collections.abc import Sequence
+from itertools import count, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,46 +11,40 @@ from cohortlens.operators.placement import fits_broadcast, materialise
 
 # Broadcast edges are followed this many times within one stage before duplicate paths are merged.
 _HOPS_PER_SHUFFLE = 4
-_SHUFFLES_PER_CHECKPOINT = 2
 
 
-def reachable(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
-    """Every (origin, node, distance) joined by one or more edges, at any depth.
+def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every `node` that one or more edges lead to from a group of seeds, at any depth.
 
-    `edges` has the columns `source` and `target`. `origins` has a `source` column and defaults to all
-    nodes. `distance` is the fewest edges. A node on a cycle reaches itself.
+    `edges` has the columns `source` and `target`. `seeds` has `source`; its other columns name the groups
+    and are returned with `node` and `distance`, the fewest edges. A seed on a cycle reaches itself.
     """
-    small = fits_broadcast(edges)
-    edges = edges.distinct() if small else materialise(edges.distinct())
-    start = edges if origins is None else edges.join(origins, "source", "left_semi")
-    reached = start.selectExpr("source AS origin", "target AS node", "1 AS distance")
-    depth = 1
-    while True:
-        if small:
-            for _ in range(_SHUFFLES_PER_CHECKPOINT):
-                reached = _follow_broadcast(reached, F.broadcast(edges), depth)
-                depth += _HOPS_PER_SHUFFLE
-        else:
-            reached = _follow_shuffled(reached, edges, depth)
-            depth += 1
-        reached = materialise(reached)
-        if reached.where(f"distance = {depth}").isEmpty():
+    groups = [name for name in seeds.columns if name != "source"]
+    if fits_broadcast(edges):
+        edges, follow, hops = F.broadcast(edges.distinct()), _follow_broadcast, 2 * _HOPS_PER_SHUFFLE
+    else:
+        edges, follow, hops = materialise(edges.distinct()), _follow_shuffled, 1
+    reached = seeds.join(edges, "source").selectExpr(*groups, "target AS node", "1 AS distance")
+    for depth in count(1, hops):
+        reached = materialise(follow(reached, edges, groups, depth))
+        if reached.where(f"distance = {depth + hops}").isEmpty():
             return reached
 
 
-def _follow_broadcast(reached: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
-    """Extend the nodes found at `depth` by several edges, keeping every stop on the way."""
-    paths = reached.selectExpr("*", f"if(distance = {depth}, node, NULL) AS stop_0")
-    for hop in range(_HOPS_PER_SHUFFLE):
-        step = edges.selectExpr(f"source AS stop_{hop}", f"target AS stop_{hop + 1}")
-        paths = paths.join(step, f"stop_{hop}", "left")
-    stops = ", ".join(f"stop_{hop + 1}" for hop in range(_HOPS_PER_SHUFFLE))
-    visits = paths.selectExpr("origin", "distance", f"posexplode(array(node, {stops})) AS (hops, node)")
-    return summarise(visits.where("node IS NOT NULL"), ["origin", "node"], distance="min(distance + hops)")
+def _follow_broadcast(reached: DataFrame, edges: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
+    """Extend the nodes found at `depth` by two stages of edges, keeping every stop on the way."""
+    stops = [f"stop_{hop}" for hop in range(_HOPS_PER_SHUFFLE + 1)]
+    for frontier in (depth, depth + _HOPS_PER_SHUFFLE):
+        paths = reached.selectExpr("*", f"if(distance = {frontier}, node, NULL) AS {stops[0]}")
+        for here, there in pairwise(stops):
+            paths = paths.join(edges.selectExpr(f"source AS {here}", f"target AS {there}"), here, "left")
+        visits = paths.selectExpr(*groups, "distance", f"posexplode(array(node, {', '.join(stops[1:])})) AS (hops, node)")
+        reached = summarise(visits.where("node IS NOT NULL"), [*groups, "node"], distance="min(distance + hops)")
+    return reached
 
 
-def _follow_shuffled(reached: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
+def _follow_shuffled(reached: DataFrame, edges: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
     """Extend the nodes found at `depth` by one edge."""
-    frontier = reached.where(f"distance = {depth}").selectExpr("origin", "node AS source")
-    found = frontier.join(edges, "source").selectExpr("origin", "target AS node", f"{depth + 1} AS distance")
-    return summarise(reached.unionByName(found), ["origin", "node"], distance="min(distance)")
+    frontier = reached.where(f"distance = {depth}").selectExpr(*groups, "node AS source")
+    found = frontier.join(edges, "source").selectExpr(*groups, "target AS node", f"{depth + 1} AS distance")
+    return summarise(reached.unionByName(found), [*groups, "node"], distance="min(distance)")

@@ -5,8 +5,8 @@ Nothing here aggregates the facts, so the same functions serve batch tables and
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions.expressions import first_match, literal, stack
-from cohortlens.functions.text import is_blank, label, parse_code
+from cohortlens.functions.expressions import first_match, literal, one_of
+from cohortlens.functions.text import code_key, is_blank, label
 from cohortlens.operators.frames import extend
 from cohortlens.sources.inputs import EVENTS, PATIENT, PRESCRIPTIONS, Feed
 from cohortlens.study import MAX_AGE, PREDNISOLONE, REPEAT_ISSUE, VENDOR_SYSTEM, Study
@@ -68,15 +68,13 @@ def tag_prescriptions(prescriptions: DataFrame, codes: DataFrame, coverage: Data
     Other record systems reuse the vendor's codes for other drugs, so theirs are not looked up. Repeat
     prednisolone is long-term treatment rather than a sign of an attack, so it does not count.
     """
-    routes = [
-        ("'vendor'", f"if({label('clinical_system')} = {literal(VENDOR_SYSTEM)}, rtrim(vendor_code), NULL)"),
-        ("'product'", f"string({parse_code('product_code')})"),
-    ]
+    vendor_code = f"if({label('clinical_system')} = {literal(VENDOR_SYSTEM)}, rtrim(vendor_code), NULL)"
+    routed = plausible(prescriptions, PRESCRIPTIONS, study).selectExpr("*", "explode(array('vendor', 'product')) AS route")
+    coded = extend(routed, code=f"if(route = 'vendor', {vendor_code}, {code_key('product_code')})")
+    listed = codes.where(f"code_list = 'product' OR {one_of('category', study.vendor_coded_drugs)}")
     return (
-        plausible(prescriptions, PRESCRIPTIONS, study)
-        .selectExpr(*_CARRIED, "issue_date AS indicator_date", "issue_type", stack(routes, "route", "code"))
-        .join(codes.selectExpr("code_list AS route", "code", "category"), ["route", "code"])
+        coded.join(listed.selectExpr("code_list AS route", "code", "category"), ["route", "code"])
         .where(f"category != {literal(PREDNISOLONE)} OR {label('issue_type')} != {literal(REPEAT_ISSUE)}")
         .join(coverage, ["data_source", "practice_id"])
-        .drop("code", "issue_type")
+        .selectExpr(*_CARRIED, "issue_date AS indicator_date", "route", "category")
     )

@@ -14,7 +14,7 @@ from cohortlens.operators.placement import as_lookup
 from cohortlens.plans import facts, rates, terminology, timeline
 from cohortlens.plans.exacerbations import EXACERBATION_CATEGORIES
 from cohortlens.plans.indicators import load_order, patient_days
-from cohortlens.plans.practice_weeks import PATIENT_COUNTS, patient_counts
+from cohortlens.plans.practice_weeks import PATIENT_COUNTS, largest_practice, patient_counts, practice_weeks
 from cohortlens.plans.reporting import reported_weeks
 from cohortlens.session import side_by_side
 from cohortlens.sources.inputs import Inputs
@@ -105,6 +105,11 @@ class Network:
             lists = self._code_lists.where("code_list != 'concept'")
         return as_lookup(lists.selectExpr("code_list", "category", "code"))
 
+    @cached_property
+    def max_patients(self) -> int:
+        """A number that no practice's count of patients exceeds."""
+        return largest_practice(self.inputs["registrations"])
+
     def prepare(self, *lookups: str) -> None:
         """Compute the named lookups side by side. Each is too small to keep a cluster busy alone."""
         missing = [name for name in lookups if name not in vars(self)]
@@ -171,11 +176,16 @@ class Network:
         indicators = self.tagged_facts(categories) if categories else None
         return self.patient_spans(*topics, weeks=self.weeks[-1:], indicators=indicators)
 
+    def practice_weeks(self, indicators: DataFrame, weeks: range) -> DataFrame:
+        """All measures per practice for some weeks, from stored indicators or tagged facts."""
+        spans = self.patient_spans(*MEASURED_TOPICS, weeks=weeks, indicators=indicators)
+        return practice_weeks(spans, self.max_patients)
+
     def weekly_counts(self, names: Sequence[str]) -> DataFrame:
         """Some counts of patients per `week` and practice, from only the topics that they depend on."""
         columns = {column for name in names for column in PATIENT_COUNTS[name]}
         topics = [topic for topic, provided in _COUNTED_COLUMNS.items() if provided & columns]
-        return patient_counts(self.patient_spans(*topics), names)
+        return patient_counts(self.patient_spans(*topics), names, self.max_patients)
 
     def expected_counts(self, measures: Sequence[Measure]) -> DataFrame:
         """The counts behind some measures for every fully covered practice-week; null where there are none."""
@@ -187,7 +197,8 @@ class Network:
         link = timedelta(days=self.study.hospital_link_days)
         lookback = max(self.study.exacerbation_lookback_weeks, self.study.inhaler_lookback_weeks)
         earliest, latest = first_day(weeks.start - lookback) - link, last_day(weeks.stop - 1) + link
+        timeless = one_of("category", [name for name in categories if name in CARE])
         return indicators.where(
             f"{one_of('category', categories)} AND indicator_date <= {literal(latest)} "
-            f"AND (indicator_date >= {literal(earliest)} OR {one_of('category', CARE)})"
+            f"AND (indicator_date >= {literal(earliest)} OR {timeless})"
         )

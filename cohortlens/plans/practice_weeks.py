@@ -4,10 +4,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from cohortlens.functions.counters import PackedCounters, pack_counters
 from cohortlens.functions.dates import week_columns
 from cohortlens.functions.expressions import one_of
 from cohortlens.functions.statistics import deviation_from_moments, quotient_units
-from cohortlens.operators.frames import extend
+from cohortlens.operators.frames import extend, scalar, summarise
 from cohortlens.operators.peers import others, with_week_totals
 from cohortlens.operators.placement import materialise
 from cohortlens.operators.spans import each_week, running_totals
@@ -80,16 +81,21 @@ RATIO_MOMENTS = {
 }
 
 
-def _count_amounts(names: Iterable[str]) -> dict[str, str]:
-    """What a patient span adds to each of the named counts."""
+def largest_practice(registrations: DataFrame) -> int:
+    """The most registrations that one practice has, which no count of its patients can exceed."""
+    return scalar(summarise(registrations, ["practice_id"], spells="count(*)"), "coalesce(max(spells), 0)")
+
+
+def _counters(names: Iterable[str], max_patients: int) -> PackedCounters:
     tests = {name: [one_of(column, values) for column, values in PATIENT_COUNTS[name].items()] for name in names}
-    return {name: f"int({' AND '.join(conditions) or 'true'})" for name, conditions in tests.items()}
+    return pack_counters({name: " AND ".join(parts) or "true" for name, parts in tests.items()}, max_patients)
 
 
-def patient_counts(spans: DataFrame, names: Iterable[str]) -> DataFrame:
+def patient_counts(spans: DataFrame, names: Iterable[str], max_patients: int) -> DataFrame:
     """`total_denominator` and some other `PATIENT_COUNTS`, per `week` and practice with patients."""
-    totals = running_totals(spans, ["practice_id"], _count_amounts(["total_denominator", *names]))
-    return each_week(totals.where("total_denominator > 0"))
+    amounts, counts = _counters(["total_denominator", *names], max_patients)
+    totals = running_totals(spans, ["practice_id"], amounts)
+    return extend(each_week(totals), **counts).where("total_denominator > 0")
 
 
 def with_ratio_deviations(compared: DataFrame) -> DataFrame:
@@ -105,10 +111,11 @@ def with_ratio_deviations(compared: DataFrame) -> DataFrame:
     )
 
 
-def practice_weeks(spans: DataFrame) -> DataFrame:
-    """All measures per `week` and practice, from patient spans that cover every topic."""
-    totals = running_totals(spans, ["practice_id"], {**_count_amounts(PATIENT_COUNTS), **INHALER_SUMS, **RATIO_MOMENTS})
-    weekly = each_week(materialise(totals.where("total_denominator > 0")))
+def practice_weeks(spans: DataFrame, max_patients: int) -> DataFrame:
+    """All measures per `week` and practice, from patient spans that cover every measured topic."""
+    amounts, counts = _counters(PATIENT_COUNTS, max_patients)
+    totals = materialise(running_totals(spans, ["practice_id"], {**amounts, **INHALER_SUMS, **RATIO_MOMENTS}))
+    weekly = extend(each_week(totals), **counts).where("total_denominator > 0")
     return with_ratio_deviations(with_week_totals(weekly, RATIO_MOMENTS)).selectExpr(
         "week", *week_columns(), "practice_id", *COUNT_COLUMNS, *DEVIATION_COLUMNS
     )

@@ -36,17 +36,17 @@ def hierarchy(concept_links: DataFrame) -> DataFrame:
 def ancestors(concept_links: DataFrame) -> DataFrame:
     """Every (`concept_id`, `ancestor_id`, `distance`). A concept on a cycle is its own ancestor."""
     upward = hierarchy(concept_links).selectExpr("child_id AS source", "parent_id AS target")
-    return reachable(upward).selectExpr("origin AS concept_id", "node AS ancestor_id", "distance")
+    children = upward.selectExpr("source", "source AS concept_id").distinct()
+    return reachable(upward, children).withColumnRenamed("node", "ancestor_id")
 
 
 def expand_rules(rules: DataFrame, concept_links: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
     """The distinct `concept_id` that each key's rules include and do not exclude."""
     excluded = f"{one_of('element', _EXCLUDING)} AS excluded"
     direct = rules.where(one_of("element", _ON_CONCEPT)).selectExpr(*keys, "concept_id", excluded)
-    roots = rules.where(one_of("element", _ON_DESCENDANTS)).selectExpr(*keys, "concept_id AS origin", excluded)
+    roots = rules.where(one_of("element", _ON_DESCENDANTS)).selectExpr(*keys, "concept_id AS source", excluded)
     downward = hierarchy(concept_links).selectExpr("parent_id AS source", "child_id AS target")
-    below = reachable(downward, roots.selectExpr("origin AS source"))
-    inherited = below.join(roots.distinct(), "origin").selectExpr(*keys, "node AS concept_id", "excluded")
+    inherited = reachable(downward, roots.distinct()).selectExpr(*keys, "node AS concept_id", "excluded")
     verdicts = summarise(direct.unionByName(inherited), [*keys, "concept_id"], excluded="bool_or(excluded)")
     return verdicts.where("NOT excluded").drop("excluded")
 

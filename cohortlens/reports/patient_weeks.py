@@ -23,7 +23,7 @@ def registered_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weekly denominator: everyone registered through the week and its lead-in, with sex and age."""
     network = Network.open(spark, input_dir)
     spans = registration_spans(network.inputs["registrations"], network.weeks, network.study)
-    return _weekly(spread(spans, *PATIENT), "sex", "age", f"{age_band('age')} AS age_band")
+    return _weekly(spread(spans, *PATIENT, "first_week"), "sex", "age", f"{age_band('age')} AS age_band")
 
 
 def asthma_weeks(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from cohortlens.session import shared_folder, unique_name
 from cohortlens.sources import files
 
 # Reading slows as merged batches pile up, so a table is rewritten when it has this many.
-_MAX_MERGES = 24
+MAX_MERGES = 24
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class Store:
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Insert the rows, replacing stored ones with the same merge columns. Safe to repeat."""
         self._write(table, rows, "merge")
-        if sum(batch.action == "merge" for batch in self._live_batches(table)) >= _MAX_MERGES:
+        if sum(batch.action == "merge" for batch in self._live_batches(table)) >= MAX_MERGES:
             self.replace(table, self.read(table))
 
     def folders(self, table: Table) -> list[str]:

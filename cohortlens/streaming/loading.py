@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.functions.expressions import literal
 from cohortlens.jobs.indicators import (
     DIFFERENTIAL_INDICATORS,
-    append_unseen,
+    append_indicators,
     load_indicators,
     restamp_differential,
     stored_indicators,
 )
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks
-from cohortlens.plans.indicators import DIFFERENTIAL, first_source_wins, latest_load_week
+from cohortlens.operators.keys import not_yet_stored
+from cohortlens.plans.indicators import DIFFERENTIAL, INDICATOR_KEY, first_source_wins, latest_load_week
 from cohortlens.plans.network import Network
 from cohortlens.plans.reporting import reported_weeks
 from cohortlens.sources.inputs import Inputs
@@ -33,7 +34,8 @@ def start_differential_load(network: Network, feeds: Inputs, store: Store, every
     restamp_differential(store, latest_load_week(network.weeks))
 
     def load(facts: DataFrame) -> None:
-        append_unseen(store, DIFFERENTIAL_INDICATORS, first_source_wins(facts, differential))
+        unseen = not_yet_stored(first_source_wins(facts, differential), stored_indicators(store), INDICATOR_KEY)
+        append_indicators(store, DIFFERENTIAL_INDICATORS, unseen)
 
     return start_batches(tagged, load, store, "differential_load", every)
 

@@ -120,6 +120,7 @@ class Study:
         hospital_link_days: How far either side of such a trigger a hospital contact belongs to it.
         episode_gap_days: The longest gap between two triggers of the same illness.
         inhaler_lookback_weeks: How many earlier weeks of prescribing enter a week's inhaler ratio.
+        vendor_coded_drugs: The drug classes that are looked up by vendor code as well as by product code.
         standard_population: The weight of each age band in standardised rates.
         measures: The crude rates to publish.
     """
@@ -130,6 +131,7 @@ class Study:
     hospital_link_days: int = 7
     episode_gap_days: int = 28
     inhaler_lookback_weeks: int = 0
+    vendor_coded_drugs: tuple[str, ...] = DRUG_CATEGORIES
     standard_population: Mapping[str, float] = field(default_factory=STANDARD_POPULATION.copy)
     measures: tuple[Measure, ...] = MEASURES
 

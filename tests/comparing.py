@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortlens.definitions import plain_sql
 from cohortlens.sources.inputs import SCHEMAS
 
 # An exact tie may round either way in floating point, which moves a figure by one unit of the eighth place.
@@ -39,3 +40,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in other rows"
         left, right = (rows[name].drop_null().to_numpy() for rows in (actual, expected))
         np.testing.assert_allclose(left, right, rtol=1e-10, atol=ONE_PUBLISHED_UNIT, equal_nan=False, err_msg=name)
+
+
+def defined_rows(name: str, folder: str) -> pa.Table:
+    """What the plain SQL definition of a result gives for the tables in a folder."""
+    return database(folder).sql(plain_sql(name)).to_arrow_table()
