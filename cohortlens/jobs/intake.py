@@ -116,8 +116,8 @@ def check_input_constraints(
     The offending keys and rows are kept in the store's violations table.
     """
     inputs, store = Inputs.from_folder(spark, input_dir), Store(spark, store_dir)
-    found = (extend(find_violations(inputs[name], rules), table_name=literal(name)) for name, rules in constraints.items())
-    store.replace(VIOLATIONS, union(found))
+    found = {name: find_violations(inputs[name], declared) for name, declared in constraints.items()}
+    store.replace(VIOLATIONS, union(extend(rows, table_name=literal(name)) for name, rows in found.items()))
 
     sizes = union(summarise(inputs[name], [], table_name=literal(name), row_count="count(*)") for name in constraints)
     check = ["table_name", "check_name"]

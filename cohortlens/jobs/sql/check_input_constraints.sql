@@ -25,7 +25,8 @@ WITH checked AS (
     FROM episodes
     UNION ALL
     SELECT 'practice_usage', count(*),
-        count(*) FILTER (NOT is_part_week) - count(DISTINCT (practice_id, iso_year, iso_week)) FILTER (NOT is_part_week),
+        count(*) FILTER (NOT is_part_week)
+            - count(DISTINCT (practice_id, iso_year, iso_week)) FILTER (NOT is_part_week),
         count(*) FILTER (iso_year IS NULL OR iso_week IS NULL),
         count(*) FILTER (length(practice_id) > 6 OR length(data_source) > 100)
     FROM practice_usage

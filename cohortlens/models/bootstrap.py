@@ -31,9 +31,10 @@ def resampled_ratio_bounds(
         stratum=f"pmod(xxhash64({seed}L, patient_id), ceil(patients / {stratum_size}))",
     )
     stratum = [*groups, "stratum"]
-    strata = summarise(spread(dealt, *stratum), stratum, members="sort_array(collect_list(struct(relievers, preventers)))")
+    members = "sort_array(collect_list(struct(relievers, preventers)))"
     draws = (
-        strata.selectExpr("*", "sequence(1, size(members)) AS draws", f"explode(sequence(1, {replicates})) AS replicate")
+        summarise(spread(dealt, *stratum), stratum, members=members, draws="sequence(1, int(count(*)))")
+        .selectExpr("*", f"explode(sequence(1, {replicates})) AS replicate")
         .selectExpr("*", f"xxhash64({seed}L, {', '.join(stratum)}, replicate) AS salt")
         .selectExpr(*groups, "replicate", "members", "salt", "explode(draws) AS draw")
         .selectExpr(*groups, "replicate", "members[pmod(xxhash64(salt, draw), size(members))] AS drawn")

@@ -56,7 +56,8 @@ def fit_expected(cells: DataFrame, weeks: range) -> DataFrame:
         return _scaled(practices, blocks, factors.tolist())
 
     def evaluate(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
-        sums = summarise(with_expected(log_factors), ["slot"], fitted="sum(expected)", fit="sum(observed * ln(expected))")
+        scaled = with_expected(log_factors)
+        sums = summarise(scaled, ["slot"], fitted="sum(expected)", fit="sum(observed * ln(expected))")
         by_slot = {week.slot: week for week in sums.collect()}
         return log_totals - np.log([by_slot[slot].fitted for slot in slots]), sum(by_slot[slot].fit for slot in slots)
 
@@ -71,7 +72,10 @@ def practice_week_effects(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     network = Network.open(spark, input_dir)
     cells = network.expected_counts([EXACERBATION_RATE]).selectExpr(
-        "week", "practice_id", f"{EXACERBATION_RATE.denominator} AS exposure", f"{EXACERBATION_RATE.numerator} AS observed"
+        "week",
+        "practice_id",
+        f"{EXACERBATION_RATE.denominator} AS exposure",
+        f"{EXACERBATION_RATE.numerator} AS observed",
     )
     return fit_expected(cells.where("exposure > 0"), network.weeks).selectExpr(
         f"{year_week('week')} AS year_week", "practice_id", "exposure AS asthma_patients", "observed", "expected"

@@ -13,7 +13,7 @@ def nowcast_recent_weeks(spark: SparkSession, input_dir: str, horizon_weeks: int
     network = Network.open(spark, input_dir)
     delays = delay_counts(network)
     latest = network.weeks.stop - 1
-    steps = extend(delays, age=f"{latest} - week").selectExpr("*", f"explode(sequence(0, {horizon_weeks - 1})) AS weeks_old")
+    steps = delays.selectExpr("*", f"{latest} - week AS age", f"explode(sequence(0, {horizon_weeks - 1})) AS weeks_old")
     ladder = summarise(
         steps,
         ["category", "weeks_old"],

@@ -34,8 +34,9 @@ def cluster_practices(
         assigned = extend(points, cluster="string(point)")
     else:
         vectors = points.withColumn("features", array_to_vector("point"))
-        attempts = [KMeans(k=clusters, seed=seed + start, maxIter=300, predictionCol="cluster") for start in range(starts)]
-        models = side_by_side(profiles.sparkSession, *(partial(attempt.fit, vectors) for attempt in attempts))
+        k_means = KMeans(k=clusters, maxIter=300, predictionCol="cluster")
+        attempts = [partial(k_means.fit, vectors, {k_means.seed: seed + start}) for start in range(starts)]
+        models = side_by_side(profiles.sparkSession, *attempts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     axes = range(len(features))
     centres = summarise(

@@ -23,11 +23,12 @@ def seasonal_baseline_alerts(spark: SparkSession, input_dir: str, held_out_weeks
     network = Network.open(spark, input_dir)
     amounts = {"patients": "1", **{name: f"int({name} > 0)" for name in ILLNESS_COLUMNS.values()}}
     counts = running_totals(network.patient_spans(Topic.ILLNESS), ["age_band"], amounts).where("patients > 0")
+    shares = [(literal(category), f"{name} / patients") for category, name in ILLNESS_COLUMNS.items()]
     rates = each_week(counts).selectExpr(
         "age_band",
         "week",
         f"week >= {network.weeks.stop - held_out_weeks} AS held_out",
-        stack(((literal(category), f"{name} / patients") for category, name in ILLNESS_COLUMNS.items()), "category", "rate"),
+        stack(shares, "category", "rate"),
     )
     series = ["category", "age_band"]
     elapsed = f"(week - {network.weeks.start})"

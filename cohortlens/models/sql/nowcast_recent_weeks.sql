@@ -16,7 +16,10 @@ WITH aged AS (
     FROM aged JOIN factors ON step >= weeks_old
     GROUP BY ALL
 ), seen AS (
-    SELECT category, year_week, sum(indicators)::BIGINT AS arrived FROM delays WHERE delay_weeks <= weeks_old GROUP BY ALL
+    SELECT category, year_week, sum(indicators)::BIGINT AS arrived
+    FROM delays
+    WHERE delay_weeks <= weeks_old
+    GROUP BY ALL
 )
 SELECT category, year_week, weeks_old, coalesce(arrived, 0) AS observed, growth, observed * growth AS projected
 FROM grown LEFT JOIN seen USING (category, year_week)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions.expressions import literal, stack
+from cohortlens.functions.expressions import stack
 from cohortlens.operators.frames import summarise
 
 CHECKS = ("key", "required", "width")
@@ -40,13 +40,12 @@ def find_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
         .where("violations > 0")
         .selectExpr("'key' AS check_name", f"to_json(struct({', '.join(constraints.key)})) AS record", "violations")
     )
-    too_wide = " OR ".join(f"length({name}) > {width}" for name, width in constraints.widths.items())
-    tests = {"required": any_null(constraints.required), "width": too_wide or "false"}
+    incomplete = any_null(constraints.required)
+    too_wide = " OR ".join(f"length({name}) > {width}" for name, width in constraints.widths.items()) or "false"
+    checks = stack([("'required'", incomplete), ("'width'", too_wide)], "check_name", "failed")
     malformed = (
-        rows.where(" OR ".join(tests.values()))
-        .selectExpr(
-            "struct(*) AS fields", stack(((literal(name), test) for name, test in tests.items()), "check_name", "failed")
-        )
+        rows.where(f"{incomplete} OR {too_wide}")
+        .selectExpr("struct(*) AS fields", checks)
         .where("failed")
         .selectExpr("check_name", "to_json(fields) AS record", "1L AS violations")
     )

@@ -34,11 +34,12 @@ def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def _follow_broadcast(reached: DataFrame, edges: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
     """Extend the nodes found at `depth` by two stages of edges, keeping every stop on the way."""
     stops = [f"stop_{hop}" for hop in range(_HOPS_PER_SHUFFLE + 1)]
+    each_stop = f"posexplode(array(node, {', '.join(stops[1:])})) AS (hops, node)"
     for frontier in (depth, depth + _HOPS_PER_SHUFFLE):
         paths = reached.selectExpr("*", f"if(distance = {frontier}, node, NULL) AS {stops[0]}")
         for here, there in pairwise(stops):
             paths = paths.join(edges.selectExpr(f"source AS {here}", f"target AS {there}"), here, "left")
-        visits = paths.selectExpr(*groups, "distance", f"posexplode(array(node, {', '.join(stops[1:])})) AS (hops, node)")
+        visits = paths.selectExpr(*groups, "distance", each_stop)
         reached = summarise(visits.where("node IS NOT NULL"), [*groups, "node"], distance="min(distance + hops)")
     return reached
 

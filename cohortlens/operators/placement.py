@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from cohortlens.operators.frames import scalar
-from cohortlens.session import shared_folder
+from cohortlens.session import shared_folder, task_count
 
 BROADCAST_SETTING = "spark.cohortlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -41,14 +41,9 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def task_count(rows: DataFrame) -> int:
-    """The number of shuffle partitions that the session asks for."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by the keys ahead of a step that multiplies rows.
 
     Adaptive execution sizes partitions by their input and would give such a step too few tasks.
     """
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

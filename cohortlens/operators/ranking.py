@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortlens.operators.frames import extend, over, so_far, summarise
-from cohortlens.operators.placement import as_lookup, materialise, task_count
+from cohortlens.operators.placement import as_lookup, materialise
+from cohortlens.session import task_count
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,7 +16,8 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     group out over many tasks; each numbers its own slice, and the slices' sizes give the offsets.
     Group columns must not be null.
     """
-    ordered = rows.repartitionByRange(task_count(rows), *groups, *order).sortWithinPartitions(*groups, *order)
+    sort_key = [*groups, *order]
+    ordered = rows.repartitionByRange(task_count(rows.sparkSession), *sort_key).sortWithinPartitions(*sort_key)
     # The sampled ranges must not change between the two readings, even if executors are lost.
     placed = materialise(extend(ordered, slice="spark_partition_id()", serial="monotonically_increasing_id()"))
     slices = summarise(placed, [*groups, "slice"], first_serial="min(serial)", size="count(*)").selectExpr(

@@ -69,7 +69,8 @@ def tag_prescriptions(prescriptions: DataFrame, codes: DataFrame, coverage: Data
     prednisolone is long-term treatment rather than a sign of an attack, so it does not count.
     """
     vendor_code = f"if({label('clinical_system')} = {literal(VENDOR_SYSTEM)}, rtrim(vendor_code), NULL)"
-    routed = plausible(prescriptions, PRESCRIPTIONS, study).selectExpr("*", "explode(array('vendor', 'product')) AS route")
+    valid = plausible(prescriptions, PRESCRIPTIONS, study)
+    routed = valid.selectExpr("*", "explode(array('vendor', 'product')) AS route")
     coded = extend(routed, code=f"if(route = 'vendor', {vendor_code}, {code_key('product_code')})")
     listed = codes.where(f"code_list = 'product' OR {one_of('category', study.vendor_coded_drugs)}")
     return (

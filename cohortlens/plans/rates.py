@@ -28,7 +28,9 @@ def count_columns(measures: Sequence[Measure]) -> list[str]:
     return list(dict.fromkeys(name for measure in measures for name in (measure.numerator, measure.denominator)))
 
 
-def expected_counts(weekly: DataFrame, practice_usage: DataFrame, measures: Sequence[Measure], study: Study) -> DataFrame:
+def expected_counts(
+    weekly: DataFrame, practice_usage: DataFrame, measures: Sequence[Measure], study: Study
+) -> DataFrame:
     """The measures' counts for every practice-week that a source fully covers, from the study's start.
 
     A practice without counts that week, or without an id, has nulls rather than zeros.

@@ -128,7 +128,10 @@ def care_history(days: DataFrame) -> History:
 
 def inhaler_history(days: DataFrame, study: Study) -> History:
     """Category-days of `relievers` and `preventers`; null unless a prevalent patient has both."""
-    counts = {"relievers": " + ".join(f"int({has(name)})" for name in RELIEVERS), "preventers": f"int({has(PREVENTER)})"}
+    counts = {
+        "relievers": " + ".join(f"int({has(name)})" for name in RELIEVERS),
+        "preventers": f"int({has(PREVENTER)})",
+    }
     spans = _trailing_sums(days.where(has(*INHALERS)), counts, study.inhaler_lookback_weeks)
     return History(
         _span_marks(spans.where("relievers > 0 AND preventers > 0"), "inhalers", list(counts)),

@@ -61,12 +61,32 @@ def prevalence_vs_network(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def disclosure_safe_rates(spark: SparkSession, input_dir: str, band_width: int = 6) -> DataFrame:
+    """The crude rates of practices with a key, from counts blurred so that no single patient shows.
+
+    Each count above zero becomes the middle of its band: by default 1 to 6 become 3, 7 to 12 become 9, and
+    so on. Network figures are sums of those, so subtracting one row from another uncovers nothing.
+    """
+    network = Network.open(spark, input_dir)
+    measures = network.study.measures
+    blurred = {
+        name: f"if({name} = 0, 0, ceil({name} / {band_width}) * {band_width} - {band_width // 2})"
+        for name in rates.count_columns(measures)
+    }
+    compared = rates.with_network(extend(network.expected_counts(measures), **blurred))
+    published = rates.for_publication(compared, network.inputs["practice_keys"])
+    return rates.with_rate(rates.by_scope(rates.paired_measures(published, measures))).selectExpr(
+        "year_week", "practice_key", "scope", "measure", "numerator", "denominator", "rate"
+    )
+
+
 def network_trends(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every measure for the whole network by week, with a four-week pooled rate and the rate a year before."""
     network = Network.open(spark, input_dir)
     measures = network.study.measures
     sums = {name: f"sum({name})" for name in rates.count_columns(measures)}
-    totals = summarise(network.expected_counts(measures), ["week"], practices=f"count({measures[0].denominator})", **sums)
+    with_counts = f"count({measures[0].denominator})"
+    totals = summarise(network.expected_counts(measures), ["week"], practices=with_counts, **sums)
 
     def pooled_rate(first: int, last: int) -> str:
         weeks = within(["measure"], "week", first, last)
@@ -114,8 +134,11 @@ def practice_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
         share_below="(min(position) - 1) / practices",
     )
     # A quantile is a weighted mean of the one or two rates that lie less than one position from it.
-    weights = {name: f"greatest(0, 1 - abs(position - 1 - {literal(q)} * (practices - 1)))" for name, q in _QUARTILES.items()}
-    quartiles = summarise(numbered, peers, **{name: f"sum(rate * {weight})" for name, weight in weights.items()})
+    interpolated = {
+        name: f"sum(rate * greatest(0, 1 - abs(position - 1 - {literal(share)} * (practices - 1))))"
+        for name, share in _QUARTILES.items()
+    }
+    quartiles = summarise(numbered, peers, **interpolated)
     return (
         rated.join(ties, [*peers, "rate"])
         .join(as_lookup(quartiles), peers)

@@ -52,7 +52,8 @@ def rolling_patients(summaries: DataFrame, weeks: range) -> DataFrame:
         patients="hll_union_agg(patients)",
     )
     shifted = extend(
-        quarters.selectExpr("*", "explode(sequence(0, 3)) AS quarters_ago"), week=f"week + quarters_ago * {_QUARTER_WEEKS}"
+        quarters.selectExpr("*", "explode(sequence(0, 3)) AS quarters_ago"),
+        week=f"week + quarters_ago * {_QUARTER_WEEKS}",
     )
     figures = {
         "indicators": "sum(if(quarters_ago = 0, indicators, 0))",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import last_day
+from cohortlens.functions.dates import iso_year, last_day, week_of
 from cohortlens.functions.expressions import literal, stack
 from cohortlens.functions.statistics import quotient
 from cohortlens.operators.frames import extend, over, so_far, summarise
@@ -17,9 +17,9 @@ from cohortlens.plans.exacerbations import (
     linked_triggers,
 )
 from cohortlens.plans.indicators import has
-from cohortlens.plans.network import Network
+from cohortlens.plans.network import Network, Topic
 from cohortlens.sources.inputs import PATIENT
-from cohortlens.study import INFECTIONS, REVIEW
+from cohortlens.study import HOSPITAL_CONTACTS, INFECTIONS, REVIEW, TRIGGERS
 
 
 def _last_reported_day(network: Network) -> str:
@@ -64,7 +64,7 @@ def exacerbation_person_time(spark: SparkSession, input_dir: str) -> DataFrame:
         to_date="least(to_date, make_date(calendar_year, 12, 31))",
     )
     onsets = illnesses.selectExpr("practice_id AS ill_practice", "patient_id AS ill_patient", "start_date AS onset")
-    while_at_risk = "practice_id = ill_practice AND patient_id = ill_patient AND onset >= from_date AND onset <= to_date"
+    while_at_risk = "practice_id = ill_practice AND patient_id = ill_patient AND onset BETWEEN from_date AND to_date"
     periods = summarise(
         by_year.join(onsets, F.expr(while_at_risk), "left"),
         [*PATIENT, "calendar_year", "from_date", "to_date"],
@@ -152,3 +152,24 @@ def infection_before_exacerbation(spark: SparkSession, input_dir: str, window_da
         neither="count_if(NOT recent AND NOT control)",
     )
     return extend(table, odds_ratio=quotient("recent_only", "control_only"))
+
+
+def unlinked_hospital_contacts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Asthma patients' hospital contacts with no trigger nearby, per practice, ISO year and category.
+
+    No measure counts such a contact, so a high share points to a practice that leaves attacks uncoded.
+    """
+    network = Network.open(spark, input_dir)
+    nearby = days_around(-network.study.hospital_link_days, network.study.hospital_link_days)
+    days = extend(network.patient_days(*EXACERBATION_CATEGORIES), linked=f"bool_or({has(*TRIGGERS)}) {nearby}")
+    kinds = stack([(literal(category), has(category)) for category in HOSPITAL_CONTACTS], "category", "happened")
+    contacts = days.selectExpr(*PATIENT, "linked", f"{week_of('indicator_date')} AS week", kinds).where("happened")
+    diagnosed = network.patient_spans(Topic.ASTHMA).where("prevalent")
+    counted = contacts.join(diagnosed, list(PATIENT)).where("week >= first_week AND week <= last_week")
+    return summarise(
+        extend(counted, iso_year=iso_year("week")),
+        ["practice_id", "iso_year", "category"],
+        contacts="count(*)",
+        unlinked="count_if(NOT linked)",
+        unlinked_share="count_if(NOT linked) / count(*)",
+    )

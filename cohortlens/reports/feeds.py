@@ -81,7 +81,8 @@ def registration_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
         "practice_id",
         "known",
         "exists(spells, spell -> event_date >= spell.start_date AND event_date <= spell.end_date) AS covered",
-        f"age IS NOT NULL AND (event_date < birthday OR age != {completed_years('birthday', 'event_date')}) AS wrong_age",
+        f"{completed_years('birthday', 'event_date')} AS true_age",
+        "age IS NOT NULL AND (event_date < birthday OR age != true_age) AS wrong_age",
     )
     return summarise(
         judged,

@@ -9,7 +9,7 @@ from cohortlens.operators.periods import OPEN_END, merge_periods
 from cohortlens.operators.placement import materialise
 from cohortlens.operators.ranking import number_rows
 from cohortlens.plans.cohort import asthma_episodes, each_patient_week, labelled_episodes
-from cohortlens.plans.exacerbations import days_around
+from cohortlens.plans.exacerbations import EXACERBATION_CATEGORIES, days_around, illness_episodes
 from cohortlens.plans.indicators import has
 from cohortlens.plans.network import Network, Topic
 from cohortlens.plans.smoking import status_periods
@@ -96,6 +96,46 @@ def treated_without_diagnosis(spark: SparkSession, input_dir: str, min_inhaler_d
     )
 
 
+def repeat_steroid_courses(spark: SparkSession, input_dir: str, min_courses: int = 2) -> DataFrame:
+    """Current asthma patients with `min_courses` or more prednisolone-treated exacerbations in the last year.
+
+    These are the candidates for a specialist's review. An exacerbation counts in the year of its start.
+    """
+    network = Network.open(spark, input_dir)
+    illnesses = illness_episodes(network.patient_days(*EXACERBATION_CATEGORIES), network.study)
+    end = literal(last_day(network.weeks.stop - 1))
+    courses = summarise(
+        illnesses.where(f"prednisolone_days > 0 AND start_date >= add_months({end}, -12) AND start_date <= {end}"),
+        PATIENT,
+        courses="count(*)",
+        last_course_date="max(start_date)",
+    )
+    current = network.latest_patients(Topic.ASTHMA).where("prevalent")
+    return courses.where(f"courses >= {min_courses}").join(current, list(PATIENT), "left_semi")
+
+
+def preventer_coverage(spark: SparkSession, input_dir: str, supply_days: int = 30) -> DataFrame:
+    """The share of the last 365 days on which each current asthma patient had a preventer to hand.
+
+    Prescriptions carry no quantity, so each issue is taken to last `supply_days`, without stockpiling.
+    """
+    network = Network.open(spark, input_dir)
+    days = network.patient_days(PREVENTER)
+    end = literal(last_day(network.weeks.stop - 1))
+    supplies = days.where(f"indicator_date > date_sub({end}, {364 + supply_days})").selectExpr(
+        *PATIENT,
+        f"greatest(indicator_date, date_sub({end}, 364)) AS start_date",
+        f"least(date_add(indicator_date, {supply_days - 1}), {end}) AS end_date",
+    )
+    covered = summarise(merge_periods(supplies, PATIENT), PATIENT, days="sum(datediff(end_date, start_date) + 1)")
+    return (
+        network.latest_patients(Topic.ASTHMA)
+        .where("prevalent")
+        .join(covered, list(PATIENT), "left")
+        .selectExpr(*PATIENT, "coalesce(days, 0) AS covered_days", "covered_days / 365 AS covered_share")
+    )
+
+
 def audit_sample(spark: SparkSession, input_dir: str, size: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable simple random sample of each practice's current asthma patients, with weights.
 
@@ -104,10 +144,11 @@ def audit_sample(spark: SparkSession, input_dir: str, size: int = 10, seed: int
     """
     patients = Network.open(spark, input_dir).latest_patients(Topic.ASTHMA).where("prevalent")
     eligible = materialise(patients.selectExpr(*PATIENT))
+    practices = summarise(eligible, ["practice_id"], eligible="count(*)", weight=f"count(*) / least(count(*), {size})")
     draw_order = f"xxhash64({seed}L, practice_id, patient_id), patient_id"
     return (
         extend(eligible, draw_number=f"row_number() {over(['practice_id'], draw_order)}")
         .where(f"draw_number <= {size}")
-        .join(summarise(eligible, ["practice_id"], eligible="count(*)"), "practice_id")
-        .selectExpr("practice_id", "draw_number", "patient_id", "eligible", f"eligible / least(eligible, {size}) AS weight")
+        .join(practices, "practice_id")
+        .selectExpr("practice_id", "draw_number", "patient_id", "eligible", "weight")
     )

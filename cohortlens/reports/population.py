@@ -66,7 +66,8 @@ def risk_group_prevalence(spark: SparkSession, input_dir: str) -> DataFrame:
 def annual_infection_dataset(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store and return each practice's respiratory infections by ISO year, with and without asthma."""
     spans = Network.open(spark, input_dir).patient_spans(Topic.ASTHMA, Topic.ILLNESS)
-    in_years = spans.selectExpr("*", f"explode(sequence({iso_year('first_week')}, {iso_year('last_week')})) AS iso_year")
+    years = f"sequence({iso_year('first_week')}, {iso_year('last_week')})"
+    in_years = spans.selectExpr("*", f"explode({years}) AS iso_year")
     year_start, next_year_start = week_from_iso("iso_year", "1"), week_from_iso("(iso_year + 1)", "1")
     group = ["iso_year", "practice_id", "has_asthma"]
     days = [ILLNESS_COLUMNS[category] for category in INFECTIONS]
@@ -88,3 +89,31 @@ def annual_infection_dataset(spark: SparkSession, input_dir: str, store_dir: str
     store = Store(spark, store_dir)
     store.replace(ANNUAL_INFECTIONS, yearly)
     return store.read(ANNUAL_INFECTIONS)
+
+
+def prevalence_flows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Why each practice's count of asthma patients differs from the week before.
+
+    Patients joined or left the denominator with asthma, or were diagnosed or resolved while in it.
+    Weeks without any such move have no row.
+    """
+    network = Network.open(spark, input_dir)
+    weeks = network.weeks
+    spans = network.patient_spans(Topic.ASTHMA)
+    # Each span says what held from its first week on and until its last. Null stands for not registered.
+    ends = [("first_week", "NULL", "prevalent"), ("last_week + 1", "prevalent", "NULL")]
+    changes = summarise(
+        spans.selectExpr(*PATIENT, stack(ends, "week", "had_asthma", "has_asthma")),
+        [*PATIENT, "week"],
+        had_asthma="max(had_asthma)",
+        has_asthma="max(has_asthma)",
+    ).where(f"week > {weeks.start} AND week < {weeks.stop} AND (had_asthma IS TRUE) != (has_asthma IS TRUE)")
+    return summarise(
+        extend(changes, year_week=year_week("week")),
+        ["year_week", "practice_id"],
+        joined="count_if(had_asthma IS NULL)",
+        diagnosed="count_if(NOT had_asthma)",
+        resolved="count_if(NOT has_asthma)",
+        left_practice="count_if(has_asthma IS NULL)",
+        net_change="count_if(has_asthma) - count_if(had_asthma)",
+    )

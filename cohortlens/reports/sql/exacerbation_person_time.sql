@@ -14,5 +14,6 @@ SELECT d.practice_id, year(day)::INTEGER AS calendar_year, count(DISTINCT d.pati
 FROM diagnosed d
 SEMI JOIN registrations r ON r.practice_id = d.practice_id AND r.patient_id = d.patient_id
     AND day BETWEEN r.start_date AND coalesce(r.end_date, DATE '9999-12-31')
-LEFT JOIN exacerbation_episodes x ON x.practice_id = d.practice_id AND x.patient_id = d.patient_id AND x.start_date = day
+LEFT JOIN exacerbation_episodes x ON x.practice_id = d.practice_id AND x.patient_id = d.patient_id
+    AND x.start_date = day
 GROUP BY d.practice_id, calendar_year

@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Results do not depend on any of these, so the library also runs in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -37,12 +39,28 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
     return context.getCheckpointDir()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot choose, such as for a stream's state.
+
+    That is the number the session was given, else one per core and on a cluster no fewer than Spark's default.
+    """
+    given = [spark.conf.get(name, None) for name in (PARTITIONS_SETTING, _INITIAL_PARTITIONS_SETTING)]
+    if any(given):
+        return max(int(number) for number in given if number)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def unique_name(purpose: str) -> str:
     """A folder name that no other run uses."""
     return f"{purpose}-{uuid.uuid4().hex}"

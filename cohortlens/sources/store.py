@@ -8,6 +8,7 @@ Nothing is ever deleted here; `Store.superseded` tells housekeeping what may go.
 writer at a time.
 """
 
+import logging
 import re
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from cohortlens.operators.frames import summarise
 from cohortlens.session import shared_folder, unique_name
 from cohortlens.sources import files
 
+logger = logging.getLogger(__name__)
+
 # Reading slows as merged batches pile up, so a table is rewritten when it has this many.
 MAX_MERGES = 24
 
@@ -93,7 +96,8 @@ class Store:
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that are not part of the table: older versions, and writes that never finished."""
-        return sorted({self._folder(table, number) for number in self._folder_numbers(table)} - set(self.folders(table)))
+        written = [self._folder(table, number) for number in self._folder_numbers(table)]
+        return sorted(set(written) - set(self.folders(table)))
 
     def _write(self, table: Table, rows: DataFrame, action: str) -> None:
         batch = _Batch(max(self._folder_numbers(table), default=0) + 1, action)
@@ -103,6 +107,7 @@ class Store:
         if table.key:
             require_key(self._scan(table, [batch]), table.key, table.name)
         files.touch(self.spark, f"{folder}/_{action}.done")
+        logger.info("%s: %s from %s", table.name, action, folder)
 
     def _scan(self, table: Table, batches: list[_Batch]) -> DataFrame:
         schema = f"{table.schema}, batch int"

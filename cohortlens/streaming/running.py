@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortlens.operators.frames import extend, summarise
-from cohortlens.session import temporary_settings
+from cohortlens.session import PARTITIONS_SETTING, task_count, temporary_settings
 from cohortlens.sources.store import Store, Table
 
 _STATE_SETTINGS = {
@@ -39,7 +39,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     caught up.
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(store.spark, _STATE_SETTINGS):
+    with temporary_settings(store.spark, {**_STATE_SETTINGS, PARTITIONS_SETTING: str(task_count(store.spark))}):
         return triggered.option("checkpointLocation", store.path(f"progress/{name}")).start()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.operators.frames import summarise
+from cohortlens.operators.frames import extend, summarise
 from cohortlens.plans.smoking import RANKS, ranked_records, settled_status
 from cohortlens.sources.inputs import PATIENT, Inputs
 from cohortlens.sources.store import Store, Table
@@ -33,7 +33,7 @@ def start_smoking_status(feeds: Inputs, store: Store, every: str | None = None)
         ever_active=f"bool_or(rank = {RANKS[ACTIVE_SMOKER]})",
     )
     status = settled_status("-latest.precedence", "(ever_active OR size(days) > size(non_smoker_days))")
-    current = state.selectExpr(*PATIENT, "latest.status_date", "size(days) AS recorded_days", f"{status} AS smoking_status")
+    current = extend(state, status_date="latest.status_date", recorded_days="size(days)", smoking_status=status)
     return start_merging(current, store, SMOKING_STATUS, every)
 
 

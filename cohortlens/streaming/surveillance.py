@@ -26,7 +26,8 @@ TRIGGER_WINDOWS = Table(
 )
 HOSPITAL_ALERTS = Table(
     "hospital_alerts",
-    "practice_id string, patient_id bigint, issue_date date, hospital_date date, hospital_category string, days_apart int",
+    """practice_id string, patient_id bigint, issue_date date, hospital_date date, hospital_category string,
+    days_apart int""",
 )
 
 
@@ -53,8 +54,8 @@ def start_trigger_windows(network: Network, feeds: Inputs, store: Store, every:
         "*", f"explode(sequence(0, {network.study.exacerbation_lookback_weeks})) AS weeks_later"
     )
     # A trigger is a sighting of its patient under its own category and, with a null, under either.
-    week = f"{week_of('indicator_date')} + weeks_later"
-    sightings = served.selectExpr(f"{monday(week)} AS week_start", *PATIENT, "explode(array(category, NULL)) AS category")
+    start = monday(f"{week_of('indicator_date')} + weeks_later")
+    sightings = served.selectExpr(f"{start} AS week_start", *PATIENT, "explode(array(category, NULL)) AS category")
     counts = summarise(
         first_arrivals(sightings, [*group, "patient_id", "category"]),
         group,
@@ -77,11 +78,12 @@ def start_hospital_alerts(network: Network, feeds: Inputs, store: Store, every:
         network.tagged_facts([PREDNISOLONE, *HOSPITAL_CONTACTS], feeds), is_issue=f"category = {literal(PREDNISOLONE)}"
     )
     first, last = (week_of(f"date_add(indicator_date, if(is_issue, 0, {days}))") for days in (-link_days, link_days))
+    contact = "struct(indicator_date AS hospital_date, category AS hospital_category)"
     neighbourhoods = summarise(
         facts.selectExpr("*", f"explode(sequence({first}, {last})) AS issue_week"),
         [*PATIENT, "issue_week"],
         issues="collect_set(if(is_issue, indicator_date, NULL))",
-        contacts="collect_set(if(is_issue, NULL, struct(indicator_date AS hospital_date, category AS hospital_category)))",
+        contacts=f"collect_set(if(is_issue, NULL, {contact}))",
     )
     alerts = (
         neighbourhoods.selectExpr(*PATIENT, "contacts", "explode(issues) AS issue_date")

@@ -45,7 +45,11 @@ def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
 def plain_network(practices: Iterable[str] = ("A",), last_week: int = 12) -> Tables:
     """One code per category, and practices without patients that three sources cover in early 2019."""
     runs = [{"script": "PracticeUsage", "end_time": datetime(2020, 1, 1, tzinfo=UTC)}]
-    sources = [("bulk_a", "Bulk", 201908, None), ("bulk_b", "Bulk", 201908, None), ("daily", "Differential", None, runs)]
+    sources = [
+        ("bulk_a", "Bulk", 201908, None),
+        ("bulk_b", "Bulk", 201908, None),
+        ("daily", "Differential", None, runs),
+    ]
     tables = {name: [] for name in SCHEMAS} | {"data_sources": sources}
     for number, category in enumerate(CATEGORIES):
         if category in CLINICAL_CATEGORIES:
@@ -139,11 +143,13 @@ def awkward_rows(seed: int) -> Tables:
     for _ in range(25):
         tables["concept_links"].append((pick(concepts[23:]), pick(concepts[9:]), rarely("is_a", "IS_A", "replaced_by")))
         category = rarely(pick(CLINICAL_CATEGORIES), "Gout", "asthmareview")
-        tables["code_rules"].append((rng.randint(0, 99), category, pick(elements), rarely(pick(concepts[9:]), None, 0), None, None))
+        rule = rng.randint(0, 99), category, pick(elements), rarely(pick(concepts[9:]), None, 0), None, None
+        tables["code_rules"].append(rule)
     for _ in range(10):
         tables["concept_links"].append((pick(products), rng.randint(9, 13), "has_ingredient"))
-        tables["code_rules"].append((7, pick(DRUG_CATEGORIES), "vendor", None, pick(vendor_codes), pick([None, "b", "B"])))
-    terms = ["", "a", "Z", "é", "￿", "😀", "two\nlines ", "x" * 256]
+        rule = 7, pick(DRUG_CATEGORIES), "vendor", None, pick(vendor_codes), pick([None, "b", "B"])
+        tables["code_rules"].append(rule)
+    terms = ["", "a", "Z", "é", "\uffff", "😀", "two\nlines ", "x" * 256]
     tables["concept_terms"] = [
         (pick(concepts + products), pick(["preferred", "synonym", "other"]), pick(terms)) for _ in range(70)
     ]

@@ -73,7 +73,8 @@ def test_frequent_concepts(spark, folder):
         FROM clinical_events WHERE concept_id IS NOT NULL GROUP BY 1, 2"""
     ).fetchall()
     found = set(map(tuple, estimates.frequent_concepts(spark, folder).collect()))
-    assert {row for row in exact if row[3] >= 0.005 * row[2]} <= found <= {row for row in exact if row[3] >= 0.004 * row[2]}
+    required, allowed = ({row for row in exact if row[3] >= share * row[2]} for share in (0.005, 0.004))
+    assert required <= found <= allowed
 
 
 def test_audit_samples_come_from_the_latest_weeks_asthma_patients(spark, awkward_dir):
@@ -92,8 +93,9 @@ def test_audit_samples_come_from_the_latest_weeks_asthma_patients(spark, awkward
 def test_audit_samples_are_even_and_repeatable(spark, tmp_path):
     practices = [f"P{number}" for number in range(100)]
     tables = plain_network(practices, last_week=1)
-    tables["registrations"] = [registration(patient, practice=practice) for practice in practices for patient in range(40)]
-    tables["episodes"] = [episode(patient, practice=practice) for practice in practices for patient in range(40)]
+    for practice in practices:
+        tables["registrations"] += [registration(patient, practice=practice) for patient in range(40)]
+        tables["episodes"] += [episode(patient, practice=practice) for patient in range(40)]
     sample = audit_sample(spark, write_tables(tmp_path / "forward", tables)).toArrow()
     times_drawn = Counter(sample["patient_id"].to_pylist())
     assert all(abs(times_drawn[patient] - 25) < 4 * sqrt(100 * 0.25 * 0.75) for patient in range(40))

@@ -20,7 +20,8 @@ def evaluate(spark, rows, ddl, *expressions):
 
 
 def test_weeks_agree_with_the_iso_calendar(spark):
-    days = [date(year, 12, 20) + timedelta(offset) for year in (1, 1899, 1969, *range(2014, 2028)) for offset in range(25)]
+    years = (1, 1899, 1969, *range(2014, 2028))
+    days = [date(year, 12, 20) + timedelta(offset) for year in years for offset in range(25)]
     week = dates.week_of("day")
     actual = evaluate(spark, zip(days), "day date", week, *dates.week_columns(week))
     for one, (number, year_week, year, iso_week, start, end) in zip(days, actual, strict=True):
@@ -45,7 +46,8 @@ def test_week_caption(spark):
 
 def test_a_leap_day_birthday_falls_on_1_march_in_other_years(spark):
     rows = [(day("2016-02-29"), day(text)) for text in ("2017-02-28", "2017-03-01", "2020-02-28", "2020-02-29")]
-    assert evaluate(spark, rows, "born date, day date", dates.completed_years("born", "day")) == [(0,), (1,), (3,), (4,)]
+    ages = evaluate(spark, rows, "born date, day date", dates.completed_years("born", "day"))
+    assert ages == [(0,), (1,), (3,), (4,)]
     birthdays = evaluate(spark, rows[:1], "born date, day date", *(dates.anniversary("born", age) for age in (1, 4)))
     assert birthdays == [(day("2017-03-01"), day("2020-02-29"))]
 
@@ -55,7 +57,9 @@ def test_events_count_from_a_year_before_the_study():
     assert Study(start=day("2020-02-29")).events_start == day("2019-02-28")
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${spark.app.name}", "é\n", "", None, True, -3, 0.1, date.max])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "${spark.app.name}", "é\n", "", None, True, -3, 0.1, date.max]
+)
 def test_literals_survive_the_trip_through_sql(spark, value):
     assert evaluate(spark, [(1,)], "id int", literal(value)) == [(value,)]
 
@@ -66,11 +70,13 @@ def test_lookups_fall_back_to_their_default(spark):
 
 
 def test_labels_lose_case_and_trailing_spaces_only(spark):
-    assert evaluate(spark, [("Asthma  ",), (" Asthma\t",)], "text string", label("text")) == [("asthma",), (" asthma\t",)]
+    labels = evaluate(spark, [("Asthma  ",), (" Asthma\t",)], "text string", label("text"))
+    assert labels == [("asthma",), (" asthma\t",)]
 
 
 def test_codes_are_signed_ascii_digits(spark):
-    readable = {"12": 12, " 012 ": 12, "12 ": 12, "+12": 12, "-12": -12, "-0": 0, "0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1}
+    readable = {"12": 12, " 012 ": 12, "12 ": 12, "+12": 12, "-12": -12, "-0": 0}
+    readable |= {"0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1}
     unreadable = ["12.0", "1e3", "12\n", "\t12", "1 2", "١٢", "+", "+-1", "", None, str(2**63)]
     actual = evaluate(spark, zip([*readable, *unreadable]), "code string", parse_code("code"), code_key("code"))
     assert actual[: len(readable)] == [(value, str(value)) for value in readable.values()]
@@ -106,7 +112,8 @@ def test_deviation_from_moments_is_exact_even_for_huge_samples(spark):
         (0, 0, 0),
     ]
     rows = [(count, Decimal(total), Decimal(squares)) for count, total, squares in samples]
-    actual = evaluate(spark, rows, "n bigint, s decimal(22, 0), q decimal(38, 0)", deviation_from_moments("n", "s", "q"))
+    moments = "n bigint, s decimal(22, 0), q decimal(38, 0)"
+    actual = evaluate(spark, rows, moments, deviation_from_moments("n", "s", "q"))
     assert actual == [(round(statistics.stdev(units) / 1e8, 8),), (0,), (None,), (None,)]
 
 

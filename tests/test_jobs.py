@@ -44,7 +44,8 @@ def test_a_load_stopped_twice_ends_like_an_unbroken_one(network, store, awkward_
     bulk_folders = store.folders(BULK_INDICATORS)
     load()
     assert store.folders(BULK_INDICATORS) == bulk_folders
-    assert_same_rows(stored_indicators(store).drop("added_in_run"), defined_rows("load_patient_indicators", awkward_dir))
+    loaded = stored_indicators(store).drop("added_in_run")
+    assert_same_rows(loaded, defined_rows("load_patient_indicators", awkward_dir))
 
 
 def test_a_third_load_changes_nothing(spark, network, store, awkward_dir):
@@ -97,7 +98,8 @@ def test_a_stopped_refresh_restarts_and_further_measures_leave_the_others_alone(
     with stopped_at(PRACTICE_WEEKS, finished=True):
         run_weekly_refresh(spark, awkward_dir, store.folder)
     assert not store.holds(RATES)
-    assert_same_rows(run_weekly_refresh(spark, awkward_dir, store.folder), defined_rows("run_weekly_refresh", awkward_dir))
+    summary = run_weekly_refresh(spark, awkward_dir, store.folder)
+    assert_same_rows(summary, defined_rows("run_weekly_refresh", awkward_dir))
     assert len(store.folders(PRACTICE_WEEKS)) == len(store.folders(BULK_INDICATORS)) == 1
     assert_same_rows(store.read(RATIOS), defined_rows("publish_ratios", awkward_dir))
     standard = store.read(RATES)

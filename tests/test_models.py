@@ -22,7 +22,8 @@ def large_dir(data_dir):
 
 def is_near_the_plain_bootstrap(row, counts):
     draws = counts[np.random.default_rng(0).integers(len(counts), size=(10_000, len(counts)))].sum(axis=1)
-    lowest, low, high, highest = np.quantile(draws[:, 0] / draws[:, 1], [0.005, 0.06, 0.94, 0.995], method="inverted_cdf")
+    ratios = draws[:, 0] / draws[:, 1]
+    lowest, low, high, highest = np.quantile(ratios, [0.005, 0.06, 0.94, 0.995], method="inverted_cdf")
     return lowest <= row.lci <= low and high <= row.uci <= highest
 
 
@@ -58,9 +59,11 @@ def test_risk_model_ranks_held_out_patients_at_least_as_well_as_their_past_trigg
     for name in ("asthma_weeks", "reporting_weeks", "hospital_links"):
         connection.register(name, defined_rows(name, large_dir))
     expected = connection.sql(
-        """SELECT practice_id, patient_id, count(*) FILTER (week_end - trigger_date BETWEEN 0 AND 363) AS prior_triggers,
+        """SELECT practice_id, patient_id,
+            count(*) FILTER (week_end - trigger_date BETWEEN 0 AND 363) AS prior_triggers,
             count(*) FILTER (trigger_date - week_end BETWEEN 1 AND 182) > 0 AS outcome
-        FROM asthma_weeks JOIN reporting_weeks USING (year_week) LEFT JOIN hospital_links USING (practice_id, patient_id)
+        FROM asthma_weeks JOIN reporting_weeks USING (year_week)
+        LEFT JOIN hospital_links USING (practice_id, patient_id)
         WHERE week_end = (SELECT max(week_end) - 182 FROM reporting_weeks) GROUP BY ALL"""
     )
     assert_same_rows(scored.drop("risk"), expected.to_arrow_table())
@@ -75,7 +78,8 @@ def test_risks_use_nothing_dated_after_the_scored_week(spark, awkward_dir, tmp_p
     tables = awkward_rows(seed=1)
     for name, column in (("clinical_events", 3), ("prescriptions", 3), ("smoking_events", 2), ("vaccinations", 2)):
         tables[name] = [row for row in tables[name] if row[column] and row[column] <= cutoff]
-    with_future, without = (exacerbation_risk_model(spark, folder) for folder in (awkward_dir, write_tables(tmp_path, tables)))
+    with_future = exacerbation_risk_model(spark, awkward_dir)
+    without = exacerbation_risk_model(spark, write_tables(tmp_path, tables))
     assert with_future.where("risk IS NULL").isEmpty() and not with_future.where("outcome").isEmpty()
     assert_same_rows(without.drop("outcome"), with_future.drop("outcome"))
 
@@ -91,7 +95,8 @@ def tightest_clustering(points, clusters):
         centres = points[rng.choice(len(points), clusters, replace=False)]
         for _ in range(40):
             squared = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[squared.argmin(axis=1) == one].mean(axis=0) for one in set(squared.argmin(axis=1))])
+            nearest = squared.argmin(axis=1)
+            centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
         costs.append(squared.min(axis=1).sum())
     return min(costs)
 
@@ -116,16 +121,19 @@ def test_peer_profiles_sum_all_weeks(spark, awkward_dir):
 
 
 def test_few_distinct_profiles_are_a_cluster_each(spark):
-    profiles = frame(spark, [("d", 0.7, 0.1), ("", 0.7, 0.1), ("b", 0.2, 0.1)], "practice_id string, x double, y double")
+    values = [("d", 0.7, 0.1), ("", 0.7, 0.1), ("b", 0.2, 0.1)]
+    profiles = frame(spark, values, "practice_id string, x double, y double")
     rows = cluster_practices(profiles, ["x", "y"], clusters=4).collect()
     assert {row.practice_id: (row.cluster_id, row.distance) for row in rows} == {"": (1, 0), "d": (1, 0), "b": (2, 0)}
 
 
 def test_seasonal_baselines_are_the_least_squares_fit(spark, awkward_dir):
-    panel, indicators = (defined_rows(name, awkward_dir).to_pandas() for name in ("registered_panel", "delivered_indicators"))
+    panel = defined_rows("registered_panel", awkward_dir).to_pandas()
+    indicators = defined_rows("delivered_indicators", awkward_dir).to_pandas()
     indicators["year_week"] = [int(day.strftime("%G%V")) for day in indicators.indicator_date]
     weeks = sorted(defined_rows("reporting_weeks", awkward_dir)["year_week"].to_pylist())
-    series = seasonal_baseline_alerts(spark, awkward_dir).toPandas().sort_values("year_week").groupby(["category", "age_band"])
+    alerts = seasonal_baseline_alerts(spark, awkward_dir).toPandas().sort_values("year_week")
+    series = alerts.groupby(["category", "age_band"])
     assert len(series) == 16
     for (category, band), rows in series:
         ill = indicators[indicators.category == category].drop_duplicates([*PATIENT, "year_week"])

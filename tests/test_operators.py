@@ -57,7 +57,8 @@ def test_reachable_finds_shortest_paths_through_cycles_and_diamonds(spark, rng,
             frontier = {target for source, target in edges if source in frontier} - seen
             seen |= frontier
             expected.update((group, node, distance) for node in frontier)
-    found = reachable(frame(spark, edges, "source bigint, target bigint"), frame(spark, seeds, "name string, source bigint"))
+    graph = frame(spark, edges, "source bigint, target bigint")
+    found = reachable(graph, frame(spark, seeds, "name string, source bigint"))
     assert rows_of(found, "name", "node", "distance") == expected
 
 
@@ -125,7 +126,7 @@ def test_number_rows_across_tasks(spark, rng, either_join):
     rows = [(rng.choice("hhhhhhabc"), rng.choice([None, *range(5)]), number) for number in range(900)]
     expected = Counter()
     for group in "habc":
-        members = sorted((row for row in rows if row[0] == group), key=lambda row: (row[1] is not None, row[1] or 0, row[2]))
+        members = sorted((score is not None, score or 0, number) for name, score, number in rows if name == group)
         expected.update((row[2], position, len(members)) for position, row in enumerate(members, start=1))
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         numbered = number_rows(frame(spark, rows, "name string, score int, id int"), ["name"], ["score", "id"])
@@ -134,15 +135,19 @@ def test_number_rows_across_tasks(spark, rng, either_join):
 
 @pytest.mark.parametrize("set_count", [3, 64, 130])
 def test_shared_items(spark, rng, set_count):
-    memberships = [(rng.randrange(2), rng.randrange(40), rng.choice([rng.randrange(set_count), set_count - 1])) for _ in range(500)]
+    set_numbers = [*rng.choices(range(set_count), k=250), *[set_count - 1] * 250]
+    memberships = [(rng.randrange(2), rng.randrange(40), number) for number in set_numbers]
     sets = defaultdict(set)
     for group, item, number in memberships:
         sets[group, item].add(number)
     pairs = Counter(
-        (group, *pair) for (group, _), numbers in sets.items() for pair in combinations_with_replacement(sorted(numbers), 2)
+        (group, *pair)
+        for (group, _), numbers in sets.items()
+        for pair in combinations_with_replacement(sorted(numbers), 2)
     )
-    shared = shared_items(frame(spark, memberships, "kind int, item int, set_number int"), ["kind"], ["item"], set_count)
-    assert rows_of(shared, "kind", "first_set", "second_set", "shared") == Counter((*pair, n) for pair, n in pairs.items())
+    table = frame(spark, memberships, "kind int, item int, set_number int")
+    shared = rows_of(shared_items(table, ["kind"], ["item"], set_count), "kind", "first_set", "second_set", "shared")
+    assert shared == Counter((*pair, n) for pair, n in pairs.items())
 
 
 def test_residuals_match_least_squares_also_with_a_redundant_regressor(spark, rng):

@@ -63,7 +63,8 @@ def test_the_differential_stream_adds_each_key_once_across_a_restart(spark, stor
     with stopped_at(DIFFERENTIAL_INDICATORS, write=2, finished=True):
         loading.stream_differential_indicators(spark, awkward_dir, store.folder)
     streamed = loading.stream_differential_indicators(spark, awkward_dir, store.folder)
-    loaded, facts = (spark.createDataFrame(defined_rows(name, awkward_dir)) for name in ("load_patient_indicators", "tagged_facts"))
+    loaded = spark.createDataFrame(defined_rows("load_patient_indicators", awkward_dir))
+    facts = spark.createDataFrame(defined_rows("tagged_facts", awkward_dir))
     assert_same_rows(streamed.drop("age"), loaded.drop("age"))
     assert_same_rows(*(rows.where("kind != 'Differential'") for rows in (streamed, loaded)))
     delivered = facts.where("data_source IN ('daily', 'Daily 2')")
@@ -90,7 +91,8 @@ def test_weeks_are_built_as_their_usage_arrives(spark, store, awkward_dir, inbox
 def test_repeats_in_later_batches_count_once(spark, network, store, inbox):
     def counts(*events):
         finish(surveillance.start_weekly_counts(network, deliver(spark, inbox, clinical_events=events), store))
-        return {row.year_week: (row.indicators, row.patients) for row in store.read(surveillance.WEEKLY_COUNTS).collect()}
+        rows = store.read(surveillance.WEEKLY_COUNTS).collect()
+        return {row.year_week: (row.indicators, row.patients) for row in rows}
 
     monday, tuesday = event(1, "2019-03-04", REVIEW), event(1, "2019-03-05", REVIEW)
     assert counts(monday, monday) == {201910: (1, 1)}

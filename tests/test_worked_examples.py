@@ -19,6 +19,7 @@ from cohortlens.study import (
     ATTACK,
     CASUALTY,
     DRUG_CATEGORIES,
+    INHALERS,
     PLAN_DECLINED,
     PLAN_GIVEN,
     PREDNISOLONE,
@@ -88,7 +89,7 @@ PATIENTS = {
     ),
     "admitted without a trigger": ([asthma(), fact("2019-03-05", ADMISSION)], {"exacerbation_class": "None"}),
     "inhalers count category-days": (
-        [asthma(), *(fact("2019-03-04", name) for name in (*RELIEVERS, *RELIEVERS, PREVENTER)), fact("2019-03-10", RELIEVERS[0])],
+        [asthma(), *(fact("2019-03-04", name) for name in INHALERS * 2), fact("2019-03-10", RELIEVERS[0])],
         {"relievers": 3, "preventers": 1},
     ),
     "last week's preventer gives no ratio": (
@@ -155,7 +156,8 @@ def published(spark, tmp_path_factory):
         tables["episodes"] += [episode(one, practice=practice) for one in patients[:diagnosed]]
     for practice, patient, relievers in (("A", 200, 1), ("A", 201, 2), ("B", 400, 3)):
         tables["prescriptions"].append(issue(patient, "2019-03-04", PREVENTER, practice=practice))
-        tables["prescriptions"] += [issue(patient, f"2019-03-0{4 + n}", RELIEVERS[0], practice=practice) for n in range(relievers)]
+        for on in ["2019-03-04", "2019-03-05", "2019-03-06"][:relievers]:
+            tables["prescriptions"].append(issue(patient, on, RELIEVERS[0], practice=practice))
     folder, store = write_tables(tmp_path_factory.mktemp("practices"), tables), Store(spark)
     rates = publish_rates(spark, folder, store.folder).where(WEEK).collect()
     ratios = publish_ratios(spark, folder, store.folder).where(WEEK).collect()
@@ -196,7 +198,9 @@ def test_patients_free_of_exacerbations_are_counted(published):
 def test_which_facts_become_indicators(spark, tmp_path):
     tables = plain_network()
     tables["clinical_events"] = [
-        *(event(1, "2019-02-01", REVIEW, source=source, age=age) for source, age in [("bulk_a", 42), ("bulk_a", 41), ("bulk_b", 40)]),
+        event(1, "2019-02-01", REVIEW, age=42),
+        event(1, "2019-02-01", REVIEW, age=41),
+        event(1, "2019-02-01", REVIEW, source="bulk_b", age=40),
         event(2, "2018-01-01", REVIEW, source="bulk_b", age=0),
         event(3, "2019-02-01", REVIEW, source="daily", age=120),
         *(event(90, "2019-02-01", REVIEW, age=age) for age in (-1, 121, None)),
@@ -227,7 +231,8 @@ def test_which_facts_become_indicators(spark, tmp_path):
 
 def test_code_rules_over_a_diamond_with_a_cycle(spark, tmp_path, store):
     links = [(2, 1), (3, 1), (4, 2), (4, 3), (5, 4), (7, 6), (6, 7)]
-    rules = [(REVIEW, "subtree", 1), (REVIEW, "minus_subtree", 3), (ATTACK, "descendants", 3), (ATTACK, "descendants", 6)]
+    rules = [(REVIEW, "subtree", 1), (REVIEW, "minus_subtree", 3)]
+    rules += [(ATTACK, "descendants", 3), (ATTACK, "descendants", 6)]
     tables = {
         "concept_links": [(child, parent, "is_a") for child, parent in links],
         "code_rules": [(1, *rule, None, None) for rule in rules * 2],
