@@ -43,7 +43,11 @@ def refresh_code_lists(inputs: Inputs, store: Store) -> None:
 
 
 def build_code_lists(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the study's concept, vendor and product code lists from the rule library and return them."""
+    """Rebuild the study's concept, vendor and product code lists from the rule library and return them.
+
+    One row per `code_list`, category and `code`. The clinical rules used are saved beside the lists, so that
+    published figures can be traced to the definitions of their day.
+    """
     store = Store(spark, store_dir)
     refresh_code_lists(Inputs.from_folder(spark, input_dir), store)
     return store.read(CODE_LISTS)

@@ -4,16 +4,19 @@ The table only grows: the first source to deliver a key keeps it. Bulk and diffe
 two parts, so that the weekly restamp never rewrites the far larger bulk history.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.dates import last_day, week_number_of_iso
 from cohortlens.functions.expressions import literal, one_of
 from cohortlens.operators.frames import extend
-from cohortlens.operators.placement import as_lookup
+from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.plans.indicators import DIFFERENTIAL, INDICATOR_KEY, first_source_wins, load_order
 from cohortlens.plans.network import Network
+from cohortlens.session import side_by_side
 from cohortlens.sources.store import Store, Table
 
 _SCHEMA = """
@@ -29,10 +32,22 @@ def stored_indicators(store: Store) -> DataFrame:
     return store.read(BULK_INDICATORS).unionByName(store.read(DIFFERENTIAL_INDICATORS))
 
 
-def append_indicators(store: Store, part: Table, unseen: DataFrame, run: int | None = None) -> None:
-    """Add indicators whose keys the table lacks to one of its parts."""
+def append_indicators(store: Store, unseen: DataFrame, kinds: Collection[str], run: int | None = None) -> None:
+    """Add indicators whose keys the table lacks. `kinds` are the kinds of source that they come from."""
+    parts = {_part_for(kind) for kind in kinds}
     # Later stages read a few categories and recent dates; this order lets Parquet statistics skip the rest.
-    store.append(part, extend(unseen, added_in_run=literal(run)).sortWithinPartitions("category", "indicator_date"))
+    rows = extend(unseen, added_in_run=literal(run)).sortWithinPartitions("category", "indicator_date")
+    if len(parts) > 1:
+        rows = materialise(rows)
+
+    def append(part: Table) -> None:
+        store.append(part, rows.where(one_of("kind", [kind for kind in kinds if _part_for(kind) == part])))
+
+    side_by_side(store.spark, *(partial(append, part) for part in parts))
+
+
+def _part_for(kind: str) -> Table:
+    return DIFFERENTIAL_INDICATORS if kind == DIFFERENTIAL else BULK_INDICATORS
 
 
 def restamp_differential(store: Store, load_week: int | None) -> None:
@@ -53,31 +68,24 @@ def load_indicators(
             its load week. The differential is read on every run.
         store: Where the indicators and the record of finished sources are kept.
         run: A number to keep in `added_in_run` of the rows that this run adds.
-        sources_per_step: How many bulk sources to load and record at once. All, by default, which is
-            fastest; fewer bound what a stop can lose.
+        sources_per_step: How many sources to load and record at once. All, by default, which reads the
+            facts once; fewer bound what a stop can lose.
     """
-    catalogue = sorted(sources.collect(), key=lambda source: source.load_rank)
     finished = {tuple(load) for load in store.read(FINISHED_LOADS).collect()}
-    differential = [source for source in catalogue if source.kind == DIFFERENTIAL]
-    bulk = [
-        source.data_source
-        for source in catalogue
-        if source.kind != DIFFERENTIAL and (source.data_source, source.load_week) not in finished
+    pending = [
+        source
+        for source in sorted(sources.collect(), key=lambda source: source.load_rank)
+        if source.kind == DIFFERENTIAL or (source.data_source, source.load_week) not in finished
     ]
-
-    def load(part: Table, names: Sequence[str]) -> None:
-        chosen = one_of("data_source", names)
+    if pending and pending[-1].kind == DIFFERENTIAL:
+        restamp_differential(store, pending[-1].load_week)
+    for step in batched(pending, sources_per_step or max(len(pending), 1)):
+        chosen = one_of("data_source", [source.data_source for source in step])
         offered = first_source_wins(tagged.where(chosen), sources)
-        append_indicators(store, part, offered.join(stored_indicators(store), list(INDICATOR_KEY), "left_anti"), run)
+        unseen = offered.join(stored_indicators(store), list(INDICATOR_KEY), "left_anti")
+        append_indicators(store, unseen, {source.kind for source in step}, run)
         store.merge(FINISHED_LOADS, sources.where(chosen))
 
-    step = sources_per_step or max(len(bulk), 1)
-    for start in range(0, len(bulk), step):
-        load(BULK_INDICATORS, bulk[start : start + step])
-    if differential:
-        restamp_differential(store, differential[0].load_week)
-        load(DIFFERENTIAL_INDICATORS, [source.data_source for source in differential])
-
 
 def load_patient_indicators(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the events and prescriptions of every source into the stored indicators and return them.

@@ -1,6 +1,7 @@
 """Keeping the stored table of weekly measures per practice."""
 
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +69,7 @@ def add_missing_weeks(
             once; fewer bound what a stop can lose.
     """
     pending = pending_weeks(store, network.weeks if weeks is None else weeks)
-    step = weeks_per_step or max(len(pending), 1)
-    for start in range(0, len(pending), step):
-        chosen = pending[start : start + step]
+    for chosen in batched(pending, weeks_per_step or max(len(pending), 1)):
         rows = network.practice_weeks(indicators, range(chosen[0], chosen[-1] + 1)).where(one_of("week", chosen))
         store.append(PRACTICE_WEEKS, _for_storage(rows, run))
     return [iso_number(week) for week in pending]

@@ -50,7 +50,11 @@ def resampled_ratio_bounds(
 
 
 def bootstrap_ratio_interval(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
-    """Each practice's yearly reliever-to-preventer ratio, with an interval from resampling its patients."""
+    """Each practice's yearly reliever-to-preventer ratio, with an interval from resampling its patients.
+
+    Unlike the published interval, it does not assume a normal spread. With fewer than ten patients the bounds
+    are null.
+    """
     spans = Network.open(spark, input_dir).patient_spans(Topic.INHALERS).where("relievers IS NOT NULL")
     group = ["practice_id", "iso_year"]
     patients = summarise(

@@ -9,7 +9,11 @@ from cohortlens.reports.feeds import delay_counts
 
 
 def nowcast_recent_weeks(spark: SparkSession, input_dir: str, horizon_weeks: int = 8) -> DataFrame:
-    """Each category's count so far in the last `horizon_weeks`, and what it should be once that old."""
+    """Each category's count so far in the last `horizon_weeks`, and what it should be once that old.
+
+    A fresh week always looks quiet because its facts are still arriving. `growth` is how much older weeks grew
+    from the same age on, and `projected` is the `observed` count times that.
+    """
     network = Network.open(spark, input_dir)
     delays = delay_counts(network)
     latest = network.weeks.stop - 1

@@ -34,7 +34,7 @@ def cluster_practices(
         assigned = extend(points, cluster="string(point)")
     else:
         vectors = points.withColumn("features", array_to_vector("point"))
-        k_means = KMeans(k=clusters, maxIter=300, predictionCol="cluster")
+        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=300, predictionCol="cluster")
         attempts = [partial(k_means.fit, vectors, {k_means.seed: seed + start}) for start in range(starts)]
         models = side_by_side(profiles.sparkSession, *attempts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
@@ -52,7 +52,11 @@ def cluster_practices(
 
 
 def practice_peer_clusters(spark: SparkSession, input_dir: str, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Learn groups of practices that are alike in age mix, prevalence, reviews and exacerbations."""
+    """Learn groups of practices that are alike in age mix, prevalence, reviews and exacerbations.
+
+    One row per practice that has had asthma patients, with its profile over all weeks, its `cluster_id` and its
+    `distance` from the group's centre.
+    """
     weekly = Network.open(spark, input_dir).weekly_counts([name for pair in PROFILE.values() for name in pair])
     shares = {name: f"try_divide(sum({part}), sum({whole}))" for name, (part, whole) in PROFILE.items()}
     profiles = summarise(weekly, ["practice_id"], **shares).where("prevalence > 0")

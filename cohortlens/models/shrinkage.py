@@ -19,7 +19,7 @@ def shrunken_practice_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     measures = network.study.measures
     peers = ["year_week", "measure"]
     counts = network.expected_counts(measures).selectExpr("*", f"{year_week('week')} AS year_week")
-    rows = own_measures(counts, measures, ["year_week", "practice_id"]).where("denominator > 0")
+    rows = own_measures(counts, measures).where("denominator > 0")
     sums = summarise(
         rows,
         peers,

@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from datetime import timedelta
 from enum import Enum, auto
 from functools import cached_property, partial
+from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -112,9 +113,7 @@ class Network:
 
     def prepare(self, *lookups: str) -> None:
         """Compute the named lookups side by side. Each is too small to keep a cluster busy alone."""
-        missing = [name for name in lookups if name not in vars(self)]
-        if missing:
-            side_by_side(self.spark, *(partial(getattr, self, name) for name in missing))
+        side_by_side(self.spark, *(partial(getattr, self, name) for name in lookups if name not in vars(self)))
 
     def tagged_facts(self, categories: Sequence[str] = CATEGORIES, feeds: Inputs | None = None) -> DataFrame:
         """The valid facts of some categories, once per delivery, route and category.
@@ -130,7 +129,8 @@ class Network:
             )
             if set(served) & set(categories)
         ]
-        self.prepare("weeks", "coverage", *(lookup for _, _, lookup in routes))
+        lookups = partial(self.prepare, "weeks", "coverage", *(lookup for _, _, lookup in routes))
+        side_by_side(self.spark, lookups, *(partial(getitem, feeds, table) for table, _, _ in routes))
         wanted = one_of("category", categories)
         return union(
             tag(feeds[table], getattr(self, lookup).where(wanted), self.coverage, self.study)
@@ -178,14 +178,16 @@ class Network:
 
     def practice_weeks(self, indicators: DataFrame, weeks: range) -> DataFrame:
         """All measures per practice for some weeks, from stored indicators or tagged facts."""
-        spans = self.patient_spans(*MEASURED_TOPICS, weeks=weeks, indicators=indicators)
-        return practice_weeks(spans, self.max_patients)
+        plan_spans = partial(self.patient_spans, *MEASURED_TOPICS, weeks=weeks, indicators=indicators)
+        spans, max_patients = side_by_side(self.spark, plan_spans, lambda: self.max_patients)
+        return practice_weeks(spans, max_patients)
 
     def weekly_counts(self, names: Sequence[str]) -> DataFrame:
         """Some counts of patients per `week` and practice, from only the topics that they depend on."""
         columns = {column for name in names for column in PATIENT_COUNTS[name]}
         topics = [topic for topic, provided in _COUNTED_COLUMNS.items() if provided & columns]
-        return patient_counts(self.patient_spans(*topics), names, self.max_patients)
+        spans, max_patients = side_by_side(self.spark, partial(self.patient_spans, *topics), lambda: self.max_patients)
+        return patient_counts(spans, names, max_patients)
 
     def expected_counts(self, measures: Sequence[Measure]) -> DataFrame:
         """The counts behind some measures for every fully covered practice-week; null where there are none."""

@@ -46,26 +46,26 @@ def with_network(counts: DataFrame) -> DataFrame:
     return with_week_totals(counts, [name for name in counts.columns if name not in ("week", "practice_id")])
 
 
-def own_measures(counts: DataFrame, measures: Sequence[Measure], keys: Sequence[str]) -> DataFrame:
-    """Wide counts as one row per `measure`, with its `numerator` and `denominator`."""
-    rows = [(literal(measure.name), measure.numerator, measure.denominator) for measure in measures]
-    return counts.selectExpr(*keys, stack(rows, "measure", "numerator", "denominator"))
-
-
-def paired_measures(
-    compared: DataFrame, measures: Sequence[Measure], standard_population: Mapping[str, float] | None = None
+def own_measures(
+    counts: DataFrame, measures: Sequence[Measure], standard_population: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """The rows of `with_network` once per `measure`, with the figures of both `SCOPES` side by side.
+    """Wide counts once per `measure`, with its `numerator` and `denominator`.
 
     Given a standard population, age-standardised prevalence is one more measure. Only it has a
     `standardised` rate.
     """
-    rows = [(literal(measure.name), *_crude(measure, str), *_crude(measure, others)) for measure in measures]
-    if standard_population:
-        own, network = (_standardised(standard_population, count) for count in (str, others))
-        rows.append((literal(STANDARDISED_MEASURE), *own, *network))
-    figures = [prefix + name for prefix in SCOPES.values() for name in _FIGURES]
-    return compared.selectExpr("*", stack(rows, "measure", *figures))
+    rows = [(literal(name), *figures) for name, figures in _figures(measures, standard_population).items()]
+    return counts.selectExpr("*", stack(rows, "measure", *_FIGURES))
+
+
+def paired_measures(
+    compared: DataFrame, measures: Sequence[Measure], standard_population: Mapping[str, float] | None = None
+) -> DataFrame:
+    """As `own_measures` for the rows of `with_network`, with the figures of both `SCOPES` side by side."""
+    own, network = _figures(measures, standard_population), _figures(measures, standard_population, others)
+    rows = [(literal(name), *own[name], *network[name]) for name in own]
+    columns = [prefix + name for prefix in SCOPES.values() for name in _FIGURES]
+    return compared.selectExpr("*", stack(rows, "measure", *columns))
 
 
 def by_scope(paired: DataFrame) -> DataFrame:
@@ -88,8 +88,14 @@ def for_publication(compared: DataFrame, practice_keys: DataFrame) -> DataFrame:
     return compared.join(practice_keys, "practice_id").selectExpr("*", *week_columns(), f"{date_range()} AS date_range")
 
 
-def _crude(measure: Measure, count: Callable[[str], str]) -> tuple[str, str, str]:
-    return count(measure.numerator), count(measure.denominator), "double(NULL)"
+def _figures(
+    measures: Sequence[Measure], standard_population: Mapping[str, float] | None, count: Callable[[str], str] = str
+) -> dict[str, tuple[str, str, str]]:
+    """Each measure's `_FIGURES`. `count` gives the expression for a count column; by default the column itself."""
+    figures = {one.name: (count(one.numerator), count(one.denominator), "double(NULL)") for one in measures}
+    if standard_population:
+        figures[STANDARDISED_MEASURE] = _standardised(standard_population, count)
+    return figures
 
 
 def _standardised(weights: Mapping[str, float], count: Callable[[str], str]) -> tuple[str, str, str]:

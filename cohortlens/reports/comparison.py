@@ -20,7 +20,11 @@ _QUARTILES = {"lower_quartile": 0.25, "median_rate": 0.5, "upper_quartile": 0.75
 
 
 def measure_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each measure's numerator and denominator for every expected practice and for the network without it."""
+    """Each measure's numerator and denominator for every expected practice and for the network without it.
+
+    A practice is expected in every week that a source fully covers. Without patients that week its own counts
+    are null, and its 'Network' row is the whole network.
+    """
     network = Network.open(spark, input_dir)
     measures = network.study.measures
     compared = rates.with_network(network.expected_counts(measures)).selectExpr("*", _YEAR_WEEK)
@@ -30,7 +34,11 @@ def measure_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def standardised_rates(spark: SparkSession, input_dir: str, study: Study | None = None) -> DataFrame:
-    """Weekly asthma prevalence, directly standardised to the study's standard population, in both scopes."""
+    """Weekly asthma prevalence, directly standardised to the study's standard population, in both scopes.
+
+    This lets practices with young and old lists be compared. `numerator` and `denominator` are the plain
+    counts, and `rate` is the weighted sum of the age bands' rates, to four places.
+    """
     network = Network.open(spark, input_dir, study)
     compared = rates.with_network(network.expected_counts(list(AGE_BAND_MEASURES.values())))
     return rates.by_scope(rates.paired_measures(compared, [], network.study.standard_population)).selectExpr(
@@ -39,7 +47,11 @@ def standardised_rates(spark: SparkSession, input_dir: str, study: Study | None
 
 
 def prevalence_vs_network(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each practice's weekly asthma prevalence, and whether its interval excludes the rest of the network's."""
+    """Each practice's weekly asthma prevalence, and whether its interval excludes the rest of the network's.
+
+    `verdict` is 'above', 'below' or 'similar', and null if either rate is. Only the patient and disease
+    registers are read, so this needs no indicator load.
+    """
     compared = rates.with_network(Network.open(spark, input_dir).expected_counts([PREVALENCE]))
     verdicts = {
         "above": "lci > network_rate",
@@ -81,7 +93,11 @@ def disclosure_safe_rates(spark: SparkSession, input_dir: str, band_width: int =
 
 
 def network_trends(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every measure for the whole network by week, with a four-week pooled rate and the rate a year before."""
+    """Every measure for the whole network by week, with a four-week pooled rate and the rate a year before.
+
+    `practices` counts those that contribute, so a jump that comes from a change in coverage can be told from a
+    real one.
+    """
     network = Network.open(spark, input_dir)
     measures = network.study.measures
     sums = {name: f"sum({name})" for name in rates.count_columns(measures)}
@@ -92,7 +108,7 @@ def network_trends(spark: SparkSession, input_dir: str) -> DataFrame:
         weeks = within(["measure"], "week", first, last)
         return quotient(f"sum(numerator) {weeks}", f"sum(denominator) {weeks}")
 
-    return rates.own_measures(totals, measures, ["week", "practices"]).selectExpr(
+    return rates.own_measures(totals, measures).selectExpr(
         _YEAR_WEEK,
         "measure",
         "practices",
@@ -105,8 +121,16 @@ def network_trends(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def practice_outlier_runs(spark: SparkSession, input_dir: str, min_weeks: int = 4) -> DataFrame:
-    """The runs of `min_weeks` or more in which a practice's interval stays clear of the network's."""
-    published = _with_both_rates(_published_measures(Network.open(spark, input_dir)))
+    """The runs of `min_weeks` or more in which a practice's interval stays clear of the network's.
+
+    One odd week is usually chance; a run is worth a look. `direction` is 'high' or 'low', and `mean_gap` is the
+    mean of the practice's rate minus the network's.
+    """
+    network = Network.open(spark, input_dir)
+    study = network.study
+    compared = rates.with_network(network.expected_counts(study.measures))
+    keyed = rates.for_publication(compared, network.inputs["practice_keys"])
+    published = _with_both_rates(rates.paired_measures(keyed, study.measures, study.standard_population))
     direction = first_match({"high": "lci > network_uci", "low": "uci < network_lci"})
     outlying = extend(published, direction=direction).where("direction IS NOT NULL")
     runs = consecutive_runs(outlying, ["practice_id", "measure", "direction"], mean_gap="avg(rate - network_rate)")
@@ -122,10 +146,17 @@ def practice_outlier_runs(spark: SparkSession, input_dir: str, min_weeks: int =
 
 
 def practice_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each practice's place among all published practices per week and measure, with the exact quartiles."""
+    """Each practice's place among all published practices per week and measure, with the exact quartiles.
+
+    `place` 1 has the highest rate, and ties share a place. `share_below` is the part of the practices with a
+    lower rate.
+    """
+    network = Network.open(spark, input_dir)
+    study = network.study
+    keyed = rates.for_publication(network.expected_counts(study.measures), network.inputs["practice_keys"])
+    published = rates.with_rate(rates.own_measures(keyed, study.measures, study.standard_population))
     peers = ["year_week", "measure"]
-    published = rates.with_rate(_published_measures(Network.open(spark, input_dir)).where("denominator > 0"))
-    rated = published.selectExpr(*peers, "practice_id", "rate")
+    rated = published.where("denominator > 0").selectExpr(*peers, "practice_id", "rate")
     numbered = number_rows(rated, peers, ["rate", "practice_id"]).withColumnRenamed("group_size", "practices")
     ties = summarise(
         numbered,
@@ -147,7 +178,11 @@ def practice_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def ratio_deviations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The weekly spread of patients' inhaler ratios in the whole network, and in it without each practice."""
+    """The weekly spread of patients' inhaler ratios in the whole network, and in it without each practice.
+
+    Both are sample standard deviations, and set the width of the published ratios' intervals. A practice
+    without any patient's ratio that week has no row.
+    """
     spans = Network.open(spark, input_dir).patient_spans(Topic.INHALERS).where("relievers IS NOT NULL")
     moments = {name: f"sum({value})" for name, value in RATIO_MOMENTS.items()}
     weekly = materialise(summarise(each_week(spans), ["week", "practice_id"], practices="1", **moments))
@@ -162,7 +197,11 @@ def ratio_deviations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def inhaler_ratio_lookback(spark: SparkSession, input_dir: str, lookback_weeks: int = 12) -> DataFrame:
-    """A steadier reliever-to-preventer ratio per practice that also uses the `lookback_weeks` before."""
+    """A steadier reliever-to-preventer ratio per practice that also uses the `lookback_weeks` before.
+
+    Few patients collect both kinds of inhaler in one week, so the longer window takes in far more of them.
+    `network_ratio` is that of all other practices.
+    """
     network = Network.open(spark, input_dir, Study(inhaler_lookback_weeks=lookback_weeks))
     spans = network.patient_spans(Topic.INHALERS).where("relievers IS NOT NULL")
     amounts = {"patients": "1", "relievers": "relievers", "preventers": "preventers"}
@@ -177,7 +216,11 @@ def inhaler_ratio_lookback(spark: SparkSession, input_dir: str, lookback_weeks:
 
 
 def case_mix_adjusted_exacerbations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each practice's yearly weeks with an exacerbation, against what its age, sex and smoking mix predicts."""
+    """Each practice's yearly weeks with an exacerbation, against what its age, sex and smoking mix predicts.
+
+    Each asthma patient's week is `expected` at the network's rate for that week and kind of patient. An
+    `adjusted_ratio` above 1 is more than the mix explains.
+    """
     stratum = ["age_band", "sex", "smoking_status"]
     spans = Network.open(spark, input_dir).patient_spans(Topic.EXACERBATIONS, Topic.SMOKING).where("prevalent")
     amounts = {"patients": "1", "affected": f"int(exacerbation_class != {literal(NO_EXACERBATION)})"}
@@ -193,13 +236,5 @@ def case_mix_adjusted_exacerbations(spark: SparkSession, input_dir: str) -> Data
     return extend(yearly, adjusted_ratio=quotient("observed", "expected"))
 
 
-def _published_measures(network: Network) -> DataFrame:
-    """The figures behind the published rates, with both scopes in one row."""
-    study = network.study
-    compared = rates.with_network(network.expected_counts(study.measures))
-    published = rates.for_publication(compared, network.inputs["practice_keys"])
-    return rates.paired_measures(published, study.measures, study.standard_population)
-
-
 def _with_both_rates(paired: DataFrame) -> DataFrame:
     return rates.with_rate(rates.with_rate(paired), rates.SCOPES["Network"])

@@ -21,7 +21,11 @@ _DELAY_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 
 def approx_patient_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each clinical code's exact records and estimated distinct patients and practices."""
+    """Each clinical code's exact records and estimated distinct patients and practices.
+
+    These are feasibility counts for planning a study, over all delivered events. Estimates are usually within
+    2%.
+    """
     return summarise(
         Inputs.from_folder(spark, input_dir)["clinical_events"].where("concept_id != 0"),
         ["concept_id"],

@@ -28,20 +28,31 @@ def _last_reported_day(network: Network) -> str:
 
 
 def hospital_links(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each day with a coded attack or prednisolone issue, and the hospital contacts within a week of it."""
+    """Each day with a coded attack or prednisolone issue, and the hospital contacts within a week of it.
+
+    These are all patients' triggers, whatever their registration or diagnosis. One contact can serve several
+    triggers.
+    """
     network = Network.open(spark, input_dir)
     triggers = linked_triggers(network.patient_days(*EXACERBATION_CATEGORIES), network.study)
     return triggers.selectExpr(*PATIENT, "indicator_date AS trigger_date", *FLAGS)
 
 
 def exacerbation_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each patient's triggers grouped into distinct exacerbations, so that one illness counts once."""
+    """Each patient's triggers grouped into distinct exacerbations, so that one illness counts once.
+
+    A gap of more than 28 days starts a new one. Its `exacerbation_class` is the most severe of its days'.
+    """
     network = Network.open(spark, input_dir)
     return illness_episodes(network.patient_days(*EXACERBATION_CATEGORIES), network.study)
 
 
 def exacerbation_person_time(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each practice's yearly exacerbation rate over the days its patients were registered and had asthma."""
+    """Each practice's yearly exacerbation rate over the days its patients were registered and had asthma.
+
+    Unlike the weekly measures, this counts each illness once and each day at risk exactly, by calendar year and
+    without a lead-in.
+    """
     network = Network.open(spark, input_dir)
     illnesses = illness_episodes(network.patient_days(*EXACERBATION_CATEGORIES), network.study)
     start, end = literal(network.study.start), _last_reported_day(network)
@@ -112,7 +123,10 @@ def time_to_next_exacerbation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def review_after_exacerbation(spark: SparkSession, input_dir: str, follow_up_days: int = 28) -> DataFrame:
-    """How often and how fast each practice reviews a patient within `follow_up_days` of an exacerbation."""
+    """How often and how fast each practice reviews a patient within `follow_up_days` of an exacerbation.
+
+    One row per practice and class. Exacerbations too recent to have had the full time are left out.
+    """
     network = Network.open(spark, input_dir)
     illnesses = illness_episodes(
         network.patient_days(*EXACERBATION_CATEGORIES, REVIEW),

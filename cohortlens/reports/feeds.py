@@ -19,7 +19,11 @@ from cohortlens.study import CLINICAL_CATEGORIES, DRUG_CATEGORIES
 
 
 def reporting_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ISO weeks from the study's start to the latest processed one, with how many practices each has."""
+    """The ISO weeks from the study's start to the latest processed one, with how many practices each has.
+
+    A week is reported once some source covers it, or a later week, in full and the usage script has run after
+    that week's Sunday began. `practices` counts those fully covered that week and may be 0.
+    """
     network = Network.open(spark, input_dir)
     practices = summarise(full_practice_weeks(network.inputs["practice_usage"]), ["week"], practices="count(*)")
     return (
@@ -35,17 +39,28 @@ def reporting_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def event_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Valid coded events tagged with study categories: one row per source, patient, day and category."""
+    """Valid coded events tagged with study categories: one row per source, patient, day and category.
+
+    This is what each source offers before the load picks a winner: the lowest `age`, the first delivery and the
+    number of `records` behind it.
+    """
     return candidates(Network.open(spark, input_dir).tagged_facts(CLINICAL_CATEGORIES)).drop("route")
 
 
 def drug_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Valid prescriptions tagged with drug classes: one row per source, route, patient, day and class."""
+    """Valid prescriptions tagged with drug classes: one row per source, route, patient, day and class.
+
+    `route` says whether the vendor's code or the product code matched; one prescription can match both ways.
+    """
     return candidates(Network.open(spark, input_dir).tagged_facts(DRUG_CATEGORIES))
 
 
 def source_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many indicators each two sources both deliver, and how often they disagree on the patient's age."""
+    """How many indicators each two sources both deliver, and how often they disagree on the patient's age.
+
+    One row per category and pair, `first_source` being the one loaded first. Where ages conflict, the load
+    order decides which is stored.
+    """
     network = Network.open(spark, input_dir)
     tagged = network.tagged_facts()
     numbered = network.sources.selectExpr("data_source", "load_rank - 1 AS set_number")
@@ -68,7 +83,11 @@ def source_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def registration_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per practice, the events of unknown patients, outside any registration, or at odds with the birthday."""
+    """Per practice, the events of unknown patients, outside any registration, or at odds with the birthday.
+
+    Every dated event counts, from any source. Weekly measures only see registered patients, so high counts mean
+    that a practice's events and its register describe different people.
+    """
     inputs = Inputs.from_folder(spark, input_dir)
     birthdays = summarise(inputs["registrations"], PATIENT, known="true", birthday="min(birthday)")
     # Merged spells neither overlap nor touch, so the calendar bounds each patient's list.
@@ -95,7 +114,11 @@ def registration_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The runs of weeks, from a practice's first full week on, in which it gets no figures, and why."""
+    """The runs of weeks, from a practice's first full week on, in which it gets no figures, and why.
+
+    `reason` is 'missing' if no source lists the week, 'part_week' if none covers all its days, and
+    'no_patients' if nobody is in the denominator. A practice whose `has_key` is false is never published.
+    """
     network = Network.open(spark, input_dir)
     inputs, weeks = network.inputs, network.weeks
     key = ["practice_id", "week"]
@@ -134,7 +157,11 @@ def delay_counts(network: Network) -> DataFrame:
 
 
 def arrival_delays(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many weeks indicators take to arrive through the differential, and so how incomplete a new week is."""
+    """How many weeks indicators take to arrive through the differential, and so how incomplete a new week is.
+
+    One row per week, category and delay. `cumulative_share` is the part of that week's indicators that had
+    arrived after so many weeks.
+    """
     series = ["week", "category"]
     return delay_counts(Network.open(spark, input_dir)).selectExpr(
         f"{year_week('week')} AS year_week",
@@ -146,7 +173,11 @@ def arrival_delays(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def unknown_codes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The event and product codes that cannot be read or that the terminology does not know."""
+    """The event and product codes that cannot be read or that the terminology does not know.
+
+    No code list can ever match these. `problem` is 'malformed' for text that is not a 64-bit number and
+    'unknown' for an id without a term, which often means that the terminology release is out of date.
+    """
     inputs = Inputs.from_folder(spark, input_dir)
     known = as_lookup(inputs["concept_terms"].selectExpr("concept_id").distinct())
     carried = ["practice_id", "extract_date"]
@@ -173,7 +204,11 @@ def unknown_codes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def drug_coding_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per practice and drug class, the indicators that vendor codes, product codes or both would find."""
+    """Per practice and drug class, the indicators that vendor codes, product codes or both would find.
+
+    `vendor_only` and `product_only` are what would be lost by dropping that route. `agreement` is the share
+    found by both.
+    """
     tagged = Network.open(spark, input_dir).tagged_facts(DRUG_CATEGORIES)
     keys = summarise(tagged, INDICATOR_KEY, vendor="bool_or(route = 'vendor')", product="bool_or(route = 'product')")
     return summarise(

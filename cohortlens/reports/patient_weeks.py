@@ -20,38 +20,61 @@ def _weekly(spans: DataFrame, *columns: str) -> DataFrame:
 
 
 def registered_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The weekly denominator: everyone registered through the week and its lead-in, with sex and age."""
+    """The weekly denominator: everyone registered through the week and its lead-in, with sex and age.
+
+    One spell must cover the whole period; spells that adjoin are not joined. Age is taken on the Sunday.
+    """
     network = Network.open(spark, input_dir)
     spans = registration_spans(network.inputs["registrations"], network.weeks, network.study)
     return _weekly(spread(spans, *PATIENT, "first_week"), "sex", "age", f"{age_band('age')} AS age_band")
 
 
 def asthma_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The registered patients with asthma in each week, with the onset and whether the case is new."""
+    """The registered patients with asthma in each week, with the onset and whether the case is new.
+
+    Any asthma episode that touches the week counts. A case is `incident` if the earliest such episode began in
+    the week or its lead-in.
+    """
     spans = Network.open(spark, input_dir).patient_spans(Topic.ASTHMA)
     return _weekly(spans.where("prevalent"), "onset_date", "incident")
 
 
 def exacerbation_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The asthma patients with a trigger in the week or the four before, and their most severe class."""
+    """The asthma patients with a trigger in the week or the four before, and their most severe class.
+
+    A trigger is a coded `attack` or an issue of `prednisolone`. `admission` and `casualty` are hospital
+    contacts linked to one of those triggers, and may lie just outside the five weeks.
+    """
     spans = Network.open(spark, input_dir).patient_spans(Topic.EXACERBATIONS)
     return _weekly(spans.where(f"exacerbation_class != {literal(NO_EXACERBATION)}"), *FLAGS, "exacerbation_class")
 
 
 def inhaler_ratio_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ratio of reliever to preventer days of the asthma patients who were issued both in a week."""
+    """The ratio of reliever to preventer days of the asthma patients who were issued both in a week.
+
+    Each drug class counts once a day, however many items were issued. Many relievers to few preventers suggest
+    poorly controlled asthma.
+    """
     spans = Network.open(spark, input_dir).patient_spans(Topic.INHALERS).where("relievers IS NOT NULL")
     return _weekly(spans, "relievers", "preventers", f"{rounded_quotient('relievers', 'preventers')} AS ratio")
 
 
 def care_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each asthma patient's latest management plan record and latest review as of every week's Sunday."""
+    """Each asthma patient's latest management plan record and latest review as of every week's Sunday.
+
+    `reviewed` means within twelve months. A patient without any plan record has neither `plan_given` nor
+    `plan_declined`.
+    """
     spans = Network.open(spark, input_dir).patient_spans(Topic.CARE).where("prevalent")
     return _weekly(spans, "last_plan_date", "plan_given", "plan_declined", "last_review_date", "reviewed")
 
 
 def patient_week_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every registered patient's week: diagnosis, exacerbation, plan, review, inhalers, smoking and vaccine."""
+    """Every registered patient's week: diagnosis, exacerbation, plan, review, inhalers, smoking and vaccine.
+
+    Smoking and vaccination are given for everyone. The other findings are false, 'None' or null unless the
+    patient is `prevalent`. Counting these rows gives the practice-week table.
+    """
     return _weekly(
         Network.open(spark, input_dir).patient_spans(*MEASURED_TOPICS),
         "sex",

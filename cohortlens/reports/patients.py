@@ -18,12 +18,19 @@ from cohortlens.study import EXACERBATION_CLASSES, INHALERS, NO_EXACERBATION, PR
 
 
 def smoking_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each patient's periods of settled smoking status, for lookups as of any date."""
+    """Each patient's periods of settled smoking status, for lookups as of any date.
+
+    On a day with several records, active smoker beats non-smoker, which beats ex-smoker. Anyone recorded as a
+    non-smoker after having smoked is an ex-smoker.
+    """
     return status_periods(Inputs.from_folder(spark, input_dir)["smoking_events"])
 
 
 def merged_risk_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each patient's continuous periods on each disease register. An open period has no `end_date`."""
+    """Each patient's continuous periods on each disease register. An open period has no `end_date`.
+
+    Episodes that overlap, repeat or follow on the next day are merged; `source_rows` says how many.
+    """
     episodes = labelled_episodes(Inputs.from_folder(spark, input_dir)["episodes"])
     return extend(merge_periods(episodes, [*PATIENT, "risk_group"]), end_date=f"nullif(end_date, {OPEN_END})")
 
@@ -49,7 +56,11 @@ def patient_recall_list(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def reliever_overuse(spark: SparkSession, input_dir: str, days_per_year: int = 12) -> DataFrame:
-    """Patients issued relievers on `days_per_year` or more days within 365, with preventer use at the peak."""
+    """Patients issued relievers on `days_per_year` or more days within 365, with preventer use at the peak.
+
+    Registration and diagnosis play no part. `first_flag_date` is when the count was first reached, and
+    `peak_date` ends the earliest 365 days with the most.
+    """
     past_year = days_around(-364, 0)
     counted = extend(
         Network.open(spark, input_dir).patient_days(*INHALERS),
@@ -71,7 +82,11 @@ def reliever_overuse(spark: SparkSession, input_dir: str, days_per_year: int = 1
 
 
 def treated_without_diagnosis(spark: SparkSession, input_dir: str, min_inhaler_days: int = 2) -> DataFrame:
-    """Registered patients off the asthma register who were issued inhalers repeatedly in the last year."""
+    """Registered patients off the asthma register who were issued inhalers repeatedly in the last year.
+
+    These patients are missing from every asthma measure. `had_asthma` marks those who were on the register at
+    some earlier time.
+    """
     network = Network.open(spark, input_dir)
     days = network.patient_days(*INHALERS)
     end = literal(last_day(network.weeks.stop - 1))

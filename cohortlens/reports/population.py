@@ -23,7 +23,11 @@ ANNUAL_INFECTIONS = Table(
 
 
 def subgroup_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The network's weekly counts for every combination of sex, age band and smoking status, or 'All'."""
+    """The network's weekly counts for every combination of sex, age band and smoking status, or 'All'.
+
+    This shows which groups carry the exacerbations and which miss their reviews. Combinations without patients
+    have no row.
+    """
     dimensions = ["sex", "age_band", "smoking_status"]
     amounts = {
         "patients": "1",
@@ -40,7 +44,11 @@ def subgroup_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def risk_group_prevalence(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Weekly prevalence and incidence on every disease register, and the overlap with asthma."""
+    """Weekly prevalence and incidence on every disease register, and the overlap with asthma.
+
+    The rules are those for asthma. `patients` is the practice's whole denominator, and a register with nobody
+    on it that week has no row.
+    """
     network = Network.open(spark, input_dir)
     registered = materialise(network.patient_spans(Topic.ASTHMA).selectExpr(*PATIENT, *SPAN, "prevalent AS has_asthma"))
     diagnoses = diagnosis_spans(labelled_episodes(network.inputs["episodes"]), network.weeks, [*PATIENT, "risk_group"])
@@ -64,7 +72,10 @@ def risk_group_prevalence(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def annual_infection_dataset(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store and return each practice's respiratory infections by ISO year, with and without asthma."""
+    """Store and return each practice's respiratory infections by ISO year, with and without asthma.
+
+    An infection counts if its patient is in that week's denominator, under the asthma status of that week.
+    """
     spans = Network.open(spark, input_dir).patient_spans(Topic.ASTHMA, Topic.ILLNESS)
     years = f"sequence({iso_year('first_week')}, {iso_year('last_week')})"
     in_years = spans.selectExpr("*", f"explode({years}) AS iso_year")

@@ -20,7 +20,10 @@ CODE_LIST_CHANGES = Table("code_list_changes", "category string, concept_id bigi
 
 
 def concept_code_list(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The clinical conditions' include and exclude rules, expanded over the hierarchy and labelled."""
+    """The clinical conditions' include and exclude rules, expanded over the hierarchy and labelled.
+
+    One row per category and concept. Within a category an exclusion beats any inclusion.
+    """
     inputs = Inputs.from_folder(spark, input_dir)
     codes = terminology.concept_codes(inputs["code_rules"], inputs["concept_links"])
     labelled = terminology.with_labels(codes, inputs["code_rules"], inputs["concept_terms"])
@@ -28,7 +31,10 @@ def concept_code_list(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def concept_closure(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store and return every concept's ancestors with their distance, so that rules expand by lookup."""
+    """Store and return every concept's ancestors with their distance, so that rules expand by lookup.
+
+    `distance` is the fewest is-a links. No concept is listed as its own ancestor, even on a cycle.
+    """
     store = Store(spark, store_dir)
     ancestors = terminology.ancestors(Inputs.from_folder(spark, input_dir)["concept_links"])
     store.replace(ANCESTORS, ancestors.where("concept_id != ancestor_id"))
@@ -36,7 +42,11 @@ def concept_closure(spark: SparkSession, input_dir: str, store_dir: str | None =
 
 
 def concept_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The concepts that are their own ancestors, grouped by cycle, with how many concepts hang below."""
+    """The concepts that are their own ancestors, grouped by cycle, with how many concepts hang below.
+
+    A sound release gives no rows: on a cycle, a rule for one concept silently takes in all the others.
+    `cycle_id` is the lowest of the concepts that can reach each other.
+    """
     ancestors = terminology.ancestors(Inputs.from_folder(spark, input_dir)["concept_links"]).drop("distance")
     cyclic = ancestors.where("concept_id = ancestor_id").drop("concept_id")
     into_cycles = ancestors.join(cyclic, "ancestor_id", "left_semi")
@@ -50,7 +60,11 @@ def concept_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def concept_subtree_usage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For every concept, the concepts, events and patients that a subtree rule on it would capture."""
+    """For every concept, the concepts, events and patients that a subtree rule on it would capture.
+
+    All delivered events count, unchecked. Each event and patient counts once per concept, however many paths
+    lead up to it. `own_events` are those coded with the concept itself.
+    """
     inputs = Inputs.from_folder(spark, input_dir)
     events = inputs["clinical_events"]
     concepts = terminology.hierarchy(inputs["concept_links"]).selectExpr("explode(array(child_id, parent_id)) AS id")
@@ -77,7 +91,11 @@ def concept_subtree_usage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def condition_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many concepts and patients each two conditions of the whole rule library have in common."""
+    """How many concepts and patients each two conditions of the whole rule library have in common.
+
+    Shared concepts point to overlapping definitions, and shared patients to conditions that go together.
+    `patient_jaccard` is the shared patients over those with either condition.
+    """
     inputs = Inputs.from_folder(spark, input_dir)
     rules = terminology.clinical_rules(inputs["code_rules"], categories=None)
     names = materialise(summarise(rules, ["category"], set_number="row_number() OVER (ORDER BY category) - 1"))
@@ -113,7 +131,11 @@ def condition_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def listed_code_usage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much each listed clinical code is used, and how many indicators rest on that code alone."""
+    """How much each listed clinical code is used, and how many indicators rest on that code alone.
+
+    Only events that pass the load's checks count, and unused codes have zeros. `sole_indicators` is what
+    dropping the code from its category would lose.
+    """
     network = Network.open(spark, input_dir)
     code = ["category", "concept_id"]
     uses = summarise(network.tagged_facts(CLINICAL_CATEGORIES), [*INDICATOR_KEY, "concept_id"], records="count(*)")
@@ -166,7 +188,11 @@ def code_list_change_impact(spark: SparkSession, input_dir: str, store_dir: str
 
 
 def code_list_suggestions(spark: SparkSession, input_dir: str, top: int = 20, min_together: int = 5) -> DataFrame:
-    """Each clinical list's `top` unlisted concepts by lift: how unusually often they share a visit with it."""
+    """Each clinical list's `top` unlisted concepts by lift: how unusually often they share a visit with it.
+
+    A visit is a patient's day. Concepts seen `together` with the category on fewer than `min_together` visits
+    are too rare to suggest. The result is a reading list for curators looking for missed codes.
+    """
     network = Network.open(spark, input_dir)
     bits = {category: 1 << position for position, category in enumerate(CLINICAL_CATEGORIES)}
     codes = terminology.concept_codes(network.inputs["code_rules"], network.inputs["concept_links"])

@@ -68,6 +68,8 @@ def unique_name(purpose: str) -> str:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
+    if len(steps) < 2:
+        return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

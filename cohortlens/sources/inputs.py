@@ -46,6 +46,11 @@ PRESCRIPTIONS = Feed("prescriptions", "issue_date")
 FEEDS = (EVENTS, PRESCRIPTIONS)
 
 
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    """Where an input folder keeps a table, as one file or a folder of files."""
+    return f"{folder}/{name}.{file_format}"
+
+
 class Inputs:
     """The input tables by name. A table is opened when first used, so a job needs only those it reads."""
 
@@ -56,10 +61,10 @@ class Inputs:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Inputs":
-        """Tables kept as `<folder>/<table>.<file_format>`, each a file or a folder of files."""
+        """Tables kept as `<folder>/<table>.<file_format>`."""
 
         def read(name: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[name]).format(file_format).load(f"{folder}/{name}.{file_format}")
+            return spark.read.schema(SCHEMAS[name]).format(file_format).load(table_path(folder, name, file_format))
 
         return cls(spark, read)
 

@@ -33,7 +33,7 @@ class Table:
     """A stored table.
 
     The `key`, if any, is checked on every write. `merge_on` is the unit that a merge replaces and defaults
-    to the key. `rows_per_file` of 0 sets no limit.
+    to the key.
     """
 
     name: str
@@ -41,7 +41,6 @@ class Table:
     key: tuple[str, ...] = ()
     merge_on: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    rows_per_file: int = 0
 
 
 class _Batch(NamedTuple):
@@ -102,8 +101,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, action: str) -> None:
         batch = _Batch(max(self._folder_numbers(table), default=0) + 1, action)
         folder = self._folder(table, batch.number)
-        writer = rows.to(StructType.fromDDL(table.schema)).write.option("maxRecordsPerFile", table.rows_per_file)
-        writer.partitionBy(*table.partition_by).parquet(folder)
+        rows.to(StructType.fromDDL(table.schema)).write.partitionBy(*table.partition_by).parquet(folder)
         if table.key:
             require_key(self._scan(table, [batch]), table.key, table.name)
         files.touch(self.spark, f"{folder}/_{action}.done")

@@ -1,13 +1,12 @@
 """Input tables as streams of Parquet files."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.sources.inputs import SCHEMAS, Inputs
+from cohortlens.sources.inputs import SCHEMAS, Inputs, table_path
 from cohortlens.sources.store import Store, Table
 
 MAX_FILES_PER_BATCH = 10_000
+_ROWS_PER_FILE = 1_000_000
 
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> Inputs:
@@ -15,20 +14,25 @@ def watch(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER
     return Inputs(spark, lambda name: _file_stream(spark, name, f"{folder}/{name}", files_per_batch))
 
 
-def replay(inputs: Inputs, store: Store, batches: int = 3) -> Inputs:
-    """Streams of the whole input tables in about `batches` batches, to backfill a streaming job.
+def replay(input_dir: str, store: Store, batches: int = 3) -> Inputs:
+    """Streams of the whole input tables in `batches` or more batches, to backfill a streaming job.
 
-    A table is copied into the store as files on first use. A restart finds the same files and resumes.
+    A table is read where it lies, unless it has too few files. Then it is first split into the store,
+    where a restart finds the same files and resumes.
     """
+    spark = store.spark
 
     def stream(name: str) -> DataFrame:
-        copy = Table(f"replay/{name}", SCHEMAS[name], rows_per_file=ceil(inputs[name].count() / batches))
-        if not store.holds(copy):
-            store.replace(copy, inputs[name])
-        files_per_batch = min(max(len(store.read(copy).inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
-        return _file_stream(inputs.spark, name, store.folders(copy)[0], files_per_batch)
-
-    return Inputs(inputs.spark, stream)
+        rows, folder = Inputs.from_folder(spark, input_dir)[name], table_path(input_dir, name)
+        if len(rows.inputFiles()) < batches:
+            copy = Table(f"replay/{name}", SCHEMAS[name])
+            if not store.holds(copy):
+                store.replace(copy, rows.repartition(batches * (1 + rows.count() // (batches * _ROWS_PER_FILE))))
+            rows, folder = store.read(copy), store.folders(copy)[0]
+        files_per_batch = min(max(len(rows.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
+        return _file_stream(spark, name, folder, files_per_batch)
+
+    return Inputs(spark, stream)
 
 
 def _file_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:

@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions.expressions import literal
-from cohortlens.jobs.indicators import (
-    DIFFERENTIAL_INDICATORS,
-    append_indicators,
-    load_indicators,
-    restamp_differential,
-    stored_indicators,
-)
+from cohortlens.functions.expressions import literal, one_of
+from cohortlens.jobs.indicators import append_indicators, load_indicators, restamp_differential, stored_indicators
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks
+from cohortlens.operators.frames import scalar
 from cohortlens.operators.keys import not_yet_stored
 from cohortlens.plans.indicators import DIFFERENTIAL, INDICATOR_KEY, first_source_wins, latest_load_week
 from cohortlens.plans.network import Network
@@ -31,13 +26,14 @@ def start_differential_load(network: Network, feeds: Inputs, store: Store, every
     """
     tagged = network.tagged_facts(feeds=feeds)
     differential = network.sources.where(_IS_DIFFERENTIAL)
+    delivered = tagged.where(one_of("data_source", scalar(differential, "collect_set(data_source)")))
     restamp_differential(store, latest_load_week(network.weeks))
 
     def load(facts: DataFrame) -> None:
         unseen = not_yet_stored(first_source_wins(facts, differential), stored_indicators(store), INDICATOR_KEY)
-        append_indicators(store, DIFFERENTIAL_INDICATORS, unseen)
+        append_indicators(store, unseen, [DIFFERENTIAL])
 
-    return start_batches(tagged, load, store, "differential_load", every)
+    return start_batches(delivered, load, store, "differential_load", every)
 
 
 def start_week_refresh(network: Network, feeds: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
@@ -55,10 +51,14 @@ def start_week_refresh(network: Network, feeds: Inputs, store: Store, every: str
 
 
 def stream_differential_indicators(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the bulk sources, stream in the differential, and return the stored indicators."""
+    """Load the bulk sources, stream in the differential, and return the stored indicators.
+
+    Keys and provenance are those of a batch load. If the differential delivers a key with different ages, the
+    first batch to bring it decides.
+    """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
     load_indicators(network.tagged_facts(), network.sources.where(f"NOT {_IS_DIFFERENTIAL}"), store)
-    finish(start_differential_load(network, replay(network.inputs, store), store))
+    finish(start_differential_load(network, replay(input_dir, store), store))
     return stored_indicators(store).drop("added_in_run")
 
 
@@ -66,5 +66,5 @@ def stream_week_refresh(spark: SparkSession, input_dir: str, store_dir: str | No
     """Load the indicators, build weeks as streamed usage completes them, and return the practice-week table."""
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
     load_indicators(network.tagged_facts(), network.sources, store)
-    finish(start_week_refresh(network, replay(network.inputs, store), store))
+    finish(start_week_refresh(network, replay(input_dir, store), store))
     return store.read(PRACTICE_WEEKS).drop("added_in_run")

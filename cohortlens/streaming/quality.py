@@ -47,7 +47,11 @@ def quarantined_events(store: Store) -> DataFrame:
 
 
 def stream_feed_quality(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Stream all events, quarantine the bad ones, and return each extract's rejected and late counts."""
+    """Stream all events, quarantine the bad ones, and return each extract's rejected and late counts.
+
+    An accepted event is `late` if it was extracted more than 28 days after its date. An old `newest_event_date`
+    shows a practice whose feed has stalled.
+    """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    finish(*start_feed_quality(network, replay(network.inputs, store), store))
+    finish(*start_feed_quality(network, replay(input_dir, store), store))
     return store.read(FEED_QUALITY)

@@ -40,5 +40,5 @@ def start_smoking_status(feeds: Inputs, store: Store, every: str | None = None)
 def stream_smoking_status(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream all smoking records and return each patient's current status."""
     store = Store(spark, store_dir)
-    finish(start_smoking_status(replay(Inputs.from_folder(spark, input_dir), store), store))
+    finish(start_smoking_status(replay(input_dir, store), store))
     return store.read(SMOKING_STATUS)

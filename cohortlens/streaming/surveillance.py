@@ -99,21 +99,28 @@ def start_hospital_alerts(network: Network, feeds: Inputs, store: Store, every:
 
 
 def stream_weekly_counts(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Stream all events into weekly surveillance counts per practice and category, and return them."""
+    """Stream all events into weekly surveillance counts per practice and category, and return them.
+
+    `indicators` are distinct patient-days. Repeats count once and late events always count, so the batching
+    makes no difference.
+    """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    finish(start_weekly_counts(network, replay(network.inputs, store), store))
+    finish(start_weekly_counts(network, replay(input_dir, store), store))
     return store.read(WEEKLY_COUNTS)
 
 
 def stream_trigger_windows(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream all facts into counts of patients with a trigger in each sliding 35-day window, and return them."""
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    finish(start_trigger_windows(network, replay(network.inputs, store), store))
+    finish(start_trigger_windows(network, replay(input_dir, store), store))
     return store.read(TRIGGER_WINDOWS)
 
 
 def stream_hospital_links(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Stream all facts and return an alert for each prednisolone issue and hospital contact within a week."""
+    """Stream all facts and return an alert for each prednisolone issue and hospital contact within a week.
+
+    `days_apart` is negative if the contact came first.
+    """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    finish(start_hospital_alerts(network, replay(network.inputs, store), store))
+    finish(start_hospital_alerts(network, replay(input_dir, store), store))
     return store.read(HOSPITAL_ALERTS)

@@ -1,5 +1,7 @@
 """Streams that are stopped mid-batch, and records that arrive late."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,7 +9,7 @@ from cohortlens.jobs.indicators import DIFFERENTIAL_INDICATORS, load_indicators
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
-from cohortlens.sources.inputs import SCHEMAS
+from cohortlens.sources.inputs import SCHEMAS, Inputs, table_path
 from cohortlens.streaming import loading, quality, smoking, surveillance
 from cohortlens.streaming.feeds import watch
 from cohortlens.streaming.running import COUNTING_FIRST_ARRIVALS, finish
@@ -88,6 +90,15 @@ def test_weeks_are_built_as_their_usage_arrives(spark, store, awkward_dir, inbox
     assert_same_rows(store.read(PRACTICE_WEEKS).drop("added_in_run"), defined_rows("build_practice_weeks", awkward_dir))
 
 
+def test_a_table_partitioned_by_source_is_replayed_in_place(spark, store, awkward_dir, tmp_path):
+    folder = write_tables(tmp_path, awkward_rows(seed=1))
+    events = Inputs.from_folder(spark, awkward_dir)["clinical_events"].where("data_source != ''")
+    events.write.mode("overwrite").partitionBy("data_source").parquet(table_path(folder, "clinical_events"))
+    expected = spark.createDataFrame(defined_rows("stream_feed_quality", awkward_dir)).where("data_source != ''")
+    assert_same_rows(quality.stream_feed_quality(spark, folder, store.folder), expected)
+    assert not Path(store.path("replay")).exists()
+
+
 def test_repeats_in_later_batches_count_once(spark, network, store, inbox):
     def counts(*events):
         finish(surveillance.start_weekly_counts(network, deliver(spark, inbox, clinical_events=events), store))
