@@ -36,7 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(function=function)
         command.add_argument("input_dir", help="folder of the input tables")
-        command.add_argument("--output", help="new folder for the result as Parquet; without it, a few rows are shown")
+        command.add_argument("--output", help="new folder for the result; without it, a few rows are shown")
+        command.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
         for parameter in inspect.signature(function).parameters.values():
             if parameter.annotation in _OPTION_TYPES:
                 command.add_argument(
@@ -51,11 +52,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
-    function, output = options.pop("function"), options.pop("output")
+    function, output, file_format = options.pop("function"), options.pop("output"), options.pop("format")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortlens").setLevel(logging.INFO)
     result = function(build_session(), **options)
     if output:
-        result.write.parquet(output)
+        result.write.save(output, file_format, header=True)
     else:
         result.show(truncate=False)

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortlens.functions.dates import last_day, week_number_of_iso
 from cohortlens.functions.expressions import literal, one_of
@@ -32,6 +32,13 @@ def stored_indicators(store: Store) -> DataFrame:
     return store.read(BULK_INDICATORS).unionByName(store.read(DIFFERENTIAL_INDICATORS))
 
 
+def current_indicators(network: Network, store: Store) -> DataFrame:
+    """The stored indicators if every source has been loaded for its present week, or else the tagged facts."""
+    if store.holds(FINISHED_LOADS) and all(source.finished for source in _load_states(network.sources, store)):
+        return stored_indicators(store)
+    return network.tagged_facts()
+
+
 def append_indicators(store: Store, unseen: DataFrame, kinds: Collection[str], run: int | None = None) -> None:
     """Add indicators whose keys the table lacks. `kinds` are the kinds of source that they come from."""
     parts = {_part_for(kind) for kind in kinds}
@@ -46,10 +53,6 @@ def append_indicators(store: Store, unseen: DataFrame, kinds: Collection[str], r
     side_by_side(store.spark, *(partial(append, part) for part in parts))
 
 
-def _part_for(kind: str) -> Table:
-    return DIFFERENTIAL_INDICATORS if kind == DIFFERENTIAL else BULK_INDICATORS
-
-
 def restamp_differential(store: Store, load_week: int | None) -> None:
     """Give every differential row this load week. Nothing is written if they all have it."""
     rows = store.read(DIFFERENTIAL_INDICATORS)
@@ -71,12 +74,7 @@ def load_indicators(
         sources_per_step: How many sources to load and record at once. All, by default, which reads the
             facts once; fewer bound what a stop can lose.
     """
-    finished = {tuple(load) for load in store.read(FINISHED_LOADS).collect()}
-    pending = [
-        source
-        for source in sorted(sources.collect(), key=lambda source: source.load_rank)
-        if source.kind == DIFFERENTIAL or (source.data_source, source.load_week) not in finished
-    ]
+    pending = [source for source in _load_states(sources, store) if source.kind == DIFFERENTIAL or not source.finished]
     if pending and pending[-1].kind == DIFFERENTIAL:
         restamp_differential(store, pending[-1].load_week)
     for step in batched(pending, sources_per_step or max(len(pending), 1)):
@@ -117,3 +115,14 @@ def load_new_deliveries(
     load_indicators(delivered_then, sources_then, store, run=1)
     load_indicators(tagged, network.sources, store, run=2)
     return stored_indicators(store)
+
+
+def _load_states(sources: DataFrame, store: Store) -> list[Row]:
+    """One row per source, in load order, that says whether it is `finished` for its load week."""
+    loads = store.read(FINISHED_LOADS).selectExpr("data_source", "load_week AS loaded_week", "true AS loaded")
+    states = extend(sources.join(loads, "data_source", "left"), finished="loaded AND loaded_week <=> load_week")
+    return sorted(states.collect(), key=lambda source: source.load_rank)
+
+
+def _part_for(kind: str) -> Table:
+    return DIFFERENTIAL_INDICATORS if kind == DIFFERENTIAL else BULK_INDICATORS

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.dates import first_day, iso_number, last_day, week_number_of_iso, week_of
 from cohortlens.functions.expressions import literal, one_of, stack
+from cohortlens.jobs.indicators import current_indicators
 from cohortlens.operators.frames import extend, scalar, summarise
 from cohortlens.operators.peers import join_weekly
 from cohortlens.operators.placement import as_lookup
@@ -91,13 +92,20 @@ def restate_weeks(network: Network, store: Store, indicators: DataFrame, weeks:
     store.merge(PRACTICE_WEEKS, _for_storage(after, run))
 
 
+def with_all_weeks(spark: SparkSession, folder: str, store_dir: str | None) -> tuple[Network, Store]:
+    """The network in an input folder, and its store once that holds every reported week."""
+    network, store = Network.open(spark, folder), Store(spark, store_dir)
+    add_missing_weeks(network, store, current_indicators(network, store))
+    return network, store
+
+
 def build_practice_weeks(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Backfill the stored table of 44 asthma and population measures per practice and week, and return it.
 
-    A restart builds only the weeks that are still missing.
+    A restart builds only the weeks that are still missing. They come from the store's indicators if those
+    are up to date, and otherwise straight from the facts.
     """
-    network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    add_missing_weeks(network, store, network.tagged_facts())
+    _, store = with_all_weeks(spark, input_dir, store_dir)
     return store.read(PRACTICE_WEEKS).drop("added_in_run")
 
 

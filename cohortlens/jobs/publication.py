@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import one_of
-from cohortlens.jobs.practice_weeks import WEEK_SCHEMA, add_missing_weeks, stored_weeks
+from cohortlens.jobs.practice_weeks import WEEK_SCHEMA, stored_weeks, with_all_weeks
 from cohortlens.plans import rates
 from cohortlens.plans.network import Network
 from cohortlens.plans.practice_weeks import COUNT_COLUMNS
@@ -50,7 +50,7 @@ def publish_rates(spark: SparkSession, input_dir: str, store_dir: str | None = N
 
     Weeks that the store lacks are built first.
     """
-    network, store = _with_all_weeks(spark, input_dir, store_dir)
+    network, store = with_all_weeks(spark, input_dir, store_dir)
     replace_rates(network, store)
     return store.read(RATES)
 
@@ -60,7 +60,7 @@ def publish_ratios(spark: SparkSession, input_dir: str, store_dir: str | None =
 
     Weeks that the store lacks are built first.
     """
-    network, store = _with_all_weeks(spark, input_dir, store_dir)
+    network, store = with_all_weeks(spark, input_dir, store_dir)
     replace_ratios(network, store)
     return store.read(RATIOS)
 
@@ -72,19 +72,13 @@ def add_published_measures(
 
     The standard measures are published first if the store has no rates yet.
     """
-    network, store = _with_all_weeks(spark, input_dir, store_dir)
+    network, store = with_all_weeks(spark, input_dir, store_dir)
     if not store.holds(RATES):
         replace_rates(network, store)
     merge_measures(network, store, measures)
     return store.read(RATES).where(one_of("measure", [measure.name for measure in measures]))
 
 
-def _with_all_weeks(spark: SparkSession, input_dir: str, store_dir: str | None) -> tuple[Network, Store]:
-    network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    add_missing_weeks(network, store, network.tagged_facts())
-    return network, store
-
-
 def _rate_rows(
     network: Network, store: Store, measures: Sequence[Measure], standard_population: Mapping[str, float]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -23,6 +24,12 @@ def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the declared columns, found by name and in the declared types. A missing one is an error."""
+    declared = StructType.fromDDL(schema)
+    return rows.selectExpr(*declared.names).to(declared)
+
+
 def scalar(rows: DataFrame, aggregate: str) -> Any:
     """Run one aggregate over all rows and return its value."""
     return rows.selectExpr(aggregate).first()[0]

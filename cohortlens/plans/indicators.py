@@ -23,7 +23,8 @@ def latest_load_week(weeks: range) -> int | None:
 def load_order(data_sources: DataFrame, weeks: range) -> DataFrame:
     """The catalogue with `load_rank`: bulk sources by name, then the differential.
 
-    The differential has no week of its own and takes the latest of `weeks`.
+    The differential has no week of its own and takes the latest of `weeks`. With one row per source, the
+    catalogue is small enough to rank in one task.
     """
     differential = f"kind = {literal(DIFFERENTIAL)}"
     return data_sources.selectExpr(

@@ -1,10 +1,11 @@
 """A network's input tables, wired to the study's stages."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
 from enum import Enum, auto
 from functools import cached_property, partial
 from operator import getitem
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,21 @@ _COUNTED_COLUMNS = {
 }
 
 
+class _Tagging(NamedTuple):
+    """How one fact table gets its categories: through which lookup of `Network`, and by which function."""
+
+    table: str
+    categories: Sequence[str]
+    lookup: str
+    tag: Callable[[DataFrame, DataFrame, DataFrame, Study], DataFrame]
+
+
+_TAGGINGS = (
+    _Tagging("clinical_events", CLINICAL_CATEGORIES, "concept_codes", facts.tag_events),
+    _Tagging("prescriptions", DRUG_CATEGORIES, "drug_codes", facts.tag_prescriptions),
+)
+
+
 def categories_for(topics: Collection[Topic]) -> list[str]:
     """The categories of indicators that the topics read."""
     return [name for name in CATEGORIES if any(name in _TOPIC_CATEGORIES.get(topic, ()) for topic in topics)]
@@ -121,20 +137,16 @@ class Network:
         `feeds` supplies the two fact tables from elsewhere, for instance as streams.
         """
         feeds = feeds or self.inputs
-        routes = [
-            (table, tag, lookup)
-            for table, tag, lookup, served in (
-                ("clinical_events", facts.tag_events, "concept_codes", CLINICAL_CATEGORIES),
-                ("prescriptions", facts.tag_prescriptions, "drug_codes", DRUG_CATEGORIES),
-            )
-            if set(served) & set(categories)
-        ]
-        lookups = partial(self.prepare, "weeks", "coverage", *(lookup for _, _, lookup in routes))
-        side_by_side(self.spark, lookups, *(partial(getitem, feeds, table) for table, _, _ in routes))
+        needed = [tagging for tagging in _TAGGINGS if set(tagging.categories) & set(categories)]
+        side_by_side(
+            self.spark,
+            partial(self.prepare, "weeks", "coverage", *(tagging.lookup for tagging in needed)),
+            *(partial(getitem, feeds, tagging.table) for tagging in needed),
+        )
         wanted = one_of("category", categories)
         return union(
-            tag(feeds[table], getattr(self, lookup).where(wanted), self.coverage, self.study)
-            for table, tag, lookup in routes
+            tagging.tag(feeds[tagging.table], getattr(self, tagging.lookup).where(wanted), self.coverage, self.study)
+            for tagging in needed
         )
 
     def patient_days(self, *categories: str) -> DataFrame:
@@ -176,8 +188,8 @@ class Network:
         indicators = self.tagged_facts(categories) if categories else None
         return self.patient_spans(*topics, weeks=self.weeks[-1:], indicators=indicators)
 
-    def practice_weeks(self, indicators: DataFrame, weeks: range) -> DataFrame:
-        """All measures per practice for some weeks, from stored indicators or tagged facts."""
+    def practice_weeks(self, indicators: DataFrame | None = None, weeks: range | None = None) -> DataFrame:
+        """All measures per week and practice. The arguments are as for `patient_spans`."""
         plan_spans = partial(self.patient_spans, *MEASURED_TOPICS, weeks=weeks, indicators=indicators)
         spans, max_patients = side_by_side(self.spark, plan_spans, lambda: self.max_patients)
         return practice_weeks(spans, max_patients)

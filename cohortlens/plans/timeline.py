@@ -55,7 +55,7 @@ def patient_spans(registration: History, others: Sequence[History], weeks: range
 
 
 def registration_history(registrations: DataFrame, weeks: range, study: Study) -> History:
-    """`birthday`, `sex` and `age_band`. A new span starts when the patient enters the next band."""
+    """`birthday`, `sex`, the `age` in the span's first week, and `age_band`. A new band starts a new span."""
     band_changes = [week_of(anniversary("birthday", age)) for age in AGE_BANDS.values() if age]
     spans = cohort.registration_spans(registrations, weeks, study)
     return History(
@@ -63,8 +63,8 @@ def registration_history(registrations: DataFrame, weeks: range, study: Study) -
         {
             "birthday": "registration.birthday",
             "sex": "registration.sex",
-            "entry_age": completed_years("birthday", sunday("first_week")),
-            "age_band": cohort.age_band("entry_age"),
+            "age": completed_years("birthday", sunday("first_week")),
+            "age_band": cohort.age_band("age"),
         },
     )
 

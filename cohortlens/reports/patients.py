@@ -8,7 +8,7 @@ from cohortlens.operators.frames import extend, over, summarise
 from cohortlens.operators.periods import OPEN_END, merge_periods
 from cohortlens.operators.placement import materialise
 from cohortlens.operators.ranking import number_rows
-from cohortlens.plans.cohort import asthma_episodes, each_patient_week, labelled_episodes
+from cohortlens.plans.cohort import asthma_episodes, labelled_episodes
 from cohortlens.plans.exacerbations import EXACERBATION_CATEGORIES, days_around, illness_episodes
 from cohortlens.plans.indicators import has
 from cohortlens.plans.network import Network, Topic
@@ -98,7 +98,8 @@ def treated_without_diagnosis(spark: SparkSession, input_dir: str, min_inhaler_d
     ).where(f"inhaler_days >= {min_inhaler_days}")
     diagnosed = summarise(asthma_episodes(network.inputs["episodes"]), PATIENT, first_diagnosed="min(start_date)")
     return (
-        each_patient_week(network.latest_patients(Topic.ASTHMA).where("NOT prevalent"))
+        network.latest_patients(Topic.ASTHMA)
+        .where("NOT prevalent")
         .join(treated, list(PATIENT))
         .join(diagnosed, list(PATIENT), "left")
         .selectExpr(

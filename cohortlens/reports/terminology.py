@@ -198,6 +198,7 @@ def code_list_suggestions(spark: SparkSession, input_dir: str, top: int = 20, mi
     codes = terminology.concept_codes(network.inputs["code_rules"], network.inputs["concept_links"])
     listings = as_lookup(summarise(codes, ["concept_id"], listed_in=f"bit_or({recode('category', bits)})"))
     events = network.inputs["clinical_events"].where("event_date IS NOT NULL AND concept_id != 0")
+    # However many rows a visit has, its set holds each code once.
     visits = summarise(
         events.join(listings, "concept_id", "left"),
         [*PATIENT, "event_date"],

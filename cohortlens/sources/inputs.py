@@ -4,7 +4,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from cohortlens.operators.frames import conform
 
 # A patient id only identifies a person within one practice.
 PATIENT = ("practice_id", "patient_id")
@@ -71,7 +72,7 @@ class Inputs:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Inputs":
         """Tables or views of one database in any catalog that the session knows."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}").to(StructType.fromDDL(SCHEMAS[name])))
+        return cls(spark, lambda name: conform(spark.table(f"{database}.{name}"), SCHEMAS[name]))
 
     def reopened(self) -> "Inputs":
         """The same tables as they are now. An opened table keeps to the files that it first saw."""

@@ -15,10 +15,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortlens.operators.constraints import require_key
-from cohortlens.operators.frames import summarise
+from cohortlens.operators.frames import conform, summarise
 from cohortlens.session import shared_folder, unique_name
 from cohortlens.sources import files
 
@@ -73,7 +72,7 @@ class Store:
             newest = summarise(self._scan(table, merges), unit, batch="max(batch)")
             outdated = " AND ".join([*(f"old.{name} = new.{name}" for name in unit), "old.batch < new.batch"])
             rows = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
-        return rows.selectExpr(*StructType.fromDDL(table.schema).names)
+        return conform(rows, table.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table. They may be derived from the table itself."""
@@ -101,7 +100,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, action: str) -> None:
         batch = _Batch(max(self._folder_numbers(table), default=0) + 1, action)
         folder = self._folder(table, batch.number)
-        rows.to(StructType.fromDDL(table.schema)).write.partitionBy(*table.partition_by).parquet(folder)
+        conform(rows, table.schema).write.partitionBy(*table.partition_by).parquet(folder)
         if table.key:
             require_key(self._scan(table, [batch]), table.key, table.name)
         files.touch(self.spark, f"{folder}/_{action}.done")

@@ -1,7 +1,8 @@
 """Starting, deduplicating and finishing streaming queries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,18 +20,11 @@ _STATE_SETTINGS = {
 }
 
 # Spark refuses to aggregate the updates of another aggregate, because an updated key would count again.
-# `first_arrivals` lets each key through once and never updates it, so counting its rows is sound.
-COUNTING_FIRST_ARRIVALS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+# `_first_arrivals` lets each row through once and never updates it, so counting its output is sound.
+_CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct key once, in the batch in which it first arrives.
-
-    `dropDuplicates` would shuffle every copy of a key to one task, whereas an aggregate merges copies
-    before the shuffle. A batch's timestamp is logged with its offsets, so a retry decides the same way.
-    """
-    stamped = extend(stream, batch_time="current_timestamp()")
-    return summarise(stamped, keys, is_new="min(batch_time) = max(batch_time)").where("is_new").drop("is_new")
+# A query copies the session's settings as it starts, so starts from different threads must not overlap.
+_STARTING = RLock()
 
 
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
@@ -40,7 +34,8 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     caught up.
     """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(store.spark, {**_STATE_SETTINGS, PARTITIONS_SETTING: str(task_count(store.spark))}):
+    settings = {**_STATE_SETTINGS, PARTITIONS_SETTING: str(task_count(store.spark))}
+    with _STARTING, temporary_settings(store.spark, settings):
         return triggered.option("checkpointLocation", store.path(f"progress/{name}")).start()
 
 
@@ -56,6 +51,15 @@ def start_merging(stream: DataFrame, store: Store, table: Table, every: str | No
     return start_batches(stream, partial(store.merge, table), store, table.name, every)
 
 
+def start_distinct_counts(
+    stream: DataFrame, counts: Mapping[str, str], store: Store, table: Table, every: str | None
+) -> StreamingQuery:
+    """Keep a stored table of aggregates over the stream's distinct rows, grouped by its merge columns."""
+    totals = summarise(_first_arrivals(stream), table.merge_on, **counts)
+    with _STARTING, temporary_settings(store.spark, _CHAINED_AGGREGATES):
+        return start_merging(totals, store, table, every)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
@@ -64,3 +68,13 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    `dropDuplicates` would shuffle every copy of a row to one task, whereas an aggregate merges copies
+    before the shuffle. A batch's timestamp is logged with its offsets, so a retry decides the same way.
+    """
+    stamped = extend(stream, batch_time="current_timestamp()")
+    return summarise(stamped, stream.columns, is_new="min(batch_time) = max(batch_time)").where("is_new")

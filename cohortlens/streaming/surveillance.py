@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.functions.dates import monday, week_of, year_week
 from cohortlens.functions.expressions import literal
 from cohortlens.operators.frames import extend, summarise
+from cohortlens.operators.keys import not_yet_stored
 from cohortlens.plans.network import Network
-from cohortlens.session import temporary_settings
 from cohortlens.sources.inputs import PATIENT, Inputs
 from cohortlens.sources.store import Store, Table
 from cohortlens.streaming.feeds import replay
-from cohortlens.streaming.running import COUNTING_FIRST_ARRIVALS, finish, first_arrivals, start_batches, start_merging
+from cohortlens.streaming.running import finish, start_batches, start_distinct_counts
 from cohortlens.study import ATTACK, CLINICAL_CATEGORIES, HOSPITAL_CONTACTS, PREDNISOLONE, TRIGGERS
 
 WEEKLY_COUNTS = Table(
@@ -33,7 +33,6 @@ HOSPITAL_ALERTS = Table(
 
 def start_weekly_counts(network: Network, feeds: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the distinct patient-days and patients per week, practice and clinical category."""
-    group = list(WEEKLY_COUNTS.merge_on)
     # An event is a sighting of its patient-day and, with a null day, of its patient.
     sightings = network.tagged_facts(CLINICAL_CATEGORIES, feeds).selectExpr(
         f"{year_week(week_of('indicator_date'))} AS year_week",
@@ -41,30 +40,24 @@ def start_weekly_counts(network: Network, feeds: Inputs, store: Store, every: st
         "category",
         "explode(array(indicator_date, NULL)) AS day",
     )
-    news = first_arrivals(sightings, [*group, "patient_id", "day"])
-    counts = summarise(news, group, indicators="count(day)", patients="count_if(day IS NULL)")
-    with temporary_settings(store.spark, COUNTING_FIRST_ARRIVALS):
-        return start_merging(counts, store, WEEKLY_COUNTS, every)
+    counts = {"indicators": "count(day)", "patients": "count_if(day IS NULL)"}
+    return start_distinct_counts(sightings, counts, store, WEEKLY_COUNTS, every)
 
 
 def start_trigger_windows(network: Network, feeds: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the distinct patients per practice with a trigger in each week's look-back window."""
-    group = list(TRIGGER_WINDOWS.merge_on)
     served = network.tagged_facts(TRIGGERS, feeds).selectExpr(
         "*", f"explode(sequence(0, {network.study.exacerbation_lookback_weeks})) AS weeks_later"
     )
-    # A trigger is a sighting of its patient under its own category and, with a null, under either.
     start = monday(f"{week_of('indicator_date')} + weeks_later")
+    # A trigger is a sighting of its patient under its own category and, with a null, under either.
     sightings = served.selectExpr(f"{start} AS week_start", *PATIENT, "explode(array(category, NULL)) AS category")
-    counts = summarise(
-        first_arrivals(sightings, [*group, "patient_id", "category"]),
-        group,
-        patients="count_if(category IS NULL)",
-        attack_patients=f"count_if(category = {literal(ATTACK)})",
-        prednisolone_patients=f"count_if(category = {literal(PREDNISOLONE)})",
-    )
-    with temporary_settings(store.spark, COUNTING_FIRST_ARRIVALS):
-        return start_merging(counts, store, TRIGGER_WINDOWS, every)
+    counts = {
+        "patients": "count_if(category IS NULL)",
+        "attack_patients": f"count_if(category = {literal(ATTACK)})",
+        "prednisolone_patients": f"count_if(category = {literal(PREDNISOLONE)})",
+    }
+    return start_distinct_counts(sightings, counts, store, TRIGGER_WINDOWS, every)
 
 
 def start_hospital_alerts(network: Network, feeds: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
@@ -93,7 +86,7 @@ def start_hospital_alerts(network: Network, feeds: Inputs, store: Store, every:
     )
 
     def append_new(rows: DataFrame) -> None:
-        store.append(HOSPITAL_ALERTS, rows.join(store.read(HOSPITAL_ALERTS), rows.columns, "left_anti"))
+        store.append(HOSPITAL_ALERTS, not_yet_stored(rows, store.read(HOSPITAL_ALERTS), rows.columns))
 
     return start_batches(alerts, append_new, store, HOSPITAL_ALERTS.name, every)
 

@@ -15,7 +15,13 @@ from cohortlens.jobs.indicators import (
     stored_indicators,
 )
 from cohortlens.jobs.intake import LANDED, accepted_facts, quarantine_facts, quarantined_facts, scan_sources
-from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, RESTATEMENTS, add_missing_weeks, restate_recent_weeks
+from cohortlens.jobs.practice_weeks import (
+    PRACTICE_WEEKS,
+    RESTATEMENTS,
+    add_missing_weeks,
+    build_practice_weeks,
+    restate_recent_weeks,
+)
 from cohortlens.jobs.publication import RATES, RATIOS, add_published_measures, merge_measures
 from cohortlens.jobs.weekly_refresh import run_weekly_refresh
 from cohortlens.plans.network import Network
@@ -67,6 +73,19 @@ def test_a_bulk_source_is_read_again_only_for_a_new_load_week(spark, store, tmp_
     assert load("new week") == {1: 201908, 2: 201911}
 
 
+def test_weeks_come_from_stored_indicators_only_while_those_are_current(spark, store, tmp_path):
+    def build(name, last_week):
+        tables = plain_network(last_week=last_week) | {"registrations": [registration(1)], "episodes": [episode(1)]}
+        rows = build_practice_weeks(spark, write_tables(tmp_path / name, tables), store.folder).orderBy("year_week")
+        return [row.asthma_review_in_last_12_months for row in rows.collect()]
+
+    # Only the store knows of this review, so the counts show which of the two was read.
+    loaded = plain_network(last_week=1) | {"clinical_events": [event(1, "2018-06-01", REVIEW)]}
+    load_patient_indicators(spark, write_tables(tmp_path / "loaded", loaded), store.folder)
+    assert build("same week", 1) == [1]
+    assert build("next week", 2) == [1, 0]
+
+
 def test_a_stopped_backfill_resumes_and_a_rerun_writes_nothing(network, store, awkward_dir):
     tagged = network.tagged_facts()
     assert add_missing_weeks(network, store, tagged, network.weeks[60:61]) == [202009]

@@ -7,8 +7,10 @@ import pytest
 
 from cohortlens.operators.placement import BROADCAST_SETTING, as_lookup
 from cohortlens.plans.network import MEASURED_TOPICS, Network, Topic
+from cohortlens.reports.feeds import event_candidates
 from cohortlens.reports.patient_weeks import patient_week_features
 from cohortlens.session import temporary_settings
+from cohortlens.sources.inputs import SCHEMAS, table_path
 from cohortlens.study import ATTACK, CATEGORIES
 from tests.comparing import assert_same_rows, defined_rows
 from tests.records import episode, event, frame, plain_network, registration, write_tables
@@ -66,6 +68,21 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir):
         assert_same_rows(patient_week_features(spark, awkward_dir), defined_rows("patient_week_features", awkward_dir))
 
 
+def test_a_hot_practice_and_a_hot_code_are_split_when_nothing_fits_a_broadcast(spark, tmp_path, plan_of):
+    folder = write_tables(tmp_path, plain_network())
+    events = [event(patient, "2019-02-01", ATTACK) for patient in range(20_000)]
+    in_many_files = frame(spark, events, SCHEMAS["clinical_events"]).repartition(8)
+    in_many_files.write.mode("overwrite").parquet(table_path(folder, "clinical_events"))
+    in_miniature = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with temporary_settings(spark, {**NO_AUTOMATIC_BROADCAST, BROADCAST_SETTING: "-1", **in_miniature}):
+        assert plan_of(event_candidates(spark, folder)).split("== Initial Plan ==")[0].count("skew=true") == 2
+
+
 def test_a_patient_with_a_huge_record_is_reduced_to_days_and_weeks(spark, tmp_path):
     days = [(date(2019, 1, 1) + timedelta(number % 70)).isoformat() for number in range(50_000)]
     tables = plain_network() | {

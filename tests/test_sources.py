@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cohortlens.operators.constraints import ConstraintError
 from cohortlens.session import SHARED_FOLDER_SETTING, shared_folder
@@ -51,6 +52,11 @@ def test_a_bad_key_leaves_the_table_as_it_was(spark, store, rows):
     assert contents(store) == [(9, "z", 9)]
 
 
+def test_a_missing_column_is_an_error_rather_than_nulls(spark, store):
+    with pytest.raises(AnalysisException, match="`n`"):
+        store.append(COUNTS, frame(spark, [(1, "a")], "week int, name string"))
+
+
 def test_a_failed_write_is_never_seen_and_nothing_is_deleted(spark, store):
     store.replace(COUNTS, frame(spark, [(1, "a", 1)], SCHEMA))
     opened_before = store.read(COUNTS)

@@ -12,7 +12,7 @@ from cohortlens.plans.network import Network
 from cohortlens.sources.inputs import SCHEMAS, Inputs, table_path
 from cohortlens.streaming import loading, quality, smoking, surveillance
 from cohortlens.streaming.feeds import watch
-from cohortlens.streaming.running import COUNTING_FIRST_ARRIVALS, finish
+from cohortlens.streaming.running import finish
 from cohortlens.study import ADMISSION, CASUALTY, PREDNISOLONE, REVIEW
 from tests.comparing import assert_same_rows, defined_rows
 from tests.records import arrow_table, awkward_rows, day, event, issue, plain_network, write_tables
@@ -105,10 +105,11 @@ def test_repeats_in_later_batches_count_once(spark, network, store, inbox):
         rows = store.read(surveillance.WEEKLY_COUNTS).collect()
         return {row.year_week: (row.indicators, row.patients) for row in rows}
 
+    settings_before = spark.conf.getAll
     monday, tuesday = event(1, "2019-03-04", REVIEW), event(1, "2019-03-05", REVIEW)
     assert counts(monday, monday) == {201910: (1, 1)}
     assert counts(monday, tuesday, event(2, "2018-01-01", REVIEW)) == {201801: (1, 1), 201910: (2, 1)}
-    assert all(spark.conf.get(name) == "true" for name in COUNTING_FIRST_ARRIVALS)
+    assert spark.conf.getAll == settings_before
 
 
 def test_an_alert_is_raised_whichever_side_arrives_last(spark, network, store, inbox):
