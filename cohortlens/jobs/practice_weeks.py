@@ -6,7 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.dates import first_day, iso_number, last_day, week_number_of_iso, week_of
-from cohortlens.functions.expressions import literal, one_of, stack
+from cohortlens.functions.expressions import array_of, literal, one_of
 from cohortlens.jobs.indicators import current_indicators
 from cohortlens.operators.frames import extend, scalar, summarise
 from cohortlens.operators.peers import join_weekly
@@ -85,10 +85,7 @@ def restate_weeks(network: Network, store: Store, indicators: DataFrame, weeks:
         return
     after = network.practice_weeks(indicators, weeks)
     before = store.read(PRACTICE_WEEKS).where(one_of("year_week", map(iso_number, weeks)))
-    versions = before.alias("old").join(after.alias("new"), list(PRACTICE_WEEKS.key), "full")
-    counts = [(literal(name), f"coalesce(old.{name}, 0)", f"coalesce(new.{name}, 0)") for name in COUNT_COLUMNS]
-    changes = versions.selectExpr(*PRACTICE_WEEKS.key, stack(counts, "measure", "old_value", "new_value"))
-    store.merge(RESTATEMENTS, changes.where("old_value != new_value"))
+    store.merge(RESTATEMENTS, _changed_counts(before, after))
     store.merge(PRACTICE_WEEKS, _for_storage(after, run))
 
 
@@ -158,6 +155,17 @@ def replay_weekly_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return join_weekly(network.practice_weeks(indicators, weeks), runs).drop("week")
 
 
+def _changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per practice-week and count that differs. A row that one version lacks has counts of 0 there."""
+    key, counts = list(PRACTICE_WEEKS.key), f"array({', '.join(COUNT_COLUMNS)})"
+    versions = before.selectExpr(*key, f"{counts} AS old").join(after.selectExpr(*key, f"{counts} AS new"), key, "full")
+    return (
+        versions.selectExpr("*", f"posexplode({array_of(COUNT_COLUMNS)}) AS (slot, measure)")
+        .selectExpr(*key, "measure", "coalesce(old[slot], 0) AS old_value", "coalesce(new[slot], 0) AS new_value")
+        .where("old_value != new_value")
+    )
+
+
 def _delivered_by(tagged: DataFrame, day: date) -> DataFrame:
     return tagged.where(f"extract_date <= {literal(day)}")
 

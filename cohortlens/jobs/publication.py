@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import one_of
 from cohortlens.jobs.practice_weeks import WEEK_SCHEMA, stored_weeks, with_all_weeks
+from cohortlens.operators.constraints import ConstraintError, require_key
 from cohortlens.plans import rates
 from cohortlens.plans.network import Network
 from cohortlens.plans.practice_weeks import COUNT_COLUMNS
 from cohortlens.plans.ratios import inhaler_ratios
 from cohortlens.sources.store import Store, Table
-from cohortlens.study import AGE_BAND_MEASURES, FURTHER_MEASURES, Measure
+from cohortlens.study import AGE_BAND_MEASURES, FURTHER_MEASURES, STANDARDISED_MEASURE, Measure
 
 _HEADING = f"{WEEK_SCHEMA}, date_range string, practice_id string, scope string, practice_key string"
 RATES = Table(
     "rates",
     f"{_HEADING}, measure string, numerator bigint, denominator bigint, rate double, lci double, uci double",
-    key=("year_week", "practice_id", "scope", "measure"),
+    merge_on=("year_week", "practice_id", "scope", "measure"),
 )
 RATIOS = Table(
     "ratios",
@@ -82,10 +83,23 @@ def add_published_measures(
 def _rate_rows(
     network: Network, store: Store, measures: Sequence[Measure], standard_population: Mapping[str, float]
 ) -> DataFrame:
-    unknown = set(rates.count_columns(measures)) - set(COUNT_COLUMNS)
-    if unknown:
-        raise ValueError(f"The practice-week table has no count named {', '.join(sorted(unknown))}")
+    """The rows to publish, once their key is known to be unique and free of nulls.
+
+    Each practice-week gives one row per measure and scope. So checking the practice-weeks and the measures'
+    names proves the key, without shuffling the far longer table itself.
+    """
+    _check_measures(measures)
     needed = [*measures, *(AGE_BAND_MEASURES[band] for band in standard_population)]
     counts = rates.expected_counts(stored_weeks(store), network.inputs["practice_usage"], needed, network.study)
     published = rates.for_publication(rates.with_network(counts), network.inputs["practice_keys"])
-    return rates.with_rate(rates.by_scope(rates.paired_measures(published, measures, standard_population)))
+    require_key(published, ["year_week", "practice_id"], RATES.name)
+    return rates.with_rate(rates.by_measure(rates.by_scope(published), measures, standard_population))
+
+
+def _check_measures(measures: Sequence[Measure]) -> None:
+    names = [STANDARDISED_MEASURE, *(measure.name for measure in measures)]
+    if not all(names) or len(set(names)) < len(names):
+        raise ConstraintError(f"Every measure needs a name of its own: {names}")
+    unknown = set(rates.count_columns(measures)) - set(COUNT_COLUMNS)
+    if unknown:
+        raise ValueError(f"The practice-week table has no count named {', '.join(sorted(unknown))}")

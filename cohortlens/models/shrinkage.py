@@ -6,7 +6,7 @@ from cohortlens.functions.dates import year_week
 from cohortlens.operators.frames import summarise
 from cohortlens.operators.placement import as_lookup
 from cohortlens.plans.network import Network
-from cohortlens.plans.rates import own_measures
+from cohortlens.plans.rates import by_measure
 
 
 def shrunken_practice_rates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def shrunken_practice_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     measures = network.study.measures
     peers = ["year_week", "measure"]
     counts = network.expected_counts(measures).selectExpr("*", f"{year_week('week')} AS year_week")
-    rows = own_measures(counts, measures).where("denominator > 0")
+    rows = by_measure(counts, measures).where("denominator > 0")
     sums = summarise(
         rows,
         peers,

@@ -95,7 +95,7 @@ def patient_counts(spans: DataFrame, names: Iterable[str], max_patients: int) ->
     """`total_denominator` and some other `PATIENT_COUNTS`, per `week` and practice with patients."""
     amounts, counts = _counters(["total_denominator", *names], max_patients)
     totals = running_totals(spans, ["practice_id"], amounts)
-    return extend(each_week(totals), **counts).where("total_denominator > 0")
+    return each_week(extend(totals, **counts).where("total_denominator > 0"))
 
 
 def with_ratio_deviations(compared: DataFrame) -> DataFrame:
@@ -104,10 +104,11 @@ def with_ratio_deviations(compared: DataFrame) -> DataFrame:
     `compared` holds each practice's `RATIO_MOMENTS` with their week totals. The latter spread is null for
     a practice that has no ratio of its own.
     """
+    rest = {f"other_{name}": others(name) for name in RATIO_MOMENTS}
     return extend(
-        compared,
+        extend(compared, **rest),
         ratio_sd_including=deviation_from_moments(*(f"all_{name}" for name in RATIO_MOMENTS)),
-        ratio_sd_excluding=f"if(ratio_patients > 0, {deviation_from_moments(*map(others, RATIO_MOMENTS))}, NULL)",
+        ratio_sd_excluding=f"if(ratio_patients > 0, {deviation_from_moments(*rest)}, NULL)",
     )
 
 
@@ -115,7 +116,7 @@ def practice_weeks(spans: DataFrame, max_patients: int) -> DataFrame:
     """All measures per `week` and practice, from patient spans that cover every measured topic."""
     amounts, counts = _counters(PATIENT_COUNTS, max_patients)
     totals = materialise(running_totals(spans, ["practice_id"], {**amounts, **INHALER_SUMS, **RATIO_MOMENTS}))
-    weekly = extend(each_week(totals), **counts).where("total_denominator > 0")
+    weekly = each_week(extend(totals, **counts).where("total_denominator > 0"))
     return with_ratio_deviations(with_week_totals(weekly, RATIO_MOMENTS)).selectExpr(
         "week", *week_columns(), "practice_id", *COUNT_COLUMNS, *DEVIATION_COLUMNS
     )

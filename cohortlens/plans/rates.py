@@ -4,12 +4,12 @@ Rows stay wide, one per practice-week, through every join and shuffle. They are
 and scopes only in the last stage.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from cohortlens.functions.dates import date_range, week_columns
-from cohortlens.functions.expressions import literal, stack
+from cohortlens.functions.expressions import array_of, literal
 from cohortlens.functions.statistics import quotient, rounded_quotient, wilson_bounds
 from cohortlens.functions.text import is_blank
 from cohortlens.operators.frames import extend
@@ -18,9 +18,9 @@ from cohortlens.operators.placement import materialise, spread
 from cohortlens.plans.reporting import full_practice_weeks
 from cohortlens.study import AGE_BAND_MEASURES, STANDARDISED_MEASURE, Measure, Study
 
-# Each scope with the prefix of its columns while both scopes share a row.
-SCOPES = {"Practice": "", "Network": "network_"}
-_FIGURES = ("numerator", "denominator", "standardised")
+# While a row holds both scopes, the network's columns have this prefix and the practice's have none.
+NETWORK = "network_"
+BOTH_SCOPES = ("", NETWORK)
 
 
 def count_columns(measures: Sequence[Measure]) -> list[str]:
@@ -42,41 +42,49 @@ def expected_counts(
 
 
 def with_network(counts: DataFrame) -> DataFrame:
-    """Add the weekly network totals of `expected_counts`."""
-    return with_week_totals(counts, [name for name in counts.columns if name not in ("week", "practice_id")])
+    """Add `network_<count>` to `expected_counts`: each count summed over the week's other practices."""
+    names = [name for name in counts.columns if name not in ("week", "practice_id")]
+    network = [f"{others(name)} AS {NETWORK}{name}" for name in names]
+    return with_week_totals(counts, names).selectExpr(*counts.columns, *network)
 
 
-def own_measures(
-    counts: DataFrame, measures: Sequence[Measure], standard_population: Mapping[str, float] | None = None
+def by_scope(compared: DataFrame) -> DataFrame:
+    """The rows of `with_network` once per `scope`, with that scope's counts under the plain names."""
+    names = [name.removeprefix(NETWORK) for name in compared.columns if name.startswith(NETWORK)]
+    both = compared.selectExpr("*", "posexplode(array('Practice', 'Network')) AS (side, scope)")
+    return extend(both, **{name: f"if(side = 0, {name}, {NETWORK}{name})" for name in names})
+
+
+def by_measure(
+    counts: DataFrame,
+    measures: Sequence[Measure],
+    standard_population: Mapping[str, float] | None = None,
+    prefixes: Sequence[str] = ("",),
 ) -> DataFrame:
     """Wide counts once per `measure`, with its `numerator` and `denominator`.
 
     Given a standard population, age-standardised prevalence is one more measure. Only it has a
-    `standardised` rate.
+    `standardised` rate. With `BOTH_SCOPES` as prefixes, the network's figures stand beside the practice's.
     """
-    rows = [(literal(name), *figures) for name, figures in _figures(measures, standard_population).items()]
-    return counts.selectExpr("*", stack(rows, "measure", *_FIGURES))
-
-
-def paired_measures(
-    compared: DataFrame, measures: Sequence[Measure], standard_population: Mapping[str, float] | None = None
-) -> DataFrame:
-    """As `own_measures` for the rows of `with_network`, with the figures of both `SCOPES` side by side."""
-    own, network = _figures(measures, standard_population), _figures(measures, standard_population, others)
-    rows = [(literal(name), *own[name], *network[name]) for name in own]
-    columns = [prefix + name for prefix in SCOPES.values() for name in _FIGURES]
-    return compared.selectExpr("*", stack(rows, "measure", *columns))
-
-
-def by_scope(paired: DataFrame) -> DataFrame:
-    """The rows of `paired_measures` once per `scope`."""
-    rows = [(literal(scope), *(prefix + name for name in _FIGURES)) for scope, prefix in SCOPES.items()]
-    return paired.selectExpr(f"* EXCEPT ({', '.join(_FIGURES)})", stack(rows, "scope", *_FIGURES))
+    bands = {AGE_BAND_MEASURES[band]: weight for band, weight in (standard_population or {}).items()}
+    names = [measure.name for measure in measures] + ([STANDARDISED_MEASURE] if bands else [])
+    # Picking from arrays keeps Spark's generated code small enough for the JVM to compile; `stack` does not.
+    listed, picked = {}, {}
+    for prefix in prefixes:
+        for part in ("numerator", "denominator"):
+            values = [prefix + getattr(measure, part) for measure in measures]
+            all_bands = " + ".join(prefix + getattr(band, part) for band in bands) or "NULL"
+            listed[f"{prefix}{part}s"] = f"array({', '.join([*values, all_bands])})"
+            picked[prefix + part] = f"{prefix}{part}s[slot]"
+        listed[f"{prefix}standardised"] = _standardised(bands, prefix) if bands else "double(NULL)"
+        picked[f"{prefix}standardised"] = f"if(slot = {len(measures)}, {prefix}standardised, NULL)"
+    rows = extend(counts, **listed).selectExpr("*", f"posexplode({array_of(names)}) AS (slot, measure)")
+    return extend(rows, **picked)
 
 
 def with_rate(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Add the published `rate` and its Wilson bounds `lci` and `uci`. All are null without a denominator."""
-    numerator, denominator, standardised = (prefix + name for name in _FIGURES)
+    numerator, denominator, standardised = (prefix + name for name in ("numerator", "denominator", "standardised"))
     rows = extend(rows, proportion=f"coalesce({standardised}, {quotient(numerator, denominator)})")
     lower, upper = wilson_bounds("proportion", denominator)
     rate = f"coalesce({standardised}, {rounded_quotient(numerator, denominator)})"
@@ -88,24 +96,12 @@ def for_publication(compared: DataFrame, practice_keys: DataFrame) -> DataFrame:
     return compared.join(practice_keys, "practice_id").selectExpr("*", *week_columns(), f"{date_range()} AS date_range")
 
 
-def _figures(
-    measures: Sequence[Measure], standard_population: Mapping[str, float] | None, count: Callable[[str], str] = str
-) -> dict[str, tuple[str, str, str]]:
-    """Each measure's `_FIGURES`. `count` gives the expression for a count column; by default the column itself."""
-    figures = {one.name: (count(one.numerator), count(one.denominator), "double(NULL)") for one in measures}
-    if standard_population:
-        figures[STANDARDISED_MEASURE] = _standardised(standard_population, count)
-    return figures
-
-
-def _standardised(weights: Mapping[str, float], count: Callable[[str], str]) -> tuple[str, str, str]:
+def _standardised(weights: Mapping[Measure, float], prefix: str) -> str:
     """Direct standardisation. An empty age band is skipped and the other weights are not rescaled."""
-    bands = [AGE_BAND_MEASURES[band] for band in weights]
-    numerator = " + ".join(count(band.numerator) for band in bands)
-    denominator = " + ".join(count(band.denominator) for band in bands)
+    shares = [quotient(prefix + band.numerator, prefix + band.denominator) for band in weights]
     weighted = " + ".join(
-        f"coalesce({literal(float(weight))} * {quotient(count(band.numerator), count(band.denominator))}, 0)"
-        for band, weight in zip(bands, weights.values())
+        f"coalesce({literal(float(weight))} * {share}, 0)" for share, weight in zip(shares, weights.values())
     )
+    populated = " OR ".join(f"{prefix}{band.denominator} > 0" for band in weights)
     # Rounding to ten places first removes binary noise, so that exact ties round up.
-    return numerator, denominator, f"if({denominator} > 0, round(round({weighted}, 10), 4), NULL)"
+    return f"if({populated}, round(round({weighted}, 10), 4), NULL)"

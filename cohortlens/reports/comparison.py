@@ -28,7 +28,7 @@ def measure_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     network = Network.open(spark, input_dir)
     measures = network.study.measures
     compared = rates.with_network(network.expected_counts(measures)).selectExpr("*", _YEAR_WEEK)
-    return rates.by_scope(rates.paired_measures(compared, measures)).selectExpr(
+    return rates.by_measure(rates.by_scope(compared), measures).selectExpr(
         "year_week", "practice_id", "scope", "measure", "numerator", "denominator"
     )
 
@@ -41,7 +41,7 @@ def standardised_rates(spark: SparkSession, input_dir: str, study: Study | None
     """
     network = Network.open(spark, input_dir, study)
     compared = rates.with_network(network.expected_counts(list(AGE_BAND_MEASURES.values())))
-    return rates.by_scope(rates.paired_measures(compared, [], network.study.standard_population)).selectExpr(
+    return rates.by_measure(rates.by_scope(compared), [], network.study.standard_population).selectExpr(
         _YEAR_WEEK, "practice_id", "scope", "numerator", "denominator", "standardised AS rate"
     )
 
@@ -58,7 +58,7 @@ def prevalence_vs_network(spark: SparkSession, input_dir: str) -> DataFrame:
         "below": "uci < network_rate",
         "similar": "rate IS NOT NULL AND network_rate IS NOT NULL",
     }
-    return _with_both_rates(rates.paired_measures(compared, [PREVALENCE])).selectExpr(
+    return _with_both_rates(rates.by_measure(compared, [PREVALENCE], prefixes=rates.BOTH_SCOPES)).selectExpr(
         _YEAR_WEEK,
         "practice_id",
         "numerator AS asthma_patients",
@@ -85,9 +85,9 @@ def disclosure_safe_rates(spark: SparkSession, input_dir: str, band_width: int =
         name: f"if({name} = 0, 0, ceil({name} / {band_width}) * {band_width} - {band_width // 2})"
         for name in rates.count_columns(measures)
     }
-    compared = rates.with_network(extend(network.expected_counts(measures), **blurred))
+    compared = rates.with_network(materialise(extend(network.expected_counts(measures), **blurred)))
     published = rates.for_publication(compared, network.inputs["practice_keys"])
-    return rates.with_rate(rates.by_scope(rates.paired_measures(published, measures))).selectExpr(
+    return rates.with_rate(rates.by_measure(rates.by_scope(published), measures)).selectExpr(
         "year_week", "practice_key", "scope", "measure", "numerator", "denominator", "rate"
     )
 
@@ -108,7 +108,7 @@ def network_trends(spark: SparkSession, input_dir: str) -> DataFrame:
         weeks = within(["measure"], "week", first, last)
         return quotient(f"sum(numerator) {weeks}", f"sum(denominator) {weeks}")
 
-    return rates.own_measures(totals, measures).selectExpr(
+    return rates.by_measure(totals, measures).selectExpr(
         _YEAR_WEEK,
         "measure",
         "practices",
@@ -128,11 +128,13 @@ def practice_outlier_runs(spark: SparkSession, input_dir: str, min_weeks: int =
     """
     network = Network.open(spark, input_dir)
     study = network.study
-    compared = rates.with_network(network.expected_counts(study.measures))
+    # Both scopes in one row make too much code for one stage, so the network's counts get a stage of their own.
+    compared = materialise(rates.with_network(network.expected_counts(study.measures)))
     keyed = rates.for_publication(compared, network.inputs["practice_keys"])
-    published = _with_both_rates(rates.paired_measures(keyed, study.measures, study.standard_population))
-    direction = first_match({"high": "lci > network_uci", "low": "uci < network_lci"})
-    outlying = extend(published, direction=direction).where("direction IS NOT NULL")
+    published = _with_both_rates(rates.by_measure(keyed, study.measures, study.standard_population, rates.BOTH_SCOPES))
+    # A filter on the bounds would be pushed below them and compute them all again, so a generator selects.
+    direction = "CASE WHEN lci > network_uci THEN array('high') WHEN uci < network_lci THEN array('low') END"
+    outlying = published.selectExpr("*", f"explode({direction}) AS direction")
     runs = consecutive_runs(outlying, ["practice_id", "measure", "direction"], mean_gap="avg(rate - network_rate)")
     return runs.where(f"weeks >= {min_weeks}").selectExpr(
         "practice_id",
@@ -154,7 +156,7 @@ def practice_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     network = Network.open(spark, input_dir)
     study = network.study
     keyed = rates.for_publication(network.expected_counts(study.measures), network.inputs["practice_keys"])
-    published = rates.with_rate(rates.own_measures(keyed, study.measures, study.standard_population))
+    published = rates.with_rate(rates.by_measure(keyed, study.measures, study.standard_population))
     peers = ["year_week", "measure"]
     rated = published.where("denominator > 0").selectExpr(*peers, "practice_id", "rate")
     numbered = number_rows(rated, peers, ["rate", "practice_id"]).withColumnRenamed("group_size", "practices")
@@ -237,4 +239,4 @@ def case_mix_adjusted_exacerbations(spark: SparkSession, input_dir: str) -> Data
 
 
 def _with_both_rates(paired: DataFrame) -> DataFrame:
-    return rates.with_rate(rates.with_rate(paired), rates.SCOPES["Network"])
+    return rates.with_rate(rates.with_rate(paired), rates.NETWORK)

@@ -24,6 +24,7 @@ from cohortlens.jobs.practice_weeks import (
 )
 from cohortlens.jobs.publication import RATES, RATIOS, add_published_measures, merge_measures
 from cohortlens.jobs.weekly_refresh import run_weekly_refresh
+from cohortlens.operators.constraints import ConstraintError
 from cohortlens.plans.network import Network
 from cohortlens.sources.inputs import EVENTS, FEEDS, Inputs
 from cohortlens.study import ATTACK, FURTHER_MEASURES, REVIEW, Measure
@@ -134,6 +135,17 @@ def test_a_measure_must_name_stored_counts(network, store):
         merge_measures(network, store, [Measure("Typo", "no_such_count", "total_denominator")])
 
 
+def test_rates_with_a_repeated_key_are_not_written(spark, store, tmp_path):
+    tables = plain_network()
+    tables["practice_keys"].append(("A", "a second key"))
+    network = Network.open(spark, write_tables(tmp_path, tables))
+    with pytest.raises(ConstraintError, match="Repeated or null keys for rates"):
+        merge_measures(network, store, FURTHER_MEASURES[:1])
+    with pytest.raises(ConstraintError, match="a name of its own"):
+        merge_measures(network, store, FURTHER_MEASURES[:1] * 2)
+    assert not store.holds(RATES)
+
+
 def test_next_weeks_refresh_with_a_later_start_and_a_late_fact(spark, store, tmp_path):
     def refresh(name, last_week, events, **options):
         tables = plain_network(last_week=last_week)

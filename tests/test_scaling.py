@@ -5,8 +5,10 @@ from datetime import date, timedelta
 
 import pytest
 
+from cohortlens.jobs.practice_weeks import replay_weekly_runs
 from cohortlens.operators.placement import BROADCAST_SETTING, as_lookup
 from cohortlens.plans.network import MEASURED_TOPICS, Network, Topic
+from cohortlens.reports.comparison import measure_counts, practice_outlier_runs
 from cohortlens.reports.feeds import event_candidates
 from cohortlens.reports.patient_weeks import patient_week_features
 from cohortlens.session import temporary_settings
@@ -41,6 +43,14 @@ def test_all_weeks_are_built_from_one_scan_of_each_table_in_the_jvm(network, pla
     assert not re.search("Cartesian|NestedLoop|SortMergeJoin|Python|Pandas|Arrow", executed)
 
 
+@pytest.mark.parametrize("query", [replay_weekly_runs, measure_counts, practice_outlier_runs])
+def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys, query):
+    rows = query(spark, awkward_dir)
+    rows.collect()
+    rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_one_weeks_run_pushes_its_dates_into_the_scans(network, plan_of):
     plan = plan_of(network.patient_spans(Topic.EXACERBATIONS, weeks=network.weeks[9:10]))
     for column in ("event_date", "issue_date"):
