@@ -7,20 +7,24 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 import cohortlens
 from cohortlens.session import build_session
 
+_COMMAND_PACKAGES = ("cohortlens.jobs", "cohortlens.reports", "cohortlens.models", "cohortlens.streaming")
+
 # The kinds of parameter that become command-line options, each with its parser.
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, str | None: str}
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library that takes a session and an input folder, by name."""
+    """Every public job, report, model and stream, by name: the functions that take a session and an input folder."""
     found = {}
-    for module in pkgutil.walk_packages(cohortlens.__path__, "cohortlens."):
+    packages = map(importlib.import_module, _COMMAND_PACKAGES)
+    for module in chain.from_iterable(pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]:
                 found[name] = function
