@@ -1,0 +1,46 @@
+"""What the text classifiers share: running a batch function on a column, and counting features over a corpus."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens.llm.ragged import Ragged
+from cohortlens.llm.words import CHUNK_BYTES, chunks
+from cohortlens.operators.frames import summarise
+
+
+def of_text(function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
+    """A column computed from `text` by a function that gets a bounded chunk of whole texts at a time."""
+
+    @F.arrow_udf(result_type)
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[chunk]) for chunk in chunks(texts, chunk_bytes)])
+
+    return apply("text")
+
+
+def document_frequencies(
+    documents: DataFrame, features_of: Callable[[pa.Array], Ragged], size: int, chunk_bytes: int = CHUNK_BYTES
+) -> tuple[np.ndarray, int]:
+    """How many of all texts have each of `size` numbered features, and how many texts there are.
+
+    `features_of` gives each text's distinct features. A task adds up its own counts, so it sends at most `size` rows.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            counts[size] += len(batch)
+            for chunk in chunks(batch["text"], chunk_bytes):
+                counts[:size] += np.bincount(features_of(batch["text"][chunk]).values, minlength=size)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"feature": seen, "texts": counts[seen]})
+
+    partial = documents.select("text").mapInArrow(count, "feature long, texts long")
+    found = summarise(partial, ["feature"], texts="sum(texts)").toArrow()
+    totals = np.zeros(size + 1, np.int64)
+    totals[found["feature"].to_numpy()] = found["texts"].to_numpy()
+    return totals[:size], int(totals[size])
