@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import iso_year
 from cohortlens.operators.frames import extend, summarise
@@ -11,37 +13,46 @@ from cohortlens.operators.spans import each_week
 from cohortlens.plans.network import Network, Topic
 
 MIN_PATIENTS = 10
+_REPLICATES_PER_BATCH = 100
+
+
+def resampled_ratios(histogram: DataFrame, groups: Sequence[str], seed: int, replicates: int) -> DataFrame:
+    """One row per group and replicate, with the `ratio` of as many patients as it has, drawn with replacement.
+
+    `histogram` counts each group's `patients` by their `relievers` and `preventers`, and the calendar bounds its cells.
+    A replicate is one multinomial draw over them, so it costs the same for ten patients as for a billion. Batches of
+    replicates are spread over the tasks, each with a seed of its own, so a retried task draws the same.
+    """
+
+    @F.udf("array<double>", useArrow=True)
+    def draw(cells: list[list[int]], batch_seed: int, count: int) -> list[float]:
+        relievers, preventers, patients = np.array(list(cells)).T
+        drawn = np.random.default_rng(batch_seed % 2**64).multinomial(patients.sum(), patients / patients.sum(), count)
+        return (drawn @ relievers / (drawn @ preventers)).tolist()
+
+    gathered = summarise(histogram, groups, cells="sort_array(collect_list(array(relievers, preventers, patients)))")
+    batches = extend(gathered, done=f"explode(sequence(0, {replicates - 1}, {_REPLICATES_PER_BATCH}))")
+    batches = extend(
+        spread(batches, *groups, "done"),
+        batch_seed=f"xxhash64({seed}L, {', '.join(groups)}, done)",
+        due=f"least({_REPLICATES_PER_BATCH}, {replicates} - done)",
+    )
+    return batches.select(*groups, F.explode(draw("cells", "batch_seed", "due")).alias("ratio"))
 
 
 def resampled_ratio_bounds(
-    patients: DataFrame, groups: Sequence[str], seed: int = 0, replicates: int = 1000, stratum_size: int = 1000
+    patients: DataFrame, groups: Sequence[str], seed: int = 0, replicates: int = 1000
 ) -> DataFrame:
     """Per group, `patients`, the `ratio` of summed relievers to preventers, and its 95% percentile interval.
 
-    `patients` has one row per group and `patient_id`. A group of more than `stratum_size` patients is
-    dealt at random into strata of about that size, which separate tasks resample. Random strata that large
-    are alike, so the interval stays that of the plain bootstrap. Every draw is a hash of the seed, so a
-    retried task draws the same patients.
+    `patients` has one row per group and patient.
     """
-    patients = materialise(patients)
-    ratio = "sum(relievers) / sum(preventers)"
-    totals = materialise(summarise(patients, groups, patients="count(*)", ratio=ratio))
-    dealt = extend(
-        patients.join(totals.where(f"patients >= {MIN_PATIENTS}"), list(groups)),
-        stratum=f"pmod(xxhash64({seed}L, patient_id), ceil(patients / {stratum_size}))",
-    )
-    stratum = [*groups, "stratum"]
-    members = "sort_array(collect_list(struct(relievers, preventers)))"
-    draws = (
-        summarise(spread(dealt, *stratum), stratum, members=members, draws="sequence(1, int(count(*)))")
-        .selectExpr("*", f"explode(sequence(1, {replicates})) AS replicate")
-        .selectExpr("*", f"xxhash64({seed}L, {', '.join(stratum)}, replicate) AS salt")
-        .selectExpr(*groups, "replicate", "members", "salt", "explode(draws) AS draw")
-        .selectExpr(*groups, "replicate", "members[pmod(xxhash64(salt, draw), size(members))] AS drawn")
-        .selectExpr(*groups, "replicate", "drawn.*")
-    )
+    histogram = materialise(summarise(patients, [*groups, "relievers", "preventers"], patients="count(*)"))
+    ratio = "sum(relievers * patients) / sum(preventers * patients)"
+    totals = summarise(histogram, groups, patients="sum(patients)", ratio=ratio)
+    large_enough = histogram.join(totals.where(f"patients >= {MIN_PATIENTS}"), list(groups), "left_semi")
     bounds = summarise(
-        summarise(draws, [*groups, "replicate"], ratio=ratio),
+        resampled_ratios(large_enough, groups, seed, replicates),
         groups,
         lci="percentile_disc(0.025) WITHIN GROUP (ORDER BY ratio)",
         uci="percentile_disc(0.975) WITHIN GROUP (ORDER BY ratio)",

@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortlens.models.bootstrap import bootstrap_ratio_interval, resampled_ratio_bounds
+from cohortlens.models.bootstrap import bootstrap_ratio_interval, resampled_ratio_bounds, resampled_ratios
 from cohortlens.models.effects import fit_expected, practice_week_effects
 from cohortlens.models.peer_groups import PROFILE, cluster_practices, practice_peer_clusters
 from cohortlens.models.risk import RISK_MODELS, exacerbation_risk_model
 from cohortlens.models.seasonality import seasonal_baseline_alerts
+from cohortlens.operators.frames import summarise
 from tests.comparing import assert_same_rows, database, defined_rows
 from tests.records import awkward_rows, episode, frame, plain_network, registration, write_tables
 
@@ -21,7 +22,8 @@ def large_dir(data_dir):
 
 
 def is_near_the_plain_bootstrap(row, counts):
-    draws = counts[np.random.default_rng(0).integers(len(counts), size=(10_000, len(counts)))].sum(axis=1)
+    rng = np.random.default_rng(0)
+    draws = np.concatenate([counts[rng.integers(len(counts), size=(500, len(counts)))].sum(axis=1) for _ in range(20)])
     ratios = draws[:, 0] / draws[:, 1]
     lowest, low, high, highest = np.quantile(ratios, [0.005, 0.06, 0.94, 0.995], method="inverted_cdf")
     return lowest <= row.lci <= low and high <= row.uci <= highest
@@ -39,13 +41,16 @@ def test_bootstrap_intervals(spark, data_dir):
         assert (row.lci, row.uci) == (None, None) if row.patients < 10 else is_near_the_plain_bootstrap(row, counts)
 
 
-def test_splitting_a_large_group_keeps_its_interval_and_any_layout_gives_the_same(spark):
-    counts = np.random.default_rng(1).geometric(0.3, size=(600, 2))
+def test_a_large_group_gets_the_plain_bootstrap_on_several_tasks_in_any_layout(spark):
+    counts = np.random.default_rng(1).geometric(0.3, size=(5000, 2))
     rows = [("A", patient, *pair) for patient, pair in enumerate(counts.tolist())]
     patients = frame(spark, rows, "practice_id string, patient_id bigint, relievers bigint, preventers bigint")
-    bounds = resampled_ratio_bounds(patients, ["practice_id"], stratum_size=100)
+    bounds = resampled_ratio_bounds(patients, ["practice_id"])
     assert is_near_the_plain_bootstrap(bounds.first(), counts)
-    assert_same_rows(resampled_ratio_bounds(patients.repartition(5), ["practice_id"], stratum_size=100), bounds)
+    assert_same_rows(resampled_ratio_bounds(patients.repartition(5), ["practice_id"]), bounds)
+    histogram = summarise(patients, ["practice_id", "relievers", "preventers"], patients="count(*)")
+    tasks = resampled_ratios(histogram, ["practice_id"], 0, 950).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 950 and len(set(tasks)) > 1
 
 
 def area_under_roc(scores, outcomes):
