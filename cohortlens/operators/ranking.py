@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cohortlens.functions.expressions import literal
 from cohortlens.operators.frames import extend, over, so_far, summarise
 from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.session import task_count
@@ -29,3 +30,11 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     return placed.join(as_lookup(slices), [*groups, "slice"]).selectExpr(
         *rows.columns, "serial + shift AS position", "group_size"
     )
+
+
+def quantile(value: str, share: float) -> str:
+    """An aggregate over a group of `number_rows` in the order of `value`: its exact, interpolated quantile.
+
+    That is a weighted mean of the one or two values that lie less than one position from it.
+    """
+    return f"sum({value} * greatest(0, 1 - abs(position - 1 - {literal(share)} * (group_size - 1))))"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.dates import iso_year, year_week
 from cohortlens.functions.expressions import first_match, literal
-from cohortlens.functions.statistics import quotient
+from cohortlens.functions.statistics import quotient, rounded_quotient
 from cohortlens.operators.frames import extend, summarise, within
 from cohortlens.operators.peers import others, with_week_totals
 from cohortlens.operators.placement import as_lookup, materialise
-from cohortlens.operators.ranking import number_rows
+from cohortlens.operators.ranking import number_rows, quantile
 from cohortlens.operators.spans import consecutive_runs, each_week, running_totals
 from cohortlens.plans import rates
 from cohortlens.plans.network import Network, Topic
@@ -73,22 +73,30 @@ def prevalence_vs_network(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def disclosure_safe_rates(spark: SparkSession, input_dir: str, band_width: int = 6) -> DataFrame:
-    """The crude rates of practices with a key, from counts blurred so that no single patient shows.
+def disclosure_safe_rates(spark: SparkSession, input_dir: str, band_width: int = 6, min_bands: int = 5) -> DataFrame:
+    """The crude rates of practices with a key and of the whole network, from counts blurred so that no patient shows.
 
-    Each count above zero becomes the middle of its band: by default 1 to 6 become 3, 7 to 12 become 9, and
-    so on. Network figures are sums of those, so subtracting one row from another uncovers nothing.
+    Each true count above zero becomes the middle of its band: by default 1 to 6 become 3, 7 to 12 become 9, and so on.
+    The 'WholeNetwork' rows are the same for every practice, so subtracting one from another uncovers nothing. A rate
+    is given only where the denominator exceeds `min_bands` bands; below that, the blur would swamp it.
     """
     network = Network.open(spark, input_dir)
     measures = network.study.measures
+    names = rates.count_columns(measures)
+    totals = with_week_totals(network.expected_counts(measures), names)
+    compared = totals.withColumnsRenamed({f"all_{name}": rates.NETWORK + name for name in names})
+    published = rates.for_publication(compared, network.inputs["practice_keys"])
     blurred = {
-        name: f"if({name} = 0, 0, ceil({name} / {band_width}) * {band_width} - {band_width // 2})"
-        for name in rates.count_columns(measures)
+        part: f"if({part} = 0, 0, ceil({part} / {band_width}) * {band_width} - {band_width // 2})"
+        for part in ("numerator", "denominator")
     }
-    compared = rates.with_network(materialise(extend(network.expected_counts(measures), **blurred)))
-    published = rates.for_publication(compared, network.inputs["practice_keys"])
-    return rates.with_rate(rates.by_measure(rates.by_scope(published), measures)).selectExpr(
-        "year_week", "practice_key", "scope", "measure", "numerator", "denominator", "rate"
+    return extend(rates.by_measure(rates.by_scope(published), measures), **blurred).selectExpr(
+        "year_week",
+        "practice_key",
+        "if(scope = 'Practice', scope, 'WholeNetwork') AS scope",
+        "measure",
+        *blurred,
+        f"if(denominator > {min_bands * band_width}, {rounded_quotient(*blurred)}, NULL) AS rate",
     )
 
 
@@ -159,19 +167,14 @@ def practice_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     published = rates.with_rate(rates.by_measure(keyed, study.measures, study.standard_population))
     peers = ["year_week", "measure"]
     rated = published.where("denominator > 0").selectExpr(*peers, "practice_id", "rate")
-    numbered = number_rows(rated, peers, ["rate", "practice_id"]).withColumnRenamed("group_size", "practices")
+    numbered = number_rows(rated, peers, ["rate", "practice_id"])
     ties = summarise(
-        numbered,
+        numbered.withColumnRenamed("group_size", "practices"),
         [*peers, "practices", "rate"],
         place="practices - max(position) + 1",
         share_below="(min(position) - 1) / practices",
     )
-    # A quantile is a weighted mean of the one or two rates that lie less than one position from it.
-    interpolated = {
-        name: f"sum(rate * greatest(0, 1 - abs(position - 1 - {literal(share)} * (practices - 1))))"
-        for name, share in _QUARTILES.items()
-    }
-    quartiles = summarise(numbered, peers, **interpolated)
+    quartiles = summarise(numbered, peers, **{name: quantile("rate", share) for name, share in _QUARTILES.items()})
     return (
         rated.join(ties, [*peers, "rate"])
         .join(as_lookup(quartiles), peers)
