@@ -1,10 +1,9 @@
 """Loading facts into the stored table of patient-day indicators.
 
-The table only grows: the first source to deliver a key keeps it. Bulk and differential rows are kept in
-two parts, so that the weekly restamp never rewrites the far larger bulk history.
+A load only adds rows: the first source to deliver a key keeps it. Bulk and differential rows are kept in two parts.
+All differential rows carry the latest load week, which is stored once, so the weekly restamp rewrites none of them.
 """
 
-from collections.abc import Collection
 from functools import partial
 from itertools import batched
 
@@ -12,7 +11,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortlens.functions.dates import last_day, week_number_of_iso
 from cohortlens.functions.expressions import literal, one_of
+from cohortlens.jobs.withheld import without_withheld_facts
 from cohortlens.operators.frames import extend
+from cohortlens.operators.keys import not_yet_stored
 from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.plans.indicators import DIFFERENTIAL, INDICATOR_KEY, first_source_wins, load_order
 from cohortlens.plans.network import Network
@@ -24,40 +25,60 @@ _SCHEMA = """
     category_type string, kind string, load_week int, added_in_run int"""
 BULK_INDICATORS = Table("indicators/bulk", _SCHEMA, INDICATOR_KEY)
 DIFFERENTIAL_INDICATORS = Table("indicators/differential", _SCHEMA, INDICATOR_KEY)
+DIFFERENTIAL_STAMP = Table("indicators/stamp", "load_week int")
 FINISHED_LOADS = Table("finished_loads", "data_source string, load_week int", merge_on=("data_source",))
 
+IS_DIFFERENTIAL = f"kind = {literal(DIFFERENTIAL)}"
+# Each part of the indicator table, with the rows that belong in it.
+INDICATOR_PARTS = {BULK_INDICATORS: f"NOT {IS_DIFFERENTIAL}", DIFFERENTIAL_INDICATORS: IS_DIFFERENTIAL}
+
 
 def stored_indicators(store: Store) -> DataFrame:
     """The whole indicator table."""
-    return store.read(BULK_INDICATORS).unionByName(store.read(DIFFERENTIAL_INDICATORS))
+    differential = store.read(DIFFERENTIAL_INDICATORS)
+    if store.holds(DIFFERENTIAL_STAMP):
+        stamp = store.read(DIFFERENTIAL_STAMP).first().load_week
+        differential = extend(differential, load_week=f"int({literal(stamp)})")
+    return store.read(BULK_INDICATORS).unionByName(differential)
+
+
+def current_indicators(network: Network, store: Store) -> DataFrame | None:
+    """The stored indicators, once every source is loaded for its present week. None if the store was never loaded."""
+    if not any(map(store.holds, (*INDICATOR_PARTS, FINISHED_LOADS))):
+        return None
+    if not all(source.finished for source in _load_states(network.sources, store)):
+        load_indicators(network.tagged_facts(), network.sources, store)
+    return stored_indicators(store)
 
 
-def current_indicators(network: Network, store: Store) -> DataFrame:
-    """The stored indicators if every source has been loaded for its present week, or else the tagged facts."""
-    if store.holds(FINISHED_LOADS) and all(source.finished for source in _load_states(network.sources, store)):
-        return stored_indicators(store)
-    return network.tagged_facts()
+def pending_sources(sources: DataFrame, store: Store) -> list[Row]:
+    """The sources that a load must read, in load order: the unfinished bulk ones, and always the differential."""
+    return [source for source in _load_states(sources, store) if source.kind == DIFFERENTIAL or not source.finished]
 
 
-def append_indicators(store: Store, unseen: DataFrame, kinds: Collection[str], run: int | None = None) -> None:
-    """Add indicators whose keys the table lacks. `kinds` are the kinds of source that they come from."""
-    parts = {_part_for(kind) for kind in kinds}
+def unseen_indicators(tagged: DataFrame, sources: DataFrame, store: Store) -> DataFrame:
+    """The indicators that the facts yield, and that the store neither holds nor has withdrawn."""
+    offered = first_source_wins(without_withheld_facts(tagged, store), sources)
+    if any(map(store.holds, INDICATOR_PARTS)):
+        offered = not_yet_stored(offered, stored_indicators(store), INDICATOR_KEY, "indicator_date")
     # Later stages read a few categories and recent dates; this order lets Parquet statistics skip the rest.
-    rows = extend(unseen, added_in_run=literal(run)).sortWithinPartitions("category", "indicator_date")
-    if len(parts) > 1:
-        rows = materialise(rows)
+    return materialise(offered.sortWithinPartitions("category", "indicator_date"))
+
 
-    def append(part: Table) -> None:
-        store.append(part, rows.where(one_of("kind", [kind for kind in kinds if _part_for(kind) == part])))
+def append_indicators(store: Store, unseen: DataFrame, run: int | None = None) -> None:
+    """Add the rows of `unseen_indicators`. A part that gets none is not written to."""
 
-    side_by_side(store.spark, *(partial(append, part) for part in parts))
+    def append(part: Table, rows: DataFrame) -> None:
+        if not rows.isEmpty():
+            store.append(part, extend(rows, added_in_run=literal(run)))
+
+    side_by_side(store.spark, *(partial(append, part, unseen.where(own)) for part, own in INDICATOR_PARTS.items()))
 
 
 def restamp_differential(store: Store, load_week: int | None) -> None:
-    """Give every differential row this load week. Nothing is written if they all have it."""
-    rows = store.read(DIFFERENTIAL_INDICATORS)
-    if not rows.where(f"load_week IS DISTINCT FROM {literal(load_week)}").isEmpty():
-        store.replace(DIFFERENTIAL_INDICATORS, extend(rows, load_week=literal(load_week)))
+    """Give every differential row this load week. Nothing is written if they have it."""
+    if not store.holds(DIFFERENTIAL_STAMP) or store.read(DIFFERENTIAL_STAMP).first().load_week != load_week:
+        store.replace(DIFFERENTIAL_STAMP, store.spark.sql(f"SELECT int({literal(load_week)}) AS load_week"))
 
 
 def load_indicators(
@@ -74,14 +95,12 @@ def load_indicators(
         sources_per_step: How many sources to load and record at once. All, by default, which reads the
             facts once; fewer bound what a stop can lose.
     """
-    pending = [source for source in _load_states(sources, store) if source.kind == DIFFERENTIAL or not source.finished]
+    pending = pending_sources(sources, store)
     if pending and pending[-1].kind == DIFFERENTIAL:
         restamp_differential(store, pending[-1].load_week)
     for step in batched(pending, sources_per_step or max(len(pending), 1)):
         chosen = one_of("data_source", [source.data_source for source in step])
-        offered = first_source_wins(tagged.where(chosen), sources)
-        unseen = offered.join(stored_indicators(store), list(INDICATOR_KEY), "left_anti")
-        append_indicators(store, unseen, {source.kind for source in step}, run)
+        append_indicators(store, unseen_indicators(tagged.where(chosen), sources, store), run)
         store.merge(FINISHED_LOADS, sources.where(chosen))
 
 
@@ -122,7 +141,3 @@ def _load_states(sources: DataFrame, store: Store) -> list[Row]:
     loads = store.read(FINISHED_LOADS).selectExpr("data_source", "load_week AS loaded_week", "true AS loaded")
     states = extend(sources.join(loads, "data_source", "left"), finished="loaded AND loaded_week <=> load_week")
     return sorted(states.collect(), key=lambda source: source.load_rank)
-
-
-def _part_for(kind: str) -> Table:
-    return DIFFERENTIAL_INDICATORS if kind == DIFFERENTIAL else BULK_INDICATORS

@@ -1,5 +1,6 @@
 """Keeping the stored table of weekly measures per practice."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 from itertools import batched
 
@@ -8,30 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.dates import first_day, iso_number, last_day, week_number_of_iso, week_of
 from cohortlens.functions.expressions import array_of, literal, one_of
 from cohortlens.jobs.indicators import current_indicators
-from cohortlens.operators.frames import extend, scalar, summarise
+from cohortlens.jobs.withheld import sharing_patients
+from cohortlens.operators.frames import conform, extend, scalar, summarise
 from cohortlens.operators.peers import join_weekly
 from cohortlens.operators.placement import as_lookup
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
-from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS
+from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS, INHALER_SUMS
 from cohortlens.plans.reporting import first_run_to_see, run_dates
 from cohortlens.sources.store import Store, Table
 
 WEEK_SCHEMA = "year_week int, iso_year int, iso_week int, week_start date, week_end date"
-PRACTICE_WEEKS = Table(
-    "practice_weeks",
-    ", ".join(
-        [
-            WEEK_SCHEMA,
-            "practice_id string",
-            *(f"{name} bigint" for name in COUNT_COLUMNS),
-            *(f"{name} double" for name in DEVIATION_COLUMNS),
-            "added_in_run int",
-        ]
-    ),
-    key=("year_week", "practice_id"),
-    merge_on=("year_week",),
-)
+
+
+def _weekly_table(name: str, counts: Iterable[str]) -> Table:
+    measures = [*(f"{count} bigint" for count in counts), *(f"{spread} double" for spread in DEVIATION_COLUMNS)]
+    schema = ", ".join([WEEK_SCHEMA, "practice_id string", *measures, "added_in_run int"])
+    return Table(name, schema, key=("year_week", "practice_id"), merge_on=("year_week",))
+
+
+PRACTICE_WEEKS = _weekly_table("practice_weeks", COUNT_COLUMNS)
+INHALER_WEEKS = _weekly_table("inhaler_weeks", INHALER_SUMS)
 RESTATEMENTS = Table(
     "restatements",
     "year_week int, practice_id string, measure string, old_value bigint, new_value bigint",
@@ -53,7 +51,7 @@ def pending_weeks(store: Store, weeks: range) -> list[int]:
 def add_missing_weeks(
     network: Network,
     store: Store,
-    indicators: DataFrame,
+    indicators: DataFrame | None,
     weeks: range | None = None,
     run: int | None = None,
     weeks_per_step: int | None = None,
@@ -63,7 +61,7 @@ def add_missing_weeks(
     Args:
         network: The patient tables and the study.
         store: Where the table is kept. Stored weeks are never changed.
-        indicators: Stored indicators or tagged facts.
+        indicators: Stored indicators or tagged facts; None for those of all the network's facts.
         weeks: The weeks that should be there afterwards; by default all reported weeks.
         run: A number to keep in `added_in_run` of the rows that this run adds.
         weeks_per_step: How many weeks to build and store at once. All, by default, which reads the inputs
@@ -71,8 +69,8 @@ def add_missing_weeks(
     """
     pending = pending_weeks(store, network.weeks if weeks is None else weeks)
     for chosen in batched(pending, weeks_per_step or max(len(pending), 1)):
-        rows = network.practice_weeks(indicators, range(chosen[0], chosen[-1] + 1)).where(one_of("week", chosen))
-        store.append(PRACTICE_WEEKS, _for_storage(rows, run))
+        rows = sharing_patients(network, store).practice_weeks(indicators, range(chosen[0], chosen[-1] + 1))
+        store.append(PRACTICE_WEEKS, for_storage(rows.where(one_of("week", chosen)), run))
     return [iso_number(week) for week in pending]
 
 
@@ -83,24 +81,43 @@ def restate_weeks(network: Network, store: Store, indicators: DataFrame, weeks:
     """
     if not weeks:
         return
-    after = network.practice_weeks(indicators, weeks)
+    after = sharing_patients(network, store).practice_weeks(indicators, weeks)
     before = store.read(PRACTICE_WEEKS).where(one_of("year_week", map(iso_number, weeks)))
-    store.merge(RESTATEMENTS, _changed_counts(before, after))
-    store.merge(PRACTICE_WEEKS, _for_storage(after, run))
+    store.merge(RESTATEMENTS, changed_counts(before, after))
+    store.merge(PRACTICE_WEEKS, for_storage(after, run))
 
 
 def with_all_weeks(spark: SparkSession, folder: str, store_dir: str | None) -> tuple[Network, Store]:
     """The network in an input folder, and its store once that holds every reported week."""
     network, store = Network.open(spark, folder), Store(spark, store_dir)
-    add_missing_weeks(network, store, current_indicators(network, store))
+    if pending_weeks(store, network.weeks):
+        add_missing_weeks(network, store, current_indicators(network, store))
     return network, store
 
 
+def weeks_for_ratios(network: Network, store: Store) -> DataFrame:
+    """The inhaler measures of all reported weeks. For weeks that the store lacks, only those are built and stored."""
+    weekly = conform(store.read(PRACTICE_WEEKS), INHALER_WEEKS.schema)
+    if pending := pending_weeks(store, network.weeks):
+        weeks = range(pending[0], pending[-1] + 1)
+        rows = sharing_patients(network, store).inhaler_weeks(current_indicators(network, store), weeks)
+        store.replace(INHALER_WEEKS, for_storage(rows.where(one_of("week", pending)), None))
+        weekly = weekly.union(store.read(INHALER_WEEKS))
+    return extend(weekly, week=week_of("week_start"))
+
+
+def add_weeks_as_of(network: Network, store: Store, year_week: int, run: int | None = None) -> None:
+    """Store the missing weeks up to `year_week`, from only the facts that had been delivered by its end."""
+    week = week_number_of_iso(year_week)
+    delivered = _delivered_by(network.tagged_facts(), last_day(week))
+    add_missing_weeks(network, store, delivered, range(network.weeks.start, min(network.weeks.stop, week + 1)), run)
+
+
 def build_practice_weeks(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Backfill the stored table of 44 asthma and population measures per practice and week, and return it.
 
-    A restart builds only the weeks that are still missing. They come from the store's indicators if those
-    are up to date, and otherwise straight from the facts.
+    A restart builds only the weeks that are still missing. If the store has indicators, those are brought up to date
+    and used. Otherwise the weeks come straight from the facts.
     """
     _, store = with_all_weeks(spark, input_dir, store_dir)
     return store.read(PRACTICE_WEEKS).drop("added_in_run")
@@ -114,11 +131,8 @@ def refresh_missing_weeks(
     `added_in_run` tells the two runs apart. Late facts never change a stored week.
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    tagged = network.tagged_facts()
-    week = week_number_of_iso(first_run_week)
-    weeks_then = range(network.weeks.start, min(network.weeks.stop, week + 1))
-    add_missing_weeks(network, store, _delivered_by(tagged, last_day(week)), weeks_then, run=1)
-    add_missing_weeks(network, store, tagged, run=2)
+    add_weeks_as_of(network, store, first_run_week, run=1)
+    add_missing_weeks(network, store, network.tagged_facts(), run=2)
     return store.read(PRACTICE_WEEKS)
 
 
@@ -155,7 +169,7 @@ def replay_weekly_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return join_weekly(network.practice_weeks(indicators, weeks), runs).drop("week")
 
 
-def _changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per practice-week and count that differs. A row that one version lacks has counts of 0 there."""
     key, counts = list(PRACTICE_WEEKS.key), f"array({', '.join(COUNT_COLUMNS)})"
     versions = before.selectExpr(*key, f"{counts} AS old").join(after.selectExpr(*key, f"{counts} AS new"), key, "full")
@@ -170,6 +184,6 @@ def _delivered_by(tagged: DataFrame, day: date) -> DataFrame:
     return tagged.where(f"extract_date <= {literal(day)}")
 
 
-def _for_storage(rows: DataFrame, run: int | None) -> DataFrame:
+def for_storage(rows: DataFrame, run: int | None) -> DataFrame:
     """Rows in week order, so that a reader of a few weeks can skip the rest of each file."""
     return extend(rows, added_in_run=literal(run)).sortWithinPartitions(*PRACTICE_WEEKS.key)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import one_of
-from cohortlens.jobs.practice_weeks import WEEK_SCHEMA, stored_weeks, with_all_weeks
+from cohortlens.jobs.practice_weeks import WEEK_SCHEMA, stored_weeks, weeks_for_ratios, with_all_weeks
 from cohortlens.operators.constraints import ConstraintError, require_key
 from cohortlens.plans import rates
 from cohortlens.plans.network import Network
@@ -18,24 +18,35 @@ _HEADING = f"{WEEK_SCHEMA}, date_range string, practice_id string, scope string,
 RATES = Table(
     "rates",
     f"{_HEADING}, measure string, numerator bigint, denominator bigint, rate double, lci double, uci double",
-    merge_on=("year_week", "practice_id", "scope", "measure"),
+    merge_on=("measure",),
 )
 RATIOS = Table(
     "ratios",
     f"{_HEADING}, relievers bigint, preventers bigint, ratio_sd double, ratio double, lci double, uci double",
     key=("year_week", "practice_id", "scope"),
 )
+STANDARD_POPULATION = Table("standard_population", "age_band string, weight double", key=("age_band",))
+
+
+def standard_population(network: Network, store: Store) -> Mapping[str, float]:
+    """The weight of each age band: that in the store's table if it has one, and else the study's."""
+    if not store.holds(STANDARD_POPULATION):
+        return network.study.standard_population
+    weights = dict(store.read(STANDARD_POPULATION).take(len(AGE_BAND_MEASURES) + 1))
+    if weights.keys() != AGE_BAND_MEASURES.keys() or not all(w is not None and w >= 0 for w in weights.values()):
+        raise ConstraintError(f"Each of the age bands {list(AGE_BAND_MEASURES)} needs a weight: {weights}")
+    return {band: weights[band] for band in AGE_BAND_MEASURES}
 
 
 def replace_rates(network: Network, store: Store) -> None:
     """Replace the rates table with the study's crude measures and its age-standardised one."""
-    store.replace(RATES, _rate_rows(network, store, network.study.measures, network.study.standard_population))
+    store.replace(RATES, _rate_rows(network, store, network.study.measures, standard_population(network, store)))
 
 
-def replace_ratios(network: Network, store: Store) -> None:
-    """Replace the ratios table."""
-    inputs = network.inputs
-    store.replace(RATIOS, inhaler_ratios(stored_weeks(store), inputs["practice_usage"], inputs["practice_keys"]))
+def replace_ratios(network: Network, store: Store, weekly: DataFrame | None = None) -> None:
+    """Replace the ratios table with those of the `weekly` measures, by default the stored ones."""
+    inputs, weekly = network.inputs, stored_weeks(store) if weekly is None else weekly
+    store.replace(RATIOS, inhaler_ratios(weekly, inputs["practice_usage"], inputs["practice_keys"]))
 
 
 def merge_measures(network: Network, store: Store, measures: Sequence[Measure]) -> None:
@@ -59,10 +70,10 @@ def publish_rates(spark: SparkSession, input_dir: str, store_dir: str | None = N
 def publish_ratios(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish each practice's weekly reliever-to-preventer ratio beside the rest of the network's.
 
-    Weeks that the store lacks are built first.
+    For weeks that the store lacks, the inhaler measures are built first.
     """
-    network, store = with_all_weeks(spark, input_dir, store_dir)
-    replace_ratios(network, store)
+    network, store = Network.open(spark, input_dir), Store(spark, store_dir)
+    replace_ratios(network, store, weeks_for_ratios(network, store))
     return store.read(RATIOS)
 
 
@@ -80,20 +91,18 @@ def add_published_measures(
     return store.read(RATES).where(one_of("measure", [measure.name for measure in measures]))
 
 
-def _rate_rows(
-    network: Network, store: Store, measures: Sequence[Measure], standard_population: Mapping[str, float]
-) -> DataFrame:
+def _rate_rows(network: Network, store: Store, measures: Sequence[Measure], weights: Mapping[str, float]) -> DataFrame:
     """The rows to publish, once their key is known to be unique and free of nulls.
 
     Each practice-week gives one row per measure and scope. So checking the practice-weeks and the measures'
     names proves the key, without shuffling the far longer table itself.
     """
     _check_measures(measures)
-    needed = [*measures, *(AGE_BAND_MEASURES[band] for band in standard_population)]
+    needed = [*measures, *(AGE_BAND_MEASURES[band] for band in weights)]
     counts = rates.expected_counts(stored_weeks(store), network.inputs["practice_usage"], needed, network.study)
     published = rates.for_publication(rates.with_network(counts), network.inputs["practice_keys"])
     require_key(published, ["year_week", "practice_id"], RATES.name)
-    return rates.with_rate(rates.by_measure(rates.by_scope(published), measures, standard_population))
+    return rates.with_rate(rates.by_measure(rates.by_scope(published), measures, weights))
 
 
 def _check_measures(measures: Sequence[Measure]) -> None:

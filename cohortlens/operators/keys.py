@@ -1,21 +1,32 @@
 """Finding the new rows of a batch that is small beside what is already stored."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.placement import fits_broadcast, materialise
+from cohortlens.functions.expressions import literal, one_of
+from cohortlens.operators.frames import summarise
+from cohortlens.operators.placement import broadcast_allowance, materialise, row_bytes
 
 
-def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch's rows whose key is not among the stored rows.
+def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    """The batch's rows whose key, of which the date column `day` is part, is not among the stored rows.
 
-    A plain anti join would shuffle everything stored for every batch. If the batch's keys are few enough
-    to broadcast, the stored rows are only scanned for them.
+    A plain anti join would shuffle everything stored for every batch. But most of a batch falls on a few recent days,
+    and the rest is a thin tail of late rows. The keys of its thinnest days are broadcast, as many as the allowance
+    holds, and the history is only scanned for them. Only the stored rows of the remaining days are shuffled.
     """
     batch = materialise(batch)
-    keys = batch.selectExpr(*key)
-    if fits_broadcast(keys):
-        stored = stored.join(F.broadcast(keys), list(key), "left_semi")
-    return batch.join(stored, list(key), "left_anti")
+    keys = batch.select(*key)
+    # One row per day, so the calendar bounds it.
+    sizes = sorted(summarise(keys, [day], bytes=f"sum({row_bytes(keys)})").collect(), key=lambda row: row.bytes)
+    fitting = bisect_right(list(accumulate(row.bytes for row in sizes)), broadcast_allowance(batch.sparkSession))
+    thin, busy = [row[day] for row in sizes[:fitting]], one_of(day, [row[day] for row in sizes[fitting:]])
+    known = stored.select(*key).where(busy)
+    if thin:
+        history = stored.select(*key).where(f"{day} >= {literal(min(thin))} AND {day} <= {literal(max(thin))}")
+        known = known.union(history.join(F.broadcast(keys.where(f"NOT {busy}")), list(key), "left_semi"))
+    return batch.join(known, list(key), "left_anti")

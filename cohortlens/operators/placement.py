@@ -1,14 +1,17 @@
 """Where intermediate results live: checkpoints, size-checked broadcasts and partition counts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from cohortlens.operators.frames import scalar
+from cohortlens.operators.frames import extend, scalar
 from cohortlens.session import shared_folder, task_count
 
 BROADCAST_SETTING = "spark.cohortlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+STREAM_SALTS = 32
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -19,16 +22,27 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows and tell whether they are within the session's broadcast allowance."""
+def row_bytes(rows: DataFrame) -> str:
+    """An expression for the memory that a row takes in a broadcast."""
     widths = [f"{16 + 8 * len(rows.columns)}L"]
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             widths.append(f"coalesce(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
             widths.append(f"coalesce(octet_length(string({field.name})) + 16 * size({field.name}), 0)")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return scalar(rows, f"coalesce(sum({' + '.join(widths)}), 0)") <= limit
+        elif isinstance(field.dataType, StructType):
+            widths.append(f"coalesce(octet_length(string({field.name})) + {8 * len(field.dataType)}, 0)")
+    return " + ".join(widths)
+
+
+def broadcast_allowance(spark: SparkSession) -> int:
+    """The most bytes that the session lets one broadcast have."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows and tell whether they are within the session's broadcast allowance."""
+    return scalar(rows, f"coalesce(sum({row_bytes(rows)}), 0)") <= broadcast_allowance(rows.sparkSession)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -41,6 +55,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, which may be a stream, to a table from `as_lookup`.
+
+    A stateful stream has no adaptive execution to split its hot keys. So if the lookup is too large to broadcast, the
+    stream's rows are salted and the lookup is repeated for each salt.
+    """
+    if not rows.isStreaming:
+        return rows.join(lookup, list(keys), how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = extend(rows, salt=f"int(pmod(xxhash64({', '.join(rows.columns)}), {STREAM_SALTS}))")
+    repeated = extend(lookup, salt=f"explode(sequence(0, {STREAM_SALTS - 1}))")
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by the keys ahead of a step that multiplies rows.
 

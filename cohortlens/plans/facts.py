@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from cohortlens.functions.expressions import first_match, literal, one_of
 from cohortlens.functions.text import code_key, is_blank, label
 from cohortlens.operators.frames import extend
+from cohortlens.operators.placement import look_up
 from cohortlens.sources.inputs import EVENTS, PATIENT, PRESCRIPTIONS, Feed
 from cohortlens.study import MAX_AGE, PREDNISOLONE, REPEAT_ISSUE, VENDOR_SYSTEM, Study
 
 ACCEPTED = "accepted"
+_DELIVERER = ("data_source", "practice_id")
 _CARRIED = ("data_source", *PATIENT, "age", "extract_date")
 
 
@@ -45,25 +47,20 @@ def with_outcome(facts: DataFrame, feed: Feed, sources: DataFrame, coverage: Dat
     """Add `outcome`: 'accepted', or the first reason for which the load would pass the row over."""
     requirements = {"unknown_source": "catalogued", "unlisted_practice": "listed", **_requirements(feed, study)}
     outcome = first_match({name: f"({test}) IS NOT TRUE" for name, test in requirements.items()}, ACCEPTED)
-    return (
-        facts.join(sources.selectExpr("data_source", "true AS catalogued"), "data_source", "left")
-        .join(extend(coverage, listed="true"), ["data_source", "practice_id"], "left")
-        .selectExpr(*facts.columns, f"{outcome} AS outcome")
-    )
+    checked = look_up(facts, sources.selectExpr("data_source", "true AS catalogued"), ["data_source"], "left")
+    checked = look_up(checked, extend(coverage, listed="true"), _DELIVERER, "left")
+    return checked.selectExpr(*facts.columns, f"{outcome} AS outcome")
 
 
 def tag_events(events: DataFrame, codes: DataFrame, coverage: DataFrame, study: Study) -> DataFrame:
     """One row per valid event and row of `codes` that has its `concept_id`, with that row's columns."""
-    return (
-        plausible(events, EVENTS, study)
-        .selectExpr(*_CARRIED, "event_date AS indicator_date", "'concept' AS route", "concept_id")
-        .join(codes, "concept_id")
-        .join(coverage, ["data_source", "practice_id"])
-    )
+    valid = plausible(events, EVENTS, study)
+    routed = valid.selectExpr(*_CARRIED, "event_date AS indicator_date", "'concept' AS route", "concept_id")
+    return look_up(look_up(routed, codes, ["concept_id"]), coverage, _DELIVERER)
 
 
 def tag_prescriptions(prescriptions: DataFrame, codes: DataFrame, coverage: DataFrame, study: Study) -> DataFrame:
-    """One row per valid prescription, `route` ('vendor' or 'product') and category that its code matches.
+    """One row per valid prescription, `route` ('vendor' or 'product') and category that its `code` matches.
 
     Other record systems reuse the vendor's codes for other drugs, so theirs are not looked up. Repeat
     prednisolone is long-term treatment rather than a sign of an attack, so it does not count.
@@ -73,9 +70,7 @@ def tag_prescriptions(prescriptions: DataFrame, codes: DataFrame, coverage: Data
     routed = valid.selectExpr("*", "explode(array('vendor', 'product')) AS route")
     coded = extend(routed, code=f"if(route = 'vendor', {vendor_code}, {code_key('product_code')})")
     listed = codes.where(f"code_list = 'product' OR {one_of('category', study.vendor_coded_drugs)}")
-    return (
-        coded.join(listed.selectExpr("code_list AS route", "code", "category"), ["route", "code"])
-        .where(f"category != {literal(PREDNISOLONE)} OR {label('issue_type')} != {literal(REPEAT_ISSUE)}")
-        .join(coverage, ["data_source", "practice_id"])
-        .selectExpr(*_CARRIED, "issue_date AS indicator_date", "route", "category")
-    )
+    matched = look_up(coded, listed.selectExpr("code_list AS route", "code", "category"), ["route", "code"])
+    counted = matched.where(f"category != {literal(PREDNISOLONE)} OR {label('issue_type')} != {literal(REPEAT_ISSUE)}")
+    tagged = counted.selectExpr(*_CARRIED, "issue_date AS indicator_date", "route", "code", "category")
+    return look_up(tagged, coverage, _DELIVERER)

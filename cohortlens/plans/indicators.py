@@ -57,7 +57,7 @@ def winning_age(rank: str = "0") -> str:
 
 
 def first_source_wins(tagged: DataFrame, sources: DataFrame) -> DataFrame:
-    """One indicator per key, with the age, `kind` and `load_week` of the first source in `load_order`."""
+    """One indicator per key, with the name, age, `kind` and `load_week` of the first source in `load_order`."""
     ranked = tagged.join(sources.selectExpr("data_source", "load_rank"), "data_source")
     winners = summarise(
         ranked,
@@ -69,6 +69,7 @@ def first_source_wins(tagged: DataFrame, sources: DataFrame) -> DataFrame:
         *INDICATOR_KEY,
         "age",
         f"if({one_of('category', DRUG_CATEGORIES)}, 'D', 'C') AS category_type",
+        "data_source",
         "kind",
         "load_week",
     )

@@ -90,6 +90,10 @@ class Network:
         """The network whose tables are the Parquet files in a folder."""
         return cls(Inputs.from_folder(spark, input_dir), study)
 
+    def reading(self, inputs: Inputs) -> "Network":
+        """The same study and code lists over other tables."""
+        return Network(inputs, self.study, self._code_lists)
+
     @cached_property
     def weeks(self) -> range:
         """The reported weeks."""
@@ -194,6 +198,12 @@ class Network:
         spans, max_patients = side_by_side(self.spark, plan_spans, lambda: self.max_patients)
         return practice_weeks(spans, max_patients)
 
+    def inhaler_weeks(self, indicators: DataFrame | None = None, weeks: range | None = None) -> DataFrame:
+        """The rows of `practice_weeks` with only the inhaler measures, which need no smoking or vaccination records."""
+        plan_spans = partial(self.patient_spans, Topic.INHALERS, weeks=weeks, indicators=indicators)
+        spans, max_patients = side_by_side(self.spark, plan_spans, lambda: self.max_patients)
+        return practice_weeks(spans, max_patients, names=())
+
     def weekly_counts(self, names: Sequence[str]) -> DataFrame:
         """Some counts of patients per `week` and practice, from only the topics that they depend on."""
         columns = {column for name in names for column in PATIENT_COUNTS[name]}

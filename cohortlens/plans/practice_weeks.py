@@ -1,6 +1,6 @@
 """The 44 weekly measures of each practice."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -112,11 +112,11 @@ def with_ratio_deviations(compared: DataFrame) -> DataFrame:
     )
 
 
-def practice_weeks(spans: DataFrame, max_patients: int) -> DataFrame:
-    """All measures per `week` and practice, from patient spans that cover every measured topic."""
-    amounts, counts = _counters(PATIENT_COUNTS, max_patients)
+def practice_weeks(spans: DataFrame, max_patients: int, names: Sequence[str] = tuple(PATIENT_COUNTS)) -> DataFrame:
+    """The inhaler measures and the named counts per `week` and practice, from patient spans with their topics."""
+    amounts, counts = _counters(["total_denominator", *names], max_patients)
     totals = materialise(running_totals(spans, ["practice_id"], {**amounts, **INHALER_SUMS, **RATIO_MOMENTS}))
     weekly = each_week(extend(totals, **counts).where("total_denominator > 0"))
     return with_ratio_deviations(with_week_totals(weekly, RATIO_MOMENTS)).selectExpr(
-        "week", *week_columns(), "practice_id", *COUNT_COLUMNS, *DEVIATION_COLUMNS
+        "week", *week_columns(), "practice_id", *names, *INHALER_SUMS, *DEVIATION_COLUMNS
     )

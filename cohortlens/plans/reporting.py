@@ -43,9 +43,19 @@ def usage_runs(data_sources: DataFrame) -> DataFrame:
     )
 
 
+def full_weeks(practice_usage: DataFrame) -> DataFrame:
+    """The `week` of each usage row that covers all seven days."""
+    return usage_weeks(practice_usage).where("NOT is_part_week").select("week")
+
+
 def reported_weeks(practice_usage: DataFrame, data_sources: DataFrame, study: Study) -> range:
     """From the study's first week to the latest week that is both full somewhere and processed."""
-    evidence = union([usage_weeks(practice_usage).where("NOT is_part_week"), usage_runs(data_sources)])
+    return complete_weeks(full_weeks(practice_usage), data_sources, study)
+
+
+def complete_weeks(full: DataFrame, data_sources: DataFrame, study: Study) -> range:
+    """From the study's first week to the latest `week` in `full` that has been processed."""
+    evidence = union([full, usage_runs(data_sources)])
     # The set holds distinct weeks, so the calendar bounds it.
     seen = summarise(evidence, [], full_weeks="collect_set(week)", processed_week="max(processed_week)")
     latest = scalar(seen, "array_max(filter(full_weeks, week -> week <= processed_week))")

@@ -1,4 +1,4 @@
-"""Listing and marking folders on whichever file system a path names, with the session's credentials."""
+"""Listing, marking and moving folders on whichever file system a path names, with the session's credentials."""
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +18,22 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")

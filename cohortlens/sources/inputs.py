@@ -1,4 +1,4 @@
-"""The twelve input tables and their declared schemas."""
+"""The input tables and their declared schemas."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -31,19 +31,24 @@ SCHEMAS = {
         description string""",
     "concept_links": "child_id bigint, parent_id bigint, link_type string",
     "concept_terms": "concept_id bigint, term_type string, term string",
+    "fact_deletions": """
+        practice_id string, patient_id bigint, fact_table string, fact_date date, concept_id bigint,
+        vendor_code string, product_code string, deleted_date date""",
+    "opt_outs": "practice_id string, patient_id bigint, choice_date date, opted_out boolean",
 }
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A fact table that sources deliver, and the column that dates its rows."""
+    """A fact table that sources deliver, and the columns that date and code its rows."""
 
     table: str
     date_column: str
+    code_columns: tuple[str, ...]
 
 
-EVENTS = Feed("clinical_events", "event_date")
-PRESCRIPTIONS = Feed("prescriptions", "issue_date")
+EVENTS = Feed("clinical_events", "event_date", ("concept_id",))
+PRESCRIPTIONS = Feed("prescriptions", "issue_date", ("vendor_code", "product_code"))
 FEEDS = (EVENTS, PRESCRIPTIONS)
 
 
@@ -78,6 +83,10 @@ class Inputs:
         """The same tables as they are now. An opened table keeps to the files that it first saw."""
         return Inputs(self.spark, self._read)
 
+    def replacing(self, **tables: DataFrame) -> "Inputs":
+        """The same tables, but for the named ones."""
+        return Inputs(self.spark, lambda name: tables[name] if name in tables else self[name])
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._read(name)

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.constraints import require_key
 from cohortlens.operators.frames import conform, summarise
+from cohortlens.operators.placement import as_lookup
 from cohortlens.session import shared_folder, unique_name
 from cohortlens.sources import files
 
 logger = logging.getLogger(__name__)
 
-# Reading slows as merged batches pile up, so a table is rewritten when it has this many.
-MAX_MERGES = 24
+# Reading slows as batches pile up, so a table is compacted when it has this many.
+MAX_BATCHES = 24
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,11 @@ class Table:
 
 
 class _Batch(NamedTuple):
+    """A write. It takes the place of the batches from number `since` on, which for most writes is none."""
+
     number: int
     action: str
+    since: int
 
 
 class Store:
@@ -69,7 +73,7 @@ class Store:
         merges = [batch for batch in batches[1:] if batch.action == "merge"]
         if merges:
             unit = table.merge_on or table.key
-            newest = summarise(self._scan(table, merges), unit, batch="max(batch)")
+            newest = as_lookup(summarise(self._scan(table, merges), unit, batch="max(batch)"))
             outdated = " AND ".join([*(f"old.{name} = new.{name}" for name in unit), "old.batch < new.batch"])
             rows = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
         return conform(rows, table.schema)
@@ -81,12 +85,12 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new."""
         self._write(table, rows, "append")
+        self._compact(table)
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Insert the rows, replacing stored ones with the same merge columns. Safe to repeat."""
         self._write(table, rows, "merge")
-        if sum(batch.action == "merge" for batch in self._live_batches(table)) >= MAX_MERGES:
-            self.replace(table, self.read(table))
+        self._compact(table)
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up the table."""
@@ -97,9 +101,23 @@ class Store:
         written = [self._folder(table, number) for number in self._folder_numbers(table)]
         return sorted(set(written) - set(self.folders(table)))
 
+    def _compact(self, table: Table) -> None:
+        """Keep the live batches few. Appends are folded with no older batch that is larger than they are together."""
+        batches = self._live_batches(table)
+        if len(batches) < MAX_BATCHES:
+            return
+        if any(batch.action == "merge" for batch in batches[1:]):
+            self.replace(table, self.read(table))
+            return
+        sizes = [files.size(self.spark, self._folder(table, batch.number)) for batch in batches]
+        first = len(batches) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self._write(table, self._scan(table, batches[first:]), f"fold{batches[first].since}")
+
     def _write(self, table: Table, rows: DataFrame, action: str) -> None:
-        batch = _Batch(max(self._folder_numbers(table), default=0) + 1, action)
-        folder = self._folder(table, batch.number)
+        number = max(self._folder_numbers(table), default=0) + 1
+        batch, folder = _Batch(number, action, number), self._folder(table, number)
         conform(rows, table.schema).write.partitionBy(*table.partition_by).parquet(folder)
         if table.key:
             require_key(self._scan(table, [batch]), table.key, table.name)
@@ -120,9 +138,11 @@ class Store:
         return sorted(int(path.rpartition("=")[2]) for path in files.glob(self.spark, self._folder(table, "*")))
 
     def _live_batches(self, table: Table) -> list[_Batch]:
-        """The finished batches from the last replacement on, oldest first."""
+        """The finished batches that no later one has replaced or folded in, oldest first."""
         markers = files.glob(self.spark, f"{self._folder(table, '*')}/_*.done")
-        found = (re.search(r"batch=(\d+)/_(\w+)\.done$", marker) for marker in markers)
-        batches = sorted(_Batch(int(match[1]), match[2]) for match in found)
-        start = max((batch.number for batch in batches if batch.action == "replace"), default=0)
-        return [batch for batch in batches if batch.number >= start]
+        found = (re.search(r"batch=(\d+)/_([a-z]+)(\d*)\.done$", marker).groups() for marker in markers)
+        live: list[_Batch] = []
+        for number, action, since in sorted(found, key=lambda marker: int(marker[0])):
+            batch = _Batch(int(number), action, 0 if action == "replace" else int(since or number))
+            live = [*(earlier for earlier in live if earlier.number < batch.since), batch]
+        return live

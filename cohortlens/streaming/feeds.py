@@ -1,12 +1,18 @@
 """Input tables as streams of Parquet files."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators.frames import scalar
+from cohortlens.operators.placement import as_lookup, materialise
+from cohortlens.sources import files
 from cohortlens.sources.inputs import SCHEMAS, Inputs, table_path
 from cohortlens.sources.store import Store, Table
 
 MAX_FILES_PER_BATCH = 10_000
 _ROWS_PER_FILE = 1_000_000
+_FILE_VERSION = ("file_path", "file_size", "file_modification_time")
 
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> Inputs:
@@ -17,22 +23,57 @@ def watch(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER
 def replay(input_dir: str, store: Store, batches: int = 3) -> Inputs:
     """Streams of the whole input tables in `batches` or more batches, to backfill a streaming job.
 
-    A table is read where it lies, unless it has too few files. Then it is first split into the store,
-    where a restart finds the same files and resumes.
+    A stream never rereads a file and cannot split one, whereas an input table may be a single file that is rewritten.
+    So each stream reads a landing folder in the store, to which every call adds the input rows that it lacks. Rows that
+    have since left the input are not taken back. To follow files in place, use `watch`.
     """
-    spark = store.spark
 
     def stream(name: str) -> DataFrame:
-        rows, folder = Inputs.from_folder(spark, input_dir)[name], table_path(input_dir, name)
-        if len(rows.inputFiles()) < batches:
-            copy = Table(f"replay/{name}", SCHEMAS[name])
-            if not store.holds(copy):
-                store.replace(copy, rows.repartition(batches * (1 + rows.count() // (batches * _ROWS_PER_FILE))))
-            rows, folder = store.read(copy), store.folders(copy)[0]
-        files_per_batch = min(max(len(rows.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
-        return _file_stream(spark, name, folder, files_per_batch)
-
-    return Inputs(spark, stream)
+        landing = store.path(f"landing/{name}")
+        landed_files = _land(store, name, input_dir, landing, batches)
+        return _file_stream(store.spark, name, landing, min(max(landed_files // batches, 1), MAX_FILES_PER_BATCH))
+
+    return Inputs(store.spark, stream)
+
+
+def _land(store: Store, name: str, input_dir: str, landing: str, batches: int) -> int:
+    """Bring a table's landing folder up to date, and return how many files it has.
+
+    A manifest lists the files on both sides as of the last finished landing. If all that has happened since is that
+    input files arrived, only those are read. After a rewrite or a stop, the rows on both sides are compared instead.
+    """
+    spark = store.spark
+    manifest = Table(f"landed_files/{name}", "file_path string, file_size bigint, file_modification_time timestamp")
+    recorded, landed = store.read(manifest), _listing(spark, landing, manifest)
+    delivered = materialise(_listing(spark, table_path(input_dir, name), manifest))
+    rows = Inputs.from_folder(spark, input_dir)[name]
+    arrived = as_lookup(delivered.subtract(recorded))
+    if not recorded.subtract(delivered.union(landed)).union(landed.subtract(recorded)).isEmpty():
+        missing = _rows_of(rows, as_lookup(delivered)).exceptAll(spark.read.schema(rows.schema).parquet(landing))
+    elif arrived.isEmpty() and store.holds(manifest):
+        return landed.count()
+    else:
+        missing = _rows_of(rows, arrived)
+    rows_per_file = min(max(ceil(missing.count() / batches), 1), _ROWS_PER_FILE)
+    missing.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="append")
+    landed = _listing(spark, landing, manifest)
+    store.replace(manifest, delivered.union(landed))
+    return landed.count()
+
+
+def _listing(spark: SparkSession, path: str, manifest: Table) -> DataFrame:
+    """The data files at a path, as rows of the manifest. None of them is opened."""
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], manifest.schema).limit(0)
+    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return found.select(*(f"_metadata.{name}" for name in _FILE_VERSION))
+
+
+def _rows_of(rows: DataFrame, chosen_files: DataFrame) -> DataFrame:
+    """The rows that lie in the chosen files. Files older than all of those are not opened."""
+    oldest = scalar(chosen_files, "coalesce(min(unix_micros(file_modification_time)), 0)")
+    recent = rows.where(f"_metadata.file_modification_time >= timestamp_micros({oldest})")
+    return recent.select("*", "_metadata.file_path").join(chosen_files, "file_path", "left_semi").select(*rows.columns)
 
 
 def _file_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:

@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions.expressions import literal, one_of
-from cohortlens.jobs.indicators import append_indicators, load_indicators, restamp_differential, stored_indicators
+from cohortlens.functions.expressions import one_of
+from cohortlens.jobs.indicators import (
+    FINISHED_LOADS,
+    IS_DIFFERENTIAL,
+    append_indicators,
+    load_indicators,
+    restamp_differential,
+    stored_indicators,
+    unseen_indicators,
+)
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks
 from cohortlens.operators.frames import scalar
-from cohortlens.operators.keys import not_yet_stored
-from cohortlens.plans.indicators import DIFFERENTIAL, INDICATOR_KEY, first_source_wins, latest_load_week
+from cohortlens.plans.indicators import latest_load_week
 from cohortlens.plans.network import Network
-from cohortlens.plans.reporting import reported_weeks
+from cohortlens.plans.reporting import complete_weeks, full_weeks
 from cohortlens.sources.inputs import Inputs
-from cohortlens.sources.store import Store
+from cohortlens.sources.store import Store, Table
 from cohortlens.streaming.feeds import replay
 from cohortlens.streaming.running import finish, start_batches
 
-_IS_DIFFERENTIAL = f"kind = {literal(DIFFERENTIAL)}"
+FULL_WEEKS_SEEN = Table("full_weeks_seen", "week int")
 
 
 def start_differential_load(network: Network, feeds: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
@@ -25,26 +32,33 @@ def start_differential_load(network: Network, feeds: Inputs, store: Store, every
     Code lists, practice lists and the latest week are those at the start; restart the query to renew them.
     """
     tagged = network.tagged_facts(feeds=feeds)
-    differential = network.sources.where(_IS_DIFFERENTIAL)
+    differential = network.sources.where(IS_DIFFERENTIAL)
     delivered = tagged.where(one_of("data_source", scalar(differential, "collect_set(data_source)")))
     restamp_differential(store, latest_load_week(network.weeks))
 
     def load(facts: DataFrame) -> None:
-        unseen = not_yet_stored(first_source_wins(facts, differential), stored_indicators(store), INDICATOR_KEY)
-        append_indicators(store, unseen, [DIFFERENTIAL])
+        append_indicators(store, unseen_indicators(facts, differential, store))
 
     return start_batches(delivered, load, store, "differential_load", every)
 
 
+def catch_up_differential(network: Network, feeds: Inputs, store: Store) -> None:
+    """Stream in what has arrived and record the differential as loaded, so that building weeks need not reread it."""
+    finish(start_differential_load(network, feeds, store))
+    store.merge(FINISHED_LOADS, network.sources.where(IS_DIFFERENTIAL))
+
+
 def start_week_refresh(network: Network, feeds: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
     """Build each week from the stored indicators as soon as arriving usage rows show it to be complete.
 
-    The latest week can only move forward and stored weeks are skipped, so the query needs no state.
+    Usage may arrive before its run is logged. So the full weeks seen so far are kept, and every batch judges them all
+    against the log as it then stands.
     """
 
     def refresh(usage: DataFrame) -> None:
-        current = Network(network.inputs.reopened(), network.study)
-        weeks = reported_weeks(usage, current.inputs["data_sources"], current.study)
+        store.replace(FULL_WEEKS_SEEN, full_weeks(usage).union(store.read(FULL_WEEKS_SEEN)).distinct())
+        current = network.reading(network.inputs.reopened())
+        weeks = complete_weeks(store.read(FULL_WEEKS_SEEN), current.inputs["data_sources"], current.study)
         add_missing_weeks(current, store, stored_indicators(store), weeks)
 
     return start_batches(feeds["practice_usage"], refresh, store, "week_refresh", every)
@@ -57,8 +71,8 @@ def stream_differential_indicators(spark: SparkSession, input_dir: str, store_di
     first batch to bring it decides.
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    load_indicators(network.tagged_facts(), network.sources.where(f"NOT {_IS_DIFFERENTIAL}"), store)
-    finish(start_differential_load(network, replay(input_dir, store), store))
+    load_indicators(network.tagged_facts(), network.sources.where(f"NOT {IS_DIFFERENTIAL}"), store)
+    catch_up_differential(network, replay(input_dir, store), store)
     return stored_indicators(store).drop("added_in_run")
 
 

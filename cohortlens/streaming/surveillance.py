@@ -7,6 +7,7 @@ from cohortlens.functions.dates import monday, week_of, year_week
 from cohortlens.functions.expressions import literal
 from cohortlens.operators.frames import extend, summarise
 from cohortlens.operators.keys import not_yet_stored
+from cohortlens.operators.placement import materialise
 from cohortlens.plans.network import Network
 from cohortlens.sources.inputs import PATIENT, Inputs
 from cohortlens.sources.store import Store, Table
@@ -86,7 +87,9 @@ def start_hospital_alerts(network: Network, feeds: Inputs, store: Store, every:
     )
 
     def append_new(rows: DataFrame) -> None:
-        store.append(HOSPITAL_ALERTS, not_yet_stored(rows, store.read(HOSPITAL_ALERTS), rows.columns))
+        unseen = materialise(not_yet_stored(rows, store.read(HOSPITAL_ALERTS), rows.columns, "issue_date"))
+        if not unseen.isEmpty():
+            store.append(HOSPITAL_ALERTS, unseen)
 
     return start_batches(alerts, append_new, store, HOSPITAL_ALERTS.name, every)
 

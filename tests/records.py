@@ -35,7 +35,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
-    """Write all twelve input tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, ddl in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), ddl), folder / f"{name}.parquet")
@@ -189,4 +189,11 @@ def awkward_rows(seed: int) -> Tables:
         if name in ("clinical_events", "prescriptions"):
             rows += [(pick(sources), *row[1:4], rng.randint(38, 41), *row[5:]) for row in rng.sample(rows, 800)]
         rng.shuffle(rows)
+
+    for name in ("clinical_events", "prescriptions"):
+        for row in rng.choices(tables[name], k=900):
+            codes = (row[5], None, None) if name == "clinical_events" else (None, row[6], row[7])
+            named, deleted = rarely(name, "prescriptions", "other"), row[-1] + timedelta(pick([-1, 0, 1, 400]))
+            tables["fact_deletions"].append((*row[1:3], named, row[3], *codes, deleted))
+    tables["opt_outs"] = [(*patient(), pick(landmarks[:2]), rng.random() < 0.3) for _ in range(30)]
     return tables

@@ -1,11 +1,15 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import re
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql.types import StructType
 
 from cohortlens.jobs.practice_weeks import replay_weekly_runs
+from cohortlens.jobs.publication import RATES
+from cohortlens.operators.keys import not_yet_stored
 from cohortlens.operators.placement import BROADCAST_SETTING, as_lookup
 from cohortlens.plans.network import MEASURED_TOPICS, Network, Topic
 from cohortlens.reports.comparison import measure_counts, practice_outlier_runs
@@ -13,11 +17,14 @@ from cohortlens.reports.feeds import event_candidates
 from cohortlens.reports.patient_weeks import patient_week_features
 from cohortlens.session import temporary_settings
 from cohortlens.sources.inputs import SCHEMAS, table_path
+from cohortlens.streaming.feeds import replay
+from cohortlens.streaming.running import finish, start_batches
 from cohortlens.study import ATTACK, CATEGORIES
 from tests.comparing import assert_same_rows, defined_rows
 from tests.records import episode, event, frame, plain_network, registration, write_tables
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @pytest.fixture
@@ -103,3 +110,46 @@ def test_a_patient_with_a_huge_record_is_reduced_to_days_and_weeks(spark, tmp_pa
     network = Network.open(spark, write_tables(tmp_path, tables))
     assert network.patient_days(*CATEGORIES).count() == 70
     assert network.patient_spans(*MEASURED_TOPICS).count() == 10
+
+
+@pytest.mark.parametrize(("allowance", "most_shuffled"), [(10**6, 0), (1000, 200), (-1, 10_000)])
+def test_finding_new_keys_shuffles_only_the_stored_rows_of_busy_days(spark, allowance, most_shuffled):
+    def keys(rows, day):
+        return rows.selectExpr("id", f"date_from_unix_date(int({day})) AS day")
+
+    stored = keys(spark.range(10_000), "id % 100")
+    batch = keys(spark.range(200), "99").union(keys(spark.range(10), "id"))
+    with temporary_settings(spark, {**NO_AUTOMATIC_BROADCAST, BROADCAST_SETTING: str(allowance), ADAPTIVE: "false"}):
+        unseen = not_yet_stored(batch, stored, ["id", "day"], "day")
+        assert sorted(row.id for row in unseen.collect()) == sorted(set(range(200)) - {99, 199})
+    assert shuffled_rows(unseen._jdf.queryExecution().executedPlan()) <= 210 + 12 + most_shuffled
+
+
+def shuffled_rows(node):
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(place)) for place in range(node.children().size()))
+
+
+def test_rates_with_a_merged_measure_are_read_without_a_shuffle(spark, store, plan_of):
+    def rates(*measures):
+        names = StructType.fromDDL(RATES.schema).names
+        rows = [[measure if name == "measure" else None for name in names] for measure in measures]
+        return frame(spark, rows, RATES.schema)
+
+    store.replace(RATES, rates("kept", "renewed", "renewed"))
+    store.merge(RATES, rates("renewed"))
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert store.read(RATES).count() == 2
+        assert "hashpartitioning" not in plan_of(store.read(RATES))
+
+
+def test_a_streams_hot_practice_is_salted_when_nothing_fits_a_broadcast(spark, store, tmp_path):
+    events = [event(patient, "2019-02-01", ATTACK) for patient in range(2000)]
+    folder = write_tables(tmp_path / "input", plain_network() | {"clinical_events": events})
+    tasks = Counter()
+    settings = {BROADCAST_SETTING: "-1", ADAPTIVE: "false", "spark.sql.shuffle.partitions": "8"}
+    with temporary_settings(spark, {**NO_AUTOMATIC_BROADCAST, **settings}):
+        tagged = Network.open(spark, folder).tagged_facts([ATTACK], replay(folder, store, batches=1))
+        placed = tagged.selectExpr("spark_partition_id()")
+        finish(start_batches(placed, lambda rows: tasks.update(rows.collect()), store, "placed", None))
+    assert tasks.total() == 2000 and max(tasks.values()) < 700

@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 from cohortlens.operators.constraints import ConstraintError
 from cohortlens.session import SHARED_FOLDER_SETTING, shared_folder
 from cohortlens.sources.inputs import Inputs
-from cohortlens.sources.store import MAX_MERGES, Store, Table
+from cohortlens.sources.outlet import publish
+from cohortlens.sources.store import MAX_BATCHES, Store, Table
 from tests.comparing import assert_same_rows
 from tests.records import frame
 
@@ -71,10 +72,32 @@ def test_a_failed_write_is_never_seen_and_nothing_is_deleted(spark, store):
 
 def test_many_merges_are_folded_into_one_version(spark, store):
     table = Table("live", SCHEMA, merge_on=("week",))
-    for number in range(MAX_MERGES):
+    for number in range(MAX_BATCHES):
         store.merge(table, frame(spark, [(number % 2, "a", number)], SCHEMA))
     assert len(store.folders(table)) == 1
-    assert {row[2] for row in contents(store, table)} == {MAX_MERGES - 2, MAX_MERGES - 1}
+    assert {row[2] for row in contents(store, table)} == {MAX_BATCHES - 2, MAX_BATCHES - 1}
+
+
+def test_small_appends_are_folded_without_rewriting_a_large_history(spark, store, monkeypatch):
+    monkeypatch.setattr("cohortlens.sources.store.MAX_BATCHES", 4)
+    table = Table("history", "n bigint")
+    store.append(table, spark.range(100, 100_000).toDF("n"))
+    history = store.folders(table)[0]
+    for number in range(12):
+        store.append(table, frame(spark, [(number,)], table.schema))
+        assert len(store.folders(table)) < 4 and store.folders(table)[0] == history
+    assert contents(store, table) == [(number,) for number in (*range(12), *range(100, 100_000))]
+
+
+def test_a_published_location_holds_one_whole_edition_and_keeps_the_old_ones_aside(spark, tmp_path):
+    location = str(tmp_path / "rates")
+    publish(spark.range(3), location)
+    with pytest.raises(Exception, match="lost"):
+        publish(spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id"), location)
+    assert spark.read.parquet(location).count() == 3
+    publish(spark.range(7, 9), location)
+    assert sorted(spark.read.parquet(location).collect()) == [(7,), (8,)]
+    assert spark.read.parquet(*map(str, tmp_path.glob("rates.editions/archived-*"))).count() == 3
 
 
 def test_new_stores_lie_in_the_shared_folder(spark):

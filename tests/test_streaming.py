@@ -1,5 +1,8 @@
 """Streams that are stopped mid-batch, and records that arrive late."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,15 +10,27 @@ import pytest
 
 from cohortlens.jobs.indicators import DIFFERENTIAL_INDICATORS, load_indicators
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS
+from cohortlens.jobs.publication import publish_rates
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
 from cohortlens.sources.inputs import SCHEMAS, Inputs, table_path
+from cohortlens.sources.store import Table
 from cohortlens.streaming import loading, quality, smoking, surveillance
 from cohortlens.streaming.feeds import watch
 from cohortlens.streaming.running import finish
-from cohortlens.study import ADMISSION, CASUALTY, PREDNISOLONE, REVIEW
+from cohortlens.study import ADMISSION, ATTACK, CASUALTY, PREDNISOLONE, REVIEW
 from tests.comparing import assert_same_rows, defined_rows
-from tests.records import arrow_table, awkward_rows, day, event, issue, plain_network, write_tables
+from tests.records import (
+    arrow_table,
+    awkward_rows,
+    day,
+    episode,
+    event,
+    issue,
+    plain_network,
+    registration,
+    write_tables,
+)
 from tests.stopping import stopped_at
 
 
@@ -90,13 +105,84 @@ def test_weeks_are_built_as_their_usage_arrives(spark, store, awkward_dir, inbox
     assert_same_rows(store.read(PRACTICE_WEEKS).drop("added_in_run"), defined_rows("build_practice_weeks", awkward_dir))
 
 
-def test_a_table_partitioned_by_source_is_replayed_in_place(spark, store, awkward_dir, tmp_path):
+def test_a_table_partitioned_by_source_is_replayed_with_that_column(spark, store, awkward_dir, tmp_path):
     folder = write_tables(tmp_path, awkward_rows(seed=1))
     events = Inputs.from_folder(spark, awkward_dir)["clinical_events"].where("data_source != ''")
     events.write.mode("overwrite").partitionBy("data_source").parquet(table_path(folder, "clinical_events"))
     expected = spark.createDataFrame(defined_rows("stream_feed_quality", awkward_dir)).where("data_source != ''")
     assert_same_rows(quality.stream_feed_quality(spark, folder, store.folder), expected)
-    assert not Path(store.path("replay")).exists()
+
+
+def test_every_stream_follows_an_input_that_grows_from_one_file_to_four(spark, awkward_dir, tmp_path):
+    tables = awkward_rows(seed=1)
+    streamed = {
+        surveillance.stream_weekly_counts: ["clinical_events"],
+        surveillance.stream_trigger_windows: ["clinical_events", "prescriptions"],
+        surveillance.stream_hospital_links: ["clinical_events", "prescriptions"],
+        smoking.stream_smoking_status: ["smoking_events"],
+        quality.stream_feed_quality: ["clinical_events"],
+        loading.stream_differential_indicators: ["clinical_events", "prescriptions"],
+        loading.stream_week_refresh: ["practice_usage"],
+    }
+
+    def part_of(name, number, row):
+        """Bulk sources and the practice lists are whole from the start, as a load expects."""
+        grows = row[2] > 2019 if name == "practice_usage" else name == "smoking_events" or row[0] == "daily"
+        return number % 4 if grows else 0
+
+    def grow(job):
+        session, folder = spark.newSession(), write_tables(tmp_path / job.__name__, tables)
+        for name in streamed[job]:
+            Path(table_path(folder, name)).unlink()
+            Path(table_path(folder, name)).mkdir()
+        for parts in ([0], [1], [2, 3]):
+            for name, part in product(streamed[job], parts):
+                rows = [row for number, row in enumerate(tables[name]) if part_of(name, number, row) == part]
+                pq.write_table(arrow_table(rows, SCHEMAS[name]), f"{table_path(folder, name)}/{part}.parquet")
+            result = job(session, folder, f"{folder}/store")
+        if job is loading.stream_differential_indicators:
+            assert_same_rows(result.drop("age"), defined_rows("load_patient_indicators", awkward_dir).drop(["age"]))
+        else:
+            assert_same_rows(result, defined_rows(job.__name__, awkward_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(grow, streamed))
+
+
+def test_a_rewritten_file_adds_only_its_further_rows_also_after_a_stop(spark, store, tmp_path):
+    def row_count(copies):
+        folder = write_tables(tmp_path / "input", plain_network() | {"clinical_events": [review] * copies})
+        return quality.stream_feed_quality(spark, folder, store.folder).first().row_count
+
+    review = event(1, "2019-02-01", REVIEW)
+    assert row_count(2) == 2
+    with stopped_at(Table("landed_files/clinical_events", ""), finished=False):
+        row_count(5)
+    assert row_count(5) == 5
+
+
+def test_a_fact_that_came_only_through_the_stream_is_counted_in_the_next_week(spark, store, inbox, tmp_path):
+    def inputs(last_week):
+        tables = plain_network(last_week=last_week) | {"registrations": [registration(1)], "episodes": [episode(1)]}
+        return write_tables(tmp_path / f"week {last_week}", tables)
+
+    feeds = deliver(spark, inbox, clinical_events=[event(1, "2019-01-08", ATTACK, source="daily")])
+    finish(loading.start_differential_load(Network.open(spark, inputs(1)), feeds, store))
+    rates = publish_rates(spark, inputs(2), store.folder).where("scope = 'Practice' AND measure = 'AsthmaAttack'")
+    assert {row.year_week: row.rate for row in rates.collect()} == {201901: 0, 201902: 1}
+
+
+def test_usage_that_arrives_before_its_run_is_logged_is_not_forgotten(spark, store, inbox, tmp_path):
+    def weeks_after(logged_on, *usage_weeks):
+        runs = [{"script": "PracticeUsage", "end_time": datetime(2019, 1, logged_on, tzinfo=UTC)}]
+        tables = {"data_sources": [("daily", "Differential", None, runs)], "registrations": [registration(1)]}
+        network = Network.open(spark, write_tables(tmp_path / str(logged_on), tables))
+        feeds = deliver(spark, inbox, practice_usage=[("daily", "A", 2019, week, False) for week in usage_weeks])
+        finish(loading.start_week_refresh(network, feeds, store))
+        return sorted(row.year_week for row in store.read(PRACTICE_WEEKS).collect())
+
+    assert weeks_after(1, 1, 2) == []
+    assert weeks_after(20, 1) == [201901, 201902]
 
 
 def test_repeats_in_later_batches_count_once(spark, network, store, inbox):
