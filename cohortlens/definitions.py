@@ -4,7 +4,8 @@ Each package has a `sql` folder with one DuckDB statement per result, written fo
 speed. Analysts can read them as definitions, and the tests hold the Spark jobs to them.
 
 A statement may select from the input tables and from other statements by name. A comment line
-`-- swap: a = b` makes it use statement `b` wherever it, or anything behind it, would use `a`.
+`-- swap: a = b` makes it use statement `b` wherever it, or anything behind it, would use `a`. If `a` is an input
+table, `b` reads the original as `main.a`.
 """
 
 import re
@@ -24,12 +25,12 @@ def plain_sql(name: str) -> str:
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        if step != name and _swaps(step):
+        if step not in (name, *swaps) and _swaps(step):
             steps[step] = plain_sql(step)
             return
         text = _FILES[swaps.get(step, step)].read_text(encoding="utf-8")
         for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if is_defined(used) and used not in steps:
+            if (is_defined(used) or used in swaps) and used not in steps:
                 add(used)
         steps[step] = text
 

@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.dates import week_of, year_week
 from cohortlens.functions.expressions import literal, stack
 from cohortlens.jobs.code_lists import CODE_LISTS, refresh_code_lists
+from cohortlens.jobs.editions import publish_edition
 from cohortlens.jobs.indicators import load_indicators, stored_indicators
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks, pending_weeks, restate_weeks
-from cohortlens.jobs.publication import RATES, RATIOS, replace_rates, replace_ratios
+from cohortlens.jobs.publication import RATES, RATIOS
 from cohortlens.operators.frames import summarise, union
 from cohortlens.plans.network import Network
-from cohortlens.session import side_by_side
 from cohortlens.sources.inputs import Inputs
 from cohortlens.sources.store import Store
 from cohortlens.study import Study
 
 
-def refresh_store(inputs: Inputs, store: Store, study: Study, restated_weeks: int = 0) -> None:
+def refresh_store(
+    inputs: Inputs, store: Store, study: Study, restated_weeks: int = 0, publish_dir: str | None = None
+) -> None:
     """Run every stage in order, each reading what the one before stored.
 
     Run it again after a stop or a week later: finished bulk sources and stored weeks are skipped.
     `restated_weeks` also rebuilds that many of the last stored weeks, to take in late facts.
+    With `publish_dir`, the rates and ratios are also put there for other tools to read.
     """
     refresh_code_lists(inputs, store)
     network = Network(inputs, study, store.read(CODE_LISTS))
@@ -32,7 +35,7 @@ def refresh_store(inputs: Inputs, store: Store, study: Study, restated_weeks: in
         stop = min(pending_weeks(store, network.weeks), default=network.weeks.stop)
         restate_weeks(network, store, indicators, range(max(stop - restated_weeks, network.weeks.start), stop))
     add_missing_weeks(network, store, indicators)
-    side_by_side(store.spark, lambda: replace_rates(network, store), lambda: replace_ratios(network, store))
+    publish_edition(network, store, publish_dir)
 
 
 def summarise_store(store: Store) -> DataFrame:
@@ -66,11 +69,13 @@ def run_weekly_refresh(
     store_dir: str | None = None,
     study_start: date = Study.start,
     restated_weeks: int = 0,
+    publish_dir: str | None = None,
 ) -> DataFrame:
     """Take raw records through code lists, indicators and weekly measures to published rates and ratios.
 
-    Returns a summary of the store. The run can be repeated or restarted at any point.
+    Returns a summary of the store. The run can be repeated or restarted at any point. With `publish_dir`, a plain
+    Parquet read of `rates` or `ratios` in that folder gives the current rows.
     """
     store = Store(spark, store_dir)
-    refresh_store(Inputs.from_folder(spark, input_dir), store, Study(start=study_start), restated_weeks)
+    refresh_store(Inputs.from_folder(spark, input_dir), store, Study(start=study_start), restated_weeks, publish_dir)
     return summarise_store(store)

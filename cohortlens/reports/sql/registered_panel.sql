@@ -1,13 +1,8 @@
 -- The patients with one spell that covers a week and its lead-in.
 WITH chosen AS (
-    SELECT year_week, practice_id, patient_id, upper(rtrim(r.sex, ' ')) AS sex,
+    SELECT year_week, practice_id, patient_id, sex,
         ((strftime(week_end, '%Y%m%d')::BIGINT - strftime(birthday, '%Y%m%d')::BIGINT) // 10000)::INTEGER AS age
-    FROM registrations r
-    JOIN reporting_weeks
-        ON start_date <= lead_in_start AND coalesce(end_date, DATE '9999-12-31') >= week_end AND birthday <= week_end
-    QUALIFY row_number() OVER (
-        PARTITION BY year_week, practice_id, patient_id ORDER BY start_date DESC, birthday, upper(rtrim(r.sex, ' '))
-    ) = 1
+    FROM believed_spells
 )
 SELECT *, CASE WHEN age < 5 THEN '00to04' WHEN age < 16 THEN '05to15' WHEN age < 65 THEN '16to64' ELSE '65Plus' END
     AS age_band

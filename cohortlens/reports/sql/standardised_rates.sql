@@ -2,7 +2,5 @@
 SELECT year_week, practice_id, scope, sum(m.numerator)::BIGINT AS numerator, sum(m.denominator)::BIGINT AS denominator,
     round(sum(weight * m.numerator / nullif(m.denominator, 0))::DECIMAL(18, 10), 4)::DOUBLE AS rate
 FROM measure_counts m
-JOIN (
-    VALUES ('Asthma00to04', 0.06), ('Asthma05to15', 0.13), ('Asthma16to64', 0.62), ('Asthma65Plus', 0.19)
-) weights(measure, weight) USING (measure)
+JOIN population_weights USING (measure)
 GROUP BY ALL

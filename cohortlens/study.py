@@ -103,8 +103,9 @@ FURTHER_MEASURES = (
     Measure("PopulationExSmoker", "population_ex_smoker", "total_denominator"),
 )
 
-# The share of each age band in the standard population.
+# The share of each age band in the standard population, and in its revision for an older public.
 STANDARD_POPULATION = {"00to04": 0.06, "05to15": 0.13, "16to64": 0.62, "65Plus": 0.19}
+REVISED_POPULATION = {"00to04": 0.05, "05to15": 0.11, "16to64": 0.60, "65Plus": 0.24}
 
 
 @dataclass(frozen=True)

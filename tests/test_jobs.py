@@ -8,6 +8,7 @@ import pytest
 from cohortlens.cli import main
 from cohortlens.jobs.indicators import (
     BULK_INDICATORS,
+    DIFFERENTIAL_INDICATORS,
     FINISHED_LOADS,
     load_indicators,
     load_new_deliveries,
@@ -22,14 +23,14 @@ from cohortlens.jobs.practice_weeks import (
     build_practice_weeks,
     restate_recent_weeks,
 )
-from cohortlens.jobs.publication import RATES, RATIOS, add_published_measures, merge_measures
+from cohortlens.jobs.publication import RATES, RATIOS, add_published_measures, merge_measures, publish_ratios
 from cohortlens.jobs.weekly_refresh import run_weekly_refresh
 from cohortlens.operators.constraints import ConstraintError
 from cohortlens.plans.network import Network
 from cohortlens.sources.inputs import EVENTS, FEEDS, Inputs
-from cohortlens.study import ATTACK, FURTHER_MEASURES, REVIEW, Measure
+from cohortlens.study import ATTACK, FURTHER_MEASURES, INHALERS, REVIEW, Measure
 from tests.comparing import assert_same_rows, defined_rows
-from tests.records import episode, event, plain_network, registration, write_tables
+from tests.records import episode, event, issue, plain_network, registration, write_tables
 from tests.stopping import stopped_at
 
 
@@ -74,17 +75,40 @@ def test_a_bulk_source_is_read_again_only_for_a_new_load_week(spark, store, tmp_
     assert load("new week") == {1: 201908, 2: 201911}
 
 
-def test_weeks_come_from_stored_indicators_only_while_those_are_current(spark, store, tmp_path):
-    def build(name, last_week):
-        tables = plain_network(last_week=last_week) | {"registrations": [registration(1)], "episodes": [episode(1)]}
+def test_weeks_come_from_the_stored_indicators_once_those_are_brought_up_to_date(spark, store, tmp_path):
+    def build(name, last_week, events):
+        tables = plain_network(last_week=last_week)
+        tables |= {"registrations": [registration(1)], "episodes": [episode(1)], "clinical_events": events}
         rows = build_practice_weeks(spark, write_tables(tmp_path / name, tables), store.folder).orderBy("year_week")
-        return [row.asthma_review_in_last_12_months for row in rows.collect()]
+        return [(row.asthma_review_in_last_12_months, row.asthma_attack) for row in rows.collect()]
 
-    # Only the store knows of this review, so the counts show which of the two was read.
+    # Only the store knows of this review, and only the next week's input of the attack.
     loaded = plain_network(last_week=1) | {"clinical_events": [event(1, "2018-06-01", REVIEW)]}
     load_patient_indicators(spark, write_tables(tmp_path / "loaded", loaded), store.folder)
-    assert build("same week", 1) == [1]
-    assert build("next week", 2) == [1, 0]
+    assert build("same week", 1, []) == [(1, 0)]
+    assert build("next week", 2, [event(1, "2019-01-08", ATTACK, source="daily")]) == [(1, 0), (1, 1)]
+
+
+def test_a_restamp_rewrites_no_indicator(spark, store, tmp_path):
+    def load(last_week):
+        tables = plain_network(last_week=last_week)
+        tables["clinical_events"] = [event(1, "2019-01-01", REVIEW, source="daily")]
+        rows = load_patient_indicators(spark, write_tables(tmp_path / str(last_week), tables), store.folder)
+        return rows.first().load_week, store.folders(DIFFERENTIAL_INDICATORS)
+
+    stamp, folders = load(1)
+    assert (stamp, load(2)) == (201901, (201902, folders))
+
+
+def test_ratios_need_no_smoking_or_vaccination_records(spark, store, tmp_path):
+    issues = [issue(1, "2019-01-02", category) for category in INHALERS]
+    tables = plain_network(last_week=1)
+    tables |= {"registrations": [registration(1)], "episodes": [episode(1)], "prescriptions": issues}
+    folder = write_tables(tmp_path / "input", tables)
+    for name in ("smoking_events", "vaccinations", "concept_terms"):
+        Path(folder, f"{name}.parquet").unlink()
+    assert publish_ratios(spark, folder, store.folder).where("scope = 'Practice'").first().ratio == 2
+    assert not store.holds(PRACTICE_WEEKS)
 
 
 def test_a_stopped_backfill_resumes_and_a_rerun_writes_nothing(network, store, awkward_dir):
@@ -153,8 +177,11 @@ def test_next_weeks_refresh_with_a_later_start_and_a_late_fact(spark, store, tmp
         tables |= {"registrations": [registration(1)], "episodes": [episode(1)], "clinical_events": events}
         run_weekly_refresh(spark, write_tables(tmp_path / name, tables), store.folder, date(2019, 3, 4), **options)
 
-    refresh("this week", 12, [])
-    refresh("next week", 13, [event(1, "2019-03-12", ATTACK, source="daily")], restated_weeks=1)
+    outlet = str(tmp_path / "dashboard")
+    refresh("this week", 12, [], publish_dir=outlet)
+    refresh("next week", 13, [event(1, "2019-03-12", ATTACK, source="daily")], restated_weeks=1, publish_dir=outlet)
+    for table in (RATES, RATIOS):
+        assert_same_rows(spark.read.parquet(f"{outlet}/{table.name}"), store.read(table))
     attacks = {row.year_week: row.asthma_attack for row in store.read(PRACTICE_WEEKS).collect()}
     assert attacks == {201910: 0, 201911: 0, 201912: 1, 201913: 1}
     # A start in week 10 must not drop the first nine weeks of later years.
