@@ -20,10 +20,10 @@ _COMMAND_PACKAGES = ("cohortlens.jobs", "cohortlens.reports", "cohortlens.models
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, str | None: str}
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """Every public job, report, model and stream, by name: the functions that take a session and an input folder."""
+def entry_points(package_names: Sequence[str] = _COMMAND_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the packages that takes a session and an input folder, by name."""
     found = {}
-    packages = map(importlib.import_module, _COMMAND_PACKAGES)
+    packages = map(importlib.import_module, package_names)
     for module in chain.from_iterable(pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]:
@@ -31,11 +31,11 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package_names: Sequence[str] = _COMMAND_PACKAGES) -> argparse.ArgumentParser:
     """One command per entry point, with its docstring as help and its simple parameters as options."""
     parser = argparse.ArgumentParser(prog="cohortlens", description=cohortlens.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in entry_points().items():
+    for name, function in entry_points(package_names).items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(function=function)
@@ -53,9 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, package_names: Sequence[str] = _COMMAND_PACKAGES) -> None:
     """Run one command."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(package_names).parse_args(arguments))
     function, output, file_format = options.pop("function"), options.pop("output"), options.pop("format")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortlens").setLevel(logging.INFO)
