@@ -42,9 +42,14 @@ class Element:
     container: "Element | None" = None
 
     @property
-    def is_paragraph(self) -> bool:
+    def is_prose(self) -> bool:
         """Whether its tag is one for running text."""
-        return self.tag in _PARAGRAPHS
+        return self.tag in _PARAGRAPHS or self.tag == "li"
+
+    @property
+    def is_page(self) -> bool:
+        """Whether it stands for the whole page."""
+        return self.tag in ("", "html", "body")
 
     @property
     def is_article(self) -> bool:
@@ -60,13 +65,19 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """A run of text, how many of its characters are in links, and how many tags were met since the line before."""
+    """A run of text, its links, the characters in those, and how many tags were met since the line before."""
 
     text: str
+    links: int
     linked: int
     tags: int
     element: Element
 
+    @property
+    def is_only_links(self) -> bool:
+        """Whether it has next to nothing but links and the separators between them."""
+        return self.links > 0 and self.linked >= 0.8 * (len(self.text) - 3 * (self.links - 1))
+
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The page's visible lines and its block elements, both in page order. The first element is the page itself."""
@@ -87,7 +98,7 @@ class _LineReader(HTMLParser):
         self.elements = [page]
         self._open, self._open_blocks, self._open_tags = [page], [page], Counter()
         self._pieces: list[str] = []
-        self._linked = self._tags = 0
+        self._links = self._linked = self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -111,7 +122,8 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._pieces.append(data)
-            if self._open_tags["a"]:
+            if self._open_tags["a"] and not data.isspace():
+                self._links += 1
                 self._linked += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -161,8 +173,8 @@ class _LineReader(HTMLParser):
         text = " ".join("".join(self._pieces).split())
         self._pieces.clear()
         if text:
-            self.lines.append(Line(text, min(self._linked, len(text)), self._tags, self._open_blocks[-1]))
-            self._linked = self._tags = 0
+            self.lines.append(Line(text, self._links, min(self._linked, len(text)), self._tags, self._open_blocks[-1]))
+            self._links = self._linked = self._tags = 0
 
 
 def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:

@@ -1,14 +1,14 @@
 """Extracting a page's main text by tag ratios, after Weninger, Hsu and Han, "CETR" (2010).
 
 Each line of the page (`html_lines`) gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian
-kernel and split into two clusters, and the lines of the upper cluster mark the content. The elements that hold most of
-them are then taken whole, so that an article keeps its headings and short paragraphs.
+kernel and split into two clusters, and the lines of the upper cluster mark the content. They vote for the elements that
+hold them, and the winner's region is filled out, so that an article keeps its headings and short paragraphs.
 
 Where a page names its parts, that weights the ratios: furniture counts for nothing, and text outside a declared
 article for little. A page of anonymous `div`s is judged by its ratios alone.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from itertools import groupby
 
@@ -22,6 +22,7 @@ from cohortlens.llm.html_lines import Element, Line, read_lines
 SIGMA = 1.0
 
 _OUTSIDE_WEIGHT = 0.02
+_HEADLINE_WEIGHT = 4
 _MIN_SHARE_OF_BEST = 0.25
 _LINKS_IN_A_MENU = 3
 
@@ -45,7 +46,7 @@ def main_blocks(html: str, sigma: float = SIGMA) -> list[str]:
     """The blocks of one page's main text."""
     lines, elements = read_lines(html)
     own_text = np.array([len(line.text) - line.linked for line in lines], np.float64)
-    furniture = _covered(_furniture(elements, own_text), len(lines))
+    furniture = _covered(_furniture(elements, own_text), len(lines)) | _menus(lines)
     own_text[furniture] = 0
     if not own_text.any():
         return []
@@ -54,7 +55,7 @@ def main_blocks(html: str, sigma: float = SIGMA) -> list[str]:
         own_text[~_covered(articles, len(lines))] *= _OUTSIDE_WEIGHT
     ratios = smoothed(np.log1p(own_text / [max(line.tags, 1) for line in lines]), sigma)
     dense = (own_text > 0) & (ratios >= min(split_point(ratios), ratios[own_text > 0].max()))
-    kept = _regions(lines, elements[0], articles, np.where(dense, own_text, 0)) & ~furniture & ~_menus(lines)
+    kept = _regions(lines, articles, np.where(dense, own_text, 0)) & ~furniture
     return [line.text for line, keep in zip(lines, kept) if keep]
 
 
@@ -109,50 +110,70 @@ def _articles(elements: list[Element], own_text: np.ndarray) -> list[Element]:
     return chosen
 
 
-def _regions(lines: list[Line], page: Element, articles: list[Element], votes: np.ndarray) -> np.ndarray:
-    """Which lines lie in the element that holds the most dense text, or in one like it that holds a fair share."""
+def _regions(lines: list[Line], articles: list[Element], votes: np.ndarray) -> np.ndarray:
+    """Which lines are content, given each dense line's weight: those of the winning holder and of others like it."""
     holders = [_holder(line) for line in lines]
     for article in articles:
         holders[article.first : article.end] = [article] * (article.end - article.first)
-    tally = Counter()
-    for place in np.flatnonzero(votes):
-        tally[holders[place]] += votes[place]
-    best, most = tally.most_common(1)[0]
-    if best is page or best.tag in ("html", "body"):
-        return _loose_text(lines, best, votes > 0)
-
-    def continues_best(holder: Element) -> bool:
-        alike = (holder.tag, holder.names) == (best.tag, best.names)
-        further_section = holder.tag == "section" and holder.parent is best.parent
-        return alike and (further_section or tally[holder] >= _MIN_SHARE_OF_BEST * most)
-
-    kept = _covered(filter(continues_best, tally), len(lines))
-    headline = int(kept.argmax()) - 1
-    if best.tag != "article" and headline >= 0 and lines[headline].element.tag == "h1":
-        kept[headline] = not any(line.element.tag == "h1" for line, keep in zip(lines, kept) if keep)
+    places = defaultdict(list)
+    for place, holder in enumerate(holders):
+        places[holder].append(place)
+    tally = {holder: votes[held].sum() for holder, held in places.items()}
+    headlines = [place for place, line in enumerate(lines) if line.element.tag == "h1"]
+    headed = {holders[place] for place in headlines}
+    best = max(tally, key=lambda holder: tally[holder] * (_HEADLINE_WEIGHT if holder in headed else 1))
+
+    kept, declared = np.zeros(len(lines), bool), set(articles)
+    for holder in tally:
+        if holder is best or _continues(holder, best, tally[holder] / tally[best], best in headed):
+            if holder in declared:
+                kept[holder.first : holder.end] = True
+            else:
+                kept[_body_of(holder, places[holder], lines, votes)] = True
+    above = int(kept.argmax()) - 1
+    if best.tag != "article" and above in headlines and not kept[headlines].any():
+        kept[above] = True
     return kept
 
 
 def _holder(line: Line) -> Element:
     """The nearest container that holds more than this line. Short of the whole page, a lone block stands for itself."""
     holder = line.element.container
-    while holder.end - holder.first == 1 and holder.parent and holder.parent.container.tag not in ("", "html", "body"):
+    while holder.end - holder.first == 1 and holder.parent and not holder.parent.container.is_page:
         holder = holder.parent.container
     return holder
 
 
-def _loose_text(lines: list[Line], body: Element, dense: np.ndarray) -> np.ndarray:
-    """For a page with no element around its article: the runs of dense lines and paragraphs directly in the body."""
-    direct = np.array([line.element.container is body for line in lines])
-    prose = direct & (dense | [line.element.is_paragraph for line in lines])
-    runs = np.cumsum(~prose)
-    return prose & np.isin(runs, runs[dense & direct])
+def _continues(holder: Element, best: Element, share: float, self_contained: bool) -> bool:
+    """Whether a holder with that share of the best one's dense text is a further part of the same article.
+
+    A holder with its own headline is taken to be a whole article, unless it is one of several sections.
+    """
+    if (holder.tag, holder.names) != (best.tag, best.names):
+        return False
+    if holder.tag == "section" and holder.parent is best.parent:
+        return share > 0
+    return share >= _MIN_SHARE_OF_BEST and (bool(best.names) or not self_contained)
+
+
+def _body_of(holder: Element, held: list[int], lines: list[Line], votes: np.ndarray) -> slice:
+    """From the first to the last of a holder's dense lines and paragraphs.
+
+    If most of its dense text lies directly in it, the boxes before and after that text are left out.
+    """
+    direct = [place for place in held if lines[place].element.container is holder]
+    core = [
+        place
+        for place in (direct if 2 * votes[direct].sum() >= votes[held].sum() else held)
+        if votes[place] or (lines[place].element.is_prose and not lines[place].is_only_links)
+    ]
+    return slice(core[0], core[-1] + 1)
 
 
 def _menus(lines: list[Line]) -> np.ndarray:
-    """Which lines belong to a run of lines that are all but entirely links."""
+    """Which lines belong to a run of nothing but links."""
     marks = []
-    for linked, run in groupby(line.linked >= 0.8 * len(line.text) for line in lines):
-        length = len(list(run))
-        marks += [linked and length >= _LINKS_IN_A_MENU] * length
-    return np.array(marks)
+    for only_links, group in groupby(lines, lambda line: line.is_only_links):
+        run = list(group)
+        marks += [only_links and sum(line.links for line in run) >= _LINKS_IN_A_MENU] * len(run)
+    return np.array(marks, bool)

@@ -25,6 +25,12 @@ LAYOUTS = {
     "anonymous": """
         <div>{menu}</div><div>{short} <a href="/">{word}</a></div><div>{head}{first}{menu}{rest}</div>
         <div><div><b><a href="/u">{word}</a></b><p>{short}</p></div></div><div>{menu}<p>{short}</p></div>""",
+    "one wrapper": """
+        <div><div>{short}</div><div><a href=/>{word}</a> | <a href=/>{word}</a> | <a href=/>{word}</a></div>
+        {head}{first}{rest}<div><h3>{word}</h3><div><p>{short}</p></div></div><div><p>{short}</p></div></div>""",
+    "long comments": """
+        <div>{head}{first}{rest}</div><div><div><p>{long}</p></div><div><p>{long}</p></div></div><div>{long}</div>""",
+    "sections": "{menu}<section>{head}{first}</section><section>{rest}</section><div>{short}</div>",
     "table": "<table><tr><td>{menu}<td>{head}{first}{rest}<td>{menu}<p>{short}</table>",
     "whole form": "<form>{menu}<div>{head}<div class=text>{first}{rest}</div></div>{menu}</form>",
     "bare": "{menu}{head}{first}{rest}{menu}<div>{word}</div>",
