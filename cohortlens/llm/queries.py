@@ -28,9 +28,9 @@ MIX_BUDGET = 1.5
 MIX_MAX_COPIES = 2
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder, with whatever columns it has."""
-    return spark.read.parquet(table_path(input_dir, name))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
