@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from cohortlens.functions.expressions import recode
 from cohortlens.operators.frames import extend, so_far, summarise
-from cohortlens.operators.placement import as_lookup
 
 # Each tier of draws holds about one per cent more rows than the one before.
 _TIERS_PER_DOUBLING = 64
@@ -16,7 +16,7 @@ def bounded_sample(
 
     Rows are drawn by a hash of their content, so the sample depends on neither their order nor their partitioning,
     and a row with many copies is no likelier than another. The cut-off comes from a histogram of the draws, which
-    spares a sort of the rows. Rows whose stratum is null are left out.
+    spares a sort of the rows. The strata are a model's classes, so there are few; a null one is left out.
     """
     drawn = extend(rows, stratum=stratum, draw=f"shiftrightunsigned(xxhash64({', '.join(rows.columns)}), 1)")
     tiers = summarise(
@@ -31,5 +31,6 @@ def bounded_sample(
     )
     window = so_far(["stratum"], "tier")
     tiers = extend(tiers, fits=f"sum(members) {window} <= {max_rows} AND sum(size) {window} - size < {max_size}")
-    cutoffs = as_lookup(summarise(tiers.where("fits"), ["stratum"], last_draw="max(last_draw)"))
-    return drawn.join(cutoffs, "stratum").where("draw <= last_draw").select(*rows.columns).distinct()
+    cutoffs = dict(summarise(tiers.where("fits"), ["stratum"], last_draw="max(last_draw)").collect())
+    within_cutoff = f"draw <= {recode('stratum', cutoffs)}" if cutoffs else "false"
+    return drawn.where(within_cutoff).select(*rows.columns).distinct()
