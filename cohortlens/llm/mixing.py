@@ -60,7 +60,7 @@ def mix_documents(
     All columns are kept, but for one named `copy`, which is replaced.
     """
     taken = _decide(documents, weights, budget, max_copies, seed).where("copies > 0")
-    taken = as_lookup(taken.select("doc_id", "source", "text_hash", "copies")).alias("chosen")
+    taken = taken.select("doc_id", "source", "text_hash", "copies").alias("chosen")
     same = """
         offered.doc_id <=> chosen.doc_id AND offered.source <=> chosen.source
         AND xxhash64(offered.text) = chosen.text_hash"""
