@@ -1,4 +1,4 @@
-"""What the text classifiers share: running a batch function on a column, and counting features over a corpus."""
+"""Passing texts to batch functions, for a value per row or for feature counts over a corpus."""
 
 from collections.abc import Callable, Iterator
 
@@ -12,6 +12,11 @@ from cohortlens.llm.words import CHUNK_BYTES, chunks
 from cohortlens.operators.frames import summarise
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column with any broken UTF-8 replaced, since Arrow's Unicode functions refuse it."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def of_text(function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """A column computed from `text` by a function that gets a bounded chunk of whole texts at a time."""
 
@@ -19,7 +24,7 @@ def of_text(function: Callable[[pa.Array], pa.Array], result_type: str, chunk_by
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunks(texts, chunk_bytes)])
 
-    return apply("text")
+    return apply(valid_text())
 
 
 def document_frequencies(
@@ -39,7 +44,7 @@ def document_frequencies(
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "texts": counts[seen]})
 
-    partial = documents.select("text").mapInArrow(count, "feature long, texts long")
+    partial = documents.select(valid_text().alias("text")).mapInArrow(count, "feature long, texts long")
     found = summarise(partial, ["feature"], texts="sum(texts)").toArrow()
     totals = np.zeros(size + 1, np.int64)
     totals[found["feature"].to_numpy()] = found["texts"].to_numpy()

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.batches import valid_text
 from cohortlens.llm.blocks import TEXT_DIGEST
 from cohortlens.llm.ragged import Ragged
 from cohortlens.llm.wand import BlockMaxIndex
@@ -91,6 +92,7 @@ def find_leaks(
     """
     weighted, words = _weighted_items(items, rules)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_DIGEST} AS digest", "text")
+    texts = texts.withColumn("text", valid_text())
     shards = ceil(words / shard_words)
     dealt = (weighted.where(f"pmod(xxhash64(item), {shards}) = {shard}").toArrow() for shard in range(shards))
     nothing = documents.sparkSession.createDataFrame([], _LEAKS).limit(0)
@@ -132,7 +134,7 @@ def _weighted_items(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, int]
         return ngrams(Ragged.from_arrow(words), rules.term_words).to_arrow()
 
     worded = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").distinct()
-    worded = worded.withColumns({part: words_of(part) for part in ("question", "answer")})
+    worded = worded.withColumns({part: words_of(valid_text(part)) for part in ("question", "answer")})
     worded = worded.withColumn("every_term", terms_of(F.concat("question", "answer")))
     worded = materialise(extend(worded, item="monotonically_increasing_id()", words="size(question) + size(answer)"))
     worded = worded.where(f"words >= {max(rules.run_words, rules.term_words)}")

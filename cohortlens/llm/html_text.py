@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.batches import valid_text
 from cohortlens.llm.html_lines import Element, Line, read_lines
 
 SIGMA = 1.0
@@ -39,7 +40,7 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     def blocks_of(sources: pa.Array) -> pa.Array:
         return pa.array([main_blocks(html.as_py() or "", sigma) for html in sources], pa.list_(pa.string()))
 
-    return pages.withColumn("blocks", blocks_of("html")).withColumn("text", F.array_join("blocks", " "))
+    return pages.withColumn("blocks", blocks_of(valid_text("html"))).withColumn("text", F.array_join("blocks", " "))
 
 
 def main_blocks(html: str, sigma: float = SIGMA) -> list[str]:

@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from cohortlens.llm.batches import document_frequencies, of_text
 from cohortlens.llm.ftrl import Ftrl, best_temperature, logits_of, softmax
-from cohortlens.llm.learning import document_frequencies, of_text
 from cohortlens.llm.ragged import Ragged, starts_run
 from cohortlens.llm.sampling import bounded_sample
 from cohortlens.operators.frames import scalar
@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 
 HASH_BITS = 18
 LONGEST_NGRAM = 3
+MAX_LANGUAGES = 1000
 
 # A chunk holds so few texts that a text's number and an n-gram's hash fit 32 bits together.
 _CHUNK_BYTES = 1 << 18
@@ -152,6 +153,8 @@ def _vectorised_sample(rows: DataFrame, vectoriser: Vectoriser, max_rows: int, m
         return pa.StructArray.from_arrays([columns.to_arrow(), values.to_arrow()], ["columns", "values"])
 
     shares = max(scalar(rows, "count(DISTINCT lang)"), 1)
+    if shares > MAX_LANGUAGES:
+        raise ValueError(f"`lang` has {shares} values, but a model holds at most {MAX_LANGUAGES} languages.")
     quota, budget = max(max_rows // shares, 1), max(max_characters // shares, 1)
     sample = bounded_sample(rows, quota, size="length(text)", max_size=budget, stratum="lang")
     vectorised = sample.withColumn("vector", of_text(vectors, "columns array<int>, values array<float>", _CHUNK_BYTES))

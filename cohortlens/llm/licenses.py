@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.learning import of_text
+from cohortlens.llm.batches import of_text
 from cohortlens.llm.license_rules import SIGNATURES, Signature
 
 # Words are made of ASCII letters and digits and of all other characters than ASCII.

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.learning import document_frequencies, of_text
+from cohortlens.llm.batches import document_frequencies, of_text
 from cohortlens.llm.positive_unlabelled import Examples, fit_weights
 from cohortlens.llm.ragged import Ragged, look_up
 from cohortlens.llm.sampling import bounded_sample

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cohortlens.llm import queries
+from cohortlens.llm.language import fit_language_model, identify_language
+from cohortlens.llm.licenses import scan_licenses
 from cohortlens.llm.queries import read_table
 from corpus_pipeline import STAGES
 from tests.llm.corpus import CLASHING, DOCUMENTS, words, write_corpus
@@ -55,9 +57,10 @@ def results(request, spark, tmp_path_factory):
     }
 
     def run(name):
-        return {tables: JOBS[name](spark.newSession(), folder).toArrow() for tables, folder in folders.items()}
+        return {tables: JOBS[name](spark, folder).toArrow() for tables, folder in folders.items()}
 
-    names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    tests = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    names = {test.callspec.params["name"] for test in tests}
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in JOBS if name in names}
     pool.shutdown(cancel_futures=True)
@@ -80,6 +83,12 @@ def test_a_report_answers_for_every_odd_row_and_ignores_further_columns(results,
     assert rows_of(clashing, clashing.column_names) == rows_of(odd, odd.column_names)
 
 
+def test_broken_utf8_does_not_stop_a_scan(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, concat('cc by ', string(X'C3FF')) AS text, 'en' AS lang")
+    assert scan_licenses(broken).select("n_words", "licenses").first() == (3, ["cc-by"])
+    assert identify_language(broken, fit_language_model(broken)).select("lang_pred").first() == ("en",)
+
+
 @pytest.mark.parametrize("name", dict(STAGES))
 def test_a_stage_carries_further_columns_along_untouched(results, name):
     odd, clashing = (results[name].result()[tables] for tables in ("odd", "clashing"))

@@ -77,9 +77,9 @@ def test_a_trigram_query_never_rules_out_a_match():
     texts = ["".join(rng.choices(["a", "b", "c", "ab", " "], k=8)) for _ in range(150)]
     selective = 0
     for pattern in (random_pattern(rng, 2) + random_pattern(rng, 1) for _ in range(1500)):
-        query = trigram_query(pattern)
-        selective += query != EVERYTHING
-        assert all(satisfies(match[0], query) for text in texts if (match := re.search(pattern, text))), pattern
+        if (query := trigram_query(pattern)) != EVERYTHING:
+            selective += 1
+            assert all(satisfies(match[0], query) for text in texts if (match := re.search(pattern, text))), pattern
     assert selective > 300
 
 
