@@ -102,13 +102,23 @@ def _furniture(elements: list[Element], own_text: np.ndarray) -> list[Element]:
 
 
 def _articles(elements: list[Element], own_text: np.ndarray) -> list[Element]:
-    """The outermost `article` elements with text, or without any, the outermost that call themselves the content."""
-    declared = [element for element in elements if element.is_article and own_text[element.first : element.end].any()]
-    chosen = []
-    for element in [element for element in declared if element.tag == "article"] or declared:
-        if not chosen or element.first >= chosen[-1].end:
-            chosen.append(element)
-    return chosen
+    """The outermost `article` elements, or failing those, the outermost that call themselves the content.
+
+    Teasers and comments are often marked as articles too. So they are believed only if one of them has the headline, or
+    half as much text as lies outside them all.
+    """
+    headlines = _covered((element for element in elements if element.tag == "h1"), len(own_text)) & (own_text > 0)
+    declared = [element for element in elements if element.is_article]
+    for offered in ([element for element in declared if element.tag == "article"], declared):
+        chosen = []
+        for element in offered:
+            if not chosen or element.first >= chosen[-1].end:
+                chosen.append(element)
+        inside = _covered(chosen, len(own_text))
+        largest = max((own_text[element.first : element.end].sum() for element in chosen), default=0)
+        if headlines[inside].any() or 2 * largest >= own_text[~inside].sum():
+            return chosen
+    return []
 
 
 def _regions(lines: list[Line], articles: list[Element], votes: np.ndarray) -> np.ndarray:

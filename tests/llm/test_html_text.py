@@ -30,6 +30,7 @@ LAYOUTS = {
         {head}{first}{rest}<div><h3>{word}</h3><div><p>{short}</p></div></div><div><p>{short}</p></div></div>""",
     "long comments": """
         <div>{head}{first}{rest}</div><div><div><p>{long}</p></div><div><p>{long}</p></div></div><div>{long}</div>""",
+    "comments as articles": "<div>{head}{first}{rest}</div><article>{short}</article><article>{short}</article>",
     "sections": "{menu}<section>{head}{first}</section><section>{rest}</section><div>{short}</div>",
     "table": "<table><tr><td>{menu}<td>{head}{first}{rest}<td>{menu}<p>{short}</table>",
     "whole form": "<form>{menu}<div>{head}<div class=text>{first}{rest}</div></div>{menu}</form>",
