@@ -71,7 +71,7 @@ def concept_subtree_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     pairs = union(
         [terminology.ancestors(inputs["concept_links"]), concepts.selectExpr("id AS concept_id", "id AS ancestor_id")]
     )
-    # These sets, and those per patient below, cannot outgrow the terminology.
+    # These sets cannot outgrow the terminology.
     lineages = as_lookup(summarise(pairs, ["concept_id"], lineage="collect_set(ancestor_id)"))
 
     own = lineages.join(summarise(events, ["concept_id"], events="count(*)"), "concept_id", "left")
@@ -83,10 +83,8 @@ def concept_subtree_usage(spark: SparkSession, input_dir: str) -> DataFrame:
         subtree_events="sum(events)",
     )
     recorded = events.selectExpr(*PATIENT, "concept_id").distinct().repartition(*PATIENT).join(lineages, "concept_id")
-    by_patient = summarise(recorded, PATIENT, lineage="array_distinct(flatten(collect_list(lineage)))")
-    patients = summarise(
-        by_patient.selectExpr("explode(lineage) AS concept_id"), ["concept_id"], subtree_patients="count(*)"
-    )
+    covered = recorded.selectExpr(*PATIENT, "explode(lineage) AS concept_id").distinct()
+    patients = summarise(covered, ["concept_id"], subtree_patients="count(*)")
     return rolled_up.join(patients, "concept_id", "left").fillna(0, ["subtree_patients"])
 
 
