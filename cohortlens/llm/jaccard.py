@@ -31,8 +31,9 @@ from cohortlens.session import task_count
 
 BLOCK_TOKENS = 1 << 16
 
-_SET_COLUMNS = ("doc_id", "label", "n_shingles", "tokens", "matches", "probed", "indexed")
+_SET_COLUMNS = ("doc_id", "label", "n_shingles", "tokens", "typical_from", "matches", "probed", "indexed")
 _WEIGHT = "size(tokens) + 64"
+_TYPICAL = "slice(tokens, typical_from, size(tokens))"
 
 
 class JaccardJoin:
@@ -109,19 +110,19 @@ class JaccardJoin:
     def _links_within_blocks(self) -> DataFrame:
         """Join each block with itself.
 
-        Near copies mostly agree in their lowest and in their highest token. With both as homes, the blocks of a large
-        family overlap, and so their links connect it.
+        Near copies mostly agree in their lowest and in their highest typical token. With both as homes, the blocks of a
+        large family overlap, and so their links connect it.
         """
         threshold = self._threshold
-        homes = extend(self._linkable, home="explode(array(array_min(tokens), ~array_max(tokens)))")
+        homes = extend(self._linkable, home=f"explode(array(array_min({_TYPICAL}), ~array_max({_TYPICAL})))")
         blocks = spread(self._in_blocks(homes), "block").groupBy("block")
         return blocks.applyInArrow(lambda sets: PrefixIndex(sets, sets, threshold).joining_links(), LINK_SCHEMA)
 
     def _links_between_labels(self, sets: DataFrame, report: Callable[[PrefixIndex], pa.Table]) -> DataFrame:
         """Compare all sets that have different labels and may link. A large label gets blocks of its own."""
         threshold = self._threshold
-        homes = sets.join(self._crowded(sets, "label"), "label", "left")
-        homes = extend(homes, home="if(slices IS NULL, array_min(tokens), label)").drop("slices")
+        homes = sets.where("indexed > 0").join(self._crowded(sets, "label"), "label", "left")
+        homes = extend(homes, home=f"if(slices IS NULL, array_min({_TYPICAL}), label)").drop("slices")
         residents = self._in_blocks(homes)
         visitors = materialise(sets.join(as_lookup(self._visits(sets, residents)), "doc_id"))
         return visit_blocks(

@@ -21,14 +21,17 @@ from cohortlens.session import task_count
 
 _COUNTS = "bucket long, block long, keys array<int>, counts array<int>"
 _TOTALS = "block long, bucket long, places array<int>, frequencies array<long>"
-_SETS = "doc_id long, digest binary, n_shingles long, tokens array<long>, matches long, probed long, indexed long"
+_SETS = """
+    doc_id long, digest binary, n_shingles long, tokens array<long>, typical_from int,
+    matches long, probed long, indexed long"""
 
 
 def ordered_sets(texts: DataFrame, total_bytes: int, width: int, threshold: Fraction) -> DataFrame:
     """Each text's `n_shingles`, the `tokens` that it shares with other texts, rarest first, and its prefix lengths.
 
     `texts` has `doc_id`, `digest` and `text`. A text that shares too few shingles to reach the threshold with any
-    other gets no tokens, so only possible near copies cost anything from here on.
+    other gets no tokens, so only possible near copies cost anything from here on. The tokens from place `typical_from`
+    on are at least half as common as the text's median one: they belong to its family and not to a few shared edits.
     """
     blocks = max(ceil(total_bytes / CHUNK_BYTES), task_count(texts.sparkSession))
     buckets = ceil(blocks / 2)
@@ -82,13 +85,16 @@ class _Block:
         kept = np.flatnonzero((frequencies > 1) & may_link[rows])
         kept = kept[np.lexsort((frequencies[kept], rows[kept]))]
         tokens = Ragged.from_rows(self._hashes[kept].view(np.int64), rows[kept], count)
+        counted = tokens.holding(frequencies[kept])
+        medians = counted.values[(counted.offsets[:-1] + counted.lengths // 2)[counted.rows]]
         return pa.table(
             {
                 "doc_id": self._texts["doc_id"],
                 "digest": self._texts["digest"],
                 "n_shingles": sizes,
                 "tokens": tokens.to_arrow(),
-                **choose_prefixes(sizes, tokens.holding(frequencies[kept]), threshold),
+                "typical_from": (1 + counted.where(2 * counted.values < medians).lengths).astype(np.int32),
+                **choose_prefixes(sizes, counted, threshold),
             }
         )
 
