@@ -49,8 +49,10 @@ def test_a_hot_source_meets_its_word_and_document_targets_however_it_is_partitio
         assert abs(sum(row.taken for row in members) - members[0].target) <= np.mean([row.size for row in members])
         assert abs(sum(row.copies for row in members) - due * len(members)) < 2
         assert {row.copies for row in members} <= {np.floor(due), np.ceil(due)}
-    assert by_source["s2"][0].target == 0
-    assert by_source["hot"][0].target == pytest.approx(0.8 * 1.2 * sum(row.size for row in plan))
+    capped = 2 * by_source["s0"][0].source_size
+    rest = 1.2 * sum(row.size for row in plan) - capped
+    targets = {source: members[0].target for source, members in by_source.items()}
+    assert targets == pytest.approx({"hot": rest * 12 / 13, "s0": capped, "s1": rest / 13, "s2": 0})
     mixed = mix_documents(corpus.repartition(7), weights, budget=1.2).select("doc_id", "copy").collect()
     assert sorted(mixed) == sorted((row.doc_id, copy + 1) for row in plan for copy in range(row.copies))
 
