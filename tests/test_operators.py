@@ -161,7 +161,9 @@ def test_residuals_match_least_squares_also_with_a_redundant_regressor(spark, rn
 
 
 def test_not_yet_stored(spark, either_join):
-    assert rows_of(not_yet_stored(spark.range(8, 12), spark.range(10), ["id"]), "id") == Counter([(10,), (11,)])
+    dated = spark.range(12).selectExpr("id", "date_from_unix_date(int(id % 2)) AS day")
+    unseen = not_yet_stored(dated.where("id >= 8"), dated.where("id < 10"), ["id", "day"], "day")
+    assert rows_of(unseen, "id") == Counter([(10,), (11,)])
 
 
 def test_violations_name_the_offending_keys_and_rows(spark):
