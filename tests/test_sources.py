@@ -8,7 +8,7 @@ from cohortlens.operators.constraints import ConstraintError
 from cohortlens.session import SHARED_FOLDER_SETTING, shared_folder
 from cohortlens.sources.inputs import Inputs
 from cohortlens.sources.outlet import publish
-from cohortlens.sources.store import MAX_BATCHES, Store, Table
+from cohortlens.sources.store import MAX_BATCHES, MAX_BATCHES, Store, Table
 from tests.comparing import assert_same_rows
 from tests.records import frame
 
@@ -89,6 +89,14 @@ def test_small_appends_are_folded_without_rewriting_a_large_history(spark, store
     assert contents(store, table) == [(number,) for number in (*range(12), *range(100, 100_000))]
 
 
+def test_a_hundred_appends_leave_a_bounded_number_of_folders(spark, store):
+    table = Table("history", "n bigint")
+    for number in range(100):
+        store.append(table, spark.sql(f"SELECT {number}L AS n"))
+        assert len(store.folders(table)) < MAX_BATCHES
+    assert contents(store, table) == [(number,) for number in range(100)]
+
+
 def test_a_published_location_holds_one_whole_edition_and_keeps_the_old_ones_aside(spark, tmp_path):
     location = str(tmp_path / "rates")
     publish(spark.range(3), location)
