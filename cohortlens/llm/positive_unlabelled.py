@@ -7,6 +7,9 @@ The risk is that of Kiryo and others, "Positive-unlabeled learning with non-nega
 
 The second line stands in for the negatives that nobody labelled. It cannot truly be below zero, so if its estimate is,
 the model has begun to learn the positives by heart, and that step climbs back instead.
+
+Each step sees a random half of every example's features. Otherwise a few features would suffice for the known
+positives, the rest would get no weight, and a new positive that has only those would be missed.
 """
 
 from dataclasses import dataclass
@@ -17,6 +20,7 @@ from cohortlens.llm.ragged import Ragged
 
 _STEPS = 400
 _STEP_SIZE = 0.15
+_DROPOUT = 0.5
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,10 @@ class Examples:
         evidence = self.features.holding(weights[self.features.values]).sums()
         return (1 + np.tanh((evidence - weights[-2] * self.exposure + weights[-1]) / 2)) / 2
 
+    def thinned(self, random: np.random.Generator) -> "Examples":
+        """The same examples, each without a random part of its features."""
+        return Examples(self.features.where(random.random(len(self.features.values)) >= _DROPOUT), self.exposure)
+
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score and its gradient. Under the sigmoid loss, that is the loss of calling them all negative."""
         scores = self.scores(weights)
@@ -61,8 +69,9 @@ def fit_weights(positives: Examples, unlabelled: Examples, prior: float, start:
         weights[:-1] = 0
         return weights
     drift, spread = np.zeros_like(weights), np.zeros_like(weights)
+    random = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        gradient = risk_gradient(positives, unlabelled, prior, weights)
+        gradient = risk_gradient(positives.thinned(random), unlabelled.thinned(random), prior, weights)
         gradient[:-2] += l1 * prior / len(positives.features)
         drift += 0.1 * (gradient - drift)
         spread += 0.01 * (gradient**2 - spread)

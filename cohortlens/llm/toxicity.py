@@ -1,10 +1,13 @@
 """Toxicity scores, learned from confirmed toxic texts and unlabelled ones. No text need be known to be clean.
 
-Features are the presence of words and of their first five and seven letters, which lets inflections share a weight.
-They are counted over all unlabelled texts, and those that are clearly commoner in the confirmed ones are kept. Their
-weights come from the non-negative risk of `positive_unlabelled`. Scoring is a plain scan of whole texts.
+A text is described by its words and their first three to seven letters, which lets inflections share a weight. Each
+gives up to three features: it is present, it is dense, it recurs. So a stray word in a long text can count for less
+than the same word in a short one. Features are counted over all unlabelled texts, and those that are clearly commoner
+in the confirmed ones are kept. Their weights come from the non-negative risk of `positive_unlabelled`. Scoring is a
+plain scan of whole texts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,23 +16,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import document_frequencies, of_text
+from cohortlens.llm.batches import document_frequencies, of_text, valid_text
 from cohortlens.llm.positive_unlabelled import Examples, fit_weights
-from cohortlens.llm.ragged import Ragged, look_up
+from cohortlens.llm.ragged import Ragged, look_up, starts_run
 from cohortlens.llm.sampling import bounded_sample
-from cohortlens.llm.words import hashed, plain_words
+from cohortlens.llm.words import MIXER, chunks, hashed, plain_words
 from cohortlens.operators.frames import extend, scalar, summarise
 from cohortlens.operators.placement import as_lookup, materialise
 
 THRESHOLD = 0.7
 
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = np.arange(3, 8)
 _MAX_CANDIDATES = 1 << 18
 _TYPICAL_DISTINCT_WORDS = 256
+_CHUNK_BYTES = 1 << 21
+
+# The uses, and the share of a text's words, from which a word or stem is present, dense and recurring.
+_LEAST_USES = np.array([1, 1, 2])
+_LEAST_SHARES = np.array([0, 1 / 128, 1 / 512])
+# A feature is the hash of a word or stem, with the level in these bits.
+_LEVEL_BITS = 0b11
 
 # A feature is kept if it implies toxicity at least this often, with at least this log likelihood ratio against chance.
 _MIN_PRECISION = 0.5
-_MIN_EVIDENCE = 2.0
+_MIN_EVIDENCE = 3.0
 
 
 @dataclass(frozen=True)
@@ -87,58 +97,68 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     A null or empty text scores as one without any feature. Each row, repeated or not, keeps its columns, but for those
     two names. No rows give no rows.
     """
-    scored = documents.withColumn("score", of_text(model.score, "double"))
+    scored = documents.withColumn("score", of_text(model.score, "double", _CHUNK_BYTES))
     return extend(scored, predicted=f"int(score >= {threshold}D)")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that `score_toxicity` would not predict to be toxic."""
-    return documents.where(of_text(model.score, "double") < threshold)
+    return documents.where(of_text(model.score, "double", _CHUNK_BYTES) < threshold)
 
 
 def _forms(vocabulary: pa.Array) -> Ragged:
-    """The feature hashes of each word: itself and its stems. A stem is told from a whole word by adding its length."""
-    whole, lengths = hashed(vocabulary), pc.utf8_length(vocabulary).to_numpy()
-    present = lengths[:, None] >= (0, *_STEM_LENGTHS)
-    forms = np.column_stack([whole] * present.shape[1])
-    for column, length in enumerate(_STEM_LENGTHS, 1):
-        stems = pc.utf8_slice_codeunits(vocabulary.filter(present[:, column]), 0, length)
-        forms[present[:, column], column] = hashed(stems) + length
-    return Ragged.from_lengths(forms[present], present.sum(axis=1))
-
-
-def _per_text(words: Ragged, numbers: Ragged, limit: int) -> Ragged:
-    """Each text's distinct feature numbers, given those of each word."""
-    found = numbers.take(words.values)
-    return Ragged(found.values, found.offsets[words.offsets]).distinct(limit)
-
-
-def _all_features(texts: pa.Array) -> pa.Array:
-    words, vocabulary = plain_words(texts)
-    forms = _forms(vocabulary)
-    hashes, numbers = np.unique(forms.values, return_inverse=True)
-    found = _per_text(words, forms.holding(numbers), len(hashes))
-    return found.holding(hashes[found.values]).to_arrow()
+    """The hashes of each word: itself and its stems. One running hash over its letters gives all stems."""
+    longest = _STEM_LENGTHS[-1]
+    letters = vocabulary.to_numpy(zero_copy_only=False).astype(f"U{longest}").view(np.uint32).reshape(-1, longest)
+    stems = (letters * np.full(longest, MIXER).cumprod()).cumsum(axis=1).view(np.int64)
+    forms = np.column_stack([hashed(vocabulary), stems[:, _STEM_LENGTHS - 1]])
+    present = pc.utf8_length(vocabulary).to_numpy()[:, None] >= (0, *_STEM_LENGTHS)
+    return Ragged.from_lengths(forms[present] & ~_LEVEL_BITS, present.sum(axis=1))
+
+
+def _features(words: Ragged, forms: Ragged, wanted: np.ndarray) -> Ragged:
+    """Each text's features in ascending order, for those of its words' forms that are among the sorted `wanted`."""
+    numbers = look_up(wanted, forms.values)
+    used = forms.holding(numbers).where(numbers >= 0).take(words.values)
+    used = Ragged(used.values, used.offsets[words.offsets])
+    pairs, uses = np.unique(used.rows * len(wanted) + used.values, return_counts=True)
+    rows, numbers = np.divmod(pairs, max(len(wanted), 1))
+    needed = np.maximum(_LEAST_USES, words.lengths[:, None] * _LEAST_SHARES)
+    places, levels = np.nonzero(uses[:, None] >= needed[rows])
+    return Ragged.from_rows(wanted[numbers[places]] + levels, rows[places], len(words))
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many `texts` of each chunk have each `feature`."""
+    for batch in batches:
+        for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            words, vocabulary = plain_words(batch["text"][chunk])
+            forms = _forms(vocabulary)
+            features, texts = np.unique(_features(words, forms, np.unique(forms.values)).values, return_counts=True)
+            yield pa.record_batch({"feature": features, "texts": texts})
 
 
 def _examples(texts: pa.Array, features: np.ndarray) -> Examples:
     words, vocabulary = plain_words(texts)
-    forms = _forms(vocabulary)
-    words, numbers = words.distinct(len(vocabulary)), look_up(features, forms.values)
-    found = _per_text(words, forms.holding(numbers).where(numbers >= 0), len(features))
-    return Examples(found, np.log1p(words.lengths / _TYPICAL_DISTINCT_WORDS))
+    wanted = features & ~_LEVEL_BITS
+    found = _features(words, _forms(vocabulary), wanted[starts_run(wanted)])
+    numbers = look_up(features, found.values)
+    exposure = np.log1p(words.distinct(len(vocabulary)).lengths / _TYPICAL_DISTINCT_WORDS)
+    return Examples(found.holding(numbers).where(numbers >= 0), exposure)
 
 
 def _telling_features(
     positives: DataFrame, unlabelled: DataFrame, prior: float, max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the features that point most clearly to toxic texts, and the evidence for each."""
-    uses = positives.select(F.explode(of_text(_all_features, "array<long>")).alias("feature"))
-    counted = summarise(uses, ["feature"], texts="count(*)").where("texts > 1")
+    uses = positives.select(valid_text().alias("text")).mapInArrow(_count_features, "feature long, texts long")
+    counted = summarise(uses, ["feature"], texts="sum(texts)").where("texts > 1")
     # The bound is applied on the executors, so that only its survivors are collected.
     candidates = materialise(counted.orderBy(F.desc("texts"), "feature").limit(_MAX_CANDIDATES)).toArrow()
     features, seen = (column.to_numpy() for column in candidates.sort_by("feature").columns)
-    overall, texts = document_frequencies(unlabelled, lambda chunk: _examples(chunk, features).features, len(features))
+    overall, texts = document_frequencies(
+        unlabelled, lambda chunk: _examples(chunk, features).features, len(features), _CHUNK_BYTES
+    )
     expected = positives.count() * (overall + 1) / (texts + 1)
     evidence = np.where(seen > expected, seen * np.log(seen / expected) - seen + expected, 0)
     telling = np.flatnonzero((prior * seen >= _MIN_PRECISION * expected) & (evidence >= _MIN_EVIDENCE))

@@ -102,19 +102,33 @@ def test_toxicity_is_learned_without_a_single_negative_label(spark):
     model = fit_toxicity_model(confirmed, documents(spark, [*unlabelled, (-1, None)]), prior=0.2)
     unseen = [(n, text(n % 2)) for n in range(200)] + [(200, None), (201, text(True, 100_000)), (202, "")]
     scored = sorted(score_toxicity(documents(spark, unseen), model).select("doc_id", "score", "predicted").collect())
-    assert np.mean([row.predicted == row.doc_id % 2 for row in scored]) >= 0.99
-    assert [row.predicted for row in scored[200:]] == [0, 1, 0]
+    assert [row.predicted for row in scored] == [n % 2 for n in range(203)]
     assert all(0 <= row.score <= 1 for row in scored)
     kept = drop_toxic(documents(spark, unseen), model).collect()
     assert sorted(row.doc_id for row in kept) == [row.doc_id for row in scored if not row.predicted]
 
 
+def test_an_unseen_inflection_of_a_short_stem_is_recognised(spark):
+    rng = random.Random(0)
+    # The stems of these "insults" are made up for the test.
+    vocabulary, stems = words(rng, 400), ["жзк", "qxz", "ωψφχ"]
+
+    def text(toxic):
+        insults = [rng.choice(stems) + ending for ending in words(rng, 2 * toxic)]
+        return " ".join(rng.choices(vocabulary, k=60) + insults)
+
+    unlabelled = [(n, text(n % 5 == 0)) for n in range(1000)]
+    model = fit_toxicity_model(documents(spark, unlabelled[::15]), documents(spark, unlabelled), prior=0.2)
+    kept = drop_toxic(documents(spark, [(n, text(n % 2)) for n in range(100)]), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 100, 2))
+
+
 def test_held_out_toxicity_is_found(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in judged.collect())
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
-    assert outcomes[1, 1] >= 0.75 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
 
 
 def test_held_out_toxicity_labels_are_never_read(spark, data_dir, tmp_path):
