@@ -1,16 +1,19 @@
 """Reachability in a directed graph that may have cycles and several paths between two nodes."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.frames import summarise
+from cohortlens.operators.frames import scalar, summarise
 from cohortlens.operators.placement import fits_broadcast, materialise
 
-# Broadcast edges are followed this many times within one stage before duplicate paths are merged.
-_HOPS_PER_SHUFFLE = 4
+# Broadcast edges are followed up to this many times within one stage before duplicate paths are merged, but only
+# while the paths that start with one edge are expected to stay this few.
+_MAX_HOPS_PER_SHUFFLE = 4
+_MAX_PATHS_PER_EDGE = 16
 
 
 def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -21,7 +24,8 @@ def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     groups = [name for name in seeds.columns if name != "source"]
     if fits_broadcast(edges):
-        edges, follow, hops = F.broadcast(edges.distinct()), _follow_broadcast, 2 * _HOPS_PER_SHUFFLE
+        stride = hops_per_shuffle(edges.distinct())
+        edges, follow, hops = F.broadcast(edges.distinct()), partial(_follow_broadcast, stride=stride), 2 * stride
     else:
         edges, follow, hops = materialise(edges.distinct()), _follow_shuffled, 1
     reached = seeds.join(edges, "source").selectExpr(*groups, "target AS node", "1 AS distance")
@@ -31,11 +35,42 @@ def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             return reached
 
 
-def _follow_broadcast(reached: DataFrame, edges: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
-    """Extend the nodes found at `depth` by two stages of edges, keeping every stop on the way."""
-    stops = [f"stop_{hop}" for hop in range(_HOPS_PER_SHUFFLE + 1)]
+def cycles(edges: DataFrame) -> DataFrame:
+    """Every `node` that reaches itself, with the lowest of the nodes that it shares a cycle with as `cycle_id`.
+
+    The graph's loose ends are trimmed first, so only the nodes on or between cycles are searched from.
+    """
+    core = _trimmed(edges)
+    paths = reachable(core, core.selectExpr("source", "source AS origin").distinct())
+    mutual = paths.join(paths.selectExpr("origin AS node", "node AS origin"), ["origin", "node"], "left_semi")
+    return summarise(mutual, ["node"], cycle_id="min(origin)")
+
+
+def hops_per_shuffle(edges: DataFrame) -> int:
+    """How many edges to follow without merging paths, given how many ways lead on from the average edge."""
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+    degrees = summarise(ends, ["node"], outward="count_if(leaves)", inward="count_if(NOT leaves)")
+    branching = scalar(degrees, "coalesce(try_divide(sum(inward * outward), sum(inward)), 0)")
+    return max(hops for hops in range(1, _MAX_HOPS_PER_SHUFFLE + 1) if branching ** (hops - 1) <= _MAX_PATHS_PER_EDGE)
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Drop the edges that no edge leads to or follows, until there are none."""
+    edges, before = materialise(edges.distinct()), None
+    while (size := edges.count()) != before:
+        entered = edges.join(edges.selectExpr("target AS source").distinct(), "source", "left_semi")
+        followed = entered.join(edges.selectExpr("source AS target").distinct(), "target", "left_semi")
+        edges, before = materialise(followed), size
+    return edges
+
+
+def _follow_broadcast(
+    reached: DataFrame, edges: DataFrame, groups: Sequence[str], depth: int, stride: int
+) -> DataFrame:
+    """Extend the nodes found at `depth` by two stages of `stride` edges, keeping every stop on the way."""
+    stops = [f"stop_{hop}" for hop in range(stride + 1)]
     each_stop = f"posexplode(array(node, {', '.join(stops[1:])})) AS (hops, node)"
-    for frontier in (depth, depth + _HOPS_PER_SHUFFLE):
+    for frontier in (depth, depth + stride):
         paths = reached.selectExpr("*", f"if(distance = {frontier}, node, NULL) AS {stops[0]}")
         for here, there in pairwise(stops):
             paths = paths.join(edges.selectExpr(f"source AS {here}", f"target AS {there}"), here, "left")

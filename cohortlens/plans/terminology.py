@@ -33,6 +33,11 @@ def hierarchy(concept_links: DataFrame) -> DataFrame:
     return concept_links.where("link_type = 'is_a'").drop("link_type")
 
 
+def downward_edges(concept_links: DataFrame) -> DataFrame:
+    """The is-a links as edges from each parent, the `source`, to its child, the `target`."""
+    return hierarchy(concept_links).selectExpr("parent_id AS source", "child_id AS target")
+
+
 def ancestors(concept_links: DataFrame) -> DataFrame:
     """Every (`concept_id`, `ancestor_id`, `distance`). A concept on a cycle is its own ancestor."""
     upward = hierarchy(concept_links).selectExpr("child_id AS source", "parent_id AS target")
@@ -45,7 +50,7 @@ def expand_rules(rules: DataFrame, concept_links: DataFrame, keys: Sequence[str]
     excluded = f"{one_of('element', _EXCLUDING)} AS excluded"
     direct = rules.where(one_of("element", _ON_CONCEPT)).selectExpr(*keys, "concept_id", excluded)
     roots = rules.where(one_of("element", _ON_DESCENDANTS)).selectExpr(*keys, "concept_id AS source", excluded)
-    downward = hierarchy(concept_links).selectExpr("parent_id AS source", "child_id AS target")
+    downward = downward_edges(concept_links)
     inherited = reachable(downward, roots.distinct()).selectExpr(*keys, "node AS concept_id", "excluded")
     verdicts = summarise(direct.unionByName(inherited), [*keys, "concept_id"], excluded="bool_or(excluded)")
     return verdicts.where("NOT excluded").drop("excluded")

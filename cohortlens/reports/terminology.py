@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.expressions import array_of, recode
 from cohortlens.functions.statistics import quotient
 from cohortlens.operators.frames import extend, over, summarise, union
+from cohortlens.operators.graph import cycles, reachable
 from cohortlens.operators.overlap import shared_items
 from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.plans import terminology
@@ -47,15 +48,13 @@ def concept_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
     A sound release gives no rows: on a cycle, a rule for one concept silently takes in all the others.
     `cycle_id` is the lowest of the concepts that can reach each other.
     """
-    ancestors = terminology.ancestors(Inputs.from_folder(spark, input_dir)["concept_links"]).drop("distance")
-    cyclic = ancestors.where("concept_id = ancestor_id").drop("concept_id")
-    into_cycles = ancestors.join(cyclic, "ancestor_id", "left_semi")
-    reverse = into_cycles.selectExpr("ancestor_id AS concept_id", "concept_id AS ancestor_id")
-    mutual = into_cycles.join(reverse, ["concept_id", "ancestor_id"], "left_semi")
-    members = summarise(mutual, ["concept_id"], cycle_id="min(ancestor_id)", cycle_size="count(*)")
-    reached = summarise(reverse, ["concept_id"], descendants="count(*)")
-    return members.join(reached, "concept_id").selectExpr(
-        "concept_id", "cycle_id", "cycle_size", "descendants - cycle_size AS concepts_below"
+    downward = terminology.downward_edges(Inputs.from_folder(spark, input_dir)["concept_links"])
+    members = materialise(cycles(downward))
+    reached = reachable(downward, members.withColumnRenamed("node", "source"))
+    sizes = summarise(members, ["cycle_id"], cycle_size="count(*)")
+    totals = sizes.join(summarise(reached, ["cycle_id"], descendants="count(*)"), "cycle_id")
+    return members.join(totals, "cycle_id").selectExpr(
+        "node AS concept_id", "cycle_id", "cycle_size", "descendants - cycle_size AS concepts_below"
     )
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from cohortlens.operators.constraints import Constraints, find_violations
-from cohortlens.operators.graph import reachable
+from cohortlens.operators.graph import cycles, hops_per_shuffle, reachable
 from cohortlens.operators.keys import not_yet_stored
 from cohortlens.operators.overlap import shared_items
 from cohortlens.operators.peers import others, with_week_totals
@@ -62,6 +62,24 @@ def test_reachable_finds_shortest_paths_through_cycles_and_diamonds(spark, rng,
     assert rows_of(found, "name", "node", "distance") == expected
 
 
+def test_paths_through_a_dense_graph_are_merged_after_every_hop(spark):
+    layers = [(node, target) for node in range(150) for target in range(180) if target // 30 == node // 30 + 1]
+    dense = frame(spark, layers, "source bigint, target bigint")
+    tree = spark.range(1, 1000).selectExpr("id div 20 AS source", "id AS target")
+    assert [hops_per_shuffle(edges) for edges in (dense, tree, tree.limit(0))] == [1, 4, 4]
+    found = reachable(dense, frame(spark, [("top", 0)], "name string, source bigint"))
+    assert rows_of(found, "node", "distance") == Counter((node, node // 30) for node in range(30, 180))
+
+
+def test_cycles_leave_out_the_nodes_before_between_and_after_them(spark):
+    rings = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 3), (7, 8), (8, 7), (8, 7), (20, 20)]
+    loose = [(-1, 0), (0, 1), (4, 5), (5, 6), (6, 7), (8, 9), (9, 10), (None, 1), (2, None)]
+    schema = "source bigint, target bigint"
+    found = cycles(frame(spark, rings + loose, schema))
+    assert sorted(found.collect()) == [(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (8, 7), (20, 20)]
+    assert cycles(frame(spark, loose, schema)).isEmpty()
+
+
 def test_lowest_in_force(spark, spans):
     in_force = defaultdict(list)
     for key, first, last, value in spans:
