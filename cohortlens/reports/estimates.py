@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.dates import week_of, year_week
 from cohortlens.functions.expressions import array_of, literal
 from cohortlens.operators.frames import extend, summarise, union
+from cohortlens.operators.placement import materialise
 from cohortlens.operators.spans import clip, each_week
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
+from cohortlens.session import temporary_settings
 from cohortlens.sources.inputs import FEEDS, Inputs
 from cohortlens.sources.store import Store, Table
 
@@ -16,6 +18,8 @@ WEEKLY_SUMMARIES = Table("weekly_patient_sketches", "week int, category string,
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 _PATIENT_SKETCH = f"hll_sketch_agg(xxhash64(practice_id, patient_id), {_REGISTER_BITS})"
+# By default a task sorts all its rows once it holds sketches for 128 codes. A rare code's sketch is tiny.
+_ROOM_FOR_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 _QUARTER_WEEKS = 13
 _DELAY_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
@@ -26,13 +30,15 @@ def approx_patient_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     These are feasibility counts for planning a study, over all delivered events. Estimates are usually within
     2%.
     """
-    return summarise(
+    counts = summarise(
         Inputs.from_folder(spark, input_dir)["clinical_events"].where("concept_id != 0"),
         ["concept_id"],
         records="count(*)",
         approx_patients=f"hll_sketch_estimate({_PATIENT_SKETCH})",
         approx_practices=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(practice_id), {_REGISTER_BITS}))",
     )
+    with temporary_settings(spark, _ROOM_FOR_SKETCHES):
+        return materialise(counts)
 
 
 def weekly_summaries(indicators: DataFrame) -> DataFrame:
