@@ -1,17 +1,17 @@
-"""Taking deleted facts and opted-out patients back out of the store."""
+"""Taking deleted facts and opted-out patients back out of the store, and readmitting those who share again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import week_of, year_week
 from cohortlens.functions.expressions import literal, one_of
-from cohortlens.jobs.indicators import INDICATOR_PARTS, load_indicators, stored_indicators
+from cohortlens.jobs.indicators import FINISHED_LOADS, INDICATOR_PARTS, load_indicators, stored_indicators
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks, changed_counts, for_storage, stored_weeks
-from cohortlens.jobs.withheld import DELETED_INDICATORS, OPTED_OUT, without_patients
+from cohortlens.jobs.withheld import DELETED_INDICATORS, OPTED_OUT, without_deleted_facts, without_patients
 from cohortlens.operators.frames import conform, extend, scalar, summarise, union
 from cohortlens.operators.keys import not_yet_stored
 from cohortlens.operators.placement import as_lookup, materialise
-from cohortlens.plans.indicators import INDICATOR_KEY
+from cohortlens.plans.indicators import INDICATOR_KEY, first_source_wins
 from cohortlens.plans.network import Network
 from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS
 from cohortlens.sources.inputs import FEEDS, PATIENT, Feed, Inputs
@@ -54,11 +54,27 @@ def unsupported_indicators(network: Network) -> DataFrame:
     return not_yet_stored(doubtful, remaining, INDICATOR_KEY, "indicator_date")
 
 
+def readmitted_indicators(network: Network, store: Store, leavers: DataFrame) -> DataFrame:
+    """The indicators that the store lacks of the patients who had opted out and are no longer among the `leavers`.
+
+    A load never reopens a finished bulk source, so their history is read here, and only if there is such a patient.
+    """
+    stored = stored_indicators(store)
+    returning = as_lookup(store.read(OPTED_OUT).join(leavers, list(PATIENT), "left_anti"))
+    if returning.isEmpty():
+        return stored.limit(0)
+    loaded = one_of("data_source", scalar(store.read(FINISHED_LOADS), "collect_set(data_source)"))
+    facts = network.tagged_facts().where(loaded).join(returning, list(PATIENT), "left_semi")
+    offered = first_source_wins(without_deleted_facts(facts, store), network.sources)
+    return not_yet_stored(offered, stored, INDICATOR_KEY, "indicator_date")
+
+
 def apply_retractions(network: Network, store: Store) -> None:
     """Withdraw what the network's deletions and opt-outs rule out, restate the weeks that change, and log the changes.
 
-    The log is written before the tables that it describes and keeps a count's first old value, so a restart at any
-    point ends with the same tables and log. If nothing is newly ruled out, nothing is written.
+    A patient who has chosen to share again gets their indicators back. The log is written before the tables that it
+    describes and keeps a count's first old value, so a restart at any point ends with the same tables and log. If no
+    deletion or choice is new, nothing is written.
     """
     key, stored = list(INDICATOR_KEY), stored_indicators(store)
     leavers = as_lookup(opted_out_patients(network.inputs["opt_outs"]))
@@ -69,10 +85,11 @@ def apply_retractions(network: Network, store: Store) -> None:
         return
 
     store.merge(DELETED_INDICATORS, unsupported)
-    _log(store, "indicators", _indicator_changes(stored, withdrawn))
-    _restate(without_patients(network, leavers), store, stored.join(withdrawn, key, "left_anti"))
-    for part in filter(store.holds, INDICATOR_PARTS):
-        store.replace(part, store.read(part).join(withdrawn, key, "left_anti"))
+    restored = materialise(readmitted_indicators(network, store, leavers))
+    _log(store, "indicators", _indicator_changes(stored, withdrawn, restored))
+    _restate(without_patients(network, leavers), store, union([stored.join(withdrawn, key, "left_anti"), restored]))
+    for part, own in INDICATOR_PARTS.items():
+        store.replace(part, union([store.read(part).join(withdrawn, key, "left_anti"), restored.where(own)]))
     store.replace(OPTED_OUT, leavers)
 
 
@@ -80,13 +97,14 @@ def indicator_retractions(spark: SparkSession, input_dir: str, store_dir: str |
     """Withdraw the indicators of deleted facts and of patients who opted out, and return the log of changed counts.
 
     The store's indicators and weeks are brought up to date first. A patient who opts out leaves all weeks and their
-    denominators. The log counts indicators by category and by their own week, and has the weekly measures by name.
+    denominators, until they choose to share again. The log counts indicators by category and by their own week, and
+    has the weekly measures by name. A count that is back at its first value is not listed.
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
     load_indicators(network.tagged_facts(), network.sources, store)
     add_missing_weeks(network, store, stored_indicators(store))
     apply_retractions(network, store)
-    return store.read(RETRACTION_LOG)
+    return store.read(RETRACTION_LOG).where("old_value != new_value")
 
 
 def _differences(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -94,15 +112,17 @@ def _differences(left: DataFrame, right: DataFrame) -> DataFrame:
     return summarise(left.union(right), left.columns, sides="count(*)").where("sides = 1")
 
 
-def _indicator_changes(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+def _indicator_changes(stored: DataFrame, withdrawn: DataFrame, restored: DataFrame) -> DataFrame:
     marked = stored.join(extend(withdrawn, goes="true"), list(INDICATOR_KEY), "left")
+    marked = union([marked, extend(restored, comes="true")])
     counts = summarise(
         extend(marked, year_week=year_week(week_of("indicator_date")), item="category"),
         ["year_week", "practice_id", "item"],
-        old_value="count(*)",
+        old_value="count_if(comes IS NULL)",
         new_value="count_if(goes IS NULL)",
+        touched="bool_or(comes OR goes)",
     )
-    return counts.where("old_value != new_value")
+    return counts.where("touched").drop("touched")
 
 
 def _restate(network: Network, store: Store, indicators: DataFrame) -> None:

@@ -18,9 +18,14 @@ DELETED_INDICATORS = Table(
 
 
 def without_withheld_facts(tagged: DataFrame, store: Store) -> DataFrame:
-    """The tagged facts that may be loaded. One extracted after the deleted ones was entered again, and may."""
+    """The tagged facts that may be loaded."""
     if store.holds(OPTED_OUT):
         tagged = tagged.join(as_lookup(store.read(OPTED_OUT)), list(PATIENT), "left_anti")
+    return without_deleted_facts(tagged, store)
+
+
+def without_deleted_facts(tagged: DataFrame, store: Store) -> DataFrame:
+    """The tagged facts that bring back no deleted indicator. One extracted after the deleted ones was entered again."""
     if store.holds(DELETED_INDICATORS):
         same = [*(f"fact.{name} = gone.{name}" for name in INDICATOR_KEY), "extract_date <= last_extract_date"]
         deleted = as_lookup(store.read(DELETED_INDICATORS)).alias("gone")

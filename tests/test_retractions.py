@@ -60,6 +60,24 @@ def test_a_patient_who_opts_out_leaves_past_and_future_weeks(spark, store, tmp_p
     assert stored_indicators(store).isEmpty()
 
 
+def test_a_patient_who_shares_again_gets_back_all_but_their_deleted_history(spark, store, tmp_path):
+    tables = asthma_patients(2, last_week=1) | {"opt_outs": [("A", 1, day("2019-05-01"), True)]}
+    tables["clinical_events"] = [event(1, "2019-01-01", kind, extract="2019-01-05") for kind in (ATTACK, REVIEW)]
+    indicator_retractions(spark, write_tables(tmp_path / "left", tables), store.folder)
+    assert stored_indicators(store).isEmpty()
+
+    tables["opt_outs"].append(("A", 1, day("2019-06-01"), False))
+    tables["fact_deletions"] = [notice(1, "2019-01-01", REVIEW, "2019-05-15")]
+    returned = write_tables(tmp_path / "returned", tables)
+    with stopped_at(BULK_INDICATORS, finished=True):
+        apply_retractions(Network.open(spark, returned), store)
+    log = indicator_retractions(spark, returned, store.folder)
+    assert stored_indicators(store).select("patient_id", "category", "kind").collect() == [(1, ATTACK, "Bulk")]
+    assert store.read(PRACTICE_WEEKS).select("total_denominator", "asthma_attack").collect() == [(2, 1)]
+    assert log.where("table_name = 'indicators'").collect() == [("indicators", 201901, "A", REVIEW, 1, 0)]
+    assert log.where("item IN ('total_denominator', 'asthma_attack')").isEmpty()
+
+
 def test_a_run_stopped_between_the_indicator_parts_ends_with_the_same_log(spark, store, awkward_dir):
     with stopped_at(BULK_INDICATORS, write=2, finished=True):
         indicator_retractions(spark, awkward_dir, store.folder)
