@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import document_frequencies, of_text, valid_text
 from cohortlens.llm.positive_unlabelled import Examples, fit_weights
-from cohortlens.llm.ragged import Ragged, look_up, starts_run
+from cohortlens.llm.ragged import Ragged, starts_run
 from cohortlens.llm.sampling import bounded_sample
 from cohortlens.llm.words import MIXER, chunks, hashed, plain_words
 from cohortlens.operators.frames import extend, scalar, summarise
@@ -116,9 +116,14 @@ def _forms(vocabulary: pa.Array) -> Ragged:
     return Ragged.from_lengths(forms[present] & ~_LEVEL_BITS, present.sum(axis=1))
 
 
+def _numbers(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each hash stands among the known ones, or -1."""
+    return pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()
+
+
 def _features(words: Ragged, forms: Ragged, wanted: np.ndarray) -> Ragged:
     """Each text's features in ascending order, for those of its words' forms that are among the sorted `wanted`."""
-    numbers = look_up(wanted, forms.values)
+    numbers = _numbers(forms.values, wanted)
     used = forms.holding(numbers).where(numbers >= 0).take(words.values)
     used = Ragged(used.values, used.offsets[words.offsets])
     pairs, uses = np.unique(used.rows * len(wanted) + used.values, return_counts=True)
@@ -134,7 +139,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for chunk in chunks(batch["text"], _CHUNK_BYTES):
             words, vocabulary = plain_words(batch["text"][chunk])
             forms = _forms(vocabulary)
-            features, texts = np.unique(_features(words, forms, np.unique(forms.values)).values, return_counts=True)
+            wanted = np.sort(pc.unique(forms.values))
+            features, texts = np.unique(_features(words, forms, wanted).values, return_counts=True)
             yield pa.record_batch({"feature": features, "texts": texts})
 
 
@@ -142,7 +148,7 @@ def _examples(texts: pa.Array, features: np.ndarray) -> Examples:
     words, vocabulary = plain_words(texts)
     wanted = features & ~_LEVEL_BITS
     found = _features(words, _forms(vocabulary), wanted[starts_run(wanted)])
-    numbers = look_up(features, found.values)
+    numbers = _numbers(found.values, features)
     exposure = np.log1p(words.distinct(len(vocabulary)).lengths / _TYPICAL_DISTINCT_WORDS)
     return Examples(found.holding(numbers).where(numbers >= 0), exposure)
 

@@ -41,12 +41,15 @@ def spaced_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
 def plain_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """The runs of letters and digits, decomposed and in lower case, as places in a vocabulary.
 
-    Each Chinese or Japanese character is a word. Only the batch's distinct tokens go through the Unicode rules.
+    Each Chinese or Japanese character is a word. The Unicode rules are slow, so they see only the batch's distinct
+    tokens, and of those only the ones with more than ASCII letters and digits.
     """
     tokens, spellings = spaced_words(texts)
-    spellings = pc.utf8_lower(pc.utf8_normalize(spellings, "NFKD"))
-    spellings = pc.replace_substring_regex(spellings, r"[^\pL\pM\pN]+|([\p{Han}\p{Hiragana}\p{Katakana}])", r" \1 ")
-    parts, vocabulary = spaced_words(spellings)
+    irregular = pc.invert(pc.ascii_is_alnum(spellings))
+    folded = pc.utf8_lower(pc.utf8_normalize(spellings.filter(irregular), "NFKD"))
+    folded = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " ")
+    folded = pc.replace_substring_regex(folded, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
+    parts, vocabulary = spaced_words(pc.replace_with_mask(spellings, irregular, folded))
     words = parts.take(tokens.values)
     return Ragged(words.values, words.offsets[tokens.offsets]), vocabulary
 
