@@ -2,9 +2,10 @@
 
 A text is described by its words and their first three to seven letters, which lets inflections share a weight. Each
 gives up to three features: it is present, it is dense, it recurs. So a stray word in a long text can count for less
-than the same word in a short one. Features are counted over all unlabelled texts, and those that are clearly commoner
-in the confirmed ones are kept. Their weights come from the non-negative risk of `positive_unlabelled`. Scoring is a
-plain scan of whole texts.
+than the same word in a short one. Features are counted over all confirmed and all unlabelled texts, and those that are
+clearly commoner in the confirmed ones are kept. Their weights come from the non-negative risk of `positive_unlabelled`.
+Copies of a text count once throughout, so that they cannot make its insults look ordinary. Scoring is a plain scan of
+whole texts.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import document_frequencies, of_text, valid_text
@@ -21,7 +22,7 @@ from cohortlens.llm.positive_unlabelled import Examples, fit_weights
 from cohortlens.llm.ragged import Ragged, starts_run
 from cohortlens.llm.sampling import bounded_sample
 from cohortlens.llm.words import MIXER, chunks, hashed, plain_words
-from cohortlens.operators.frames import extend, scalar, summarise
+from cohortlens.operators.frames import extend, scalar, summarise, union
 from cohortlens.operators.placement import as_lookup, materialise
 
 THRESHOLD = 0.7
@@ -63,17 +64,19 @@ def fit_toxicity_model(
     max_features: int = 8192,
     l1: float = 0.03,
 ) -> ToxicityModel:
-    """Learn from the `text` of both tables, given the share `prior` of toxic texts among the unlabelled ones.
+    """Learn from the `text` of both tables, given the share `prior` of toxic texts among the distinct unlabelled ones.
 
-    From each table, the weights see at most `sample_rows` distinct whole texts of about `sample_characters` in all.
-    A null text is empty. If either table has no rows, the model gives every text the prior.
+    The features are chosen on all distinct texts. From each table, the weights see at most `sample_rows` distinct whole
+    texts of about `sample_characters` in all. A null text is empty. If either table has no rows, the model gives every
+    text the prior.
     """
+    confirmed = materialise(confirmed.select(_whole_text().alias("text")).distinct())
+    unlabelled = unlabelled.select(_whole_text().alias("text"))
+    features, evidence = _telling_features(confirmed, _without_copies(unlabelled), prior, max_features)
     positives, others = (
-        bounded_sample(rows.select("text"), sample_rows, size="coalesce(length(text), 0)", max_size=sample_characters)
+        bounded_sample(rows, sample_rows, size="length(text)", max_size=sample_characters)
         for rows in (confirmed, unlabelled)
     )
-    positives = materialise(positives)
-    features, evidence = _telling_features(positives, unlabelled, prior, max_features)
     examples = _collect(positives, features), _collect(others, features)
     return ToxicityModel(features, fit_weights(*examples, prior, evidence / evidence.max(initial=1), l1))
 
@@ -81,14 +84,16 @@ def fit_toxicity_model(
 def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all the documents, of which those that `labels` marks with `toxic` = 1 are the confirmed ones.
 
-    The labels are taken to cover a random share of the documents, so their mean is the prior. That is the only use of
-    a 0. Null labels and null ids are ignored, and a document that is marked toxic once is toxic.
+    The labels are taken to cover a random share of the documents, so their mean over distinct texts is the prior. That
+    is the only use of a 0. Null labels and null ids are ignored, and a text that is marked toxic once is toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = summarise(known, ["doc_id"], marked="bool_or(int(toxic) = 1)")
-    verdicts = materialise(verdicts.join(documents.select("doc_id").distinct(), "doc_id"))
+    digests = documents.select("doc_id", F.xxhash64(_whole_text()).alias("digest")).distinct()
+    verdicts = materialise(verdicts.join(digests, "doc_id"))
     confirmed = documents.join(as_lookup(verdicts.where("marked").select("doc_id")), "doc_id", "left_semi")
-    return fit_toxicity_model(confirmed, documents, scalar(verdicts, "coalesce(avg(int(marked)), 0)"))
+    by_text = summarise(verdicts, ["digest"], marked="bool_or(marked)")
+    return fit_toxicity_model(confirmed, documents, scalar(by_text, "coalesce(avg(int(marked)), 0)"))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -106,6 +111,18 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(of_text(model.score, "double", _CHUNK_BYTES) < threshold)
 
 
+def _whole_text() -> Column:
+    return F.coalesce(valid_text(), F.lit(""))
+
+
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """Each `text` once. Only texts whose digest recurs are compared, which spares the others that shuffle."""
+    digested = extend(texts, digest="xxhash64(text)")
+    recurring = as_lookup(summarise(digested, ["digest"], copies="count(*)").where("copies > 1").select("digest"))
+    single, copied = (digested.join(recurring, "digest", how).select("text") for how in ("left_anti", "left_semi"))
+    return union([single, copied.distinct()])
+
+
 def _forms(vocabulary: pa.Array) -> Ragged:
     """The hashes of each word: itself and its stems. One running hash over its letters gives all stems."""
     longest = _STEM_LENGTHS[-1]

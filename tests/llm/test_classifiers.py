@@ -14,7 +14,7 @@ from cohortlens.llm.language import fit_language_model, identify_language, ngram
 from cohortlens.llm.positive_unlabelled import Examples, risk_gradient
 from cohortlens.llm.queries import document_languages, read_table, toxicity_scores
 from cohortlens.llm.ragged import Ragged
-from cohortlens.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from cohortlens.llm.toxicity import drop_toxic, fit_from_labels, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import by_id, documents, words, write_corpus
 
 ALPHABETS = {"aa": "abcdefgh", "bb": "defghijk", "el": "αβγδεζηθ"}
@@ -123,6 +123,32 @@ def test_an_unseen_inflection_of_a_short_stem_is_recognised(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 100, 2))
 
 
+@pytest.mark.parametrize(("ending", "labelled"), [("", 1500), ("", 1000), (" {}", 1500)])
+def test_a_toxic_text_copied_into_a_third_of_the_rows_is_dropped(spark, ending, labelled):
+    rng = random.Random(0)
+    # The "insults" are random letters, made up for the test.
+    vocabulary, insults = words(rng, 400), words(rng, 4)
+    texts = [" ".join(rng.choices(vocabulary, k=60) + [insults[n % 4]] * (n % 5 == 0)) for n in range(1000)]
+    texts += [texts[0] + ending.format(n) for n in range(500)]
+    labels = [(n, int(n % 5 == 0 or n >= 1000)) for n in range(0, labelled, 3)]
+    corpus = documents(spark, enumerate(texts))
+    model = fit_from_labels(corpus, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    kept = sorted(row.doc_id for row in drop_toxic(corpus, model).collect())
+    assert len(kept) == 800
+    assert kept == [n for n in range(1000) if n % 5]
+
+
+def test_the_features_do_not_depend_on_the_sample_for_the_weights(spark):
+    rng = random.Random(0)
+    # The "insults" are random letters, made up for the test.
+    vocabulary, insults = words(rng, 100), words(rng, 20)
+    rows = [(n, " ".join(rng.choices(vocabulary, k=20) + [insults[n % 20]] * (n < 100))) for n in range(1000)]
+    confirmed, corpus = documents(spark, rows[:100]), documents(spark, rows)
+    sampled, whole = (fit_toxicity_model(confirmed, corpus, 0.1, sample_rows=size) for size in (10, 1000))
+    assert len(sampled.features) == len(whole.features) > 0
+    assert sampled.features.tolist() == whole.features.tolist()
+
+
 def test_held_out_toxicity_is_found(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
