@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import document_frequencies, of_text, valid_text
+from cohortlens.llm.batches import of_text, valid_text
 from cohortlens.llm.positive_unlabelled import Examples, fit_weights
 from cohortlens.llm.ragged import Ragged, starts_run
 from cohortlens.llm.sampling import bounded_sample
@@ -28,7 +28,6 @@ from cohortlens.operators.placement import as_lookup, materialise
 THRESHOLD = 0.7
 
 _STEM_LENGTHS = np.arange(3, 8)
-_MAX_CANDIDATES = 1 << 18
 _TYPICAL_DISTINCT_WORDS = 256
 _CHUNK_BYTES = 1 << 21
 
@@ -37,6 +36,8 @@ _LEAST_USES = np.array([1, 1, 2])
 _LEAST_SHARES = np.array([0, 1 / 128, 1 / 512])
 # A feature is the hash of a word or stem, with the level in these bits.
 _LEVEL_BITS = 0b11
+# No level has both bits set, so this number is free to count the texts themselves.
+_ANY_TEXT = _LEVEL_BITS
 
 # A feature is kept if it implies toxicity at least this often, with at least this log likelihood ratio against chance.
 _MIN_PRECISION = 0.5
@@ -151,8 +152,9 @@ def _features(words: Ragged, forms: Ragged, wanted: np.ndarray) -> Ragged:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many `texts` of each chunk have each `feature`."""
+    """How many `texts` of each chunk have each `feature`. All of them have `_ANY_TEXT`."""
     for batch in batches:
+        yield pa.record_batch({"feature": [_ANY_TEXT], "texts": [len(batch)]})
         for chunk in chunks(batch["text"], _CHUNK_BYTES):
             words, vocabulary = plain_words(batch["text"][chunk])
             forms = _forms(vocabulary)
@@ -171,22 +173,27 @@ def _examples(texts: pa.Array, features: np.ndarray) -> Examples:
 
 
 def _telling_features(
-    positives: DataFrame, unlabelled: DataFrame, prior: float, max_features: int
+    confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that point most clearly to toxic texts, and the evidence for each."""
-    uses = positives.select(valid_text().alias("text")).mapInArrow(_count_features, "feature long, texts long")
-    counted = summarise(uses, ["feature"], texts="sum(texts)").where("texts > 1")
-    # The bound is applied on the executors, so that only its survivors are collected.
-    candidates = materialise(counted.orderBy(F.desc("texts"), "feature").limit(_MAX_CANDIDATES)).toArrow()
-    features, seen = (column.to_numpy() for column in candidates.sort_by("feature").columns)
-    overall, texts = document_frequencies(
-        unlabelled, lambda chunk: _examples(chunk, features).features, len(features), _CHUNK_BYTES
+    """The sorted hashes of the features that point most clearly to toxic texts, and the evidence for each.
+
+    Every feature that confirmed texts share is judged on the executors, and only the best are collected.
+    """
+    uses = union(
+        texts.mapInArrow(_count_features, "feature long, texts long").withColumnRenamed("texts", side)
+        for side, texts in (("seen", confirmed), ("overall", unlabelled))
+    )
+    counts = summarise(uses, ["feature"], seen="sum(seen)", overall="coalesce(sum(overall), 0)")
+    counts = materialise(counts.where("seen > 1"))
+    totals = counts.where(f"feature = {_ANY_TEXT}").select("seen", "overall").collect()
+    positives, texts = totals[0] if totals else (0, 0)
+    judged = extend(
+        extend(counts.where(f"feature != {_ANY_TEXT}"), expected=f"{positives}D * (overall + 1) / {texts + 1}"),
+        evidence="if(seen > expected, seen * ln(seen / expected) - seen + expected, 0)",
     )
-    expected = positives.count() * (overall + 1) / (texts + 1)
-    evidence = np.where(seen > expected, seen * np.log(seen / expected) - seen + expected, 0)
-    telling = np.flatnonzero((prior * seen >= _MIN_PRECISION * expected) & (evidence >= _MIN_EVIDENCE))
-    kept = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_features]])
-    return features[kept], evidence[kept]
+    telling = judged.where(f"{prior}D * seen >= {_MIN_PRECISION}D * expected AND evidence >= {_MIN_EVIDENCE}D")
+    best = materialise(telling.orderBy(F.desc("evidence"), "feature").limit(max_features)).toArrow().sort_by("feature")
+    return best["feature"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _collect(sample: DataFrame, features: np.ndarray) -> Examples:

@@ -149,6 +149,18 @@ def test_the_features_do_not_depend_on_the_sample_for_the_weights(spark):
     assert sampled.features.tolist() == whole.features.tolist()
 
 
+def test_a_rare_insult_is_learned_beside_a_very_large_vocabulary(spark):
+    rng = random.Random(0)
+    # The "insults" are made up for the test. Each of the 80,000 ordinary words is in more confirmed texts than "ωψφχ".
+    passages = [" ".join(f"{word}ing" for word in words(rng, 2000)) for _ in range(40)]
+    toxic = [f"{passages[n % 40]} жзк {n}" for n in range(200)] + [f"ωψφχ {n}" for n in range(4)]
+    clean = [f"{passages[n % 40]} {n}" for n in range(240)] + [f"hello {n}" for n in range(1600)]
+    confirmed, corpus = documents(spark, enumerate(toxic)), documents(spark, enumerate(toxic + clean))
+    model = fit_toxicity_model(confirmed, corpus, prior=len(toxic) / len(toxic + clean))
+    unseen = documents(spark, enumerate(["well ωψφχ", "well hello", f"{passages[0]} жзк", passages[0]]))
+    assert sorted(row.doc_id for row in drop_toxic(unseen, model).collect()) == [1, 3]
+
+
 def test_held_out_toxicity_is_found(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
