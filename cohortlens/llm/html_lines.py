@@ -40,6 +40,12 @@ class Element:
     end: int = 0
     unseen: bool = False
     container: "Element | None" = None
+    classes: tuple[str, ...] = ()
+
+    @property
+    def kind(self) -> tuple[str, tuple[str, ...]]:
+        """What the parts of one text have in common: the tag, and the classes or failing those the other names."""
+        return self.tag, self.classes or self.names
 
     @property
     def is_prose(self) -> bool:
@@ -156,6 +162,7 @@ class _LineReader(HTMLParser):
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
             element.container = element if tag in _CONTAINERS else parent.container
+            element.classes = element.names[: len((attributes.get("class") or "").split())]
             self._open_blocks.append(element)
             self.elements.append(element)
 

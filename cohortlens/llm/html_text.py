@@ -9,7 +9,7 @@ article for little. A page of anonymous `div`s is judged by its ratios alone.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -24,7 +24,6 @@ SIGMA = 1.0
 
 _OUTSIDE_WEIGHT = 0.02
 _HEADLINE_WEIGHT = 4
-_MIN_SHARE_OF_BEST = 0.25
 _LINKS_IN_A_MENU = 3
 
 
@@ -47,16 +46,22 @@ def main_blocks(html: str, sigma: float = SIGMA) -> list[str]:
     """The blocks of one page's main text."""
     lines, elements = read_lines(html)
     own_text = np.array([len(line.text) - line.linked for line in lines], np.float64)
-    furniture = _covered(_furniture(elements, own_text), len(lines)) | _menus(lines)
+    boxes = _covered(_furniture(elements, own_text), len(lines))
+    furniture = boxes | _menus(lines)
     own_text[furniture] = 0
     if not own_text.any():
         return []
     articles = _articles(elements, own_text)
     if articles:
         own_text[~_covered(articles, len(lines))] *= _OUTSIDE_WEIGHT
-    ratios = smoothed(np.log1p(own_text / [max(line.tags, 1) for line in lines]), sigma)
-    dense = (own_text > 0) & (ratios >= min(split_point(ratios), ratios[own_text > 0].max()))
-    kept = _regions(lines, articles, np.where(dense, own_text, 0)) & ~furniture
+    raw = np.log1p(own_text / [max(line.tags, 1) for line in lines])
+    ratios = smoothed(raw, sigma)
+    threshold = min(split_point(ratios), ratios[own_text > 0].max())
+    # An advert thins the lines beside it, so the further parts of an article are also judged as if it were not there.
+    bridged = ratios.copy()
+    bridged[~boxes] = np.maximum(ratios[~boxes], smoothed(raw[~boxes], sigma))
+    votes, bridged_votes = (np.where(values >= threshold, own_text, 0) for values in (ratios, bridged))
+    kept = _regions(lines, elements, articles, votes, bridged_votes) & ~furniture
     return [line.text for line, keep in zip(lines, kept) if keep]
 
 
@@ -121,7 +126,9 @@ def _articles(elements: list[Element], own_text: np.ndarray) -> list[Element]:
     return []
 
 
-def _regions(lines: list[Line], articles: list[Element], votes: np.ndarray) -> np.ndarray:
+def _regions(
+    lines: list[Line], elements: list[Element], articles: list[Element], votes: np.ndarray, bridged_votes: np.ndarray
+) -> np.ndarray:
     """Which lines are content, given each dense line's weight: those of the winning holder and of others like it."""
     holders = [_holder(line) for line in lines]
     for article in articles:
@@ -135,12 +142,19 @@ def _regions(lines: list[Line], articles: list[Element], votes: np.ndarray) -> n
     best = max(tally, key=lambda holder: tally[holder] * (_HEADLINE_WEIGHT if holder in headed else 1))
 
     kept, declared = np.zeros(len(lines), bool), set(articles)
+
+    def keep(holder: Element, held: list[int], weights: np.ndarray) -> None:
+        kept[slice(holder.first, holder.end) if holder in declared else _body_of(holder, held, lines, weights)] = True
+
+    # A bare tag says little, so an unnamed winner with its own headline is continued only by its siblings.
+    anywhere = bool(best.names) or best not in headed
     for holder in tally:
-        if holder is best or _continues(holder, best, tally[holder] / tally[best], best in headed):
-            if holder in declared:
-                kept[holder.first : holder.end] = True
-            else:
-                kept[_body_of(holder, places[holder], lines, votes)] = True
+        if holder is best or (anywhere and tally[holder] and holder.kind == best.kind):
+            keep(holder, places[holder], votes)
+    lead = lines[max(places[best], key=lambda place: votes[place])]
+    for part in _further_parts(_wrappers(lead, best), elements, lines, bridged_votes):
+        if anywhere or part.tag != "article":
+            keep(part, list(range(part.first, part.end)), bridged_votes)
     above = int(kept.argmax()) - 1
     if best.tag != "article" and above in headlines and not kept[headlines].any():
         kept[above] = True
@@ -155,16 +169,40 @@ def _holder(line: Line) -> Element:
     return holder
 
 
-def _continues(holder: Element, best: Element, share: float, self_contained: bool) -> bool:
-    """Whether a holder with that share of the best one's dense text is a further part of the same article.
+def _wrappers(line: Line, holder: Element) -> list[Element]:
+    """A line's holder, and the outermost container within it that holds only this line, if there is one."""
+    lone, element = [], line.element
+    while element is not holder and element.end - element.first == 1:
+        if element.container is element:
+            lone = [element]
+        element = element.parent
+    return [holder, *lone]
+
 
-    A holder with its own headline is taken to be a whole article, unless it is one of several sections.
+def _further_parts(
+    parts: list[Element], elements: list[Element], lines: list[Line], votes: np.ndarray
+) -> Iterator[Element]:
+    """The siblings of an article's parts that are of their kind and have dense text, however little.
+
+    But for sections, unnamed ones must also set their text as the part does, which tells them from comments, and must
+    not be navigation boxes.
     """
-    if (holder.tag, holder.names) != (best.tag, best.names):
-        return False
-    if holder.tag == "section" and holder.parent is best.parent:
-        return share > 0
-    return share >= _MIN_SHARE_OF_BEST and (bool(best.names) or not self_contained)
+
+    def settings(element: Element) -> set[tuple[bool, bool]]:
+        blocks = (lines[place].element for place in range(element.first, element.end) if votes[place])
+        return {(block.is_prose, block.container is element) for block in blocks}
+
+    def navigates(element: Element) -> bool:
+        links = [line.is_only_links for line in lines[element.first : element.end]]
+        return links[0] and 2 * sum(links) > len(links)
+
+    for part in parts:
+        usual = settings(part)
+        for element in elements:
+            if element.parent is part.parent and element is not part and element.kind == part.kind:
+                found = settings(element)
+                if found and (part.names or part.tag == "section" or (found & usual and not navigates(element))):
+                    yield element
 
 
 def _body_of(holder: Element, held: list[int], lines: list[Line], votes: np.ndarray) -> slice:

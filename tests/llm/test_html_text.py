@@ -59,6 +59,27 @@ def test_an_article_comes_back_exactly(layout, seed):
     assert main_blocks(page) == blocks
 
 
+@pytest.mark.parametrize("wrapper", ["{}", "<div>{}</div>"])
+@pytest.mark.parametrize(("before", "after"), [(10, 2), (10, 1), (1, 2)])
+@pytest.mark.parametrize("names", ["class=article-body", "class=text", "class=text id={}", ""])
+def test_an_article_split_unevenly_around_an_advert_comes_back_whole(names, before, after, wrapper):
+    rng = random.Random(0)
+    first = [" ".join(words(rng, 460 // before)) for _ in range(before)]
+    second = [" ".join(words(rng, 90 // after)) for _ in range(after)]
+    other = " ".join(words(rng, 60))
+    body = f"""
+        <div {names.format("start")}><h1>A title</h1><p>{"<p>".join(first)}</div><div class=advert>{other}</div>
+        <div {names.format("more")}><p>{"<p>".join(second)}</div><div class=comments><p>{other}</div>"""
+    assert main_blocks(wrapper.format(body)) == ["A title", *first, *second]
+
+
+def test_a_lone_paragraph_is_continued_by_a_smaller_part():
+    rng = random.Random(0)
+    blocks = [" ".join(words(rng, count)) for count in (460, 45, 45)]
+    page = "<div><div class=text><p>{}</div><div class=advert>Buy</div><div class=text><p>{}<p>{}</div></div>"
+    assert main_blocks(page.format(*blocks)) == blocks
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
