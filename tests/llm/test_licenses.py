@@ -43,7 +43,8 @@ def test_the_prefilter_lets_every_spelling_of_every_signature_through():
 @pytest.mark.parametrize(
     ("text", "labels"),
     [
-        ("Released under the MIT License.", ["mit", "mit"]),
+        ("Released under the MIT License.", ["mit"]),
+        ("Released under MIT.", ["mit"]),
         ("Er kam mit Apache und einem Boost.", []),
         ("Licensed under CC BY-NC-SA 4.0.", ["cc-by-nc-sa"]),
         ("https://creativecommons.org/licenses/by-sa/4.0/", ["cc-by-sa"]),
