@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need NumPy, PyArrow and xxhash but no copy of this package.
+# Task code travels with each job, so executors need this package's dependencies but no copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

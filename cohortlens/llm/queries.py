@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import one_of
+from cohortlens.llm.alignment import align_tokens, link_counts, score_links
 from cohortlens.llm.decontamination import flag_contaminated, split_items
+from cohortlens.llm.encoders import TokenizerFile
+from cohortlens.llm.filter_audit import audit_filters
 from cohortlens.llm.html_text import extract_main_text
 from cohortlens.llm.jaccard import JaccardJoin
 from cohortlens.llm.language import fit_language_model, identify_language
@@ -19,14 +22,19 @@ from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.pii import find_personal_data
 from cohortlens.llm.secret_scan import find_secrets
 from cohortlens.llm.spans import listed, of_kinds
+from cohortlens.llm.token_counts import count_tokens
 from cohortlens.llm.toxicity import fit_from_labels, score_toxicity
 from cohortlens.operators.frames import extend
+from cohortlens.operators.placement import materialise
 from cohortlens.sources.inputs import table_path
 
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MIX_MAX_COPIES = 2
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder, with whatever columns it has."""
@@ -106,6 +114,32 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, step by step and in all 120 orders.
+
+    They fail a text that is short (A), repetitive (B), full of capitals (C), holds certain signs (D) or is a copy (E).
+    """
+    return audit_filters(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels"))
+
+
+def document_token_counts(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None, context_tokens: int = 512
+) -> DataFrame:
+    """Each document's bytes and tokens under the byte-level tokenizer, and whether it overflows a model's context."""
+    documents = read_table(spark, input_dir, "documents")
+    counted = count_tokens(documents, TokenizerFile.read(BYTE_TOKENIZER, tokenizer_dir))
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {context_tokens} AS over_limit")
+
+
+def token_alignments(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, and how typical its links are."""
+    tokenizers = (TokenizerFile.read(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = align_tokens(read_table(spark, input_dir, "documents"), *tokenizers)
+    aligned = materialise(extend(aligned, groups_sha256="if(n_groups = 0, '', sha2(groups, 256))").drop("groups"))
+    scored = score_links(aligned, link_counts(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _with_fold(documents: DataFrame, folds: int, held_out: int) -> DataFrame:
     """Mark one fold of the documents, by a checksum of the id. A row without an id is never held out."""
     return extend(documents, held_out=f"crc32(string(doc_id)) % {folds} <=> {held_out}")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
-LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
+LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32(), "quality": pa.int32()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -19,9 +19,10 @@ SCHEMAS = {"documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK, "em
 
 # Names that the operators use for their own results, intermediate columns and lambda variables.
 CLASHING = """
-    answer blanked block blocks chance component_id copies copy detections digest digits draw found held_out item label
-    lang_pred licenses n_shingles n_words numbers part place position predicted question rule score size slot span spans
-    start stratum target text_hash tokens trigram value weight whole""".split()
+    answer blanked block blocks bytes chance component_id copies copy detections digest digits draw failed found good
+    groups hash held_out item label lang_pred licenses link_a n_a n_bytes n_links n_shingles n_tokens n_words numbers
+    over_limit part place position predicted question rows rule salt salts score size slot span spans start stratum
+    target text_hash tokens trigram value weight whole words""".split()
 
 
 def words(rng: random.Random, count: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:

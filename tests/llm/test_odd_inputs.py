@@ -24,12 +24,16 @@ REPORTS = (
     queries.secret_spans,
     queries.toxicity_scores,
     queries.page_texts,
+    queries.filter_interactions,
+    queries.document_token_counts,
+    queries.token_alignments,
 )
 JOBS = {report.__name__: report for report in REPORTS} | {
     name: lambda spark, folder, stage=stage: stage(spark, read_table(spark, folder, "documents"), folder)
     for name, stage in STAGES
 }
 ODD_DOCUMENTS = 14
+OTHER_SIZES = {"embedding_neighbours": 2, "filter_interactions": 3 * 120 * 5}
 
 
 def odd_tables():
@@ -79,7 +83,7 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(results, name):
 @pytest.mark.parametrize("name", [report.__name__ for report in REPORTS])
 def test_a_report_answers_for_every_odd_row_and_ignores_further_columns(results, name):
     odd, clashing = (results[name].result()[tables] for tables in ("odd", "clashing"))
-    assert len(odd) == (2 if name == "embedding_neighbours" else ODD_DOCUMENTS)
+    assert len(odd) == OTHER_SIZES.get(name, ODD_DOCUMENTS)
     assert rows_of(clashing, clashing.column_names) == rows_of(odd, odd.column_names)
 
 
