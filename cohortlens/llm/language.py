@@ -101,30 +101,32 @@ def fit_language_model(
     labelled: DataFrame,
     sample_rows: int = 12_000,
     sample_characters: int = 24_000_000,
-    max_ngrams: int = 1 << 16,
     optimiser: Ftrl = Ftrl(),
 ) -> LanguageModel:
     """Learn from the rows that have a `lang` and a `text`; no other column is read.
 
     The weights are fitted on at most `sample_rows` distinct whole texts of about `sample_characters` in all, and for
-    the `max_ngrams` commonest n-grams. Without any such row, the model knows no language.
+    every n-gram in those. Without any such row, the model knows no language. More than `MAX_LANGUAGES` values of `lang`
+    raise a `ValueError`, since a model has a row of weights for each.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     frequencies, texts = document_frequencies(rows, lambda chunk: ngram_counts(chunk)[0], 1 << HASH_BITS, _CHUNK_BYTES)
-    common = np.argsort(-frequencies, kind="stable")[: min(max_ngrams, np.count_nonzero(frequencies))]
-    vectoriser = Vectoriser((1 + np.log((1 + texts) / (1 + frequencies))).astype(np.float32), _columns_for(common))
+    idf = (1 + np.log((1 + texts) / (1 + frequencies))).astype(np.float32)
+    vectoriser = Vectoriser(idf, _columns_for(np.arange(1 << HASH_BITS)))
     sample = _vectorised_sample(rows, vectoriser, sample_rows, sample_characters)
     if not len(sample):
-        return LanguageModel((), vectoriser, np.zeros((0, len(common))), 1.0)
+        return LanguageModel((), vectoriser, np.zeros((0, 1 << HASH_BITS)), 1.0)
 
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    columns, values = Ragged.from_arrow(sample["columns"]), Ragged.from_arrow(sample["values"])
+    hashes, values = Ragged.from_arrow(sample["columns"]), Ragged.from_arrow(sample["values"])
+    known = np.flatnonzero(np.bincount(hashes.values))
+    columns = hashes.holding(_columns_for(known)[hashes.values])
     kept_back = (np.arange(len(classes)) - np.searchsorted(classes, classes)) % 5 == 4
     fitted, unseen = np.flatnonzero(~kept_back), np.flatnonzero(kept_back)
-    weights = optimiser.fit(columns.take(fitted), values.take(fitted), classes[fitted], (len(languages), len(common)))
+    weights = optimiser.fit(columns.take(fitted), values.take(fitted), classes[fitted], (len(languages), len(known)))
     temperature = best_temperature(logits_of(columns.take(unseen), values.take(unseen), weights), classes[unseen])
     used = weights.any(axis=0)
-    pruned = replace(vectoriser, columns=_columns_for(common[used]))
+    pruned = replace(vectoriser, columns=_columns_for(known[used]))
     return LanguageModel(tuple(languages), pruned, np.ascontiguousarray(weights[:, used]), temperature)
 
 
