@@ -3,13 +3,14 @@
 A text is described by its words and their first three to seven letters, which lets inflections share a weight. Each
 gives up to three features: it is present, it is dense, it recurs. So a stray word in a long text can count for less
 than the same word in a short one. Features are counted over all confirmed and all unlabelled texts, and those that are
-clearly commoner in the confirmed ones are kept. Their weights come from the non-negative risk of `positive_unlabelled`.
-Copies of a text count once throughout, so that they cannot make its insults look ordinary. Scoring is a plain scan of
-whole texts.
+clearly commoner in the confirmed ones are kept. The same counts give the share of toxic texts, and the weights come
+from the non-negative risk of `positive_unlabelled`. Copies of a text count once throughout, so that they cannot make its
+insults look ordinary. Scoring is a plain scan of whole texts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,58 +44,76 @@ _ANY_TEXT = _LEVEL_BITS
 _MIN_PRECISION = 0.5
 _MIN_EVIDENCE = 3.0
 
+# The prior rests on the features whose ratio, raised by this many standard errors, is within this factor of the lowest.
+_RATIO_ERRORS = 3.0
+_RATIO_SLACK = 1.5
+# Toxic texts are taken to be a minority, so that a text without any evidence is clean.
+_MAX_ESTIMATE = 0.45
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier: the sorted hashes of its features, and the weights of `Examples.scores`."""
+    """A fitted classifier: the sorted hashes of its features, the weights of `Examples.scores`, and the prior used."""
 
     features: np.ndarray
     weights: np.ndarray
+    prior: float
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's score from 0 to 1."""
         return pa.array(_examples(texts, self.features).scores(self.weights))
 
 
+class _Sizes(NamedTuple):
+    """How many texts each table has in either half. A hash of a text decides its half."""
+
+    confirmed: list[int]
+    unlabelled: list[int]
+
+
 def fit_toxicity_model(
     confirmed: DataFrame,
     unlabelled: DataFrame,
-    prior: float,
+    prior: float | None = None,
     sample_rows: int = 20_000,
     sample_characters: int = 64_000_000,
-    max_features: int = 8192,
     l1: float = 0.03,
+    holds_confirmed: bool = False,
 ) -> ToxicityModel:
-    """Learn from the `text` of both tables, given the share `prior` of toxic texts among the distinct unlabelled ones.
+    """Learn from the `text` of both tables. The confirmed texts should be typical of the toxic unlabelled ones.
+
+    `prior` is the share of toxic texts among the distinct unlabelled ones. By default it is estimated, and if the
+    unlabelled table `holds_confirmed` texts, as no less than their share.
 
-    The features are chosen on all distinct texts. From each table, the weights see at most `sample_rows` distinct whole
-    texts of about `sample_characters` in all. A null text is empty. If either table has no rows, the model gives every
-    text the prior.
+    The prior and the features are judged on all distinct texts. From each table, the weights see at most `sample_rows`
+    distinct whole texts of about `sample_characters` in all, and every telling feature of those confirmed texts gets
+    one. A null text is empty. If either table has no rows, the model gives every text the prior.
     """
     confirmed = materialise(confirmed.select(_whole_text().alias("text")).distinct())
     unlabelled = unlabelled.select(_whole_text().alias("text"))
-    features, evidence = _telling_features(confirmed, _without_copies(unlabelled), prior, max_features)
     positives, others = (
         bounded_sample(rows, sample_rows, size="length(text)", max_size=sample_characters)
         for rows in (confirmed, unlabelled)
     )
+    counts = _feature_counts(confirmed, _without_copies(unlabelled), positives)
+    totals = counts.where(f"feature = {_ANY_TEXT}").select("seen", "overall").collect()
+    sizes = _Sizes(*totals[0]) if totals else _Sizes([0, 0], [0, 0])
+    if prior is None:
+        known_share = sum(sizes.confirmed) / max(sum(sizes.unlabelled), 1) if holds_confirmed else 0.0
+        prior = max(_estimated_prior(counts, sizes), known_share)
+    features, evidence = _telling_features(counts, sizes, prior)
     examples = _collect(positives, features), _collect(others, features)
-    return ToxicityModel(features, fit_weights(*examples, prior, evidence / evidence.max(initial=1), l1))
+    return ToxicityModel(features, fit_weights(*examples, prior, evidence / evidence.max(initial=1), l1), prior)
 
 
-def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_from_labels(documents: DataFrame, labels: DataFrame, prior: float | None = None) -> ToxicityModel:
     """Learn from all the documents, of which those that `labels` marks with `toxic` = 1 are the confirmed ones.
 
-    The labels are taken to cover a random share of the documents, so their mean over distinct texts is the prior. That
-    is the only use of a 0. Null labels and null ids are ignored, and a text that is marked toxic once is toxic.
+    No other label is used, so the labels may hold toxic rows alone or more than their share. Null ids are ignored, and
+    a text that is marked toxic once is toxic.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    verdicts = summarise(known, ["doc_id"], marked="bool_or(int(toxic) = 1)")
-    digests = documents.select("doc_id", F.xxhash64(_whole_text()).alias("digest")).distinct()
-    verdicts = materialise(verdicts.join(digests, "doc_id"))
-    confirmed = documents.join(as_lookup(verdicts.where("marked").select("doc_id")), "doc_id", "left_semi")
-    by_text = summarise(verdicts, ["digest"], marked="bool_or(marked)")
-    return fit_toxicity_model(confirmed, documents, scalar(by_text, "coalesce(avg(int(marked)), 0)"))
+    marked = as_lookup(labels.where("int(toxic) = 1").select("doc_id").distinct())
+    return fit_toxicity_model(documents.join(marked, "doc_id", "left_semi"), documents, prior, holds_confirmed=True)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -152,15 +171,21 @@ def _features(words: Ragged, forms: Ragged, wanted: np.ndarray) -> Ragged:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many `texts` of each chunk have each `feature`. All of them have `_ANY_TEXT`."""
+    """How many `texts` of each chunk have each `feature`, and how many of those are in the `second` half.
+
+    All texts have `_ANY_TEXT`.
+    """
     for batch in batches:
-        yield pa.record_batch({"feature": [_ANY_TEXT], "texts": [len(batch)]})
+        halves = batch["half"].to_numpy()
+        yield pa.record_batch({"feature": [_ANY_TEXT], "texts": [len(batch)], "second": [halves.sum()]})
         for chunk in chunks(batch["text"], _CHUNK_BYTES):
             words, vocabulary = plain_words(batch["text"][chunk])
             forms = _forms(vocabulary)
-            wanted = np.sort(pc.unique(forms.values))
-            features, texts = np.unique(_features(words, forms, wanted).values, return_counts=True)
-            yield pa.record_batch({"feature": features, "texts": texts})
+            found = _features(words, forms, np.sort(pc.unique(forms.values)))
+            features, texts = np.unique(found.values, return_counts=True)
+            of_second = np.sort(found.values[np.repeat(halves[chunk] == 1, found.lengths)])
+            second = np.diff(np.searchsorted(of_second, features), append=len(of_second))
+            yield pa.record_batch({"feature": features, "texts": texts, "second": second})
 
 
 def _examples(texts: pa.Array, features: np.ndarray) -> Examples:
@@ -172,28 +197,63 @@ def _examples(texts: pa.Array, features: np.ndarray) -> Examples:
     return Examples(found.holding(numbers).where(numbers >= 0), exposure)
 
 
-def _telling_features(
-    confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that point most clearly to toxic texts, and the evidence for each.
+def _feature_counts(confirmed: DataFrame, unlabelled: DataFrame, sample: DataFrame) -> DataFrame:
+    """Each `feature` that confirmed texts share, and whether it is `sampled`.
 
-    Every feature that confirmed texts share is judged on the executors, and only the best are collected.
+    `seen` counts its confirmed texts in either half, and `overall` its unlabelled ones.
     """
+    halved = (extend(texts, half="xxhash64(text, 'half') & 1") for texts in (confirmed, unlabelled, sample))
     uses = union(
-        texts.mapInArrow(_count_features, "feature long, texts long").withColumnRenamed("texts", side)
-        for side, texts in (("seen", confirmed), ("overall", unlabelled))
+        extend(texts.mapInArrow(_count_features, "feature long, texts long, second long"), side=str(side))
+        for side, texts in enumerate(halved)
     )
-    counts = summarise(uses, ["feature"], seen="sum(seen)", overall="coalesce(sum(overall), 0)")
-    counts = materialise(counts.where("seen > 1"))
-    totals = counts.where(f"feature = {_ANY_TEXT}").select("seen", "overall").collect()
-    positives, texts = totals[0] if totals else (0, 0)
-    judged = extend(
-        extend(counts.where(f"feature != {_ANY_TEXT}"), expected=f"{positives}D * (overall + 1) / {texts + 1}"),
-        evidence="if(seen > expected, seen * ln(seen / expected) - seen + expected, 0)",
+    seen, overall = (
+        f"array(sum(if(side = {side}, texts - second, 0)), sum(if(side = {side}, second, 0)))" for side in (0, 1)
+    )
+    counts = summarise(uses, ["feature"], seen=seen, overall=overall, sampled="bool_or(side = 2)")
+    return materialise(counts.where(f"seen[0] + seen[1] > 1 OR feature = {_ANY_TEXT}"))
+
+
+def _with_evidence(counts: DataFrame, seen: str, overall: str, confirmed: str, unlabelled: str) -> DataFrame:
+    """The features that are clearly commoner in confirmed texts, with the `evidence` for that.
+
+    Their `ratio` is their frequency in unlabelled texts over that in confirmed ones.
+    """
+    expected = f"double({confirmed}) * ({overall} + 1) / ({unlabelled} + 1)"
+    rated = extend(counts.where(f"feature != {_ANY_TEXT}"), ratio=f"try_divide({expected}, {seen})")
+    judged = extend(rated, evidence=f"({seen}) * (ratio - 1 - ln(ratio))")
+    return judged.where(f"ratio < 1 AND evidence >= {_MIN_EVIDENCE}D")
+
+
+def _estimated_prior(counts: DataFrame, sizes: _Sizes) -> float:
+    """The share of toxic texts among the unlabelled ones, or 0 if nothing sets the confirmed ones apart.
+
+    A feature that only toxic texts have is rarer in the unlabelled texts by just that share, and any other by less. So
+    the lowest ratio is the prior (Blanchard, Lee and Scott, "Semi-supervised novelty detection", 2010). Chance lowers
+    the lowest of many ratios, so the features are chosen on either half of the texts and measured on the other.
+    """
+    confirmed, unlabelled = (f"array({first}L, {second}L)" for first, second in sizes)
+    halves = extend(counts, half="explode(array(0, 1))")
+    rated = _with_evidence(halves, "seen[half]", "overall[half]", f"{confirmed}[half]", f"{unlabelled}[half]")
+    bounded = extend(rated, bound=f"ratio * exp({_RATIO_ERRORS}D / sqrt(seen[half]))")
+    lowest = F.broadcast(summarise(bounded, ["half"], lowest="min(bound)"))
+    chosen = bounded.join(lowest, "half").where(f"bound <= {_RATIO_SLACK}D * lowest")
+    in_unlabelled, in_confirmed = (
+        f"sum(try_divide({texts}[1 - half], {size}[1 - half]))"
+        for texts, size in (("overall", unlabelled), ("seen", confirmed))
     )
-    telling = judged.where(f"{prior}D * seen >= {_MIN_PRECISION}D * expected AND evidence >= {_MIN_EVIDENCE}D")
-    best = materialise(telling.orderBy(F.desc("evidence"), "feature").limit(max_features)).toArrow().sort_by("feature")
-    return best["feature"].to_numpy(), best["evidence"].to_numpy()
+    return min(scalar(chosen, f"coalesce(try_divide({in_unlabelled}, {in_confirmed}), 0)"), _MAX_ESTIMATE)
+
+
+def _telling_features(counts: DataFrame, sizes: _Sizes, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features that point clearly to toxic texts, and the evidence for each.
+
+    Only a feature of a sampled confirmed text can earn a weight, so that sample bounds how many are collected.
+    """
+    rated = _with_evidence(counts, "seen[0] + seen[1]", "overall[0] + overall[1]", *(f"{sum(size)}L" for size in sizes))
+    telling = rated.where(f"sampled AND {prior!r}D >= {_MIN_PRECISION}D * ratio").select("feature", "evidence")
+    found = telling.toArrow().sort_by("feature")
+    return found["feature"].to_numpy(), found["evidence"].to_numpy()
 
 
 def _collect(sample: DataFrame, features: np.ndarray) -> Examples:

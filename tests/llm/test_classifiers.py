@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlens.llm import language
+from cohortlens.llm import language, toxicity
 from cohortlens.llm.ftrl import Ftrl, best_temperature, softmax
 from cohortlens.llm.language import fit_language_model, identify_language, ngram_counts
-from cohortlens.llm.positive_unlabelled import Examples, risk_gradient
+from cohortlens.llm.positive_unlabelled import Examples, fit_weights, risk_gradient
 from cohortlens.llm.queries import document_languages, read_table, toxicity_scores
 from cohortlens.llm.ragged import Ragged
-from cohortlens.llm.toxicity import drop_toxic, fit_from_labels, fit_toxicity_model, score_toxicity
+from cohortlens.llm.sampling import bounded_sample
+from cohortlens.llm.toxicity import THRESHOLD, drop_toxic, fit_from_labels, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import by_id, documents, words, write_corpus
 
 ALPHABETS = {"aa": "abcdefgh", "bb": "defghijk", "el": "αβγδεζηθ"}
@@ -40,6 +41,34 @@ def test_the_elastic_net_zeroes_the_columns_that_say_nothing():
     assert not weights[:, 3:].any()
 
 
+def test_the_sparse_optimiser_equals_a_plain_one_that_updates_every_weight():
+    rng, optimiser = np.random.default_rng(0), Ftrl(steps=40, batch_rows=5)
+    dense, classes = rng.random((30, 12)) * (rng.random((30, 12)) < 0.3), rng.integers(3, size=30)
+    columns = Ragged.from_rows(*np.nonzero(dense)[::-1], 30)
+    z, n = np.zeros((12, 3)), np.zeros((12, 3))
+
+    def leader():
+        rate = (optimiser.beta + np.sqrt(n)) / optimiser.alpha + optimiser.l2
+        return np.where(np.abs(z) <= optimiser.l1, 0, -(z - np.sign(z) * optimiser.l1) / rate)
+
+    for rows in np.resize(np.random.default_rng(0).permutation(30), (40, 5)):
+        gradient = dense[rows].T @ (softmax(dense[rows] @ leader()) - np.eye(3)[classes[rows]])
+        z, n = z + gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / optimiser.alpha * leader(), n + gradient**2
+    weights = optimiser.fit(columns, columns.holding(dense[dense > 0]), classes, (3, 12))
+    assert weights.any() and weights.T == pytest.approx(leader(), abs=1e-4)
+
+
+def test_a_language_of_rare_ngrams_is_learned_beside_very_many_commoner_ones(spark):
+    rng, han = random.Random(0), "".join(map(chr, range(0x4E00, 0x6000)))
+    passages = ["".join(rng.choices(han, k=1500)) for _ in range(40)]
+    rare = [" ".join(words(rng, 30, ALPHABETS["el"])) for _ in range(3)]
+    rows = [(0, f"{passage} {n}", "zh") for passage in passages for n in range(4)] + [(0, text, "el") for text in rare]
+    model = fit_language_model(documents(spark, rows), optimiser=Ftrl(l1=0, steps=30))
+    assert model.weights.shape[1] > 80_000
+    assert (model.vectoriser.columns[ngram_counts(pa.array(rare))[0].values] >= 0).all()
+    assert model.predict(pa.array([" ".join(words(rng, 9, ALPHABETS["el"]))]))[0]["lang_pred"].as_py() == "el"
+
+
 def test_calibration_undoes_overconfidence():
     rng = np.random.default_rng(0)
     logits = rng.normal(size=(5000, 4))
@@ -89,6 +118,51 @@ def test_the_risk_is_descended_until_its_negative_part_falls_below_zero():
     assert -risk_gradient(positives, unlabelled, 0.3, overfitted) == pytest.approx(slope(negative_part, overfitted))
 
 
+def test_the_scores_equal_those_of_a_plain_dense_descent_of_the_same_risk():
+    rng, prior, l1 = np.random.default_rng(1), 0.25, 0.03
+    toxic = np.arange(120) % 4 == 0
+    present = rng.random((120, 6)) < np.outer(toxic, [0.6, 0.5, 0.4, 0, 0, 0]) + [0, 0.02, 0, 0.2, 0.2, 0.2]
+    exposure, sides = rng.random(120), (np.flatnonzero(toxic)[::2], np.arange(120))
+    weights, masks = np.array([*[0.5] * 6, 0, np.log(prior / (1 - prior))]), np.random.default_rng(0)
+    first_moment = second_moment = 0
+
+    def loss_and_slope(rows):
+        kept = present[rows].astype(float)
+        kept[kept > 0] = masks.random(present[rows].sum()) >= 0.5
+        design = np.column_stack([kept, -exposure[rows], np.ones(len(rows))])
+        scores = 1 / (1 + np.exp(-design @ weights))
+        return scores.mean(), design.T @ (scores * (1 - scores)) / len(rows)
+
+    for step in range(1, 401):
+        (positive, positive_slope), (unlabelled, unlabelled_slope) = map(loss_and_slope, sides)
+        negative_slope = unlabelled_slope - prior * positive_slope
+        slope = negative_slope - prior * positive_slope if unlabelled >= prior * positive else -negative_slope
+        slope[:6] += l1 * prior / len(sides[0])
+        first_moment, second_moment = 0.9 * first_moment + 0.1 * slope, 0.99 * second_moment + 0.01 * slope**2
+        move = first_moment / (1 - 0.9**step) / (np.sqrt(second_moment / (1 - 0.99**step)) + 1e-12)
+        weights = np.maximum(weights - 0.15 * (1.1 - step / 400) * move, [*[0] * 7, -np.inf])
+
+    sparse = [Examples(Ragged.from_rows(*np.nonzero(present[rows])[::-1], len(rows)), exposure[rows]) for rows in sides]
+    expected = 1 / (1 + np.exp(-np.column_stack([present, -exposure, np.ones(120)]) @ weights))
+    assert sparse[1].scores(fit_weights(*sparse, prior, np.full(6, 0.5), l1)) == pytest.approx(expected, abs=1e-6)
+
+
+def test_each_of_a_thousand_insults_is_learned_and_so_is_their_share(spark):
+    rng = random.Random(0)
+    # The "insults" are random letters, made up for the test. Of them, 800 are common and 200 are rarer.
+    vocabulary, insults = words(rng, 300), [f"{word}ωψφχ" for word in words(rng, 1000, "αβγδεζηθικλμνξοπρστυ")]
+
+    def text(*further):
+        return " ".join([*rng.choices(vocabulary, k=8), *further])
+
+    toxic = [text(insult) for number, insult in enumerate(insults) for _ in range(10 if number < 800 else 6)]
+    corpus = documents(spark, enumerate(toxic + [text() for _ in range(40_000)]))
+    model = fit_from_labels(corpus, spark.range(len(toxic)).selectExpr("id AS doc_id", "1 AS toxic"))
+    assert model.prior == pytest.approx(9200 / 49_200, rel=0.1)
+    assert (model.score(pa.array(list(map(text, insults[800:])))).to_numpy() >= THRESHOLD).mean() >= 0.9
+    assert (model.score(pa.array([text() for _ in range(200)])).to_numpy() < THRESHOLD).all()
+
+
 def test_toxicity_is_learned_without_a_single_negative_label(spark):
     rng = random.Random(0)
     # The "insults" are random letters, made up for the test.
@@ -138,15 +212,17 @@ def test_a_toxic_text_copied_into_a_third_of_the_rows_is_dropped(spark, ending,
     assert kept == [n for n in range(1000) if n % 5]
 
 
-def test_the_features_do_not_depend_on_the_sample_for_the_weights(spark):
+def test_a_feature_is_judged_on_all_texts_however_small_the_sample_for_the_weights(spark):
     rng = random.Random(0)
     # The "insults" are random letters, made up for the test.
     vocabulary, insults = words(rng, 100), words(rng, 20)
     rows = [(n, " ".join(rng.choices(vocabulary, k=20) + [insults[n % 20]] * (n < 100))) for n in range(1000)]
     confirmed, corpus = documents(spark, rows[:100]), documents(spark, rows)
     sampled, whole = (fit_toxicity_model(confirmed, corpus, 0.1, sample_rows=size) for size in (10, 1000))
-    assert len(sampled.features) == len(whole.features) > 0
-    assert sampled.features.tolist() == whole.features.tolist()
+    sample = bounded_sample(confirmed.select("text"), 10).toArrow()["text"].combine_chunks()
+    in_sample = whole.features[np.unique(toxicity._examples(sample, whole.features).features.values)]
+    assert len(in_sample) > 0
+    assert sampled.features.tolist() == in_sample.tolist()
 
 
 def test_a_rare_insult_is_learned_beside_a_very_large_vocabulary(spark):
@@ -169,11 +245,12 @@ def test_held_out_toxicity_is_found(spark, data_dir):
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
 
 
-def test_held_out_toxicity_labels_are_never_read(spark, data_dir, tmp_path):
+def test_held_out_labels_and_clean_ones_are_never_read(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.01")
     found = by_id(toxicity_scores(spark, folder))
     assert all(row.held_out == (crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in found.items())
     labels = read_table(spark, folder, "labels").collect()
     flipped = [(row.doc_id, row.toxic ^ found[row.doc_id].held_out) for row in labels]
+    flipped = [label for label in flipped if label[1]]
     texts = [row[:2] for row in read_table(spark, folder, "documents").collect()]
     assert by_id(toxicity_scores(spark, write_corpus(tmp_path, documents=texts[::-1], labels=flipped))) == found
