@@ -1,16 +1,18 @@
 """Finding the training documents that leak benchmark items.
 
-The items go into a BM25 index, and every passage of every document queries it with block-max WAND (`wand`). An item's
-threshold is the lowest score that a passage could have and still pass verification, so retrieval loses no leak that
-lies within one passage. A retrieved item is then verified: how much of its question and of its answer does the
-document repeat, in runs of consecutive words? Case, punctuation and spacing are ignored.
+The items go into a BM25 index, and every passage of every document queries it with block-max WAND (`wand`). A leak
+repeats at least one short run of its item, and that run lies whole in some passage. An item's threshold is the lowest
+score of such a run, so retrieval loses no leak. A retrieved item is then verified against the whole document: how much
+of its question and of its answer is repeated, in runs of consecutive words? Case, punctuation and spacing are ignored.
 
-Documents are never shuffled. The index is broadcast in shards of bounded size, with one scan of the corpus for each.
+Documents are never shuffled. An index within the session's broadcast allowance takes one scan of the corpus. A larger
+one is cut into shards of that size, with one scan for each.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -20,13 +22,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import valid_text
 from cohortlens.llm.blocks import TEXT_DIGEST
-from cohortlens.llm.ragged import Ragged
+from cohortlens.llm.ragged import Ragged, look_up
 from cohortlens.llm.wand import BlockMaxIndex
 from cohortlens.llm.words import chunks, ngrams, plain_words, window_hashes, word_hashes
 from cohortlens.operators.frames import extend, summarise, union
-from cohortlens.operators.placement import as_lookup, materialise
+from cohortlens.operators.placement import as_lookup, broadcast_allowance, materialise
 
-SHARD_WORDS = 1_000_000
+# The most that one word of an item takes in a shard, with its posting and its posting list.
+_BYTES_PER_WORD = 96
 
 _EVIDENCE = "score double, question_overlap double, answer_overlap double, matched_words long"
 _LEAKS = f"doc_id long, digest binary, item_id long, {_EVIDENCE}"
@@ -38,7 +41,8 @@ class LeakRules:
 
     An item's word is matched if it lies in a run of `run_words` that the document repeats, or in a shorter question or
     answer that it repeats whole. A question or answer is repeated if `min_overlap` of its words are matched. An item
-    leaks if both are repeated, if one is with at least `part_words`, or if `excerpt_words` are matched in all.
+    leaks if both are repeated, if one is with at least `part_words`, or if `excerpt_words` are matched in all. It does
+    not matter where in the document they stand. An item that is shorter than a run leaks only if it is repeated whole.
 
     Passages are `2 * stride` words long and overlap by half. An index term is `term_words` consecutive words; pairs
     make far tighter bounds than single words do. `k1` and `b` are the constants of BM25.
@@ -53,18 +57,21 @@ class LeakRules:
     k1: float = 1.2
     b: float = 0.75
 
-    def fewest_terms(self) -> str:
-        """A SQL expression for how many of an item's terms the least leak repeats."""
+    def __post_init__(self):
+        if not self.term_words <= self.run_words <= min(self.part_words, self.excerpt_words, self.stride):
+            raise ValueError("A run must hold a term, and fit in a repeated part, an excerpt and a stride.")
 
-        def terms(words: str, run: str) -> str:
-            return f"coalesce({words} * try_divide(greatest({run} - {self.term_words - 1}, 0), {run}), 0)"
+    def witnesses(self, question_words: int, answer_words: int) -> list[range]:
+        """Stretches of an item's words, of which any leak repeats at least one whole."""
+        words = question_words + answer_words
+        run = min(self.run_words, words)
+        runs = [range(start, start + run) for start in range(words - run + 1)]
+        longer_part = max(range(question_words), range(question_words, words), key=len)
+        return [*runs, longer_part] if len(longer_part) < self.run_words <= words else runs
 
-        both = " + ".join(
-            terms(f"ceil({self.min_overlap} * size({part}))", f"least(size({part}), {self.run_words})")
-            for part in ("question", "answer")
-        )
-        one = terms(str(min(self.part_words, self.excerpt_words)), str(self.run_words))
-        return f"int(greatest(1, ceil(least({both}, {one}) - 1e-9)))"
+    def term_width(self, question_words: int, answer_words: int) -> int:
+        """The words of one index term of an item: fewer than usual if a witness has fewer."""
+        return min(self.term_words, len(self.witnesses(question_words, answer_words)[-1]))
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def split_items(items: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = SHARD_WORDS
+    documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int | None = None
 ) -> DataFrame:
     """One row for each document row and item that it leaks.
 
@@ -88,12 +95,13 @@ def find_leaks(
 
     Only `doc_id` and `text` of the documents are read, and `item_id`, `question` and `answer` of the items. Ids may be
     null or repeated, and repeated item rows count once. A null text is empty and leaks nothing; a long one is searched
-    whole. An item shorter than a run is no evidence and is ignored. If either table is empty, so is the result.
+    whole. Every item that has a word is searched for, so leave out any that ordinary text would hold by chance. If
+    either table is empty, so is the result.
     """
     weighted, words = _weighted_items(items, rules)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_DIGEST} AS digest", "text")
     texts = texts.withColumn("text", valid_text())
-    shards = ceil(words / shard_words)
+    shards = ceil(words / (shard_words or max(broadcast_allowance(documents.sparkSession) // _BYTES_PER_WORD, 10_000)))
     dealt = (weighted.where(f"pmod(xxhash64(item), {shards}) = {shard}").toArrow() for shard in range(shards))
     nothing = documents.sparkSession.createDataFrame([], _LEAKS).limit(0)
     return union([nothing, *(_scan(texts, _Shard(shard, rules)) for shard in dealt if len(shard))])
@@ -123,21 +131,22 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, rules: LeakRules =
 
 
 def _weighted_items(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, int]:
-    """Each item's words, its distinct `terms` with their BM25 `weights`, and its `threshold`; and the total words."""
+    """Each item's words and its sorted distinct `terms` with their BM25 `weights`; and the total of words."""
 
     @F.arrow_udf("array<long>")
     def words_of(texts: pa.Array) -> pa.Array:
         return word_hashes(*plain_words(texts)).to_arrow()
 
     @F.arrow_udf("array<long>")
-    def terms_of(words: pa.Array) -> pa.Array:
-        return ngrams(Ragged.from_arrow(words), rules.term_words).to_arrow()
+    def terms_of(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        parts = zip(questions.to_numpy(zero_copy_only=False), answers.to_numpy(zero_copy_only=False))
+        return pa.array([_terms(question, answer, rules) for question, answer in parts], pa.list_(pa.int64()))
 
     worded = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").distinct()
     worded = worded.withColumns({part: words_of(valid_text(part)) for part in ("question", "answer")})
-    worded = worded.withColumn("every_term", terms_of(F.concat("question", "answer")))
+    worded = worded.withColumn("every_term", terms_of("question", "answer"))
     worded = materialise(extend(worded, item="monotonically_increasing_id()", words="size(question) + size(answer)"))
-    worded = worded.where(f"words >= {max(rules.run_words, rules.term_words)}")
+    worded = worded.where("words > 0")
     count, words = worded.selectExpr("count(*)", "coalesce(sum(words), 0)").first()
     uses = extend(worded, term="explode(every_term)")
     postings = materialise(summarise(uses, ["item", "words", "term"], uses="int(count(*))"))
@@ -145,11 +154,14 @@ def _weighted_items(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, int]
     damping = f"{rules.k1}D * (1 - {rules.b}D + {rules.b}D * words * {count} / {max(words, 1)})"
     weight = f"idf * uses * {rules.k1 + 1}D / (uses + {damping})"
     weighted = extend(postings.join(materialise(rarity), "term"), weight=weight)
-    gathered = summarise(weighted, ["item"], postings="collect_list(struct(term, uses, weight))")
-    per_use = "sort_array(flatten(transform(postings, p -> array_repeat(p.weight / p.uses, p.uses))))"
-    threshold = f"aggregate(slice({per_use}, 1, {rules.fewest_terms()}), 0D, (total, weight) -> total + weight)"
+    gathered = summarise(weighted, ["item"], postings="sort_array(collect_list(struct(term, weight)))")
     columns = ("item", "item_id", "question", "answer", "postings.term AS terms", "postings.weight AS weights")
-    return materialise(worded.join(gathered, "item").selectExpr(*columns, f"{threshold} AS threshold")), words
+    return materialise(worded.join(gathered, "item").selectExpr(*columns)), words
+
+
+def _terms(question: np.ndarray, answer: np.ndarray, rules: LeakRules) -> np.ndarray:
+    """An item's index terms, in the order of its words."""
+    return window_hashes(np.concatenate([question, answer]), rules.term_width(len(question), len(answer)))
 
 
 class _Shard:
@@ -160,49 +172,62 @@ class _Shard:
         self._ids = items["item_id"].combine_chunks()
         self._questions, self._answers = Ragged.from_arrow(items["question"]), Ragged.from_arrow(items["answer"])
         terms, weights = Ragged.from_arrow(items["terms"]), Ragged.from_arrow(items["weights"])
-        self._index = BlockMaxIndex(terms, weights.values, items["threshold"].to_numpy())
+        thresholds = [self._threshold(item, terms[item], weights[item]) for item in range(len(items))]
+        self._index = BlockMaxIndex(terms, weights.values, np.array(thresholds))
+        self._widths = {rules.term_width(*sizes) for sizes in set(zip(self._questions.lengths, self._answers.lengths))}
 
     def leaks(self, documents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The verified leaks of a chunk of documents."""
-        words = word_hashes(*plain_words(documents["text"]))
-        found = [
-            (row, item, max(scores.values()), *evidence)
-            for (row, item), scores in self._retrieve(words).items()
-            if (evidence := self._verify(item, words[row], scores.keys()))
-        ]
+        words, found = word_hashes(*plain_words(documents["text"])), []
+        for row, scores in self._retrieve(words).items():
+            runs = cache(lambda length, text=words[row]: np.sort(window_hashes(text, length)))
+            verdicts = ((item, score, self._verify(item, runs)) for item, score in scores.items())
+            found += [(row, item, score, *evidence) for item, score, evidence in verdicts if evidence]
         if found:
             rows, items, *shares, matched = map(list, zip(*found))
             columns = [*documents.select(["doc_id", "digest"]).take(rows).columns, self._ids.take(items)]
             columns += [*(pa.array(share, pa.float64()) for share in shares), pa.array(matched)]
             yield pa.record_batch(columns, names=[field.split()[0] for field in _LEAKS.split(",")])
 
-    def _retrieve(self, words: Ragged) -> dict[tuple[int, int], dict[int, float]]:
-        """For each (document, item) that a passage retrieves, the first word and score of all such passages."""
-        stride = self._rules.stride
-        terms = ngrams(words, self._rules.term_words)
-        lists = self._index.lists_of(terms.values)
-        known = terms.holding(np.arange(len(lists))).where(lists >= 0)
-        stretches = (known.values - terms.offsets[known.rows]) // stride
-        first_passages = np.concatenate([[0], np.cumsum(terms.lengths // stride + 1)])
-        # A stretch is the first half of its own passage and the second half of the one before.
-        passages = np.concatenate([first_passages[known.rows] + np.maximum(stretches - back, 0) for back in (0, 1)])
+    def _threshold(self, item: int, terms: np.ndarray, weights: np.ndarray) -> float:
+        """The least that a passage with one of the item's witnesses scores. A term's places share its weight."""
+        question, answer = self._questions[item], self._answers[item]
+        places = np.searchsorted(terms, _terms(question, answer, self._rules))
+        before = [0, *(weights / np.bincount(places))[places].cumsum().tolist()]
+        overhang = len(question) + len(answer) - len(places)
+        witnesses = self._rules.witnesses(len(question), len(answer))
+        return min(before[witness.stop - overhang] - before[witness.start] for witness in witnesses)
+
+    def _retrieve(self, words: Ragged) -> dict[int, dict[int, float]]:
+        """For each document, the items that any of its passages retrieves, with the best score."""
+        stride, passages, asked = self._rules.stride, [], []
+        first_passages = np.concatenate([[0], np.cumsum(words.lengths // stride + 1)])
+        for width in self._widths:
+            terms = ngrams(words, int(width))
+            lists = self._index.lists_of(terms.values)
+            known = terms.holding(np.arange(len(lists))).where(lists >= 0)
+            stretches = (known.values - terms.offsets[known.rows]) // stride
+            # A stretch is the first half of its own passage and the second half of the one before.
+            passages += [first_passages[known.rows] + np.maximum(stretches - back, 0) for back in (0, 1)]
+            asked += [lists[known.values]] * 2
+        passages = np.concatenate(passages)
         order = np.argsort(passages, kind="stable")
-        queries = Ragged.from_rows(np.tile(lists[known.values], 2)[order], passages[order], first_passages[-1])
+        queries = Ragged.from_rows(np.concatenate(asked)[order], passages[order], first_passages[-1])
         retrieved = defaultdict(dict)
         for passage, item, score in self._index.search(queries.distinct(len(self._index.vocabulary))):
-            row = int(np.searchsorted(first_passages, passage, side="right")) - 1
-            retrieved[row, item][(passage - first_passages[row]) * stride] = score
+            scores = retrieved[int(np.searchsorted(first_passages, passage, side="right")) - 1]
+            scores[item] = max(score, scores.get(item, 0))
         return retrieved
 
-    def _verify(self, item: int, text: np.ndarray, starts: Iterable[int]) -> tuple | None:
-        """The overlaps of question and answer and the matched words, if the passages from these starts leak it."""
+    def _verify(self, item: int, runs: Callable[[int], np.ndarray]) -> tuple | None:
+        """The overlaps of question and answer and the matched words, if a document with these runs leaks the item."""
         rules, question, answer = self._rules, self._questions[item], self._answers[item]
-        passages = [text[start : start + 2 * rules.stride] for start in starts]
-        matched = _matched(np.concatenate([question, answer]), passages, rules.run_words)
+        words = np.concatenate([question, answer])
+        matched = _matched(words, runs, min(rules.run_words, len(words)))
         parts = np.split(matched, [len(question)])
-        for part, words in zip(parts, (question, answer)):
-            if 0 < len(words) < rules.run_words:
-                part |= _matched(words, passages, len(words))
+        for part, own in zip(parts, (question, answer)):
+            if 0 < len(own) < rules.run_words <= len(words):
+                part |= _matched(own, runs, len(own))
         repeated = [part.sum() >= rules.min_overlap * len(part) - 1e-9 for part in parts]
         on_its_own = any(whole and part.sum() >= rules.part_words for whole, part in zip(repeated, parts))
         if all(repeated) or on_its_own or matched.sum() >= rules.excerpt_words:
@@ -210,10 +235,9 @@ class _Shard:
         return None
 
 
-def _matched(words: np.ndarray, passages: list[np.ndarray], run: int) -> np.ndarray:
-    """Which of the words lie in a run that one of the passages repeats."""
-    offered = np.concatenate([window_hashes(passage, run) for passage in passages])
-    return np.convolve(np.isin(window_hashes(words, run), offered), np.ones(run, bool))
+def _matched(words: np.ndarray, runs: Callable[[int], np.ndarray], length: int) -> np.ndarray:
+    """Which of the words lie in a run of that length that is among a document's sorted `runs`."""
+    return np.convolve(look_up(runs(length), window_hashes(words, length)) >= 0, np.ones(length, bool))
 
 
 def _scan(texts: DataFrame, shard: _Shard) -> DataFrame:

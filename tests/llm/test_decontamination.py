@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import product
 from math import log
 
 import numpy as np
 import pytest
 
+from cohortlens.llm import decontamination
 from cohortlens.llm.decontamination import LeakRules, drop_contaminated, find_leaks, flag_contaminated, split_items
 from cohortlens.llm.queries import benchmark_contamination, read_table
 from cohortlens.llm.ragged import Ragged
@@ -72,7 +74,8 @@ def test_questions_answers_and_excerpts_leak_but_shared_words_do_not(spark, term
         "unanswered": ("who wrote the iliad".split(), None),
         "phrase": (essay[100:112], None),
         "reversed": (question[::-1] + answer[::-1], None),
-        "trivial": (["yes", "no"], None),
+        "tiny": (["yes", "no"], (3, 1.0, 1.0)),
+        "tiny and parted": (["yes", "or", "no"], None),
     }
     cases = [(name, lead) for name in planted for lead in (0, 25, 31, 63, 3000)]
     rows = enumerate(" ".join(words(rng, lead) + planted[name][0] + words(rng, lead % 7)) for name, lead in cases)
@@ -84,6 +87,50 @@ def test_questions_answers_and_excerpts_leak_but_shared_words_do_not(spark, term
         assert (evidence, row.n_items) == (planted[name][1], row.contaminated), (name, lead)
 
 
+def plain_verdict(question, answer, text, rules):
+    """The evidence by the letter of the rules, from one item's and one document's words, or None for no leak."""
+
+    def repeated(start, stop):
+        return f" {' '.join(item[start:stop])} " in f" {' '.join(text)} "
+
+    item = question + answer
+    parts, run = (range(len(question)), range(len(question), len(item))), min(rules.run_words, len(item))
+    stretches = [range(start, start + run) for start in range(len(item) - run + 1)]
+    stretches += [part for part in parts if 0 < len(part) < rules.run_words <= len(item)]
+    matched = {place for stretch in stretches if repeated(stretch.start, stretch.stop) for place in stretch}
+    counts = [len(matched & set(part)) for part in parts]
+    enough = [100 * count >= round(100 * rules.min_overlap) * len(part) for count, part in zip(counts, parts)]
+    one_part = any(whole and count >= rules.part_words for whole, count in zip(enough, counts))
+    if all(enough) or one_part or len(matched) >= rules.excerpt_words:
+        return *(count / len(part) if part else None for count, part in zip(counts, parts)), len(matched)
+    return None
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(term_words=3, stride=5)], ids=["usual", "short passages"])
+def test_the_leaks_are_those_of_the_rules_wherever_their_parts_stand(spark, monkeypatch, rules):
+    rng = random.Random(0)
+    vocabulary = words(rng, 150)
+    sizes = [(1, 0), (1, 1), (3, 1), (3, 2), (4, 4), (5, 5), (6, 1), (2, 9), (0, 7), (12, 10), (40, 0)]
+    items = [[rng.choices(vocabulary[: 3 + 9 * n], k=count) for count in counts] for n, counts in enumerate(sizes)]
+    essay, texts = items[-1][0], []
+    for lead in range(64):
+        texts.append(words(rng, lead) + items[5][0] + words(rng, 40) + items[5][1])
+        texts.append(words(rng, lead) + essay[:6] + words(rng, 70) + essay[10:16] + words(rng, 70) + essay[30:36])
+        for question, answer in items:
+            whole = question + answer
+            pieces = [question, answer, *(whole[at : at + rng.randint(4, 9)] for at in range(0, len(whole), 3))]
+            gaps = (rng.choices(vocabulary, k=rng.choice([0, 1, 70])) for _ in range(3))
+            texts.append(words(rng, lead) + [word for gap in gaps for word in rng.choice(pieces) + gap])
+    scans, scan = [], decontamination._scan
+    monkeypatch.setattr(decontamination, "_scan", lambda *arguments: scans.append(1) or scan(*arguments))
+    benchmark = spark.createDataFrame([(n, *map(" ".join, item)) for n, item in enumerate(items)], ITEMS)
+    found = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark, rules).drop("digest", "score")
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(row, n, *leak) for (row, text), (n, item) in pairs if (leak := plain_verdict(*item, text, rules))]
+    assert sorted(found.collect()) == expected
+    assert len({leak[1] for leak in expected}) == len(items) and len(scans) == 1
+
+
 def test_every_copy_of_a_leaking_text_goes_whatever_its_id(spark):
     leak = "one two three four five six. Seven"
     rows = [(1, leak), (1, leak), (None, leak), (1, "clean"), (None, None), (2, ""), (2, "")]
