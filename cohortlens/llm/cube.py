@@ -38,7 +38,8 @@ def fly(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator, l
 def land(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     """Decide the few units that the flight left, so as to miss the first total least.
 
-    Only roundings that take within two units of the expected number are considered.
+    Only roundings that take within two units of the expected number are considered. A tie goes to the one that misses
+    the further totals least, and then to the one that leaves out the earliest unit in which they differ.
     """
     units = undecided(chances)
 

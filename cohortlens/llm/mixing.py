@@ -1,9 +1,10 @@
 """Mixing sources to target weights by cube-method balanced sampling.
 
 A source's target divided by its size says how often each of its documents is due. The whole part is taken outright,
-and the fraction is an inclusion probability. Bounded blocks of a source are sampled in parallel, each keeping its
-word and document totals exactly and leaving at most two documents undecided. Those are pooled and sampled again until
-a source has one block, whose last few are rounded. A source so misses its target by less than one document.
+and the fraction is an inclusion probability. Repeated rows pool what they are due, so that only one copy of theirs is
+left to chance. Bounded blocks of a source are sampled in parallel, each keeping its word and document totals exactly
+and leaving at most two documents undecided. Those are pooled and sampled again until a source has one block, whose last
+few are rounded. A source so misses its target by less than one document.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ BLOCK_DOCUMENTS = 256
 LANDING_DOCUMENTS = 6
 
 _WORD_COUNT = r"bigint(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0))"
+# One row's part of the copies that it shares with its repeats, which stand at consecutive positions.
+_OWN_COPIES = "copies div repeats + bigint(position % repeats < copies % repeats)"
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -43,12 +46,14 @@ def plan_mix(
     `target`, `taken` words, `source` and `copies`. The seed alone settles the draw, whatever the partitioning.
 
     Only `doc_id`, `source` and `text` are read. Null is a source and an id like any other. A source without a positive
-    weight gets nothing, and neither does a null or wordless text. Repeated rows all count and share one decision.
-    No rows give no rows.
+    weight gets nothing, and neither does a null or wordless text. Repeated rows all count, and their copies differ
+    by at most one. If two roundings of a source's last documents miss equally, the larger document is left out. No rows
+    give no rows.
     """
     decided = _decide(documents, weights, budget, max_copies, seed)
     every_row = extend(decided, batch="explode(sequence(0, repeats - 1, 4096))")
-    every_row = extend(every_row, repeat="explode(sequence(1, least(4096, repeats - batch)))")
+    every_row = extend(every_row, position="explode(sequence(batch, least(batch + 4096, repeats) - 1))")
+    every_row = extend(every_row, copies=_OWN_COPIES)
     return every_row.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
@@ -59,13 +64,24 @@ def mix_documents(
 
     All columns are kept, but for one named `copy`, which is replaced.
     """
-    taken = _decide(documents, weights, budget, max_copies, seed).where("copies > 0")
-    taken = taken.select("doc_id", "source", "text_hash", "copies").alias("chosen")
+    unit = ["doc_id", "source", "text_hash"]
+    taken = _decide(documents, weights, budget, max_copies, seed).where("copies > 0").select(*unit, "copies", "repeats")
     same = """
         offered.doc_id <=> chosen.doc_id AND offered.source <=> chosen.source
         AND xxhash64(offered.text) = chosen.text_hash"""
-    mixed = documents.drop("copy").alias("offered").join(taken, F.expr(same))
-    return mixed.selectExpr("offered.*", "explode(sequence(1, int(chosen.copies))) AS copy")
+
+    def rows_of(units: DataFrame) -> DataFrame:
+        joined = documents.drop("copy").alias("offered").join(units.alias("chosen"), F.expr(same))
+        return joined.selectExpr("struct(offered.*) AS document", "chosen.*")
+
+    even, uneven = taken.where("copies % repeats = 0"), taken.where("copies % repeats > 0")
+    mixed = extend(rows_of(even), position="0")
+    if not uneven.isEmpty():
+        # A serial number lets the repeats of one row be numbered by many tasks.
+        told_apart = extend(rows_of(uneven), rest="xxhash64(string(document))", serial="monotonically_increasing_id()")
+        mixed = union([mixed, with_position(materialise(told_apart), [*unit, "rest", "serial"])])
+    counted = extend(mixed, copies=_OWN_COPIES).where("copies > 0")
+    return counted.selectExpr("document.*", "explode(sequence(1, int(copies))) AS copy")
 
 
 def with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
@@ -81,7 +97,7 @@ def with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFram
 
 
 def _decide(documents: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int) -> DataFrame:
-    """The `copies` of each distinct row, which stands for `repeats` input rows."""
+    """Each distinct row, with how many input rows it stands for (`repeats`) and their `copies` in all."""
     sized = documents.selectExpr("doc_id", "source", "xxhash64(text) AS text_hash", f"{_WORD_COUNT} AS size")
     units = materialise(summarise(sized, sized.columns, repeats="count(*)"))
     sources = summarise(
@@ -92,7 +108,7 @@ def _decide(documents: DataFrame, weights: DataFrame, budget: float, max_copies:
         blocks=f"ceil(count(words) / {BLOCK_DOCUMENTS})",
     )
     targets = with_targets(materialise(sources), budget, max_copies).withColumnRenamed("source", "named")
-    due = "if(size > 0, target / source_size, 0)"
+    due = "if(size > 0, target / source_size * repeats, 0)"
     waiting = units.join(as_lookup(targets.drop("weight")), F.expr("source <=> named")).drop("named")
     waiting = extend(waiting, copies=f"floor({due})", chance=f"{due} - floor({due})")
     decided = []
@@ -110,8 +126,7 @@ def _decide(documents: DataFrame, weights: DataFrame, budget: float, max_copies:
 def _sample_block(units: pa.Table) -> pa.Table:
     """Run the flight on one block, and land it if it is its source's only one."""
     units = units.sort_by([("size", "descending"), ("draw", "ascending")])
-    repeats = units["repeats"].to_numpy().astype(np.float64)
-    amounts = np.column_stack([repeats * units["size"].to_numpy(), repeats])
+    amounts = np.column_stack([units["size"].to_numpy(), np.ones(len(units))])
     random = np.random.default_rng(units["draw"].to_numpy().view(np.uint64).sum())
     if units["blocks"][0].as_py() == 1:
         chances = land(fly(units["chance"].to_numpy(), amounts, random, LANDING_DOCUMENTS), amounts)

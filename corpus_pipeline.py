@@ -19,7 +19,8 @@ from cohortlens.session import shared_folder, unique_name
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the folder's documents and labels, rejects.
 
-    Each row is judged by its own text, a null one as empty. If no label says toxic, all rows stay.
+    Each row is judged by its own text, a null one as empty. Only labels that say toxic are used, and without any, all
+    rows stay.
     """
     model = fit_from_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
@@ -46,7 +47,7 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document, numbered in `copy`.
 
-    Null is a source like any other, wordless documents are not taken, and repeated rows share one decision.
+    Null is a source like any other, wordless documents are not taken, and each repeat of a row counts.
     """
     return mix_documents(docs, cycled_weights(docs, MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_COPIES)
 

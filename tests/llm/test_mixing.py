@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from cohortlens.llm.cube import fly, land, undecided
-from cohortlens.llm.mixing import cycled_weights, mix_documents, plan_mix
+from cohortlens.llm.mixing import cycled_weights, mix_documents, plan_mix, with_targets
 from cohortlens.llm.queries import source_mix
 from tests.llm.corpus import documents, write_corpus
 
@@ -26,6 +27,44 @@ def test_the_landing_takes_the_rounding_nearest_in_words():
     assert land(np.array([0.6, 0.1, 1]), amounts).tolist() == [0, 1, 1]
 
 
+def test_the_landing_equals_a_search_of_all_subsets_and_a_tie_leaves_the_earlier_unit_out():
+    rng = random.Random(0)
+    for _ in range(200):
+        sizes, chances = [rng.randint(1, 9) for _ in range(5)], [rng.choice([0.25, 0.5, 0.75]) for _ in range(5)]
+        words, count = np.dot(sizes, chances), sum(chances)
+        subsets = (chosen for size in range(6) if abs(size - count) < 2 for chosen in combinations(range(5), size))
+        best = min(
+            (abs(sum(sizes[n] for n in chosen) - words), abs(len(chosen) - count), [n in chosen for n in range(5)])
+            for chosen in subsets
+        )
+        assert land(np.array(chances), np.column_stack([sizes, np.ones(5)])).tolist() == best[2]
+    assert land(np.array([0.5, 0.5]), np.ones((2, 2))).tolist() == [0, 1]
+
+
+def test_targets_equal_resharing_the_excess_until_none_is_left(spark):
+    rng = random.Random(0)
+    sources = [(n, int(rng.lognormvariate(6, 2)), float(rng.choice([5, 2, 1]))) for n in range(30)]
+    targets, excess, open_sources = Counter(), 1.5 * sum(size for _, size, _ in sources), sources
+    while excess:
+        for n, _, weight in open_sources:
+            targets[n] += excess * weight / sum(source[2] for source in open_sources)
+        excess = sum(max(targets[n] - 2 * size, 0) for n, size, _ in sources)
+        targets = Counter({n: min(targets[n], 2 * size) for n, size, _ in sources})
+        open_sources = [source for source in sources if targets[source[0]] < 2 * source[1]]
+    found = with_targets(spark.createDataFrame(sources, "source int, source_size long, weight double"), 1.5, 2)
+    assert dict(found.select("source", "target").collect()) == pytest.approx(targets)
+
+
+def test_a_row_with_a_thousand_repeats_is_sampled_singly(spark):
+    corpus = documents(spark, [(0, "a b c d e")] * 1000 + [(n, "v w x y z") for n in range(1, 21)])
+    weights = cycled_weights(corpus, [1])
+    plan = plan_mix(corpus, weights, budget=1.5).collect()
+    assert plan[0].target == 7650 and abs(sum(row.taken for row in plan) - 7650) < 5
+    assert Counter(row.copies for row in plan if row.doc_id == 0) == {1: 500, 2: 500}
+    mixed = mix_documents(corpus.repartition(3), weights, budget=1.5).select("doc_id", "copy").collect()
+    assert sorted(mixed) == sorted((row.doc_id, copy + 1) for row in plan for copy in range(row.copies))
+
+
 def test_targets_follow_the_weights_until_a_source_is_taken_twice(spark, tmp_path):
     sizes = {"B": 10, "a": 100, "é": 1000, "😀": 200, None: 690}
     rows = [(n, "w\t" * size, None, source) for n, (source, size) in enumerate(sizes.items())]
@@ -57,7 +96,7 @@ def test_a_hot_source_meets_its_word_and_document_targets_however_it_is_partitio
     assert sorted(mixed) == sorted((row.doc_id, copy + 1) for row in plan for copy in range(row.copies))
 
 
-def test_repeated_rows_share_a_decision_and_wordless_ones_are_not_taken(spark):
+def test_repeated_rows_all_count_and_wordless_ones_are_not_taken(spark):
     corpus = documents(spark, [(1, "a b"), (1, "a b"), (None, "c d e"), (2, None), (3, " ")])
     weights = cycled_weights(corpus, [1])
     plan = plan_mix(corpus, weights, budget=5).select("doc_id", "size", "source_size", "taken").collect()
