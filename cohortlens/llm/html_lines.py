@@ -24,6 +24,12 @@ _FURNITURE_WORDS = frozenset(
     menubar modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended related
     replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
+# Words that may stand beside those without making the name one for a topic, as `related work` or `market share` is.
+_WIDGET_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons container content entry form global icons
+    inline inner item items js left link links list main media outer page panel post posts primary reader right row
+    secondary section site slot stories text thread tools top unit user widget wrap wrapper""".split()
+)
 _ARTICLE_NAME = re.compile(r"main|article|(?:article|entry|post|story|main) (?:body|content|text)")
 _LAYOUT_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)\b")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -39,6 +45,7 @@ class Element:
     first: int
     end: int = 0
     unseen: bool = False
+    in_widget: bool = False
     container: "Element | None" = None
     classes: tuple[str, ...] = ()
 
@@ -62,22 +69,49 @@ class Element:
         """Whether it calls itself the page's content."""
         return self.tag in ("article", "main") or any(map(_ARTICLE_NAME.fullmatch, self.names))
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether its tag is one for a title."""
+        return self.tag in _PARAGRAPHS and self.tag.startswith("h")
+
+    @property
+    def is_header(self) -> bool:
+        """Whether it calls itself the top of something."""
+        return self.tag == "header" or any("header" in name.split() for name in self.names)
+
     @property
     def is_furniture(self) -> bool:
-        """Whether it calls itself a menu, advert, form, comment or the like."""
-        named = (name.split() for name in self.names if not _LAYOUT_NAME.search(name))
-        return self.tag in _FURNITURE or self.tag == "form" or not all(map(_FURNITURE_WORDS.isdisjoint, named))
+        """Whether its tag or a whole name says that it is a menu, advert, form, comment or the like."""
+        whole_name = any(words <= _FURNITURE_WORDS | _WIDGET_WORDS for words in self._furniture_names())
+        return self.tag in _FURNITURE or self.tag == "form" or whole_name
+
+    @property
+    def hints_at_furniture(self) -> bool:
+        """Whether at least one word of a name does."""
+        return bool(self._furniture_names())
+
+    def holds(self, other: "Element") -> bool:
+        """Whether it has all the other's lines."""
+        return self.first <= other.first and other.end <= self.end
+
+    def _furniture_names(self) -> list[set[str]]:
+        named = (set(name.split()) for name in self.names if not _LAYOUT_NAME.search(name))
+        return [words for words in named if words & _FURNITURE_WORDS]
 
 
 @dataclass(slots=True)
 class Line:
-    """A run of text, its links, the characters in those, and how many tags were met since the line before."""
+    """A run of text, its links, the characters in those, and how many tags were met since the line before.
+
+    It `is_widget` if all its text lies in inline elements that call themselves furniture.
+    """
 
     text: str
     links: int
     linked: int
     tags: int
     element: Element
+    is_widget: bool
 
     @property
     def is_only_links(self) -> bool:
@@ -104,6 +138,7 @@ class _LineReader(HTMLParser):
         self.elements = [page]
         self._open, self._open_blocks, self._open_tags = [page], [page], Counter()
         self._pieces: list[str] = []
+        self._only_widgets = True
         self._links = self._linked = self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -128,6 +163,7 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._pieces.append(data)
+            self._only_widgets &= self._open[-1].in_widget or data.isspace()
             if self._open_tags["a"] and not data.isspace():
                 self._links += 1
                 self._linked += len(data.strip())
@@ -149,6 +185,7 @@ class _LineReader(HTMLParser):
         element = Element(tag, () if tag in ("html", "body") else _names(attributes), parent, len(self.lines))
         # Highlighted code has classes such as "comment" that say nothing about the page.
         inline_prose = tag not in _BLOCKS and not self._open_tags["pre"] and not self._open_tags["code"]
+        element.in_widget = inline_prose and (self._open[-1].in_widget or element.is_furniture)
         element.unseen = (
             self._open[-1].unseen
             or tag in _UNSEEN
@@ -156,7 +193,6 @@ class _LineReader(HTMLParser):
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-            or (inline_prose and element.is_furniture)
         )
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -180,8 +216,10 @@ class _LineReader(HTMLParser):
         text = " ".join("".join(self._pieces).split())
         self._pieces.clear()
         if text:
-            self.lines.append(Line(text, self._links, min(self._linked, len(text)), self._tags, self._open_blocks[-1]))
+            linked = min(self._linked, len(text))
+            self.lines.append(Line(text, self._links, linked, self._tags, self._open_blocks[-1], self._only_widgets))
             self._links = self._linked = self._tags = 0
+            self._only_widgets = True
 
 
 def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:

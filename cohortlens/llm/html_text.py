@@ -1,16 +1,16 @@
 """Extracting a page's main text by tag ratios, after Weninger, Hsu and Han, "CETR" (2010).
 
 Each line of the page (`html_lines`) gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian
-kernel and split into two clusters, and the lines of the upper cluster mark the content. They vote for the elements that
-hold them, and the winner's region is filled out, so that an article keeps its headings and short paragraphs.
+kernel and split into two clusters, and the lines of the upper cluster are dense. This is done twice. First the dense
+lines vote for the element that holds the article. Then that element and its continuations are weighted above the rest
+of the page, and every region that still has a dense line is content, with the headings and short paragraphs around it.
 
-Where a page names its parts, that weights the ratios: furniture counts for nothing, and text outside a declared
-article for little. A page of anonymous `div`s is judged by its ratios alone.
+What a page calls its parts only weights the ratios, and nothing that holds the article is furniture.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,15 @@ from cohortlens.llm.html_lines import Element, Line, read_lines
 
 SIGMA = 1.0
 
-_OUTSIDE_WEIGHT = 0.02
-_HEADLINE_WEIGHT = 4
-_LINKS_IN_A_MENU = 3
+# Weights on the logarithm of a ratio: in a box that calls itself furniture, in one whose name only hints at that, and
+# outside the article.
+_FURNITURE_WEIGHT = 0.03
+_DOUBTFUL_WEIGHT = 0.8
+_OUTSIDE_WEIGHT = 0.05
+# On a page of nothing but furniture, the upper cluster starts no lower than this.
+_LEAST_DENSE = 0.15
+_HEADLINE_VOTES = 4
+_COMMENTS = re.compile(r"[\W\d]*(?:reader |leave a )?(?:comments?|repl(?:y|ies)|responses)[\W\d]*", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -32,7 +38,8 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
     Character references are decoded and white space is collapsed. `sigma` is the width of the smoothing, in lines.
     A null or empty page, or one with nothing but furniture, has no blocks and an empty text. Broken markup is read as
-    far as it goes. Each row, repeated or not, keeps its columns, but for those two names. No rows give no rows.
+    far as it goes. Of two unlike parts with equal votes, the earlier is the article. Each row, repeated or not, keeps
+    its columns, but for those two names. No rows give no rows.
     """
 
     @F.arrow_udf("array<string>")
@@ -45,24 +52,9 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 def main_blocks(html: str, sigma: float = SIGMA) -> list[str]:
     """The blocks of one page's main text."""
     lines, elements = read_lines(html)
-    own_text = np.array([len(line.text) - line.linked for line in lines], np.float64)
-    boxes = _covered(_furniture(elements, own_text), len(lines))
-    furniture = boxes | _menus(lines)
-    own_text[furniture] = 0
-    if not own_text.any():
+    if not any(len(line.text) > line.linked for line in lines):
         return []
-    articles = _articles(elements, own_text)
-    if articles:
-        own_text[~_covered(articles, len(lines))] *= _OUTSIDE_WEIGHT
-    raw = np.log1p(own_text / [max(line.tags, 1) for line in lines])
-    ratios = smoothed(raw, sigma)
-    threshold = min(split_point(ratios), ratios[own_text > 0].max())
-    # An advert thins the lines beside it, so the further parts of an article are also judged as if it were not there.
-    bridged = ratios.copy()
-    bridged[~boxes] = np.maximum(ratios[~boxes], smoothed(raw[~boxes], sigma))
-    votes, bridged_votes = (np.where(values >= threshold, own_text, 0) for values in (ratios, bridged))
-    kept = _regions(lines, elements, articles, votes, bridged_votes) & ~furniture
-    return [line.text for line, keep in zip(lines, kept) if keep]
+    return [line.text for line, kept in zip(lines, _Page(lines, elements, sigma).content()) if kept]
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -80,93 +72,189 @@ def split_point(values: np.ndarray) -> float:
     return threshold
 
 
-def _covered(elements: Iterable[Element], count: int) -> np.ndarray:
-    """Which lines lie in any of the elements."""
-    changes = np.zeros(count + 1, np.int64)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return changes[:-1].cumsum() > 0
-
-
-def _furniture(elements: list[Element], own_text: np.ndarray) -> list[Element]:
-    """The elements that call themselves furniture, but for wrappers that hold the headline and most of the text."""
-    wrappers = set()
-    for element in elements:
-        holder = element if element.tag in ("h1", "main") else None
-        while holder and holder not in wrappers:
-            wrappers.add(holder)
-            holder = holder.parent
-    before = np.concatenate([[0], own_text.cumsum()])
-
-    def wraps_page(element: Element) -> bool:
-        holds_most = before[element.end] - before[element.first] > before[-1] / 2
-        return element in wrappers and holds_most and element.tag not in ("header", "nav", "footer", "aside")
+class _Page:
+    """The lines of one page, their ratios, and what the markup hints about them."""
+
+    def __init__(self, lines: list[Line], elements: list[Element], sigma: float):
+        self._lines, self._elements, self._sigma = lines, elements, sigma
+        self._own_text = np.array([len(line.text) - line.linked for line in lines], np.float64)
+        self._ratios = np.log1p(self._own_text / [max(line.tags, 1) for line in lines])
+        self._headings = np.array([line.element.is_heading for line in lines])
+        self._headlines = np.array([line.element.tag == "h1" for line in lines])
+        self._widgets = np.array([line.is_widget for line in lines])
+        self._declared = [element for element in elements if element.is_article and element.end > element.first]
+        self._boxes = self._furniture()
+
+    def content(self) -> np.ndarray:
+        """Which lines are the main text."""
+        weights = self._hinted_weights()
+        articles = self._believed_articles(self._own_text * weights)
+        if articles:
+            weights[~self._covered(articles)] *= _OUTSIDE_WEIGHT
+        votes = self._own_text * weights * self._dense(weights)
+        if not votes.any():
+            return np.zeros(len(votes), bool)
+        holders = self._holders(articles)
+        best, parts = self._parts(holders, votes)
+        furniture = self._covered(box for box in self._boxes if not box.holds(best)) | self._widgets
+        weights = np.where([holder in parts for holder in holders], 1, _OUTSIDE_WEIGHT)
+        weights[furniture] *= _FURNITURE_WEIGHT
+        dense, kept = self._dense(weights), np.zeros(len(votes), bool)
+        for (holder, _), places in _places(zip(holders, furniture)).items():
+            if dense[places].any():
+                body = slice(holder.first, holder.end) if holder in articles else self._body(holder, places, dense)
+                kept[body] |= furniture[body] == furniture[places[0]]
+        above = int(kept.argmax()) - 1
+        if best.tag != "article" and above >= 0 and not furniture[above] and not (kept & self._headlines).any():
+            kept[above] = self._headlines[above]
+        return kept & ~self._menus(articles)
+
+    def _dense(self, weights: np.ndarray) -> np.ndarray:
+        """The upper cluster of the weighted ratios.
+
+        Lines that are weighted down are smoothed apart, so that an advert neither thins the prose around it nor is
+        carried by it.
+        """
+        values, favoured = self._ratios * weights, weights > weights.max() / 2
+        for alike in (favoured, ~favoured):
+            if alike.any():
+                values[alike] = smoothed(values[alike], self._sigma)
+        all_furniture = weights.max() <= _FURNITURE_WEIGHT and not self._declared
+        return values >= max(split_point(values), _LEAST_DENSE * all_furniture)
+
+    def _covered(self, elements: Iterable[Element]) -> np.ndarray:
+        """Which lines lie in any of the elements."""
+        changes = np.zeros(len(self._lines) + 1, np.int64)
+        for element in elements:
+            changes[element.first] += 1
+            changes[element.end] -= 1
+        return changes[:-1].cumsum() > 0
+
+    def _furniture(self) -> list[Element]:
+        """The boxes that call themselves furniture, but for an article's own header, and the readers' comments."""
+        titles = np.append(0, np.cumsum(self._headings & self._covered(self._declared)))
+        boxes = [
+            element
+            for element in self._elements
+            if element.is_furniture and not (element.is_header and titles[element.end] > titles[element.first])
+        ]
+        return [*boxes, *self._comments()]
+
+    def _comments(self) -> Iterator[Element]:
+        """The `article` elements after a heading such as "Comments", or after prose in another, with their headings."""
+        prose = np.append(0, np.cumsum(self._own_text * ~self._headings))
+        outer, own_end, thread_end = None, 0, 0
+        for element in (element for element in self._declared if element.tag == "article"):
+            heading = self._lines[element.first - 1] if element.first and self._headings[element.first - 1] else None
+            if heading and _COMMENTS.fullmatch(heading.text):
+                thread_end = heading.element.parent.end
+            if outer and outer.holds(element):
+                own_end = min(own_end, element.first)
+            else:
+                outer, own_end = element, element.end
+            if element.first < thread_end or (element is not outer and prose[own_end] > prose[outer.first]):
+                yield Element("aside", (), element.parent, element.first - bool(heading), element.end)
+
+    def _hinted_weights(self) -> np.ndarray:
+        """Each line's weight before the article is known.
+
+        A form may wrap the whole page, and so may a plain box around a headline or a declared article.
+        """
+        landmarks = np.append(0, np.cumsum(self._headlines | self._covered(self._declared)))
+
+        def may_wrap(box: Element) -> bool:
+            plain = box.container is box and not box.is_header and not any(map(_COMMENTS.search, box.names))
+            return box.tag == "form" or (plain and landmarks[box.end] > landmarks[box.first])
+
+        hinted = self._covered(element for element in self._elements if element.hints_at_furniture)
+        furniture = self._covered(box for box in self._boxes if not may_wrap(box)) | self._widgets
+        return np.select([furniture, hinted], [_FURNITURE_WEIGHT, _DOUBTFUL_WEIGHT], 1.0)
+
+    def _believed_articles(self, text: np.ndarray) -> list[Element]:
+        """The outermost `article` elements, or failing those, the outermost that call themselves the content.
+
+        Teasers are often marked as articles too. So they are believed only if one of them has the headline, or half as
+        much weighted text as lies outside them all.
+        """
+        for offered in ([element for element in self._declared if element.tag == "article"], self._declared):
+            chosen = []
+            for element in offered:
+                if not chosen or element.first >= chosen[-1].end:
+                    chosen.append(element)
+            inside = self._covered(chosen)
+            largest = max((text[element.first : element.end].sum() for element in chosen), default=0)
+            if self._headlines[inside].any() or 2 * largest >= text[~inside].sum():
+                return chosen
+        return []
 
-    return [element for element in elements if element.is_furniture and not wraps_page(element)]
+    def _holders(self, articles: list[Element]) -> list[Element]:
+        """Each line's believed article, or else the nearest container that holds more than this line."""
+        holders = []
+        for line in self._lines:
+            holder = line.element.container
+            while holder.end - holder.first == 1 and holder.parent and not holder.parent.container.is_page:
+                holder = holder.parent.container
+            holders.append(holder)
+        for article in articles:
+            holders[article.first : article.end] = [article] * (article.end - article.first)
+        return holders
+
+    def _parts(self, holders: list[Element], votes: np.ndarray) -> tuple[Element, set[Element]]:
+        """The holder that wins the vote, and all that may hold its text. A sibling becomes its own lines' holder."""
+        regions = _places(holders)
+        headed = {holders[place] for place in np.flatnonzero(self._headlines)}
+        tally = {holder: votes[places].sum() for holder, places in regions.items()}
+        best = max(tally, key=lambda holder: tally[holder] * (_HEADLINE_VOTES if holder in headed else 1))
+        # A bare tag says little, so an unnamed winner with its own headline is continued only by its siblings.
+        anywhere = bool(best.names) or best not in headed
+        parts = {best, *(holder for holder in regions if anywhere and tally[holder] and holder.kind == best.kind)}
+        lead = self._lines[max(regions[best], key=lambda place: votes[place])]
+        for wrapper in _wrappers(lead, best):
+            for part in self._continuations(wrapper, votes):
+                if anywhere or part.tag != "article":
+                    holders[part.first : part.end] = [part] * (part.end - part.first)
+                    parts.add(part)
+        return best, parts
+
+    def _continuations(self, part: Element, votes: np.ndarray) -> Iterator[Element]:
+        """The siblings that are marked up like a part of the article, and so may go on with its text.
+
+        But for sections, unnamed ones must also set their text as it does, which tells them from comments, and must not
+        be navigation boxes.
+        """
+
+        def settings(element: Element, counted: np.ndarray) -> set[tuple[bool, bool]]:
+            blocks = (self._lines[place].element for place in range(element.first, element.end) if counted[place])
+            return {(block.is_prose, block.container is element) for block in blocks}
+
+        def navigates(element: Element) -> bool:
+            links = [line.is_only_links for line in self._lines[element.first : element.end]]
+            return links[0] and 2 * sum(links) > len(links)
+
+        usual, named = settings(part, votes), bool(part.names) or part.tag == "section"
+        for element in self._elements:
+            if element.parent is part.parent and element is not part and element.kind == part.kind:
+                if named or (settings(element, self._own_text) & usual and not navigates(element)):
+                    yield element
 
+    def _body(self, holder: Element, places: list[int], dense: np.ndarray) -> slice:
+        """From the first to the last of a region's dense lines and paragraphs.
 
-def _articles(elements: list[Element], own_text: np.ndarray) -> list[Element]:
-    """The outermost `article` elements, or failing those, the outermost that call themselves the content.
+        If most of its dense text lies directly in its holder, the boxes before and after that text are left out.
+        """
+        lines, text = self._lines, self._own_text * dense
+        direct = [place for place in places if lines[place].element.container is holder]
+        core = [
+            place
+            for place in (direct if 2 * text[direct].sum() > text[places].sum() else places)
+            if dense[place] or (lines[place].element.is_prose and not lines[place].is_only_links)
+        ]
+        return slice(core[0], core[-1] + 1)
 
-    Teasers and comments are often marked as articles too. So they are believed only if one of them has the headline, or
-    half as much text as lies outside them all.
-    """
-    headlines = _covered((element for element in elements if element.tag == "h1"), len(own_text)) & (own_text > 0)
-    declared = [element for element in elements if element.is_article]
-    for offered in ([element for element in declared if element.tag == "article"], declared):
-        chosen = []
-        for element in offered:
-            if not chosen or element.first >= chosen[-1].end:
-                chosen.append(element)
-        inside = _covered(chosen, len(own_text))
-        largest = max((own_text[element.first : element.end].sum() for element in chosen), default=0)
-        if headlines[inside].any() or 2 * largest >= own_text[~inside].sum():
-            return chosen
-    return []
-
-
-def _regions(
-    lines: list[Line], elements: list[Element], articles: list[Element], votes: np.ndarray, bridged_votes: np.ndarray
-) -> np.ndarray:
-    """Which lines are content, given each dense line's weight: those of the winning holder and of others like it."""
-    holders = [_holder(line) for line in lines]
-    for article in articles:
-        holders[article.first : article.end] = [article] * (article.end - article.first)
-    places = defaultdict(list)
-    for place, holder in enumerate(holders):
-        places[holder].append(place)
-    tally = {holder: votes[held].sum() for holder, held in places.items()}
-    headlines = [place for place, line in enumerate(lines) if line.element.tag == "h1"]
-    headed = {holders[place] for place in headlines}
-    best = max(tally, key=lambda holder: tally[holder] * (_HEADLINE_WEIGHT if holder in headed else 1))
-
-    kept, declared = np.zeros(len(lines), bool), set(articles)
-
-    def keep(holder: Element, held: list[int], weights: np.ndarray) -> None:
-        kept[slice(holder.first, holder.end) if holder in declared else _body_of(holder, held, lines, weights)] = True
-
-    # A bare tag says little, so an unnamed winner with its own headline is continued only by its siblings.
-    anywhere = bool(best.names) or best not in headed
-    for holder in tally:
-        if holder is best or (anywhere and tally[holder] and holder.kind == best.kind):
-            keep(holder, places[holder], votes)
-    lead = lines[max(places[best], key=lambda place: votes[place])]
-    for part in _further_parts(_wrappers(lead, best), elements, lines, bridged_votes):
-        if anywhere or part.tag != "article":
-            keep(part, list(range(part.first, part.end)), bridged_votes)
-    above = int(kept.argmax()) - 1
-    if best.tag != "article" and above in headlines and not kept[headlines].any():
-        kept[above] = True
-    return kept
-
-
-def _holder(line: Line) -> Element:
-    """The nearest container that holds more than this line. Short of the whole page, a lone block stands for itself."""
-    holder = line.element.container
-    while holder.end - holder.first == 1 and holder.parent and not holder.parent.container.is_page:
-        holder = holder.parent.container
-    return holder
+    def _menus(self, articles: list[Element]) -> np.ndarray:
+        """The lines of nothing but links. In a paragraph, or anywhere in a believed article, they are references."""
+        links = [line.is_only_links and (line.element.tag == "li" or not line.element.is_prose) for line in self._lines]
+        return links & ~self._covered(articles)
 
 
 def _wrappers(line: Line, holder: Element) -> list[Element]:
@@ -179,50 +267,9 @@ def _wrappers(line: Line, holder: Element) -> list[Element]:
     return [holder, *lone]
 
 
-def _further_parts(
-    parts: list[Element], elements: list[Element], lines: list[Line], votes: np.ndarray
-) -> Iterator[Element]:
-    """The siblings of an article's parts that are of their kind and have dense text, however little.
-
-    But for sections, unnamed ones must also set their text as the part does, which tells them from comments, and must
-    not be navigation boxes.
-    """
-
-    def settings(element: Element) -> set[tuple[bool, bool]]:
-        blocks = (lines[place].element for place in range(element.first, element.end) if votes[place])
-        return {(block.is_prose, block.container is element) for block in blocks}
-
-    def navigates(element: Element) -> bool:
-        links = [line.is_only_links for line in lines[element.first : element.end]]
-        return links[0] and 2 * sum(links) > len(links)
-
-    for part in parts:
-        usual = settings(part)
-        for element in elements:
-            if element.parent is part.parent and element is not part and element.kind == part.kind:
-                found = settings(element)
-                if found and (part.names or part.tag == "section" or (found & usual and not navigates(element))):
-                    yield element
-
-
-def _body_of(holder: Element, held: list[int], lines: list[Line], votes: np.ndarray) -> slice:
-    """From the first to the last of a holder's dense lines and paragraphs.
-
-    If most of its dense text lies directly in it, the boxes before and after that text are left out.
-    """
-    direct = [place for place in held if lines[place].element.container is holder]
-    core = [
-        place
-        for place in (direct if 2 * votes[direct].sum() >= votes[held].sum() else held)
-        if votes[place] or (lines[place].element.is_prose and not lines[place].is_only_links)
-    ]
-    return slice(core[0], core[-1] + 1)
-
-
-def _menus(lines: list[Line]) -> np.ndarray:
-    """Which lines belong to a run of nothing but links."""
-    marks = []
-    for only_links, group in groupby(lines, lambda line: line.is_only_links):
-        run = list(group)
-        marks += [only_links and sum(line.links for line in run) >= _LINKS_IN_A_MENU] * len(run)
-    return np.array(marks, bool)
+def _places[T](owners: Iterable[T]) -> dict[T, list[int]]:
+    """The lines of each owner, in page order."""
+    places = defaultdict(list)
+    for place, owner in enumerate(owners):
+        places[owner].append(place)
+    return dict(places)

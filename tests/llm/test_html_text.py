@@ -5,10 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortlens.llm import html_text
 from cohortlens.llm.html_text import main_blocks, smoothed, split_point
 from cohortlens.llm.queries import page_texts, read_table
 from tests.llm.corpus import words
@@ -35,6 +37,23 @@ LAYOUTS = {
     "table": "<table><tr><td>{menu}<td>{head}{first}{rest}<td>{menu}<p>{short}</table>",
     "whole form": "<form>{menu}<div>{head}<div class=text>{first}{rest}</div></div>{menu}</form>",
     "bare": "{menu}{head}{first}{rest}{menu}<div>{word}</div>",
+    "own header": "<header>{menu}</header><article><header>{head}{first}</header>{rest}</article>",
+    "topics as ids": """
+        <article>{head}<section id="related-work">{first}</section>
+        <section id="social-impact"><div id="market-share">{rest}</div></section></article>""",
+    "lesser title in a form": "<form>{menu}<article>{title}{first}{rest}</article></form><div>{short}</div>",
+    "wrapper beside long comments": """
+        <div class="content-sidebar-wrap"><article>{title}{first}{rest}</article><aside>{short}</aside></div>
+        <div id="comments"><p>{long}<p>{long}<p>{long}<p>{long}<p>{long}<p>{long}</div>""",
+    "wrapper around long comments": """
+        <div class="content-sidebar-wrap"><div>{head}{first}{rest}</div>
+        <div id="comments"><p>{long}<p>{long}<p>{long}</div></div><div>{short}</div>""",
+    "comments nested in the article": """
+        <article>{head}{first}{rest}<section><h2>Comments</h2>
+        <article><p>{long}</p></article><article><p>{long}</p></article></section></article>""",
+    "comments after the article": """
+        <main><article>{title}{first}{rest}</article><h3>2 replies</h3>
+        <article><p>{long}<p>{long}</article><article><p>{long}</article></main>""",
     "teasers": "<article>{head}{first}{rest}</article><article><h2><a href=/>{short}</a></h2><p>{short}</p></article>",
 }
 
@@ -48,6 +67,7 @@ def test_an_article_comes_back_exactly(layout, seed):
     head, first, *rest = map(html.escape, blocks)
     body = LAYOUTS[layout].format(
         head=f"<h1>{head}</h1>",
+        title=f"<h2>{head}</h2>",
         first=f"<p>\n  <a href=/x>{first[:20]}</a>{first[20:]}</p>",
         rest="".join(f"<p><em>{block[:2]}</em>{block[2:].replace(' ', '<br>', 1)}</p>" for block in rest),
         menu=f"<ul>{''.join(f'<li><a href=/{word}>{word}</a>' for word in words(rng, 6))}</ul>",
@@ -92,8 +112,11 @@ def test_a_lone_paragraph_is_continued_by_a_smaller_part():
         ("</div></p><p>one</b><p>two<![odd]><?x?>", ["one", "two"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<article>" + "<p>many words here" * 30_000, ["many words here"] * 30_000),
+        ('<article><p>Use <span class="menu">File</span> then save.', ["Use File then save."]),
+        ("<nav><a href=/>home</a></nav><div class=cookie-notice>" + "we use cookies " * 20, []),
+        ("<section><p>equal one<p>equal two</p></section><div><p>equal six<p>equal ten", ["equal one", "equal two"]),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_odd_pages(page, blocks):
     assert main_blocks(page) == blocks
@@ -113,6 +136,30 @@ def test_smoothing_carries_a_short_line_between_dense_ones_over_the_threshold():
     assert np.flatnonzero(ratios >= split_point(ratios)).tolist() == [6, 7, 8, 9, 10]
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 40])
+def test_an_articles_list_of_sources_stays_however_long_it_is(count):
+    prose, sources = " ".join(words(random.Random(0), 80)), [f"Source {number}" for number in range(count)]
+    links = f"<ul>{''.join(f'<li><a href=/s>{source}</a>' for source in sources)}</ul>"
+    assert main_blocks(f"{links}<article><h1>Title</h1><p>{prose}</p>{links}</article>") == ["Title", prose, *sources]
+
+
+def test_without_smoothing_an_article_loses_its_last_short_line(monkeypatch):
+    rng = random.Random(0)
+    blocks = [*(" ".join(words(rng, 70)) for _ in range(3)), "So it ended."]
+    sparse = "".join(f"<div><a href=/>{word}</a></div>" for word in words(rng, 6))
+    page = f"<div>{sparse}{''.join(f'<div>{block}</div>' for block in blocks)}{sparse}</div>"
+    assert main_blocks(page) == blocks
+    monkeypatch.setattr(html_text, "smoothed", lambda values, sigma: values)
+    assert main_blocks(page) == blocks[:3]
+
+
+def test_without_clustering_the_sample_pages_keep_their_adverts_and_footers(data_dir, monkeypatch):
+    pages = pq.read_table(data_dir / "sf0.01" / "pages.parquet")["html"].to_pylist()
+    articles = list(map(main_blocks, pages))
+    monkeypatch.setattr(html_text, "split_point", lambda values: 0.0)
+    assert all(len(main_blocks(page)) > len(article) for page, article in zip(pages, articles))
+
+
 def test_the_report_gives_the_articles_of_the_sample_pages(spark, data_dir):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
