@@ -7,43 +7,72 @@ from itertools import count, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.frames import scalar, summarise
-from cohortlens.operators.placement import fits_broadcast, materialise
+from cohortlens.operators.frames import extend, scalar, summarise, union
+from cohortlens.operators.placement import (
+    as_lookup,
+    as_table,
+    broadcast_allowance,
+    fits_broadcast,
+    materialise,
+    row_bytes,
+)
 
 # Broadcast edges are followed up to this many times within one stage before duplicate paths are merged, but only
 # while the paths that start with one edge are expected to stay this few.
 _MAX_HOPS_PER_SHUFFLE = 4
 _MAX_PATHS_PER_EDGE = 16
 
+# A pass trims one edge from each loose end. Labels cut up longer ones faster.
+_TRIMMING_PASSES = 12
+
 
 def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every `node` that one or more edges lead to from a group of seeds, at any depth.
 
     `edges` has the columns `source` and `target`. `seeds` has `source`; its other columns name the groups
     and are returned with `node` and `distance`, the fewest edges. A seed on a cycle reaches itself.
+
+    Each pass starts from the frontier, the farthest nodes that no earlier pass has seen, and writes only what it finds
+    from there. The passes are merged once, at the end.
     """
     groups = [name for name in seeds.columns if name != "source"]
+    key, allowance = [*groups, "node"], broadcast_allowance(edges.sparkSession)
     if fits_broadcast(edges):
         stride = hops_per_shuffle(edges.distinct())
         edges, follow, hops = F.broadcast(edges.distinct()), partial(_follow_broadcast, stride=stride), 2 * stride
     else:
         edges, follow, hops = materialise(edges.distinct()), _follow_shuffled, 1
-    reached = seeds.join(edges, "source").selectExpr(*groups, "target AS node", "1 AS distance")
+    frontier, passes = seeds.join(edges, "source").selectExpr(*groups, "target AS node", "1 AS distance"), []
     for depth in count(1, hops):
-        reached = materialise(follow(reached, edges, groups, depth))
-        if reached.where(f"distance = {depth + hops}").isEmpty():
-            return reached
+        found = materialise(follow(frontier, edges, groups, depth))
+        frontier = found.where(f"distance = {depth + hops}")
+        size = scalar(frontier, f"sum({row_bytes(frontier)})")
+        if size is None:
+            return summarise(union([*passes, found]), key, distance="min(distance)")
+        if passes:
+            seen = union(passes).select(*key)
+            if size <= allowance:
+                seen = seen.join(F.broadcast(frontier), key, "left_semi")
+            frontier = frontier.join(seen, key, "left_anti")
+        passes.append(found)
 
 
 def cycles(edges: DataFrame) -> DataFrame:
-    """Every `node` that reaches itself, with the lowest of the nodes that it shares a cycle with as `cycle_id`.
+    """Every integer `node` that reaches itself, with the lowest node that it shares a cycle with as `cycle_id`.
 
-    The graph's loose ends are trimmed first, so only the nodes on or between cycles are searched from.
+    Each node is labelled with the first node, in a fixed random order, that reaches it and the first that it reaches.
+    Nodes on one cycle have the same two labels, so all other edges go. Where the two labels are one node, that node's
+    component is complete, and the rest is labelled again. No step holds more than two rows per node and edge.
     """
-    core = _trimmed(edges)
-    paths = reachable(core, core.selectExpr("source", "source AS origin").distinct())
-    mutual = paths.join(paths.selectExpr("origin AS node", "node AS origin"), ["origin", "node"], "left_semi")
-    return summarise(mutual, ["node"], cycle_id="min(origin)")
+    members = edges.selectExpr("source AS node", "source AS above").limit(0)
+    while not (edges := _trimmed(edges)).isEmpty():
+        labels = _first_nodes(edges)
+        labelled = edges.join(labels.withColumnRenamed("node", "source"), "source")
+        alike = labelled.join(labels.withColumnRenamed("node", "target"), ["target", "above", "below"], "left_semi")
+        alike = as_table(alike)
+        members = members.union(alike.where("above = below").select("source", "above").distinct())
+        edges = alike.where("above != below").select("source", "target")
+    return members.join(summarise(members, ["above"], cycle_id="min(node)"), "above").select("node", "cycle_id")
 
 
 def hops_per_shuffle(edges: DataFrame) -> int:
@@ -55,15 +84,36 @@ def hops_per_shuffle(edges: DataFrame) -> int:
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
-    """Drop the edges that no edge leads to or follows, until there are none."""
-    edges, before = materialise(edges.distinct()), None
-    while (size := edges.count()) != before:
+    """Drop the edges that no edge leads to or follows, for a bounded number of passes."""
+    edges, before = materialise(edges.dropna().distinct()), None
+    for _ in range(_TRIMMING_PASSES):
+        if (size := edges.count()) in (0, before):
+            break
         entered = edges.join(edges.selectExpr("target AS source").distinct(), "source", "left_semi")
         followed = entered.join(edges.selectExpr("source AS target").distinct(), "target", "left_semi")
         edges, before = materialise(followed), size
     return edges
 
 
+def _first_nodes(edges: DataFrame) -> DataFrame:
+    """Each `node` with the one of lowest hash that reaches it (`above`) and that it reaches (`below`), itself included.
+
+    A pass hands the changed labels along one edge, and then gives each node its label's label. So labels leap ever
+    farther, and the number of passes grows with the logarithm of a path's length.
+    """
+    arcs = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, node, neighbour)")
+    nodes = arcs.select("node").distinct()
+    labels = nodes.selectExpr("node", "node AS label", "true AS changed", "explode(array(true, false)) AS forward")
+    arcs, key = as_lookup(arcs), ["forward", "node"]
+    while not labels.where("changed").isEmpty():
+        handed = labels.where("changed").join(arcs, key).selectExpr("forward", "neighbour AS node", "label")
+        offers = union([extend(labels, held="label"), handed])
+        stepped = summarise(offers, key, via="min_by(label, xxhash64(label))", held="max(held)")
+        leapt = stepped.join(stepped.selectExpr("forward", "node AS via", "via AS label"), ["forward", "via"])
+        labels = as_table(leapt.selectExpr(*key, "label", "label != held AS changed"))
+    return summarise(labels, ["node"], above="max_by(label, forward)", below="min_by(label, forward)")
+
+
 def _follow_broadcast(
     reached: DataFrame, edges: DataFrame, groups: Sequence[str], depth: int, stride: int
 ) -> DataFrame:

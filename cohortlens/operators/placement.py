@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from cohortlens.operators.frames import extend, scalar
-from cohortlens.session import shared_folder, task_count
+from cohortlens.session import shared_folder, task_count, unique_name
 
 BROADCAST_SETTING = "spark.cohortlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -22,6 +22,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, but through Parquet files, whose true size Spark then plans with.
+
+    A checkpoint inherits its plan's size estimate, which a loop of self-joins would square in every pass.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/{unique_name('cohortlens-step')}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def row_bytes(rows: DataFrame) -> str:
     """An expression for the memory that a row takes in a broadcast."""
     widths = [f"{16 + 8 * len(rows.columns)}L"]

@@ -9,6 +9,7 @@ from itertools import combinations_with_replacement, groupby
 import numpy as np
 import pytest
 
+from cohortlens.operators import graph
 from cohortlens.operators.constraints import Constraints, find_violations
 from cohortlens.operators.graph import cycles, hops_per_shuffle, reachable
 from cohortlens.operators.keys import not_yet_stored
@@ -57,8 +58,8 @@ def test_reachable_finds_shortest_paths_through_cycles_and_diamonds(spark, rng,
             frontier = {target for source, target in edges if source in frontier} - seen
             seen |= frontier
             expected.update((group, node, distance) for node in frontier)
-    graph = frame(spark, edges, "source bigint, target bigint")
-    found = reachable(graph, frame(spark, seeds, "name string, source bigint"))
+    links = frame(spark, edges, "source bigint, target bigint")
+    found = reachable(links, frame(spark, seeds, "name string, source bigint"))
     assert rows_of(found, "name", "node", "distance") == expected
 
 
@@ -80,6 +81,46 @@ def test_cycles_leave_out_the_nodes_before_between_and_after_them(spark):
     assert cycles(frame(spark, loose, schema)).isEmpty()
 
 
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The size of every intermediate result that the graph operators write."""
+    sizes = []
+
+    def counting(write):
+        def write_and_count(rows):
+            sizes.append((written := write(rows)).count())
+            return written
+
+        return write_and_count
+
+    for name in ("materialise", "as_table"):
+        monkeypatch.setattr(graph, name, counting(getattr(graph, name)))
+    return sizes
+
+
+def test_a_pass_of_the_search_writes_only_what_its_frontier_leads_to(spark, rows_written):
+    path = spark.range(40).selectExpr("id AS source", "id + 1 AS target")
+    assert reachable(path, path.selectExpr("source", "'top' AS name").where("source = 0")).count() == 40
+    assert len(rows_written) == 5 and max(rows_written) == 9
+
+
+def test_a_long_ring_is_found_in_few_passes_without_pairing_its_nodes(spark, rows_written):
+    ring = spark.range(300).selectExpr("(id + 1) % 300 AS source", "id AS target")
+    assert rows_of(cycles(ring), "cycle_id") == {(0,): 300}
+    assert len(rows_written) < 25 and max(rows_written) == 2 * 300
+
+
+def test_cycles_are_the_groups_of_nodes_that_reach_each_other(spark, rng):
+    edges = [(node, node + rng.choice([-2, -1, 1, 2, 3, 5])) for node in rng.choices(range(60), k=130)]
+    reaches = np.zeros((70, 70), bool)
+    reaches[tuple(zip(*edges))] = True
+    for via in range(70):
+        reaches |= np.outer(reaches[:, via], reaches[via])
+    expected = {node: int(mutual.argmax()) for node, mutual in enumerate(reaches & reaches.T) if mutual.any()}
+    assert len(set(expected.values())) > 3
+    assert dict(cycles(frame(spark, edges, "source bigint, target bigint")).collect()) == expected
+
+
 def test_lowest_in_force(spark, spans):
     in_force = defaultdict(list)
     for key, first, last, value in spans:
