@@ -36,6 +36,21 @@ def iso_number(week: int) -> int:
     return year * 100 + number
 
 
+def month_number(day: date) -> int:
+    """The `yyyymm` value of a Python date."""
+    return day.year * 100 + day.month
+
+
+def months_between(first: date, last: date) -> range:
+    """A range that holds the `yyyymm` values from one Python date's month to another's."""
+    return range(month_number(first), month_number(last) + 1)
+
+
+def month_of(day: str) -> str:
+    """The `yyyymm` value of a date."""
+    return f"(year({day}) * 100 + month({day}))"
+
+
 def week_of(day: str) -> str:
     """The running week that holds a date."""
     return f"int(floor((unix_date({day}) + {_EPOCH_DAY}) / 7))"

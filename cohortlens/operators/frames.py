@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,27 @@ def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the declared columns, which plans leave out."""
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema))
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
+
+
+def differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that only one of two tables has, and whether they are `in_left`. Neither may repeat a row."""
+    both = union([extend(left, in_left="true"), right.select(*left.columns)])
+    compared = summarise(both, left.columns, sides="count(*)", in_left="count(in_left) > 0")
+    return compared.where("sides = 1").drop("sides")
+
+
+def fingerprints(**tables: DataFrame) -> dict[str, str]:
+    """A digest of each table's rows that depends on neither their order nor their files."""
+    digest = "CAST(xxhash64(to_json(struct(*))) AS decimal(19)) AS digest"
+    digests = union(rows.selectExpr(f"'{name}' AS name", digest) for name, rows in tables.items())
+    found = dict(summarise(digests, ["name"], digest="concat(count(*), ':', sum(digest))").collect())
+    return {name: found.get(name, "") for name in tables}
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the declared columns, found by name and in the declared types. A missing one is an error."""
     declared = StructType.fromDDL(schema)

@@ -1,7 +1,8 @@
-"""Finding the new rows of a batch that is small beside what is already stored."""
+"""Finding some keys in, or missing from, a table that is far larger."""
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -9,15 +10,34 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import literal, one_of
 from cohortlens.operators.frames import summarise
-from cohortlens.operators.placement import broadcast_allowance, materialise, row_bytes
+from cohortlens.operators.placement import as_lookup, broadcast_allowance, materialise, row_bytes
 
+# Up to this many keys are also given to a scan as a filter. More would leave it little to skip.
+MAX_PUSHED_KEYS = 1000
 
-def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+
+def only(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of any table that agree with one of the keys in all its columns.
+
+    For a few keys, sorted Parquet files skip the other rows by their statistics and Bloom filters.
+    """
+    keys = as_lookup(keys.dropna().distinct())
+    few = keys.take(MAX_PUSHED_KEYS + 1)
+    tests = (one_of(name, sorted({key[name] for key in few})) for name in keys.columns)
+    pushed = " AND ".join(tests) if len(few) <= MAX_PUSHED_KEYS else "true"
+    return lambda rows: rows.where(pushed).join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+
+def not_yet_stored(
+    batch: DataFrame, stored: DataFrame | Callable[[list[date]], DataFrame], key: Sequence[str], day: str
+) -> DataFrame:
     """The batch's rows whose key, of which the date column `day` is part, is not among the stored rows.
 
     A plain anti join would shuffle everything stored for every batch. But most of a batch falls on a few recent days,
     and the rest is a thin tail of late rows. The keys of its thinnest days are broadcast, as many as the allowance
     holds, and the history is only scanned for them. Only the stored rows of the remaining days are shuffled.
+
+    `stored` may be a function that opens just the part of a table which can hold some days.
     """
     batch = materialise(batch)
     keys = batch.select(*key)
@@ -25,6 +45,8 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str], day:
     sizes = sorted(summarise(keys, [day], bytes=f"sum({row_bytes(keys)})").collect(), key=lambda row: row.bytes)
     fitting = bisect_right(list(accumulate(row.bytes for row in sizes)), broadcast_allowance(batch.sparkSession))
     thin, busy = [row[day] for row in sizes[:fitting]], one_of(day, [row[day] for row in sizes[fitting:]])
+    if not isinstance(stored, DataFrame):
+        stored = stored([row[day] for row in sizes])
     known = stored.select(*key).where(busy)
     if thin:
         history = stored.select(*key).where(f"{day} >= {literal(min(thin))} AND {day} <= {literal(max(thin))}")

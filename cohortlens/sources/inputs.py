@@ -1,6 +1,6 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,19 +60,19 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 class Inputs:
     """The input tables by name. A table is opened when first used, so a job needs only those it reads."""
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, read: Callable[[str], DataFrame], locations: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self._read = read
+        self._locations = locations or {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Inputs":
         """Tables kept as `<folder>/<table>.<file_format>`."""
-
-        def read(name: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[name]).format(file_format).load(table_path(folder, name, file_format))
-
-        return cls(spark, read)
+        paths = {name: table_path(folder, name, file_format) for name in SCHEMAS}
+        return cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).format(file_format).load(paths[name]), paths)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Inputs":
@@ -81,11 +81,18 @@ class Inputs:
 
     def reopened(self) -> "Inputs":
         """The same tables as they are now. An opened table keeps to the files that it first saw."""
-        return Inputs(self.spark, self._read)
+        return Inputs(self.spark, self._read, self._locations)
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same tables, but for the named ones."""
-        return Inputs(self.spark, lambda name: tables[name] if name in tables else self[name])
+        locations = {name: path for name, path in self._locations.items() if name not in tables}
+        inputs = Inputs(self.spark, lambda name: tables[name] if name in tables else self._read(name), locations)
+        inputs._opened = self._opened | tables
+        return inputs
+
+    def location(self, name: str) -> str | None:
+        """Where the table's files are, if it is nothing but those."""
+        return self._locations.get(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -8,16 +8,18 @@ Nothing is ever deleted here; `Store.superseded` tells housekeeping what may go.
 writer at a time.
 """
 
+import json
 import logging
 import re
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.constraints import require_key
-from cohortlens.operators.frames import conform, summarise
+from cohortlens.operators.frames import conform, no_rows, summarise
 from cohortlens.operators.placement import as_lookup
 from cohortlens.session import shared_folder, unique_name
 from cohortlens.sources import files
@@ -27,6 +29,10 @@ logger = logging.getLogger(__name__)
 # Reading slows as batches pile up, so a table is compacted when it has this many.
 MAX_BATCHES = 24
 
+_NOTES_FILE = "_notes.json"
+# The note that gives, for each rewritten period, the first batch whose rows of it count.
+_REWRITTEN = "rewritten"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -34,6 +40,10 @@ class Table:
 
     The `key`, if any, is checked on every write. `merge_on` is the unit that a merge replaces and defaults
     to the key.
+
+    A long history names an integer column as its `period` instead. It has a folder per period, and is read and
+    rewritten by period. Its files are sorted by `sort_by` and have `bloom_filters`, so a scan for a few keys skips most
+    of each.
     """
 
     name: str
@@ -41,6 +51,9 @@ class Table:
     key: tuple[str, ...] = ()
     merge_on: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    period: str | None = None
+    sort_by: tuple[str, ...] = ()
+    bloom_filters: tuple[str, ...] = ()
 
 
 class _Batch(NamedTuple):
@@ -51,6 +64,12 @@ class _Batch(NamedTuple):
     since: int
 
 
+class _PeriodFolder(NamedTuple):
+    batch: int
+    period: int
+    live: bool
+
+
 class Store:
     """A folder of tables. Without `folder`, a new one is made inside the cluster's shared folder."""
 
@@ -66,40 +85,72 @@ class Store:
         """Whether anything has been written to the table."""
         return bool(self._live_batches(table))
 
+    def version(self, table: Table) -> int:
+        """A number that every write to the table raises; 0 before the first."""
+        return max((batch.number for batch in self._live_batches(table)), default=0)
+
+    def notes(self, table: Table) -> dict[str, Any]:
+        """The latest value of each note that a write was given. A note takes effect together with its rows."""
+        return self._notes(table, self._live_batches(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, empty if never written. Later writes do not change the result."""
         batches = self._live_batches(table)
-        rows = self._scan(table, batches)
+        rows = self._scan(table, self._live_folders(table, batches))
         merges = [batch for batch in batches[1:] if batch.action == "merge"]
         if merges:
             unit = table.merge_on or table.key
-            newest = as_lookup(summarise(self._scan(table, merges), unit, batch="max(batch)"))
+            merged = self._scan(table, self._live_folders(table, merges))
+            newest = as_lookup(summarise(merged, unit, batch="max(batch)"))
             outdated = " AND ".join([*(f"old.{name} = new.{name}" for name in unit), "old.batch < new.batch"])
             rows = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
         return conform(rows, table.schema)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def read_periods(self, table: Table, periods: Container[int] | None = None, after: int = 0) -> DataFrame:
+        """The rows of some periods, by default all, that were written or rewritten `after` a version.
+
+        The files of other periods and versions are not even listed.
+        """
+        batches = [batch for batch in self._live_batches(table) if batch.number > after]
+        return conform(self._scan(table, self._live_folders(table, batches, periods)), table.schema)
+
+    def replace(self, table: Table, rows: DataFrame, /, **notes: Any) -> None:
         """Make the rows the whole table. They may be derived from the table itself."""
-        self._write(table, rows, "replace")
+        self._write(table, rows, "replace", notes)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, /, **notes: Any) -> None:
         """Add rows whose keys the caller knows to be new."""
-        self._write(table, rows, "append")
+        self._write(table, rows, "append", notes)
         self._compact(table)
 
-    def merge(self, table: Table, rows: DataFrame) -> None:
+    def merge(self, table: Table, rows: DataFrame, /, **notes: Any) -> None:
         """Insert the rows, replacing stored ones with the same merge columns. Safe to repeat."""
-        self._write(table, rows, "merge")
+        self._write(table, rows, "merge", notes)
+        self._compact(table)
+
+    def rewrite(self, table: Table, rows: DataFrame, periods: Iterable[int]) -> None:
+        """Drop what the periods hold and add the rows, in one step. No file of another period is touched."""
+        self._write(table, rows, "append", {}, periods)
         self._compact(table)
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that make up the table."""
+        """The folders of the writes that make up the table."""
         return [self._folder(table, batch.number) for batch in self._live_batches(table)]
 
+    def periods(self, table: Table) -> dict[str, list[int]]:
+        """The periods that count in each of the table's `folders`."""
+        found: dict[str, list[int]] = {}
+        for folder in self._period_folders(table, self._live_batches(table)):
+            if folder.live:
+                found.setdefault(self._folder(table, folder.batch), []).append(folder.period)
+        return found
+
     def superseded(self, table: Table) -> list[str]:
-        """Folders that are not part of the table: older versions, and writes that never finished."""
-        written = [self._folder(table, number) for number in self._folder_numbers(table)]
-        return sorted(set(written) - set(self.folders(table)))
+        """Folders that are not part of the table: older versions, rewritten periods and writes that never finished."""
+        written = {self._folder(table, number) for number in self._folder_numbers(table)}
+        periods = self._period_folders(table, self._live_batches(table))
+        rewritten = {self._period_path(table, folder) for folder in periods if not folder.live}
+        return sorted(written - set(self.folders(table)) | rewritten)
 
     def _compact(self, table: Table) -> None:
         """Keep the live batches few. Appends are folded with no older batch that is larger than they are together."""
@@ -113,30 +164,66 @@ class Store:
         first = len(batches) - 2
         while first and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
-        self._write(table, self._scan(table, batches[first:]), f"fold{batches[first].since}")
+        folded = self._scan(table, self._live_folders(table, batches[first:]))
+        self._write(table, folded, f"fold{batches[first].since}", {})
 
-    def _write(self, table: Table, rows: DataFrame, action: str) -> None:
+    def _write(
+        self, table: Table, rows: DataFrame, action: str, notes: Mapping[str, Any], rewritten: Iterable[int] = ()
+    ) -> None:
         number = max(self._folder_numbers(table), default=0) + 1
-        batch, folder = _Batch(number, action, number), self._folder(table, number)
-        conform(rows, table.schema).write.partitionBy(*table.partition_by).parquet(folder)
+        folder, notes = self._folder(table, number), {**self.notes(table), **notes}
+        for period in rewritten:
+            notes.setdefault(_REWRITTEN, {})[str(period)] = number
+        rows, layout = conform(rows, table.schema), [table.period] if table.period else table.partition_by
+        if table.sort_by:
+            rows = rows.repartitionByRange(*layout, *table.sort_by).sortWithinPartitions(*layout, *table.sort_by)
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.bloom_filters}
+        writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.partitionBy(*layout).parquet(folder)
         if table.key:
-            require_key(self._scan(table, [batch]), table.key, table.name)
+            require_key(self._scan(table, [folder]), table.key, table.name)
+        if notes:
+            files.write_text(self.spark, f"{folder}/{_NOTES_FILE}", json.dumps(notes))
         files.touch(self.spark, f"{folder}/_{action}.done")
         logger.info("%s: %s from %s", table.name, action, folder)
 
-    def _scan(self, table: Table, batches: list[_Batch]) -> DataFrame:
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = f"{table.schema}, batch int"
-        if not batches:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table.name))
-        return reader.parquet(*(self._folder(table, batch.number) for batch in batches))
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(table.name)).parquet(*folders)
+
+    def _notes(self, table: Table, batches: Sequence[_Batch]) -> dict[str, Any]:
+        path = f"{self._folder(table, batches[-1].number)}/{_NOTES_FILE}" if batches else None
+        return json.loads(files.read_text(self.spark, path)) if path and files.exists(self.spark, path) else {}
 
     def _folder(self, table: Table, number: int | str) -> str:
         return f"{self.path(table.name)}/batch={number}"
 
+    def _period_path(self, table: Table, folder: _PeriodFolder) -> str:
+        return f"{self._folder(table, folder.batch)}/{table.period}={folder.period}"
+
     def _folder_numbers(self, table: Table) -> list[int]:
         return sorted(int(path.rpartition("=")[2]) for path in files.glob(self.spark, self._folder(table, "*")))
 
+    def _live_folders(self, table: Table, batches: list[_Batch], periods: Container[int] | None = None) -> list[str]:
+        """What to scan for the rows of the table's latest batches."""
+        if not table.period:
+            return [self._folder(table, batch.number) for batch in batches]
+        live = (folder for folder in self._period_folders(table, batches) if folder.live)
+        return [self._period_path(table, folder) for folder in live if periods is None or folder.period in periods]
+
+    def _period_folders(self, table: Table, batches: Sequence[_Batch]) -> list[_PeriodFolder]:
+        if not (table.period and batches):
+            return []
+        first_live, found = self._notes(table, batches).get(_REWRITTEN, {}), []
+        for batch in batches:
+            for path in files.glob(self.spark, f"{self._folder(table, batch.number)}/[^_.]*"):
+                if not (named := re.search(rf"/{table.period}=(-?\d+)$", path)):
+                    raise ValueError(f"{path} lies in no {table.period}'s folder. Load this table into a new store.")
+                found.append(_PeriodFolder(batch.number, int(named[1]), batch.number >= first_live.get(named[1], 0)))
+        return found
+
     def _live_batches(self, table: Table) -> list[_Batch]:
         """The finished batches that no later one has replaced or folded in, oldest first."""
         markers = files.glob(self.spark, f"{self._folder(table, '*')}/_*.done")

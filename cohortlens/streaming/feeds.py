@@ -4,15 +4,13 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.frames import scalar
-from cohortlens.operators.placement import as_lookup, materialise
-from cohortlens.sources import files
+from cohortlens.operators.placement import materialise
 from cohortlens.sources.inputs import SCHEMAS, Inputs, table_path
+from cohortlens.sources.ledger import FILE_VERSIONS, listing, rows_of
 from cohortlens.sources.store import Store, Table
 
 MAX_FILES_PER_BATCH = 10_000
 _ROWS_PER_FILE = 1_000_000
-_FILE_VERSION = ("file_path", "file_size", "file_modification_time")
 
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> Inputs:
@@ -43,39 +41,24 @@ def _land(store: Store, name: str, input_dir: str, landing: str, batches: int) -
     input files arrived, only those are read. After a rewrite or a stop, the rows on both sides are compared instead.
     """
     spark = store.spark
-    manifest = Table(f"landed_files/{name}", "file_path string, file_size bigint, file_modification_time timestamp")
-    recorded, landed = store.read(manifest), _listing(spark, landing, manifest)
-    delivered = materialise(_listing(spark, table_path(input_dir, name), manifest))
+    manifest = Table(f"landed_files/{name}", FILE_VERSIONS)
+    recorded, landed = store.read(manifest), listing(spark, landing)
+    delivered = materialise(listing(spark, table_path(input_dir, name)))
     rows = Inputs.from_folder(spark, input_dir)[name]
-    arrived = as_lookup(delivered.subtract(recorded))
+    arrived = materialise(delivered.subtract(recorded))
     if not recorded.subtract(delivered.union(landed)).union(landed.subtract(recorded)).isEmpty():
-        missing = _rows_of(rows, as_lookup(delivered)).exceptAll(spark.read.schema(rows.schema).parquet(landing))
+        missing = rows_of(rows, delivered).exceptAll(spark.read.schema(rows.schema).parquet(landing))
     elif arrived.isEmpty() and store.holds(manifest):
         return landed.count()
     else:
-        missing = _rows_of(rows, arrived)
+        missing = rows_of(rows, arrived)
     rows_per_file = min(max(ceil(missing.count() / batches), 1), _ROWS_PER_FILE)
     missing.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="append")
-    landed = _listing(spark, landing, manifest)
+    landed = listing(spark, landing)
     store.replace(manifest, delivered.union(landed))
     return landed.count()
 
 
-def _listing(spark: SparkSession, path: str, manifest: Table) -> DataFrame:
-    """The data files at a path, as rows of the manifest. None of them is opened."""
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], manifest.schema).limit(0)
-    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return found.select(*(f"_metadata.{name}" for name in _FILE_VERSION))
-
-
-def _rows_of(rows: DataFrame, chosen_files: DataFrame) -> DataFrame:
-    """The rows that lie in the chosen files. Files older than all of those are not opened."""
-    oldest = scalar(chosen_files, "coalesce(min(unix_micros(file_modification_time)), 0)")
-    recent = rows.where(f"_metadata.file_modification_time >= timestamp_micros({oldest})")
-    return recent.select("*", "_metadata.file_path").join(chosen_files, "file_path", "left_semi").select(*rows.columns)
-
-
 def _file_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
     # Files are taken whatever their age; by default those a week older than the newest are skipped.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

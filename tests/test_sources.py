@@ -8,7 +8,7 @@ from cohortlens.operators.constraints import ConstraintError
 from cohortlens.session import SHARED_FOLDER_SETTING, shared_folder
 from cohortlens.sources.inputs import Inputs
 from cohortlens.sources.outlet import publish
-from cohortlens.sources.store import MAX_BATCHES, MAX_BATCHES, Store, Table
+from cohortlens.sources.store import MAX_BATCHES, Store, Table
 from tests.comparing import assert_same_rows
 from tests.records import frame
 
@@ -97,6 +97,28 @@ def test_a_hundred_appends_leave_a_bounded_number_of_folders(spark, store):
     assert contents(store, table) == [(number,) for number in range(100)]
 
 
+def test_rewritten_periods_stay_replaced_or_empty_through_later_folds(spark, store, monkeypatch):
+    monkeypatch.setattr("cohortlens.sources.store.MAX_BATCHES", 4)
+    table = Table("history", SCHEMA, COUNTS.key, period="week", sort_by=("name",))
+    store.append(table, spark.range(9000).selectExpr("int(id % 9) AS week", "string(id) AS name", "id AS n"))
+    history, version = store.folders(table)[0], store.version(table)
+    store.rewrite(table, frame(spark, [(1, "new", 0), (3, "more", 0)], SCHEMA), periods=[1, 2])
+    assert store.superseded(table) == [f"{history}/week=1", f"{history}/week=2"]
+    for name in "abc":
+        store.append(table, frame(spark, [(2, name, 0)], SCHEMA))
+    assert store.folders(table)[0] == history and len(store.folders(table)) < 4
+    assert sorted(row.name for row in store.read_periods(table, {1, 2}).collect()) == ["a", "b", "c", "new"]
+    assert (store.read_periods(table, after=version).count(), store.read(table).count()) == (5, 7005)
+
+
+def test_notes_change_only_with_a_finished_write_and_outlast_later_ones(spark, store):
+    store.replace(COUNTS, frame(spark, [], SCHEMA), first=1, second="é")
+    with pytest.raises(ConstraintError):
+        store.append(COUNTS, frame(spark, [(1, None, 1)], SCHEMA), first=2)
+    store.replace(COUNTS, frame(spark, [], SCHEMA), second=[3])
+    assert store.notes(COUNTS) == {"first": 1, "second": [3]}
+
+
 def test_a_published_location_holds_one_whole_edition_and_keeps_the_old_ones_aside(spark, tmp_path):
     location = str(tmp_path / "rates")
     publish(spark.range(3), location)
