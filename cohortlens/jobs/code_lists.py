@@ -1,8 +1,11 @@
 """Rebuilding the stored code lists."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.constraints import Constraints, find_violations
+from cohortlens.operators.frames import differences, fingerprints
 from cohortlens.operators.placement import materialise
 from cohortlens.plans.terminology import clinical_rules, labelled_code_lists
 from cohortlens.session import side_by_side
@@ -21,6 +24,10 @@ RULE_SNAPSHOT = Table(
     key=("condition_id", "category", "element", "concept_id"),
 )
 CODE_LIST_FINDINGS = Table("code_list_findings", "check_name string, record string, violations bigint")
+# The codes that the lists have gained or dropped since the stored indicators were last brought in line with them.
+CHANGED_CODES = Table("changed_codes", "code_list string, category string, code string")
+
+LIST_NAMES = ("concept", "vendor", "product")
 
 _EXPECTED = Constraints(CODE_LISTS.key, required=["term"], widths={"term": 255})
 
@@ -28,18 +35,24 @@ _EXPECTED = Constraints(CODE_LISTS.key, required=["term"], widths={"term": 255})
 def refresh_code_lists(inputs: Inputs, store: Store) -> None:
     """Replace the three lists together, with the rules behind them and a report for the curators.
 
-    Missing and overlong terms are reported but kept, because the codes still match.
+    Missing and overlong terms are reported but kept, because the codes still match. Lists that were made from the same
+    rules and terminology are left as they are.
     """
+    terminology = {name: inputs[name] for name in ("code_rules", "concept_links", "concept_terms")}
+    basis = cache(partial(fingerprints, **terminology))
+    if all(store.holds(table) and store.notes(table).get("basis") == basis() for table in (RULE_SNAPSHOT, CODE_LISTS)):
+        return
 
     def save_rules() -> None:
-        store.replace(RULE_SNAPSHOT, clinical_rules(inputs["code_rules"]).distinct())
+        store.replace(RULE_SNAPSHOT, clinical_rules(inputs["code_rules"]).distinct(), basis=basis())
 
-    def save_lists() -> None:
-        lists = materialise(labelled_code_lists(inputs["code_rules"], inputs["concept_links"], inputs["concept_terms"]))
+    def save_lists(lists: DataFrame) -> None:
+        if store.holds(CODE_LISTS):
+            store.append(CHANGED_CODES, differences(lists.select(*CODE_LISTS.key), store.read(CODE_LISTS)))
         store.replace(CODE_LIST_FINDINGS, find_violations(lists, _EXPECTED))
-        store.replace(CODE_LISTS, lists)
+        store.replace(CODE_LISTS, lists, basis=basis())
 
-    side_by_side(store.spark, save_rules, save_lists)
+    side_by_side(store.spark, save_rules, lambda: save_lists(materialise(labelled_code_lists(**terminology))))
 
 
 def build_code_lists(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:

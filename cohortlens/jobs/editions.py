@@ -1,16 +1,18 @@
-"""Editions of the rates and ratios at fixed locations, for dashboards and other tools."""
+"""Editions of the rates and ratios at fixed locations and under fixed names, for dashboards and other tools."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import literal, stack
-from cohortlens.jobs.practice_weeks import add_missing_weeks, add_weeks_as_of
+from cohortlens.jobs.practice_weeks import add_reported_weeks, add_weeks_as_of
 from cohortlens.jobs.publication import RATES, RATIOS, STANDARD_POPULATION, replace_rates, replace_ratios
 from cohortlens.operators.frames import extend, summarise, union
 from cohortlens.plans.network import Network
 from cohortlens.session import side_by_side
+from cohortlens.sources.catalog import Database
 from cohortlens.sources.outlet import publish
 from cohortlens.sources.store import Store, Table
 from cohortlens.study import REVISED_POPULATION
@@ -31,12 +33,24 @@ def set_standard_population(store: Store, weights: Mapping[str, float]) -> None:
     store.replace(STANDARD_POPULATION, store.spark.sql(f"SELECT {stack(rows, 'age_band', 'weight')}"))
 
 
-def publish_edition(network: Network, store: Store, publish_dir: str | None = None) -> None:
-    """Renew the store's rates and ratios from its weeks, and put them at `rates` and `ratios` in `publish_dir`.
+def publish_figures(database: Database, last_week: int | None = None) -> None:
+    """Point the database's `rates` and `ratios` at the store's, or at a copy of their weeks up to `last_week`."""
+    for table, key in ((RATES, (*RATIOS.key, "measure")), (RATIOS, RATIOS.key)):
+        rows = None if last_week is None else database.store.read(table).where(f"year_week <= {last_week}")
+        database.publish(replace(table, key=key), rows)
 
-    Both tables pass their key checks before either location changes.
+
+def publish_edition(
+    network: Network, store: Store, publish_dir: str | None = None, publish_database: str | None = None
+) -> None:
+    """Renew the store's rates and ratios from its weeks, and publish them as `rates` and `ratios`.
+
+    Both tables pass their key checks before anything published changes. In `publish_database` each then changes in one
+    step, so it can always be read whole. In `publish_dir`, a folder is missing for an instant.
     """
     side_by_side(store.spark, partial(replace_rates, network, store), partial(replace_ratios, network, store))
+    if publish_database:
+        publish_figures(Database(store, publish_database))
     if publish_dir:
         copies = (partial(publish, store.read(table), f"{publish_dir}/{table.name}") for table in (RATES, RATIOS))
         side_by_side(store.spark, *copies)
@@ -64,22 +78,24 @@ def publish_dashboard_editions(
     store_dir: str | None = None,
     publish_dir: str | None = None,
     first_run_week: int = 202026,
+    publish_database: str | None = None,
 ) -> DataFrame:
     """Publish an edition as of `first_run_week`, then one of all weeks on the revised standard population.
 
-    Both go to the same two locations, by default under the store's `published` folder. Returns the control figures of
-    each as read back from there. A restart skips an edition whose figures are recorded.
+    Both go to the same two locations, by default under the store's `published` folder, and to the same two tables of
+    `publish_database` if one is named. Returns the control figures of each as read back from the locations. A restart
+    skips an edition whose figures are recorded.
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
     publish_dir = publish_dir or store.path("published")
     editions = (
         (partial(add_weeks_as_of, network, store, first_run_week), network.study.standard_population),
-        (partial(add_missing_weeks, network, store, None), REVISED_POPULATION),
+        (partial(add_reported_weeks, network, store), REVISED_POPULATION),
     )
     for edition, (add_weeks, population) in enumerate(editions, 1):
         if store.read(EDITIONS).where(f"edition = {edition}").isEmpty():
             add_weeks(run=edition)
             set_standard_population(store, population)
-            publish_edition(network, store, publish_dir)
+            publish_edition(network, store, publish_dir, publish_database)
             store.merge(EDITIONS, extend(summarise_edition(spark, publish_dir), edition=literal(edition)))
     return store.read(EDITIONS)

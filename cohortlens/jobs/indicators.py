@@ -2,53 +2,86 @@
 
 A load only adds rows: the first source to deliver a key keeps it. Bulk and differential rows are kept in two parts.
 All differential rows carry the latest load week, which is stored once, so the weekly restamp rewrites none of them.
+
+A load costs what is new. A ledger tells it which of the differential's files it has read, and the table has a folder
+per month, so new keys are checked against their own months alone.
 """
 
+from collections.abc import Container, Sequence
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cohortlens.functions.dates import last_day, week_number_of_iso
+from cohortlens.functions.dates import last_day, month_number, month_of, week_number_of_iso
 from cohortlens.functions.expressions import literal, one_of
 from cohortlens.jobs.withheld import without_withheld_facts
-from cohortlens.operators.frames import extend
+from cohortlens.operators.frames import extend, fingerprints, no_rows, scalar, union
 from cohortlens.operators.keys import not_yet_stored
 from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.plans.indicators import DIFFERENTIAL, INDICATOR_KEY, first_source_wins, load_order
 from cohortlens.plans.network import Network
 from cohortlens.session import side_by_side
+from cohortlens.sources import files
+from cohortlens.sources.inputs import FEEDS, SCHEMAS, Inputs
+from cohortlens.sources.ledger import FileLedger
 from cohortlens.sources.store import Store, Table
 
-_SCHEMA = """
+INDICATOR_SCHEMA = """
     practice_id string, patient_id bigint, indicator_date date, category string, age int,
     category_type string, kind string, load_week int, added_in_run int"""
-BULK_INDICATORS = Table("indicators/bulk", _SCHEMA, INDICATOR_KEY)
-DIFFERENTIAL_INDICATORS = Table("indicators/differential", _SCHEMA, INDICATOR_KEY)
+BULK_INDICATORS, DIFFERENTIAL_INDICATORS = (
+    Table(
+        f"indicators/{part}",
+        f"{INDICATOR_SCHEMA}, month int",
+        INDICATOR_KEY,
+        period="month",
+        sort_by=INDICATOR_KEY,
+        bloom_filters=("patient_id",),
+    )
+    for part in ("bulk", "differential")
+)
 DIFFERENTIAL_STAMP = Table("indicators/stamp", "load_week int")
-FINISHED_LOADS = Table("finished_loads", "data_source string, load_week int", merge_on=("data_source",))
+FINISHED_LOADS = Table("finished_loads", "data_source string, load_week int")
 
 IS_DIFFERENTIAL = f"kind = {literal(DIFFERENTIAL)}"
 # Each part of the indicator table, with the rows that belong in it.
 INDICATOR_PARTS = {BULK_INDICATORS: f"NOT {IS_DIFFERENTIAL}", DIFFERENTIAL_INDICATORS: IS_DIFFERENTIAL}
 
+_FACT_TABLES = tuple(feed.table for feed in FEEDS)
 
-def stored_indicators(store: Store) -> DataFrame:
-    """The whole indicator table."""
-    differential = store.read(DIFFERENTIAL_INDICATORS)
-    if store.holds(DIFFERENTIAL_STAMP):
-        stamp = store.read(DIFFERENTIAL_STAMP).first().load_week
-        differential = extend(differential, load_week=f"int({literal(stamp)})")
-    return store.read(BULK_INDICATORS).unionByName(differential)
 
+def has_indicators(store: Store) -> bool:
+    """Whether the store has ever been loaded."""
+    return any(map(store.holds, (*INDICATOR_PARTS, FINISHED_LOADS)))
+
+
+def differential_week(store: Store) -> str:
+    """An expression for the load week of a stored differential row."""
+    stamp = store.notes(DIFFERENTIAL_STAMP)
+    return f"int({literal(stamp['load_week'])})" if stamp else "load_week"
+
+
+def stored_indicators(store: Store, months: Container[int] | None = None) -> DataFrame:
+    """The whole indicator table, or only the indicators dated in some `yyyymm` months."""
+    differential = extend(store.read_periods(DIFFERENTIAL_INDICATORS, months), load_week=differential_week(store))
+    return store.read_periods(BULK_INDICATORS, months).unionByName(differential).drop("month")
 
-def current_indicators(network: Network, store: Store) -> DataFrame | None:
-    """The stored indicators, once every source is loaded for its present week. None if the store was never loaded."""
-    if not any(map(store.holds, (*INDICATOR_PARTS, FINISHED_LOADS))):
-        return None
-    if not all(source.finished for source in _load_states(network.sources, store)):
-        load_indicators(network.tagged_facts(), network.sources, store)
-    return stored_indicators(store)
+
+def indicators_with_keys(store: Store, keys: DataFrame) -> DataFrame:
+    """The stored indicators with any of these keys. Only the keys' own months are opened."""
+    keys = as_lookup(keys.select(*INDICATOR_KEY))
+    months = scalar(keys, f"collect_set({month_of('indicator_date')})")
+    return stored_indicators(store, set(months)).join(keys, list(INDICATOR_KEY), "left_semi")
+
+
+def not_in_store(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows whose indicator key the store lacks. Only the rows' own months are opened."""
+    if not any(map(store.holds, INDICATOR_PARTS)):
+        return rows
+    return not_yet_stored(
+        rows, lambda days: stored_indicators(store, set(map(month_number, days))), INDICATOR_KEY, "indicator_date"
+    )
 
 
 def pending_sources(sources: DataFrame, store: Store) -> list[Row]:
@@ -56,13 +89,15 @@ def pending_sources(sources: DataFrame, store: Store) -> list[Row]:
     return [source for source in _load_states(sources, store) if source.kind == DIFFERENTIAL or not source.finished]
 
 
+def record_loads(store: Store, sources: DataFrame) -> None:
+    """Record the sources as finished for their load weeks."""
+    others = store.read(FINISHED_LOADS).join(sources, "data_source", "left_anti")
+    store.replace(FINISHED_LOADS, union([others, sources]))
+
+
 def unseen_indicators(tagged: DataFrame, sources: DataFrame, store: Store) -> DataFrame:
     """The indicators that the facts yield, and that the store neither holds nor has withdrawn."""
-    offered = first_source_wins(without_withheld_facts(tagged, store), sources)
-    if any(map(store.holds, INDICATOR_PARTS)):
-        offered = not_yet_stored(offered, stored_indicators(store), INDICATOR_KEY, "indicator_date")
-    # Later stages read a few categories and recent dates; this order lets Parquet statistics skip the rest.
-    return materialise(offered.sortWithinPartitions("category", "indicator_date"))
+    return materialise(not_in_store(first_source_wins(without_withheld_facts(tagged, store), sources), store))
 
 
 def append_indicators(store: Store, unseen: DataFrame, run: int | None = None) -> None:
@@ -70,15 +105,16 @@ def append_indicators(store: Store, unseen: DataFrame, run: int | None = None) -
 
     def append(part: Table, rows: DataFrame) -> None:
         if not rows.isEmpty():
-            store.append(part, extend(rows, added_in_run=literal(run)))
+            store.append(part, extend(rows, added_in_run=literal(run), month=month_of("indicator_date")))
 
     side_by_side(store.spark, *(partial(append, part, unseen.where(own)) for part, own in INDICATOR_PARTS.items()))
 
 
 def restamp_differential(store: Store, load_week: int | None) -> None:
     """Give every differential row this load week. Nothing is written if they have it."""
-    if not store.holds(DIFFERENTIAL_STAMP) or store.read(DIFFERENTIAL_STAMP).first().load_week != load_week:
-        store.replace(DIFFERENTIAL_STAMP, store.spark.sql(f"SELECT int({literal(load_week)}) AS load_week"))
+    if store.notes(DIFFERENTIAL_STAMP) != {"load_week": load_week}:
+        stamp = store.spark.sql(f"SELECT int({literal(load_week)}) AS load_week")
+        store.replace(DIFFERENTIAL_STAMP, stamp, load_week=load_week)
 
 
 def load_indicators(
@@ -89,19 +125,50 @@ def load_indicators(
     Args:
         tagged: The facts, from `Network.tagged_facts`.
         sources: The catalogue, from `load_order`. A bulk source is finished once it has been loaded for
-            its load week. The differential is read on every run.
+            its load week. The differential is offered whole on every run; `load_deliveries` spares that.
         store: Where the indicators and the record of finished sources are kept.
         run: A number to keep in `added_in_run` of the rows that this run adds.
         sources_per_step: How many sources to load and record at once. All, by default, which reads the
             facts once; fewer bound what a stop can lose.
     """
     pending = pending_sources(sources, store)
-    if pending and pending[-1].kind == DIFFERENTIAL:
-        restamp_differential(store, pending[-1].load_week)
     for step in batched(pending, sources_per_step or max(len(pending), 1)):
-        chosen = one_of("data_source", [source.data_source for source in step])
-        append_indicators(store, unseen_indicators(tagged.where(chosen), sources, store), run)
-        store.merge(FINISHED_LOADS, sources.where(chosen))
+        _load_step(tagged, sources, step, store, run)
+
+
+def load_deliveries(network: Network, store: Store, run: int | None = None) -> None:
+    """Load the network's unfinished bulk sources, and the differential's rows in the files that no load has read.
+
+    With nothing new, no fact file is opened. Other code lists, another study start or other practices for the
+    differential would make other facts count, so after such a change all its files are read once more.
+    """
+    network.prepare("sources", "coverage", "concept_codes", "drug_codes")
+    pending, ledger = side_by_side(
+        store.spark,
+        partial(pending_sources, network.sources, store),
+        lambda: FileLedger(store, "differential", network.inputs, _FACT_TABLES, _load_basis(network)),
+    )
+    bulk = [source.data_source for source in pending if source.kind != DIFFERENTIAL]
+    parts = {name: [] if (rows := ledger.new_rows(name)) is None else [rows] for name in _FACT_TABLES}
+    for name, rows in parts.items():
+        if bulk and ledger.counts and ledger.tracks(name):
+            rows.append(ledger.inputs[name].where(one_of("data_source", bulk)))
+    feeds = Inputs(store.spark, lambda name: union(parts[name] or [no_rows(store.spark, SCHEMAS[name])]))
+    tagged = network.tagged_facts(feeds=feeds) if pending and any(parts.values()) else None
+    _load_step(tagged, network.sources, pending, store, run)
+    ledger.record()
+
+
+def catch_up_indicators(network: Network, store: Store) -> None:
+    """Bring the indicators of a store that has any up to date, before weeks are built from them.
+
+    A store that is fed by a stream or from separate locations may have no fact files beside its other inputs. Those
+    are not missed, and tables without files not reread, while every source is finished for its present week.
+    """
+    if has_indicators(store):
+        in_files = all(path and files.exists(store.spark, path) for path in map(network.inputs.location, _FACT_TABLES))
+        if in_files or not all(source.finished for source in _load_states(network.sources, store)):
+            load_deliveries(network, store)
 
 
 def load_patient_indicators(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -110,7 +177,7 @@ def load_patient_indicators(spark: SparkSession, input_dir: str, store_dir: str
     One row per patient, day and category, with the age and provenance of the first source to deliver it.
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    load_indicators(network.tagged_facts(), network.sources, store)
+    load_deliveries(network, store)
     return stored_indicators(store).drop("added_in_run")
 
 
@@ -132,10 +199,30 @@ def load_new_deliveries(
         f"kind != {literal(DIFFERENTIAL)} OR extract_date <= {literal(last_day(week))}"
     )
     load_indicators(delivered_then, sources_then, store, run=1)
-    load_indicators(tagged, network.sources, store, run=2)
+    load_deliveries(network, store, run=2)
     return stored_indicators(store)
 
 
+def _load_step(
+    tagged: DataFrame | None, sources: DataFrame, step: Sequence[Row], store: Store, run: int | None
+) -> None:
+    """Add the indicators of some pending sources, if there are facts to read, and record the sources as finished."""
+    chosen = one_of("data_source", [source.data_source for source in step])
+    if step and step[-1].kind == DIFFERENTIAL:
+        restamp_differential(store, step[-1].load_week)
+    if tagged is not None:
+        append_indicators(store, unseen_indicators(tagged.where(chosen), sources, store), run)
+    if not all(source.finished for source in step):
+        record_loads(store, sources.where(chosen))
+
+
+def _load_basis(network: Network) -> str:
+    """A fingerprint of all that decides which of the differential's facts count."""
+    coverage = network.coverage.join(network.sources.where(IS_DIFFERENTIAL), "data_source", "left_semi")
+    lookups = fingerprints(concepts=network.concept_codes, drugs=network.drug_codes, coverage=coverage)
+    return f"{lookups} {network.study.start} {sorted(network.study.vendor_coded_drugs)}"
+
+
 def _load_states(sources: DataFrame, store: Store) -> list[Row]:
     """One row per source, in load order, that says whether it is `finished` for its load week."""
     loads = store.read(FINISHED_LOADS).selectExpr("data_source", "load_week AS loaded_week", "true AS loaded")

@@ -1,34 +1,44 @@
-"""Keeping the stored table of weekly measures per practice."""
+"""Keeping the stored table of weekly measures per practice.
 
-from collections.abc import Iterable
+Beside its measures, a row has the count, sum and sum of squares of its patients' inhaler ratios. These moments add up
+exactly, so when one practice changes, all deviations are renewed without a look at any other practice's patients.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.dates import first_day, iso_number, last_day, week_number_of_iso, week_of
 from cohortlens.functions.expressions import array_of, literal, one_of
-from cohortlens.jobs.indicators import current_indicators
-from cohortlens.jobs.withheld import sharing_patients
-from cohortlens.operators.frames import conform, extend, scalar, summarise
+from cohortlens.jobs.indicators import catch_up_indicators, has_indicators, stored_indicators
+from cohortlens.jobs.patient_state import CarriedState
+from cohortlens.jobs.withheld import sharing_patients, without_withheld_facts
+from cohortlens.operators.frames import conform, extend, scalar, summarise, union
 from cohortlens.operators.peers import join_weekly
 from cohortlens.operators.placement import as_lookup
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
-from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS, INHALER_SUMS
+from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS, INHALER_SUMS, RATIO_MOMENTS, whole_weeks
 from cohortlens.plans.reporting import first_run_to_see, run_dates
+from cohortlens.session import side_by_side
 from cohortlens.sources.store import Store, Table
+from cohortlens.study import INHALERS
 
 WEEK_SCHEMA = "year_week int, iso_year int, iso_week int, week_start date, week_end date"
 
 
-def _weekly_table(name: str, counts: Iterable[str]) -> Table:
+def _weekly_table(name: str, counts: Iterable[str], *further: str) -> Table:
     measures = [*(f"{count} bigint" for count in counts), *(f"{spread} double" for spread in DEVIATION_COLUMNS)]
-    schema = ", ".join([WEEK_SCHEMA, "practice_id string", *measures, "added_in_run int"])
+    schema = ", ".join([WEEK_SCHEMA, "practice_id string", *measures, "added_in_run int", *further])
     return Table(name, schema, key=("year_week", "practice_id"), merge_on=("year_week",))
 
 
-PRACTICE_WEEKS = _weekly_table("practice_weeks", COUNT_COLUMNS)
+PRACTICE_WEEKS = _weekly_table(
+    "practice_weeks", COUNT_COLUMNS, "ratio_patients bigint", "ratio_sum decimal(38)", "ratio_squares decimal(38)"
+)
 INHALER_WEEKS = _weekly_table("inhaler_weeks", INHALER_SUMS)
 RESTATEMENTS = Table(
     "restatements",
@@ -42,6 +52,16 @@ def stored_weeks(store: Store) -> DataFrame:
     return extend(store.read(PRACTICE_WEEKS), week=week_of("week_start"))
 
 
+def stored_measures(store: Store) -> DataFrame:
+    """The practice-week table with only its 44 measures."""
+    return store.read(PRACTICE_WEEKS).drop("added_in_run", *RATIO_MOMENTS)
+
+
+def built_weeks(store: Store) -> list[int]:
+    """The weeks that have been built, in order, also those that have no patient and so no row."""
+    return store.notes(PRACTICE_WEEKS).get("built", [])
+
+
 def pending_weeks(store: Store, weeks: range) -> list[int]:
     """The weeks that have no stored row. One row marks a week as done."""
     done = set(scalar(store.read(PRACTICE_WEEKS), "collect_set(year_week)")) if store.holds(PRACTICE_WEEKS) else set()
@@ -51,7 +71,7 @@ def pending_weeks(store: Store, weeks: range) -> list[int]:
 def add_missing_weeks(
     network: Network,
     store: Store,
-    indicators: DataFrame | None,
+    indicators: DataFrame | None = None,
     weeks: range | None = None,
     run: int | None = None,
     weeks_per_step: int | None = None,
@@ -61,37 +81,63 @@ def add_missing_weeks(
     Args:
         network: The patient tables and the study.
         store: Where the table is kept. Stored weeks are never changed.
-        indicators: Stored indicators or tagged facts; None for those of all the network's facts.
+        indicators: Indicators or tagged facts to build from. By default the store's own indicators and its carried
+            state are used, or if it has no indicators, all the network's facts.
         weeks: The weeks that should be there afterwards; by default all reported weeks.
         run: A number to keep in `added_in_run` of the rows that this run adds.
         weeks_per_step: How many weeks to build and store at once. All, by default, which reads the inputs
             once; fewer bound what a stop can lose.
     """
+
+    def append(chosen: Sequence[int], rows: DataFrame) -> None:
+        built = sorted({*built_weeks(store), *chosen})
+        store.append(PRACTICE_WEEKS, for_storage(rows.where(one_of("week", chosen)), run), built=built)
+
     pending = pending_weeks(store, network.weeks if weeks is None else weeks)
     for chosen in batched(pending, weeks_per_step or max(len(pending), 1)):
-        rows = sharing_patients(network, store).practice_weeks(indicators, range(chosen[0], chosen[-1] + 1))
-        store.append(PRACTICE_WEEKS, for_storage(rows.where(one_of("week", chosen)), run))
+        _build(network, store, indicators, range(chosen[0], chosen[-1] + 1), partial(append, chosen))
     return [iso_number(week) for week in pending]
 
 
-def restate_weeks(network: Network, store: Store, indicators: DataFrame, weeks: range, run: int | None = None) -> None:
-    """Rebuild stored weeks, replace them whole, and log every count that changed.
+def add_reported_weeks(network: Network, store: Store, run: int | None = None) -> None:
+    """Build the reported weeks that the store lacks, once its indicators are up to date."""
+    if pending_weeks(store, network.weeks):
+        catch_up_indicators(network, store)
+        add_missing_weeks(network, store, run=run)
 
-    The log is written first. A retry after a stop finds the same changes again and logs them once.
-    """
+
+def replace_weeks(store: Store, rows: DataFrame, weeks: Sequence[int]) -> None:
+    """Make the rows all that these weeks hold, in one step."""
     if not weeks:
         return
-    after = sharing_patients(network, store).practice_weeks(indicators, weeks)
-    before = store.read(PRACTICE_WEEKS).where(one_of("year_week", map(iso_number, weeks)))
-    store.merge(RESTATEMENTS, changed_counts(before, after))
-    store.merge(PRACTICE_WEEKS, for_storage(after, run))
+    rows, built = rows.sortWithinPartitions(*PRACTICE_WEEKS.key), sorted({*built_weeks(store), *weeks})
+    if scalar(rows, "count(DISTINCT year_week)") == len(weeks):
+        store.merge(PRACTICE_WEEKS, rows, built=built)
+    else:
+        # A merge cannot empty a week that has lost all its patients.
+        others = store.read(PRACTICE_WEEKS).where(f"NOT {one_of('year_week', map(iso_number, weeks))}")
+        store.replace(PRACTICE_WEEKS, union([others, conform(rows, PRACTICE_WEEKS.schema)]), built=built)
+
+
+def restate_weeks(network: Network, store: Store, weeks: range, run: int | None = None) -> None:
+    """Rebuild stored weeks as `add_missing_weeks` builds new ones, replace them whole, and log every changed count.
+
+    The log is written first. A retry after a stop finds the same changes again and logs them once.
+    """
+
+    def replace(rows: DataFrame) -> None:
+        before = store.read(PRACTICE_WEEKS).where(one_of("year_week", map(iso_number, weeks)))
+        store.merge(RESTATEMENTS, changed_counts(before, rows))
+        replace_weeks(store, extend(rows, added_in_run=literal(run)), weeks)
+
+    if weeks:
+        _build(network, store, None, weeks, replace)
 
 
 def with_all_weeks(spark: SparkSession, folder: str, store_dir: str | None) -> tuple[Network, Store]:
     """The network in an input folder, and its store once that holds every reported week."""
     network, store = Network.open(spark, folder), Store(spark, store_dir)
-    if pending_weeks(store, network.weeks):
-        add_missing_weeks(network, store, current_indicators(network, store))
+    add_reported_weeks(network, store)
     return network, store
 
 
@@ -99,8 +145,12 @@ def weeks_for_ratios(network: Network, store: Store) -> DataFrame:
     """The inhaler measures of all reported weeks. For weeks that the store lacks, only those are built and stored."""
     weekly = conform(store.read(PRACTICE_WEEKS), INHALER_WEEKS.schema)
     if pending := pending_weeks(store, network.weeks):
-        weeks = range(pending[0], pending[-1] + 1)
-        rows = sharing_patients(network, store).inhaler_weeks(current_indicators(network, store), weeks)
+        catch_up_indicators(network, store)
+        if has_indicators(store):
+            indicators = stored_indicators(store)
+        else:
+            indicators = without_withheld_facts(network.tagged_facts(INHALERS), store)
+        rows = sharing_patients(network, store).inhaler_weeks(indicators, range(pending[0], pending[-1] + 1))
         store.replace(INHALER_WEEKS, for_storage(rows.where(one_of("week", pending)), None))
         weekly = weekly.union(store.read(INHALER_WEEKS))
     return extend(weekly, week=week_of("week_start"))
@@ -109,18 +159,18 @@ def weeks_for_ratios(network: Network, store: Store) -> DataFrame:
 def add_weeks_as_of(network: Network, store: Store, year_week: int, run: int | None = None) -> None:
     """Store the missing weeks up to `year_week`, from only the facts that had been delivered by its end."""
     week = week_number_of_iso(year_week)
-    delivered = _delivered_by(network.tagged_facts(), last_day(week))
-    add_missing_weeks(network, store, delivered, range(network.weeks.start, min(network.weeks.stop, week + 1)), run)
+    weeks = range(network.weeks.start, min(network.weeks.stop, week + 1))
+    _add_weeks_delivered_by(network, store, last_day(week), weeks, run)
 
 
 def build_practice_weeks(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Backfill the stored table of 44 asthma and population measures per practice and week, and return it.
 
     A restart builds only the weeks that are still missing. If the store has indicators, those are brought up to date
-    and used. Otherwise the weeks come straight from the facts.
+    and used, and a further week reads only what is recent or new. Otherwise the weeks come straight from the facts.
     """
     _, store = with_all_weeks(spark, input_dir, store_dir)
-    return store.read(PRACTICE_WEEKS).drop("added_in_run")
+    return stored_measures(store)
 
 
 def refresh_missing_weeks(
@@ -132,8 +182,8 @@ def refresh_missing_weeks(
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
     add_weeks_as_of(network, store, first_run_week, run=1)
-    add_missing_weeks(network, store, network.tagged_facts(), run=2)
-    return store.read(PRACTICE_WEEKS)
+    add_reported_weeks(network, store, run=2)
+    return store.read(PRACTICE_WEEKS).drop(*RATIO_MOMENTS)
 
 
 def restate_recent_weeks(
@@ -145,10 +195,10 @@ def restate_recent_weeks(
     the facts delivered in the last `outage_days` of the reported period.
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    tagged = network.tagged_facts()
     weeks = network.weeks
-    add_missing_weeks(network, store, _delivered_by(tagged, last_day(weeks.stop - 1) - timedelta(days=outage_days)))
-    restate_weeks(network, store, tagged, weeks[max(len(weeks) - recent_weeks, 0) :])
+    _add_weeks_delivered_by(network, store, last_day(weeks.stop - 1) - timedelta(days=outage_days), weeks)
+    catch_up_indicators(network, store)
+    restate_weeks(network, store, weeks[max(len(weeks) - recent_weeks, 0) :])
     return store.read(RESTATEMENTS)
 
 
@@ -180,10 +230,24 @@ def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _delivered_by(tagged: DataFrame, day: date) -> DataFrame:
-    return tagged.where(f"extract_date <= {literal(day)}")
-
-
 def for_storage(rows: DataFrame, run: int | None) -> DataFrame:
     """Rows in week order, so that a reader of a few weeks can skip the rest of each file."""
     return extend(rows, added_in_run=literal(run)).sortWithinPartitions(*PRACTICE_WEEKS.key)
+
+
+def _build(
+    network: Network, store: Store, indicators: DataFrame | None, weeks: range, keep: Callable[[DataFrame], None]
+) -> None:
+    """Pass the weeks' rows to `keep`. Unless indicators are given, the carried state is used and moved on meanwhile."""
+    if indicators is None:
+        state = CarriedState(network, store, weeks)
+        side_by_side(store.spark, lambda: keep(whole_weeks(state.practice_counts())), state.save)
+    else:
+        keep(whole_weeks(sharing_patients(network, store).practice_counts(indicators, weeks)))
+
+
+def _add_weeks_delivered_by(network: Network, store: Store, day: date, weeks: range, run: int | None = None) -> None:
+    """Indicators do not say when they were delivered, so this reads the facts, less those that the store withholds."""
+    if pending_weeks(store, weeks):
+        delivered = without_withheld_facts(network.tagged_facts().where(f"extract_date <= {literal(day)}"), store)
+        add_missing_weeks(network, store, delivered, weeks, run)

@@ -1,27 +1,38 @@
 """Taking deleted facts and opted-out patients back out of the store, and readmitting those who share again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cohortlens.functions.dates import week_of, year_week
-from cohortlens.functions.expressions import literal, one_of
-from cohortlens.jobs.indicators import FINISHED_LOADS, INDICATOR_PARTS, load_indicators, stored_indicators
-from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks, changed_counts, for_storage, stored_weeks
-from cohortlens.jobs.withheld import DELETED_INDICATORS, OPTED_OUT, without_deleted_facts, without_patients
-from cohortlens.operators.frames import conform, extend, scalar, summarise, union
-from cohortlens.operators.keys import not_yet_stored
+
+from cohortlens.functions.expressions import literal
+from cohortlens.jobs.amendments import Amendment, change_log, log_changes, logged_changes
+from cohortlens.jobs.indicators import (
+    INDICATOR_PARTS,
+    INDICATOR_SCHEMA,
+    indicators_with_keys,
+    load_deliveries,
+    not_in_store,
+    stored_indicators,
+)
+from cohortlens.jobs.patient_state import STATE_TABLES
+from cohortlens.jobs.practice_weeks import add_missing_weeks
+from cohortlens.jobs.withheld import (
+    CODE_COLUMNS,
+    DELETED_FACTS,
+    OPTED_OUT,
+    PATIENT_DAY,
+    without_deleted_facts,
+    without_patients,
+)
+from cohortlens.operators.frames import differences, no_rows, summarise, union
+from cohortlens.operators.keys import only
 from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.plans.indicators import INDICATOR_KEY, first_source_wins
 from cohortlens.plans.network import Network
-from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS
-from cohortlens.sources.inputs import FEEDS, PATIENT, Feed, Inputs
+from cohortlens.session import side_by_side
+from cohortlens.sources.inputs import FEEDS, PATIENT
 from cohortlens.sources.store import Store, Table
 
-RETRACTION_LOG = Table(
-    "retraction_log",
-    "table_name string, year_week int, practice_id string, item string, old_value bigint, new_value bigint",
-    key=("table_name", "year_week", "practice_id", "item"),
-)
+RETRACTION_LOG = change_log("retraction_log")
+REMNANTS = Table("withheld/remnants", "folder string, withheld_rows bigint")
 
 
 def opted_out_patients(opt_outs: DataFrame) -> DataFrame:
@@ -30,67 +41,72 @@ def opted_out_patients(opt_outs: DataFrame) -> DataFrame:
     return latest.where("withholds").select(*PATIENT)
 
 
-def split_deleted(inputs: Inputs, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """The rows of a fact table that a notice deletes, and the others.
+def deletion_notices(fact_deletions: DataFrame) -> DataFrame:
+    """Each deleted entry as a row of `DELETED_FACTS`: its patient, date and exact codes, and its latest deletion.
 
-    A notice names an entry by patient, date and exact codes. A copy extracted after it has been entered again.
+    An entry without a date never counted, so it needs no notice.
     """
-    entry = [*PATIENT, feed.date_column, *feed.code_columns]
-    notices = inputs["fact_deletions"].where(f"fact_table = {literal(feed.table)}")
-    latest = summarise(notices.withColumnRenamed("fact_date", feed.date_column), entry, deleted="max(deleted_date)")
-    named = " AND ".join([*(f"fact.{name} <=> notice.{name}" for name in entry), "extract_date <= deleted"])
-    facts, latest = inputs[feed.table].alias("fact"), as_lookup(latest).alias("notice")
-    return facts.join(latest, F.expr(named), "left_semi"), facts.join(latest, F.expr(named), "left_anti")
-
-
-def unsupported_indicators(network: Network) -> DataFrame:
-    """The keys that deleted facts yield and no other fact does, with the `last_extract_date` of those facts."""
-    halves = zip(*(split_deleted(network.inputs, feed) for feed in FEEDS))
-    deleted, remaining = (
-        network.tagged_facts(feeds=network.inputs.replacing(**{feed.table: rows for feed, rows in zip(FEEDS, half)}))
-        for half in halves
+    dated = fact_deletions.where("fact_date IS NOT NULL").withColumnRenamed("fact_date", "indicator_date")
+    named = union(
+        dated.where(f"fact_table = {literal(feed.table)}").select(*PATIENT_DAY, *feed.code_columns, "deleted_date")
+        for feed in FEEDS
     )
-    doubtful = summarise(deleted, INDICATOR_KEY, last_extract_date="max(extract_date)")
-    return not_yet_stored(doubtful, remaining, INDICATOR_KEY, "indicator_date")
+    return summarise(named, [*PATIENT_DAY, *CODE_COLUMNS], deleted_date="max(deleted_date)")
 
 
-def readmitted_indicators(network: Network, store: Store, leavers: DataFrame) -> DataFrame:
-    """The indicators that the store lacks of the patients who had opted out and are no longer among the `leavers`.
-
-    A load never reopens a finished bulk source, so their history is read here, and only if there is such a patient.
-    """
-    stored = stored_indicators(store)
-    returning = as_lookup(store.read(OPTED_OUT).join(leavers, list(PATIENT), "left_anti"))
-    if returning.isEmpty():
-        return stored.limit(0)
-    loaded = one_of("data_source", scalar(store.read(FINISHED_LOADS), "collect_set(data_source)"))
-    facts = network.tagged_facts().where(loaded).join(returning, list(PATIENT), "left_semi")
-    offered = first_source_wins(without_deleted_facts(facts, store), network.sources)
-    return not_yet_stored(offered, stored, INDICATOR_KEY, "indicator_date")
+def finished_retractions(store: Store) -> int:
+    """The number of the last run of `apply_retractions` that had something to do and finished it."""
+    return store.notes(OPTED_OUT).get("run", 0)
 
 
-def apply_retractions(network: Network, store: Store) -> None:
+def apply_retractions(network: Network, store: Store, run: int | None = None) -> None:
     """Withdraw what the network's deletions and opt-outs rule out, restate the weeks that change, and log the changes.
 
-    A patient who has chosen to share again gets their indicators back. The log is written before the tables that it
-    describes and keeps a count's first old value, so a restart at any point ends with the same tables and log. If no
-    deletion or choice is new, nothing is written.
+    Only the notices and choices that the store has not seen are worked through, and if there are none, nothing is
+    written. An opt-out alone opens no fact table and no other practice's records. A patient who has chosen to share
+    again gets the indicators of their undeleted facts back, from every source.
+
+    The log has the changes under `run`, by default the one after the last finished. The store's `REMNANTS` then lists
+    the superseded folders that housekeeping must remove for the withdrawn rows to be gone.
     """
-    key, stored = list(INDICATOR_KEY), stored_indicators(store)
-    leavers = as_lookup(opted_out_patients(network.inputs["opt_outs"]))
-    unsupported = as_lookup(unsupported_indicators(network))
-    ruled_out = union([stored.join(unsupported, key, "left_semi"), stored.join(leavers, list(PATIENT), "left_semi")])
-    withdrawn = as_lookup(ruled_out.select(*key).distinct())
-    if withdrawn.isEmpty() and _differences(leavers, store.read(OPTED_OUT)).isEmpty():
+    choices, deletions = network.inputs["opt_outs"], deletion_notices(network.inputs["fact_deletions"])
+    leavers, notices = side_by_side(
+        store.spark,
+        lambda: materialise(opted_out_patients(choices)),
+        lambda: materialise(deletions.subtract(store.read(DELETED_FACTS))),
+    )
+    moving = materialise(differences(leavers, store.read(OPTED_OUT)))
+    leaving, returning = (moving.where(side).select(*PATIENT) for side in ("in_left", "NOT in_left"))
+    any_notices, any_leaving, any_returning = (not rows.isEmpty() for rows in (notices, leaving, returning))
+    if not (any_notices or any_leaving or any_returning):
         return
 
-    store.merge(DELETED_INDICATORS, unsupported)
-    restored = materialise(readmitted_indicators(network, store, leavers))
-    _log(store, "indicators", _indicator_changes(stored, withdrawn, restored))
-    _restate(without_patients(network, leavers), store, union([stored.join(withdrawn, key, "left_anti"), restored]))
-    for part, own in INDICATOR_PARTS.items():
-        store.replace(part, union([store.read(part).join(withdrawn, key, "left_anti"), restored.where(own)]))
-    store.replace(OPTED_OUT, leavers)
+    all_notices, registrations = store.read(DELETED_FACTS).union(notices), network.inputs["registrations"]
+    ruled_out = [only(leaving)(stored_indicators(store))] if any_leaving else []
+    if any_notices:
+        ruled_out.append(indicators_with_keys(store, _unsupported_keys(network, notices, all_notices)))
+    amendment = Amendment(
+        network.replacing(registrations=without_patients(registrations, leavers)),
+        store,
+        added=_readmitted(network, store, returning, all_notices) if any_returning else None,
+        withdrawn=union(ruled_out).distinct() if ruled_out else None,
+        spells=only(moving.select(*PATIENT))(registrations),
+    )
+    run = finished_retractions(store) + 1 if run is None else run
+    log_changes(store, RETRACTION_LOG, amendment, run)
+    amendment.apply()
+    store.replace(REMNANTS, _remnants(store, leavers, all_notices))
+    if any_notices:
+        store.append(DELETED_FACTS, notices)
+    store.replace(OPTED_OUT, leavers, run=run)
+
+
+def withheld_remnants(store: Store) -> DataFrame:
+    """Each superseded `folder` that still has rows of opted-out patients or of deleted facts, and how many it has.
+
+    The carried state drops such rows when the next week is built, so ask again after that.
+    """
+    return _remnants(store, store.read(OPTED_OUT), store.read(DELETED_FACTS))
 
 
 def indicator_retractions(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -101,50 +117,32 @@ def indicator_retractions(spark: SparkSession, input_dir: str, store_dir: str |
     has the weekly measures by name. A count that is back at its first value is not listed.
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    load_indicators(network.tagged_facts(), network.sources, store)
-    add_missing_weeks(network, store, stored_indicators(store))
+    load_deliveries(network, store)
+    add_missing_weeks(network, store)
     apply_retractions(network, store)
-    return store.read(RETRACTION_LOG).where("old_value != new_value")
+    return logged_changes(store, RETRACTION_LOG)
 
 
-def _differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows that only one of two tables has. Neither may repeat a row."""
-    return summarise(left.union(right), left.columns, sides="count(*)").where("sides = 1")
+def _unsupported_keys(network: Network, notices: DataFrame, all_notices: DataFrame) -> DataFrame:
+    """The keys, on the patient-days of the new notices, that only deleted facts yield."""
+    facts = materialise(only(notices.select(*PATIENT_DAY))(network.tagged_facts()))
+    return facts.select(*INDICATOR_KEY).subtract(without_deleted_facts(facts, all_notices).select(*INDICATOR_KEY))
 
 
-def _indicator_changes(stored: DataFrame, withdrawn: DataFrame, restored: DataFrame) -> DataFrame:
-    marked = stored.join(extend(withdrawn, goes="true"), list(INDICATOR_KEY), "left")
-    marked = union([marked, extend(restored, comes="true")])
-    counts = summarise(
-        extend(marked, year_week=year_week(week_of("indicator_date")), item="category"),
-        ["year_week", "practice_id", "item"],
-        old_value="count_if(comes IS NULL)",
-        new_value="count_if(goes IS NULL)",
-        touched="bool_or(comes OR goes)",
-    )
-    return counts.where("touched").drop("touched")
+def _readmitted(network: Network, store: Store, returning: DataFrame, notices: DataFrame) -> DataFrame:
+    """A load never reopens a finished source, so the returning patients' history is read here."""
+    facts = without_deleted_facts(only(returning)(network.tagged_facts()), notices)
+    return not_in_store(first_source_wins(facts, network.sources), store)
 
 
-def _restate(network: Network, store: Store, indicators: DataFrame) -> None:
-    """Rebuild the stored weeks, and replace those in which any count or deviation differs."""
-    before = stored_weeks(store)
-    weeks = scalar(before, "collect_set(week)")
-    if not weeks:
-        return
-    rebuilt = network.practice_weeks(indicators, range(min(weeks), max(weeks) + 1))
-    after = materialise(rebuilt.where(one_of("week", weeks)))
-    compared = ["week", "practice_id", *COUNT_COLUMNS, *DEVIATION_COLUMNS]
-    affected = scalar(_differences(before.select(*compared), after.select(*compared)), "collect_set(week)")
-    _log(store, "practice_weeks", changed_counts(before, after).withColumnRenamed("measure", "item"))
-    renewed = conform(for_storage(after.where(one_of("week", affected)), None), PRACTICE_WEEKS.schema)
-    if scalar(renewed, "count(DISTINCT year_week)") < len(affected):
-        # A merge cannot empty a week that has lost all its patients.
-        store.replace(PRACTICE_WEEKS, union([before.where(f"NOT {one_of('week', affected)}"), renewed]))
-    elif affected:
-        store.merge(PRACTICE_WEEKS, renewed)
-
-
-def _log(store: Store, table_name: str, changes: DataFrame) -> None:
-    logged = store.read(RETRACTION_LOG).selectExpr(*RETRACTION_LOG.key, "old_value AS first_value")
-    rows = extend(changes, table_name=literal(table_name)).join(logged, list(RETRACTION_LOG.key), "left")
-    store.merge(RETRACTION_LOG, extend(rows, old_value="coalesce(first_value, old_value)"))
+def _remnants(store: Store, leavers: DataFrame, notices: DataFrame) -> DataFrame:
+    folders = [folder for table in (*INDICATOR_PARTS, *STATE_TABLES) for folder in store.superseded(table)]
+    if not folders:
+        return no_rows(store.spark, REMNANTS.schema)
+    own_folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B'))"
+    rows = store.spark.read.schema(INDICATOR_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+    rows = rows.selectExpr(*INDICATOR_KEY, f"{own_folder} AS folder")
+    leavers, days = as_lookup(leavers), as_lookup(notices.select(*PATIENT_DAY).distinct())
+    of_leavers, others = (rows.join(leavers, list(PATIENT), how) for how in ("left_semi", "left_anti"))
+    deleted = not_in_store(others.join(days, list(PATIENT_DAY), "left_semi"), store)
+    return summarise(union([of_leavers, deleted]), ["folder"], withheld_rows="count(*)")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import literal, one_of
 from cohortlens.jobs.indicators import (
-    FINISHED_LOADS,
     append_indicators,
     pending_sources,
+    record_loads,
     restamp_differential,
     unseen_indicators,
 )
@@ -89,7 +89,7 @@ def load_from_locations(
         counts = {name: f"count({name})" for name in _COUNTS}
         _enter(store, run, summarise(tallies, ["data_source"], load_rank="max(load_rank)", action="'loaded'", **counts))
         append_indicators(store, unseen, run)
-        store.merge(FINISHED_LOADS, chosen)
+        record_loads(store, chosen)
 
 
 def _enter(store: Store, run: int, entries: DataFrame) -> None:

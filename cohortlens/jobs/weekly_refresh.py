@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.dates import week_of, year_week
 from cohortlens.functions.expressions import literal, stack
-from cohortlens.jobs.code_lists import CODE_LISTS, refresh_code_lists
+from cohortlens.jobs.code_lists import CODE_LISTS, LIST_NAMES, refresh_code_lists
 from cohortlens.jobs.editions import publish_edition
-from cohortlens.jobs.indicators import load_indicators, stored_indicators
+from cohortlens.jobs.indicators import load_deliveries, stored_indicators
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks, pending_weeks, restate_weeks
 from cohortlens.jobs.publication import RATES, RATIOS
 from cohortlens.operators.frames import summarise, union
@@ -19,30 +19,33 @@ from cohortlens.study import Study
 
 
 def refresh_store(
-    inputs: Inputs, store: Store, study: Study, restated_weeks: int = 0, publish_dir: str | None = None
+    inputs: Inputs,
+    store: Store,
+    study: Study,
+    restated_weeks: int = 0,
+    publish_dir: str | None = None,
+    publish_database: str | None = None,
 ) -> None:
     """Run every stage in order, each reading what the one before stored.
 
-    Run it again after a stop or a week later: finished bulk sources and stored weeks are skipped.
+    Run it again after a stop or a week later: unchanged rules, loaded files and stored weeks are skipped.
     `restated_weeks` also rebuilds that many of the last stored weeks, to take in late facts.
-    With `publish_dir`, the rates and ratios are also put there for other tools to read.
+    With `publish_dir` or `publish_database`, the rates and ratios are also put there for other tools to read.
     """
     refresh_code_lists(inputs, store)
     network = Network(inputs, study, store.read(CODE_LISTS))
-    load_indicators(network.tagged_facts(), network.sources, store)
-    indicators = stored_indicators(store)
+    load_deliveries(network, store)
     if restated_weeks:
         stop = min(pending_weeks(store, network.weeks), default=network.weeks.stop)
-        restate_weeks(network, store, indicators, range(max(stop - restated_weeks, network.weeks.start), stop))
-    add_missing_weeks(network, store, indicators)
-    publish_edition(network, store, publish_dir)
+        restate_weeks(network, store, range(max(stop - restated_weeks, network.weeks.start), stop))
+    add_missing_weeks(network, store)
+    publish_edition(network, store, publish_dir, publish_database)
 
 
 def summarise_store(store: Store) -> DataFrame:
     """One row of control figures per stored table, to compare runs by."""
-    lists = ("concept", "vendor", "product")
-    list_sizes = summarise(store.read(CODE_LISTS), [], **{name: f"count_if(code_list = '{name}')" for name in lists})
-    parts = [list_sizes.selectExpr(stack([(f"'{name}_list'", name) for name in lists], "table_name", "row_count"))]
+    sizes = summarise(store.read(CODE_LISTS), [], **{name: f"count_if(code_list = '{name}')" for name in LIST_NAMES})
+    parts = [sizes.selectExpr(stack([(f"'{name}_list'", name) for name in LIST_NAMES], "table_name", "row_count"))]
     for name, rows, day, control in (
         ("indicators", stored_indicators(store), "indicator_date", "age"),
         ("practice_weeks", store.read(PRACTICE_WEEKS), "week_start", "asthma_prevalence"),
@@ -70,12 +73,14 @@ def run_weekly_refresh(
     study_start: date = Study.start,
     restated_weeks: int = 0,
     publish_dir: str | None = None,
+    publish_database: str | None = None,
 ) -> DataFrame:
     """Take raw records through code lists, indicators and weekly measures to published rates and ratios.
 
     Returns a summary of the store. The run can be repeated or restarted at any point. With `publish_dir`, a plain
-    Parquet read of `rates` or `ratios` in that folder gives the current rows.
+    Parquet read of `rates` or `ratios` in that folder gives the current rows. With `publish_database`, so does a read
+    of those tables by name, and at no moment anything but one whole edition.
     """
-    store = Store(spark, store_dir)
-    refresh_store(Inputs.from_folder(spark, input_dir), store, Study(start=study_start), restated_weeks, publish_dir)
+    inputs, store = Inputs.from_folder(spark, input_dir), Store(spark, store_dir)
+    refresh_store(inputs, store, Study(start=study_start), restated_weeks, publish_dir, publish_database)
     return summarise_store(store)

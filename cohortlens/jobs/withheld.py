@@ -4,41 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.placement import as_lookup
-from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
-from cohortlens.sources.inputs import PATIENT
+from cohortlens.sources.inputs import FEEDS, PATIENT
 from cohortlens.sources.store import Store, Table
 
+PATIENT_DAY = (*PATIENT, "indicator_date")
+CODE_COLUMNS = tuple(name for feed in FEEDS for name in feed.code_columns)
+
 OPTED_OUT = Table("withheld/patients", "practice_id string, patient_id bigint", PATIENT)
-DELETED_INDICATORS = Table(
-    "withheld/indicators",
-    "practice_id string, patient_id bigint, indicator_date date, category string, last_extract_date date",
-    INDICATOR_KEY,
+# Deletions are kept by their codes and not by category, so that they also hold under later code lists.
+DELETED_FACTS = Table(
+    "withheld/facts",
+    """practice_id string, patient_id bigint, indicator_date date, concept_id bigint, vendor_code string,
+    product_code string, deleted_date date""",
 )
 
 
 def without_withheld_facts(tagged: DataFrame, store: Store) -> DataFrame:
-    """The tagged facts that may be loaded."""
-    if store.holds(OPTED_OUT):
-        tagged = tagged.join(as_lookup(store.read(OPTED_OUT)), list(PATIENT), "left_anti")
-    return without_deleted_facts(tagged, store)
+    """The tagged facts that may be loaded or counted."""
+    tagged = without_leavers(tagged, store)
+    return without_deleted_facts(tagged, store.read(DELETED_FACTS)) if store.holds(DELETED_FACTS) else tagged
+
+
+def without_deleted_facts(tagged: DataFrame, notices: DataFrame) -> DataFrame:
+    """The tagged facts that no row of `DELETED_FACTS` names. A copy extracted after its deletion was entered again."""
+    same = [
+        *(f"fact.{name} = notice.{name}" for name in PATIENT_DAY),
+        *(f"{f'fact.{name}' if name in tagged.columns else 'NULL'} <=> notice.{name}" for name in CODE_COLUMNS),
+        "extract_date <= deleted_date",
+    ]
+    return tagged.alias("fact").join(as_lookup(notices).alias("notice"), F.expr(" AND ".join(same)), "left_anti")
 
 
-def without_deleted_facts(tagged: DataFrame, store: Store) -> DataFrame:
-    """The tagged facts that bring back no deleted indicator. One extracted after the deleted ones was entered again."""
-    if store.holds(DELETED_INDICATORS):
-        same = [*(f"fact.{name} = gone.{name}" for name in INDICATOR_KEY), "extract_date <= last_extract_date"]
-        deleted = as_lookup(store.read(DELETED_INDICATORS)).alias("gone")
-        tagged = tagged.alias("fact").join(deleted, F.expr(" AND ".join(same)), "left_anti")
-    return tagged
+def without_leavers(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows of the patients whose opt-out the store has not applied."""
+    return without_patients(rows, store.read(OPTED_OUT)) if store.holds(OPTED_OUT) else rows
 
 
-def without_patients(network: Network, patients: DataFrame) -> Network:
-    """The network with these patients unregistered, which takes them out of every count."""
-    registrations = network.inputs["registrations"].join(as_lookup(patients), list(PATIENT), "left_anti")
-    return network.reading(network.inputs.replacing(registrations=registrations))
+def without_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows of all other patients."""
+    return rows.join(as_lookup(patients), list(PATIENT), "left_anti")
 
 
 def sharing_patients(network: Network, store: Store) -> Network:
-    """The network without the patients whose opt-out the store has applied."""
-    return without_patients(network, store.read(OPTED_OUT)) if store.holds(OPTED_OUT) else network
+    """The network with the patients who have opted out unregistered, which takes them out of every count."""
+    if not store.holds(OPTED_OUT):
+        return network
+    return network.replacing(registrations=without_leavers(network.inputs["registrations"], store))

@@ -72,5 +72,6 @@ def tag_prescriptions(prescriptions: DataFrame, codes: DataFrame, coverage: Data
     listed = codes.where(f"code_list = 'product' OR {one_of('category', study.vendor_coded_drugs)}")
     matched = look_up(coded, listed.selectExpr("code_list AS route", "code", "category"), ["route", "code"])
     counted = matched.where(f"category != {literal(PREDNISOLONE)} OR {label('issue_type')} != {literal(REPEAT_ISSUE)}")
-    tagged = counted.selectExpr(*_CARRIED, "issue_date AS indicator_date", "route", "code", "category")
+    kept = (*_CARRIED, *PRESCRIPTIONS.code_columns, "route", "code", "category")
+    tagged = counted.selectExpr(*kept, "issue_date AS indicator_date")
     return look_up(tagged, coverage, _DELIVERER)

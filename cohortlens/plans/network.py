@@ -1,7 +1,6 @@
 """A network's input tables, wired to the study's stages."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import timedelta
 from enum import Enum, auto
 from functools import cached_property, partial
 from operator import getitem
@@ -9,17 +8,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.functions.dates import first_day, last_day
 from cohortlens.functions.expressions import literal, one_of
 from cohortlens.operators.frames import union
 from cohortlens.operators.placement import as_lookup
 from cohortlens.plans import facts, rates, terminology, timeline
 from cohortlens.plans.exacerbations import EXACERBATION_CATEGORIES
 from cohortlens.plans.indicators import load_order, patient_days
-from cohortlens.plans.practice_weeks import PATIENT_COUNTS, largest_practice, patient_counts, practice_weeks
+from cohortlens.plans.practice_weeks import (
+    PATIENT_COUNTS,
+    RATIO_MOMENTS,
+    largest_practice,
+    patient_counts,
+    practice_counts,
+    whole_weeks,
+)
+from cohortlens.plans.reach import days_in_reach
 from cohortlens.plans.reporting import reported_weeks
 from cohortlens.session import side_by_side
-from cohortlens.sources.inputs import Inputs
+from cohortlens.sources.inputs import SCHEMAS, Inputs
 from cohortlens.study import CARE, CATEGORIES, CLINICAL_CATEGORIES, DRUG_CATEGORIES, INHALERS, Measure, Study
 
 
@@ -51,6 +57,16 @@ _COUNTED_COLUMNS = {
     Topic.VACCINATION: {"vaccinated"},
 }
 
+# Each lookup of `Network`, with the tables that it is computed from.
+_LOOKUP_TABLES = {
+    "weeks": {"practice_usage", "data_sources"},
+    "sources": {"practice_usage", "data_sources"},
+    "coverage": {"practice_usage", "data_sources"},
+    "concept_codes": {"code_rules", "concept_links"},
+    "drug_codes": {"code_rules", "concept_links"},
+    "max_patients": {"registrations"},
+}
+
 
 class _Tagging(NamedTuple):
     """How one fact table gets its categories: through which lookup of `Network`, and by which function."""
@@ -83,16 +99,29 @@ class Network:
         self.inputs = inputs
         self.spark = inputs.spark
         self.study = study or Study()
-        self._code_lists = code_lists
+        self.code_lists = code_lists
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str, study: Study | None = None) -> "Network":
         """The network whose tables are the Parquet files in a folder."""
         return cls(Inputs.from_folder(spark, input_dir), study)
 
-    def reading(self, inputs: Inputs) -> "Network":
-        """The same study and code lists over other tables."""
-        return Network(inputs, self.study, self._code_lists)
+    def reading(self, inputs: Inputs, changed: Collection[str] = tuple(SCHEMAS)) -> "Network":
+        """The same study and code lists over other tables. Lookups that no `changed` table enters are kept."""
+        network = Network(inputs, self.study, self.code_lists)
+        kept = (name for name, tables in _LOOKUP_TABLES.items() if name in vars(self) and tables.isdisjoint(changed))
+        vars(network).update({name: vars(self)[name] for name in kept})
+        return network
+
+    def replacing(self, **tables: DataFrame) -> "Network":
+        """The same network, but for the named input tables."""
+        return self.reading(self.inputs.replacing(**tables), tables)
+
+    def listing(self, code_lists: DataFrame) -> "Network":
+        """The same network under these code lists."""
+        network = self.reading(self.inputs, ["code_rules"])
+        network.code_lists = code_lists
+        return network
 
     @cached_property
     def weeks(self) -> range:
@@ -112,18 +141,18 @@ class Network:
     @cached_property
     def concept_codes(self) -> DataFrame:
         """The clinical code list, ready to join."""
-        if self._code_lists is None:
+        if self.code_lists is None:
             return as_lookup(terminology.concept_codes(self.inputs["code_rules"], self.inputs["concept_links"]))
-        stored = self._code_lists.where("code_list = 'concept'")
+        stored = self.code_lists.where("code_list = 'concept'")
         return as_lookup(stored.selectExpr("category", "bigint(code) AS concept_id"))
 
     @cached_property
     def drug_codes(self) -> DataFrame:
         """The vendor and product code lists, ready to join."""
-        if self._code_lists is None:
+        if self.code_lists is None:
             lists = terminology.drug_codes(self.inputs["code_rules"], self.inputs["concept_links"])
         else:
-            lists = self._code_lists.where("code_list != 'concept'")
+            lists = self.code_lists.where("code_list != 'concept'")
         return as_lookup(lists.selectExpr("code_list", "category", "code"))
 
     @cached_property
@@ -192,17 +221,21 @@ class Network:
         indicators = self.tagged_facts(categories) if categories else None
         return self.patient_spans(*topics, weeks=self.weeks[-1:], indicators=indicators)
 
-    def practice_weeks(self, indicators: DataFrame | None = None, weeks: range | None = None) -> DataFrame:
-        """All measures per week and practice. The arguments are as for `patient_spans`."""
+    def practice_counts(self, indicators: DataFrame | None = None, weeks: range | None = None) -> DataFrame:
+        """Each practice's own counts and moments per week. The arguments are as for `patient_spans`."""
         plan_spans = partial(self.patient_spans, *MEASURED_TOPICS, weeks=weeks, indicators=indicators)
         spans, max_patients = side_by_side(self.spark, plan_spans, lambda: self.max_patients)
-        return practice_weeks(spans, max_patients)
+        return practice_counts(spans, max_patients)
+
+    def practice_weeks(self, indicators: DataFrame | None = None, weeks: range | None = None) -> DataFrame:
+        """All measures per week and practice. The arguments are as for `patient_spans`."""
+        return whole_weeks(self.practice_counts(indicators, weeks)).drop(*RATIO_MOMENTS)
 
     def inhaler_weeks(self, indicators: DataFrame | None = None, weeks: range | None = None) -> DataFrame:
         """The rows of `practice_weeks` with only the inhaler measures, which need no smoking or vaccination records."""
         plan_spans = partial(self.patient_spans, Topic.INHALERS, weeks=weeks, indicators=indicators)
         spans, max_patients = side_by_side(self.spark, plan_spans, lambda: self.max_patients)
-        return practice_weeks(spans, max_patients, names=())
+        return whole_weeks(practice_counts(spans, max_patients, names=())).drop(*RATIO_MOMENTS)
 
     def weekly_counts(self, names: Sequence[str]) -> DataFrame:
         """Some counts of patients per `week` and practice, from only the topics that they depend on."""
@@ -218,9 +251,7 @@ class Network:
 
     def _in_reach(self, indicators: DataFrame, categories: Sequence[str], weeks: range) -> DataFrame:
         """The indicators that can affect the weeks, so that a weekly run skips most of the history."""
-        link = timedelta(days=self.study.hospital_link_days)
-        lookback = max(self.study.exacerbation_lookback_weeks, self.study.inhaler_lookback_weeks)
-        earliest, latest = first_day(weeks.start - lookback) - link, last_day(weeks.stop - 1) + link
+        earliest, latest = days_in_reach(weeks, self.study)
         timeless = one_of("category", [name for name in categories if name in CARE])
         return indicators.where(
             f"{one_of('category', categories)} AND indicator_date <= {literal(latest)} "

@@ -112,11 +112,20 @@ def with_ratio_deviations(compared: DataFrame) -> DataFrame:
     )
 
 
-def practice_weeks(spans: DataFrame, max_patients: int, names: Sequence[str] = tuple(PATIENT_COUNTS)) -> DataFrame:
-    """The inhaler measures and the named counts per `week` and practice, from patient spans with their topics."""
+def practice_counts(spans: DataFrame, max_patients: int, names: Sequence[str] = tuple(PATIENT_COUNTS)) -> DataFrame:
+    """The named counts, `INHALER_SUMS` and `RATIO_MOMENTS` per `week` and practice, from spans with their topics.
+
+    A row depends on its own practice's patients alone, so rows that were built at different times can be put together.
+    """
     amounts, counts = _counters(["total_denominator", *names], max_patients)
     totals = materialise(running_totals(spans, ["practice_id"], {**amounts, **INHALER_SUMS, **RATIO_MOMENTS}))
     weekly = each_week(extend(totals, **counts).where("total_denominator > 0"))
-    return with_ratio_deviations(with_week_totals(weekly, RATIO_MOMENTS)).selectExpr(
-        "week", *week_columns(), "practice_id", *names, *INHALER_SUMS, *DEVIATION_COLUMNS
-    )
+    moments = (f"coalesce({name}, 0) AS {name}" for name in RATIO_MOMENTS)
+    return weekly.selectExpr("week", "practice_id", *names, *INHALER_SUMS, *moments)
+
+
+def whole_weeks(counts: DataFrame) -> DataFrame:
+    """Add the week's dates and both deviations to the `practice_counts` of all practices in some weeks."""
+    own = [name for name in counts.columns if name not in ("week", *RATIO_MOMENTS)]
+    compared = with_ratio_deviations(with_week_totals(counts, RATIO_MOMENTS))
+    return compared.selectExpr("week", *week_columns(), *own, *DEVIATION_COLUMNS, *RATIO_MOMENTS)

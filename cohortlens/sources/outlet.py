@@ -11,7 +11,7 @@ def publish(rows: DataFrame, location: str) -> None:
 
     They are written under `<location>.editions` and renamed into place, and the edition before is archived there.
     Where renames are atomic, as on HDFS, a reader sees one whole edition, or for an instant none. A stop in that
-    instant is mended by publishing again.
+    instant is mended by publishing again. Readers who cannot bear that gap use the tables of a `catalog.Database`.
     """
     spark, editions = rows.sparkSession, f"{location}.editions"
     staged = f"{editions}/{unique_name('staged')}"

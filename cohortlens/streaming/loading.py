@@ -3,49 +3,112 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions.expressions import one_of
+from cohortlens.functions.expressions import literal
+from cohortlens.jobs.code_lists import CODE_LISTS
 from cohortlens.jobs.indicators import (
-    FINISHED_LOADS,
     IS_DIFFERENTIAL,
     append_indicators,
+    load_deliveries,
     load_indicators,
+    record_loads,
     restamp_differential,
     stored_indicators,
     unseen_indicators,
 )
-from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks
-from cohortlens.operators.frames import scalar
+from cohortlens.jobs.practice_weeks import add_missing_weeks, stored_measures
+from cohortlens.jobs.withheld import without_leavers
+from cohortlens.operators.frames import conform, extend, fingerprints, no_rows, union
+from cohortlens.plans.facts import plausible
 from cohortlens.plans.indicators import latest_load_week
 from cohortlens.plans.network import Network
 from cohortlens.plans.reporting import complete_weeks, full_weeks
-from cohortlens.sources.inputs import Inputs
+from cohortlens.sources.inputs import FEEDS, SCHEMAS, Inputs
 from cohortlens.sources.store import Store, Table
 from cohortlens.streaming.feeds import replay
 from cohortlens.streaming.running import finish, start_batches
 
 FULL_WEEKS_SEEN = Table("full_weeks_seen", "week int")
+STREAMED_USAGE = Table("streamed_usage", SCHEMAS["practice_usage"])
+# Rows of both fact tables whose practice or source is not listed yet.
+PARKED_FACTS = Table(
+    "parked_facts", f"table_name string, event_date date, concept_id bigint, {SCHEMAS['prescriptions']}"
+)
+
+_PRACTICE_TABLES = ("practice_usage", "data_sources")
+_RULE_TABLES = ("code_rules", "concept_links")
 
 
-def start_differential_load(network: Network, feeds: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
+def start_differential_load(
+    network: Network, feeds: Inputs, store: Store, every: str | None = None, usage: DataFrame | None = None
+) -> StreamingQuery:
     """Add the differential's unseen indicators to the store.
 
-    Code lists, practice lists and the latest week are those at the start; restart the query to renew them.
+    Each batch goes by the code lists, the practice lists and the latest week as they then stand. A fact whose practice
+    or source is not listed yet is parked, and is loaded by the first batch or start that finds it listed. Further
+    `usage` rows may arrive as a stream, so that they release parked facts without waiting for another fact.
     """
-    tagged = network.tagged_facts(feeds=feeds)
-    differential = network.sources.where(IS_DIFFERENTIAL)
-    delivered = tagged.where(one_of("data_source", scalar(differential, "collect_set(data_source)")))
-    restamp_differential(store, latest_load_week(network.weeks))
-
-    def load(facts: DataFrame) -> None:
-        append_indicators(store, unseen_indicators(facts, differential, store))
-
-    return start_batches(delivered, load, store, "differential_load", every)
+    streams = {feed.table: plausible(feeds[feed.table], feed, network.study) for feed in FEEDS}
+    if usage is not None:
+        streams["practice_usage"] = usage
+    load = _DifferentialLoad(network, store)
+    load.take(None)
+    arrivals = union(extend(rows, table_name=literal(name)) for name, rows in streams.items())
+    return start_batches(arrivals, load.take, store, "differential_load", every)
 
 
 def catch_up_differential(network: Network, feeds: Inputs, store: Store) -> None:
-    """Stream in what has arrived and record the differential as loaded, so that building weeks need not reread it."""
+    """Stream in what has arrived and record the differential as loaded for its present week."""
     finish(start_differential_load(network, feeds, store))
-    store.merge(FINISHED_LOADS, network.sources.where(IS_DIFFERENTIAL))
+    record_loads(store, network.sources.where(IS_DIFFERENTIAL))
+
+
+class _DifferentialLoad:
+    """Takes in one batch after another. A lookup is computed again only when a table behind it has changed."""
+
+    def __init__(self, network: Network, store: Store):
+        self._network, self._inputs, self._store = network, network.inputs, store
+        self._tables_seen: dict[str, str] = {}
+        self._lists_seen = store.version(CODE_LISTS)
+
+    def take(self, batch: DataFrame | None) -> None:
+        """Load a batch, if there is one, and the parked facts, if the listed practices have changed. Safe to repeat."""
+        store = self._store
+        if batch is not None and "iso_week" in batch.columns:
+            if not (usage := batch.where("table_name = 'practice_usage'")).isEmpty():
+                store.append(STREAMED_USAGE, usage)
+        network = self._renewed()
+        restamp_differential(store, latest_load_week(network.weeks))
+        listed = fingerprints(coverage=network.coverage)
+        retrying = store.holds(PARKED_FACTS) and store.notes(PARKED_FACTS) != listed
+        if batch is None and not retrying:
+            return
+        facts = no_rows(store.spark, PARKED_FACTS.schema) if batch is None else batch
+        facts = conform(facts.where("table_name != 'practice_usage'"), PARKED_FACTS.schema)
+        if retrying:
+            facts = facts.union(store.read(PARKED_FACTS))
+        tagged = network.tagged_facts(
+            feeds=Inputs(store.spark, lambda name: conform(facts.where(f"table_name = '{name}'"), SCHEMAS[name]))
+        )
+        append_indicators(store, unseen_indicators(tagged, network.sources.where(IS_DIFFERENTIAL), store))
+        not_bulk = facts.join(network.sources.where(f"NOT {IS_DIFFERENTIAL}"), "data_source", "left_anti")
+        waiting = without_leavers(not_bulk.join(network.coverage, ["data_source", "practice_id"], "left_anti"), store)
+        if retrying:
+            store.replace(PARKED_FACTS, waiting.distinct(), **listed)
+        elif not waiting.isEmpty():
+            store.append(PARKED_FACTS, waiting, **listed)
+
+    def _renewed(self) -> Network:
+        inputs, store = self._inputs.reopened(), self._store
+        if store.holds(STREAMED_USAGE):
+            inputs = inputs.replacing(practice_usage=union([inputs["practice_usage"], store.read(STREAMED_USAGE)]))
+        stored_lists = self._network.code_lists is not None
+        watched = _PRACTICE_TABLES if stored_lists else (*_PRACTICE_TABLES, *_RULE_TABLES)
+        found = fingerprints(**{name: inputs[name] for name in watched})
+        network = self._network.reading(inputs, [name for name in found if found[name] != self._tables_seen.get(name)])
+        if stored_lists and (version := store.version(CODE_LISTS)) != self._lists_seen:
+            network, self._lists_seen = network.listing(store.read(CODE_LISTS)), version
+        self._network, self._tables_seen = network, found
+        return network
 
 
 def start_week_refresh(network: Network, feeds: Inputs, store: Store, every: str | None = None) -> StreamingQuery:
@@ -59,7 +122,7 @@ def start_week_refresh(network: Network, feeds: Inputs, store: Store, every: str
         store.replace(FULL_WEEKS_SEEN, full_weeks(usage).union(store.read(FULL_WEEKS_SEEN)).distinct())
         current = network.reading(network.inputs.reopened())
         weeks = complete_weeks(store.read(FULL_WEEKS_SEEN), current.inputs["data_sources"], current.study)
-        add_missing_weeks(current, store, stored_indicators(store), weeks)
+        add_missing_weeks(current, store, weeks=weeks)
 
     return start_batches(feeds["practice_usage"], refresh, store, "week_refresh", every)
 
@@ -79,6 +142,6 @@ def stream_differential_indicators(spark: SparkSession, input_dir: str, store_di
 def stream_week_refresh(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the indicators, build weeks as streamed usage completes them, and return the practice-week table."""
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    load_indicators(network.tagged_facts(), network.sources, store)
+    load_deliveries(network, store)
     finish(start_week_refresh(network, replay(input_dir, store), store))
-    return store.read(PRACTICE_WEEKS).drop("added_in_run")
+    return stored_measures(store)

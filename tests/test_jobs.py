@@ -22,6 +22,7 @@ from cohortlens.jobs.practice_weeks import (
     add_missing_weeks,
     build_practice_weeks,
     restate_recent_weeks,
+    stored_measures,
 )
 from cohortlens.jobs.publication import RATES, RATIOS, add_published_measures, merge_measures, publish_ratios
 from cohortlens.jobs.weekly_refresh import run_weekly_refresh
@@ -120,7 +121,7 @@ def test_a_stopped_backfill_resumes_and_a_rerun_writes_nothing(network, store, a
     written = sorted(Path(store.folder).rglob("*"))
     assert add_missing_weeks(network, store, tagged) == []
     assert sorted(Path(store.folder).rglob("*")) == written
-    assert_same_rows(store.read(PRACTICE_WEEKS).drop("added_in_run"), defined_rows("build_practice_weeks", awkward_dir))
+    assert_same_rows(stored_measures(store), defined_rows("build_practice_weeks", awkward_dir))
 
 
 def test_restating_survives_a_stop_and_spares_earlier_weeks(spark, store, awkward_dir):
@@ -135,7 +136,7 @@ def test_restating_survives_a_stop_and_spares_earlier_weeks(spark, store, awkwar
     )
     first_restated = sorted(defined_rows("reporting_weeks", awkward_dir)["year_week"].to_pylist())[-8]
     expected = old.where(f"year_week < {first_restated}").union(new.where(f"year_week >= {first_restated}"))
-    assert_same_rows(store.read(PRACTICE_WEEKS).drop("added_in_run"), expected)
+    assert_same_rows(stored_measures(store), expected)
 
 
 def test_a_stopped_refresh_restarts_and_further_measures_leave_the_others_alone(spark, store, awkward_dir):

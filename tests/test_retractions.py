@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from cohortlens.jobs.amendments import logged_changes
 from cohortlens.jobs.indicators import BULK_INDICATORS, load_patient_indicators, stored_indicators
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, build_practice_weeks
 from cohortlens.jobs.retractions import RETRACTION_LOG, apply_retractions, indicator_retractions
@@ -85,7 +86,7 @@ def test_a_run_stopped_between_the_indicator_parts_ends_with_the_same_log(spark,
     written = sorted(Path(store.folder).rglob("*"))
     apply_retractions(Network.open(spark, awkward_dir), store)
     assert sorted(Path(store.folder).rglob("*")) == written
-    assert_same_rows(store.read(RETRACTION_LOG), defined_rows("indicator_retractions", awkward_dir))
+    assert_same_rows(logged_changes(store, RETRACTION_LOG), defined_rows("indicator_retractions", awkward_dir))
     remaining = spark.createDataFrame(defined_rows("counts_after_retractions", awkward_dir))
     assert stored_indicators(store).count() == sum(row.value for row in remaining.collect() if row[0] == "indicators")
     attacks = remaining.where("item = 'asthma_attack'").selectExpr("year_week", "practice_id", "value AS asthma_attack")

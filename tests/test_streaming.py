@@ -8,8 +8,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cohortlens.jobs.indicators import DIFFERENTIAL_INDICATORS, load_indicators
-from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS
+from cohortlens.jobs.indicators import DIFFERENTIAL_INDICATORS, load_indicators, stored_indicators
+from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, stored_measures
 from cohortlens.jobs.publication import publish_rates
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
@@ -20,6 +20,7 @@ from cohortlens.streaming.feeds import watch
 from cohortlens.streaming.running import finish
 from cohortlens.study import ADMISSION, ATTACK, CASUALTY, PREDNISOLONE, REVIEW
 from tests.comparing import assert_same_rows, defined_rows
+from tests.reading import add_file
 from tests.records import (
     arrow_table,
     awkward_rows,
@@ -88,6 +89,39 @@ def test_the_differential_stream_adds_each_key_once_across_a_restart(spark, stor
     assert streamed.where("kind = 'Differential'").join(delivered, [*INDICATOR_KEY, "age"], "left_anti").isEmpty()
 
 
+def test_a_running_stream_renews_its_lookups_and_loads_parked_facts_once_they_are_listed(spark, store, inbox, tmp_path):
+    def attack(patient, practice, source="daily"):
+        return event(patient, "2019-01-08", ATTACK, source=source, practice=practice)
+
+    def stored():
+        return sorted(stored_indicators(store).select("patient_id", "load_week").collect())
+
+    def arrive(name, rows):
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), tmp_path / "arriving")
+        (tmp_path / "arriving").rename(inbox / name / "later.parquet")
+        query.processAllAvailable()
+
+    folder = write_tables(tmp_path / "input", plain_network(last_week=1))
+    facts = [attack(1, "A"), attack(2, "B"), attack(3, "C"), attack(4, "D", "hourly"), attack(9, "B", "bulk_a")]
+    network, feeds = Network.open(spark, folder), deliver(spark, inbox, clinical_events=facts)
+    query = loading.start_differential_load(network, feeds, store, "100 milliseconds", usage=feeds["practice_usage"])
+    try:
+        query.processAllAvailable()
+        assert stored() == [(1, 201901)] and store.read(loading.PARKED_FACTS).count() == 3
+        arrive("practice_usage", [("daily", "B", 2019, 2, False)])
+        assert stored() == [(1, 201902), (2, 201902)]
+        add_file(folder, "practice_usage", [("daily", "C", 2019, 3, False)])
+        add_file(folder, "code_rules", [(1, ATTACK, "self", 77, None, None)])
+        arrive("clinical_events", [(*attack(5, "A")[:5], 77, day("2019-12-31"))])
+        assert stored() == [(patient, 201903) for patient in (1, 2, 3, 5)]
+    finally:
+        query.stop()
+    add_file(folder, "data_sources", [("hourly", "Differential", None, None)])
+    add_file(folder, "practice_usage", [("hourly", "D", 2019, 1, False)])
+    finish(loading.start_differential_load(network, feeds, store, usage=feeds["practice_usage"]))
+    assert len(stored()) == 5 and store.read(loading.PARKED_FACTS).isEmpty()
+
+
 def test_weeks_are_built_as_their_usage_arrives(spark, store, awkward_dir, inbox):
     network = Network.open(spark, awkward_dir)
     load_indicators(network.tagged_facts(), network.sources, store)
@@ -102,7 +136,7 @@ def test_weeks_are_built_as_their_usage_arrives(spark, store, awkward_dir, inbox
         refresh([row for row in usage if row[2] != 2019])
     refresh(usage[:50])
     assert len(store.folders(PRACTICE_WEEKS)) == 2
-    assert_same_rows(store.read(PRACTICE_WEEKS).drop("added_in_run"), defined_rows("build_practice_weeks", awkward_dir))
+    assert_same_rows(stored_measures(store), defined_rows("build_practice_weeks", awkward_dir))
 
 
 def test_a_table_partitioned_by_source_is_replayed_with_that_column(spark, store, awkward_dir, tmp_path):
