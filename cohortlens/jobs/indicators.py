@@ -142,12 +142,8 @@ def load_deliveries(network: Network, store: Store, run: int | None = None) -> N
     With nothing new, no fact file is opened. Other code lists, another study start or other practices for the
     differential would make other facts count, so after such a change all its files are read once more.
     """
-    network.prepare("sources", "coverage", "concept_codes", "drug_codes")
-    pending, ledger = side_by_side(
-        store.spark,
-        partial(pending_sources, network.sources, store),
-        lambda: FileLedger(store, "differential", network.inputs, _FACT_TABLES, _load_basis(network)),
-    )
+    ledger = FileLedger(store, "differential", network.inputs, _FACT_TABLES, partial(_load_basis, network))
+    pending = pending_sources(network.sources, store)
     bulk = [source.data_source for source in pending if source.kind != DIFFERENTIAL]
     parts = {name: [] if (rows := ledger.new_rows(name)) is None else [rows] for name in _FACT_TABLES}
     for name, rows in parts.items():
@@ -218,6 +214,7 @@ def _load_step(
 
 def _load_basis(network: Network) -> str:
     """A fingerprint of all that decides which of the differential's facts count."""
+    network.prepare("sources", "coverage", "concept_codes", "drug_codes")
     coverage = network.coverage.join(network.sources.where(IS_DIFFERENTIAL), "data_source", "left_semi")
     lookups = fingerprints(concepts=network.concept_codes, drugs=network.drug_codes, coverage=coverage)
     return f"{lookups} {network.study.start} {sorted(network.study.vendor_coded_drugs)}"

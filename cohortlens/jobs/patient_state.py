@@ -53,7 +53,7 @@ _RECORDS = {"smoking_events": SMOKING_STATE, "vaccinations": VACCINATION_STATE}
 
 def mark_outdated(store: Store, patients: DataFrame) -> None:
     """Have the next run take these patients' state from their history, because it is about to lose or regain rows."""
-    if any(map(store.holds, STATE_TABLES)):
+    if any(map(store.holds, STATE_TABLES)) and not patients.isEmpty():
         marked = extend(patients.select(*PATIENT).distinct(), after_version=literal(store.version(OUTDATED_PATIENTS)))
         store.append(OUTDATED_PATIENTS, marked)
 
@@ -83,7 +83,7 @@ class CarriedState:
 
     def _carry_records(self) -> tuple[FileLedger, dict[str, DataFrame]]:
         """The tables that stand in for smoking and vaccination records. One that is not plain files is read whole."""
-        ledger = FileLedger(self._store, "patient_state", self._network.inputs, _RECORDS, self._record_versions())
+        ledger = FileLedger(self._store, "patient_state", self._network.inputs, _RECORDS, self._record_versions)
         carried = {}
         for name in filter(ledger.tracks, _RECORDS):
             history, arrivals = partial(getitem, ledger.inputs, name), partial(ledger.new_rows, name)

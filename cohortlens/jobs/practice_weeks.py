@@ -59,7 +59,10 @@ def stored_measures(store: Store) -> DataFrame:
 
 def built_weeks(store: Store) -> list[int]:
     """The weeks that have been built, in order, also those that have no patient and so no row."""
-    return store.notes(PRACTICE_WEEKS).get("built", [])
+    built = store.notes(PRACTICE_WEEKS).get("built", [])
+    if not built and store.holds(PRACTICE_WEEKS):
+        raise ValueError("These weeks were stored without their moments. Build them in a new store.")
+    return built
 
 
 def pending_weeks(store: Store, weeks: range) -> list[int]:

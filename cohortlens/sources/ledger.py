@@ -1,13 +1,14 @@
 """Remembering which input files a job has read, so that its next run opens only the new ones."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortlens.functions.expressions import literal, one_of
-from cohortlens.operators.frames import extend, no_rows, scalar, summarise, union
+from cohortlens.operators.frames import differences, extend, no_rows, scalar, summarise, union
 from cohortlens.operators.keys import MAX_PUSHED_KEYS
-from cohortlens.operators.placement import as_lookup
+from cohortlens.operators.placement import as_lookup, materialise
+from cohortlens.session import side_by_side
 from cohortlens.sources import files
 from cohortlens.sources.inputs import Inputs
 from cohortlens.sources.store import Store, Table
@@ -40,12 +41,12 @@ class FileLedger:
     """The files that some input tables have now, beside those that a job last recorded as read.
 
     A file is known by its path, size and time of change. What was read under other lookups or settings must be read
-    again, so a record counts only for the same `basis`. A table that is not plain files, such as a view, is not
-    tracked, and all its rows are always new.
+    again, so a record counts only while `basis` gives the same fingerprint. A table that is not plain files, such as a
+    view, is not tracked, and all its rows are always new.
     """
 
-    def __init__(self, store: Store, job: str, inputs: Inputs, names: Iterable[str], basis: str):
-        self._store, self._basis = store, basis
+    def __init__(self, store: Store, job: str, inputs: Inputs, names: Iterable[str], basis: Callable[[], str]):
+        self._store = store
         self._table = Table(f"files_read/{job}", f"table_name string, {FILE_VERSIONS}")
         self._listings = {
             name: extend(listing(store.spark, path), table_name=literal(name))
@@ -54,14 +55,8 @@ class FileLedger:
         }
         # Tables are opened after they are listed, so that no file is recorded without having been read.
         self.inputs = inputs.reopened()
-        self.counts = bool(self._listings) and store.notes(self._table).get("basis") == basis
-        self._changes = {}
-        if self.counts:
-            sides = union([extend(union(self._listings.values()), is_new="true"), store.read(self._table)])
-            compared = summarise(sides, ["table_name", *_VERSION], sides="count(*)", is_new="count(is_new) > 0")
-            self._changed_files = compared.where("sides = 1")
-            changes = summarise(self._changed_files, ["table_name"], grew="any(is_new)", lost="any(NOT is_new)")
-            self._changes = {change.table_name: change for change in changes.collect()}
+        self._basis, (self._changed_files, self._changes) = side_by_side(store.spark, basis, self._compare)
+        self.counts = bool(self._listings) and store.notes(self._table).get("basis") == self._basis
 
     def tracks(self, name: str) -> bool:
         """Whether the table is plain files."""
@@ -84,3 +79,12 @@ class FileLedger:
         basis = self._basis if basis is None else basis
         if self._listings and (self._changes or not self.counts or basis != self._basis):
             self._store.replace(self._table, union(self._listings.values()), basis=basis)
+
+    def _compare(self) -> tuple[DataFrame | None, dict[str, Row]]:
+        """The files that only the listing or only the record has, and whether each table `grew` or `lost` any."""
+        if not (self._listings and self._store.holds(self._table)):
+            return None, {}
+        changed = differences(union(self._listings.values()), self._store.read(self._table))
+        changed = materialise(changed.withColumnRenamed("in_left", "is_new"))
+        changes = summarise(changed, ["table_name"], grew="any(is_new)", lost="any(NOT is_new)")
+        return changed, {change.table_name: change for change in changes.collect()}

@@ -119,7 +119,7 @@ def test_a_ledger_tells_new_files_from_rewritten_ones_and_leaves_views_alone(
     spark, store, tmp_path, monkeypatch, most_named
 ):
     def ledger(inputs=None):
-        return FileLedger(store, "job", inputs or Inputs.from_folder(spark, folder), ["vaccinations"], "basis")
+        return FileLedger(store, "job", inputs or Inputs.from_folder(spark, folder), ["vaccinations"], lambda: "basis")
 
     monkeypatch.setattr("cohortlens.sources.ledger.MAX_PUSHED_KEYS", most_named)
     folder = write_tables(tmp_path / "input", {})
