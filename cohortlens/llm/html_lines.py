@@ -17,12 +17,15 @@ _BLOCKS = _FURNITURE | _CONTAINERS | _PARAGRAPHS | _GROUPS
 # The open elements that a start tag ends by itself.
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Words in a class, id or role that name a part of the page around the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disclaimer disqus footer gdpr header login masthead menu
-    menubar modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
+# Words in a class, id or role that name a part of the page around the article: the trade's own, and everyday ones.
+_TRADE_WORDS = frozenset(
+    """ad ads adsense advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent
+    contentinfo cookie cookies disclaimer disqus footer gdpr header login masthead menubar modal nav navbar navigation
+    newsletter pager pagination popup promo sidebar signup sponsor sponsored subscribe toolbar topbar""".split()
+)
+_FURNITURE_WORDS = _TRADE_WORDS | frozenset(
+    """alert banner complementary dialog menu notice overlay recommended related replies reply respond share sharing
+    social""".split()
 )
 # Words that may stand beside those without making the name one for a topic, as `related work` or `market share` is.
 _WIDGET_WORDS = frozenset(
@@ -31,7 +34,7 @@ _WIDGET_WORDS = frozenset(
     secondary section site slot stories text thread tools top unit user widget wrap wrapper""".split()
 )
 _ARTICLE_NAME = re.compile(r"main|article|(?:article|entry|post|story|main) (?:body|content|text)")
-_LAYOUT_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)\b")
+_LAYOUT_NAME = re.compile(r"\b(?:has|with|without|no|tag|category|content sidebar|sidebar content wrap)\b")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -46,6 +49,7 @@ class Element:
     end: int = 0
     unseen: bool = False
     in_widget: bool = False
+    opens_with_heading: bool = False
     container: "Element | None" = None
     classes: tuple[str, ...] = ()
 
@@ -59,6 +63,11 @@ class Element:
         """Whether its tag is one for running text."""
         return self.tag in _PARAGRAPHS or self.tag == "li"
 
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether it is running text outside a list."""
+        return self.tag in _PARAGRAPHS
+
     @property
     def is_page(self) -> bool:
         """Whether it stands for the whole page."""
@@ -81,23 +90,27 @@ class Element:
 
     @property
     def is_furniture(self) -> bool:
-        """Whether its tag or a whole name says that it is a menu, advert, form, comment or the like."""
-        whole_name = any(words <= _FURNITURE_WORDS | _WIDGET_WORDS for words in self._furniture_names())
-        return self.tag in _FURNITURE or self.tag == "form" or whole_name
+        """Whether its tag or a name says that it is a menu, advert, form, comment or the like.
+
+        A whole name must say so, unless it has a trade word. But the id of a titled part is often just its title.
+        """
+        titled = self.opens_with_heading or self.tag == "section" or self.tag in _PARAGRAPHS
+        return (
+            self.tag in _FURNITURE
+            or self.tag == "form"
+            or any(words - _FURNITURE_WORDS <= _WIDGET_WORDS for words in _furniture_names(self.names))
+            or any(words & _TRADE_WORDS for words in _furniture_names(self.classes if titled else self.names))
+        )
 
     @property
     def hints_at_furniture(self) -> bool:
         """Whether at least one word of a name does."""
-        return bool(self._furniture_names())
+        return bool(_furniture_names(self.names))
 
     def holds(self, other: "Element") -> bool:
         """Whether it has all the other's lines."""
         return self.first <= other.first and other.end <= self.end
 
-    def _furniture_names(self) -> list[set[str]]:
-        named = (set(name.split()) for name in self.names if not _LAYOUT_NAME.search(name))
-        return [words for words in named if words & _FURNITURE_WORDS]
-
 
 @dataclass(slots=True)
 class Line:
@@ -199,6 +212,7 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             element.container = element if tag in _CONTAINERS else parent.container
             element.classes = element.names[: len((attributes.get("class") or "").split())]
+            parent.opens_with_heading |= element.is_heading and element.first == parent.first
             self._open_blocks.append(element)
             self.elements.append(element)
 
@@ -222,6 +236,12 @@ class _LineReader(HTMLParser):
             self._only_widgets = True
 
 
+def _furniture_names(names: tuple[str, ...]) -> list[set[str]]:
+    """The words of each name that has a furniture word and does not describe the page's layout."""
+    named = (set(name.split()) for name in names if not _LAYOUT_NAME.search(name))
+    return [words for words in named if words & _FURNITURE_WORDS]
+
+
 def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
     """An element's classes, id and roles, each as lower-case words: `postBody` and `post-body` read `post body`."""
     given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()

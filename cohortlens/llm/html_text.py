@@ -30,6 +30,7 @@ _OUTSIDE_WEIGHT = 0.05
 # On a page of nothing but furniture, the upper cluster starts no lower than this.
 _LEAST_DENSE = 0.15
 _HEADLINE_VOTES = 4
+_POST_HEADER = re.compile("(?:article|entry|post|story) header")
 _COMMENTS = re.compile(r"[\W\d]*(?:reader |leave a )?(?:comments?|repl(?:y|ies)|responses)[\W\d]*", re.IGNORECASE)
 
 
@@ -82,8 +83,10 @@ class _Page:
         self._headings = np.array([line.element.is_heading for line in lines])
         self._headlines = np.array([line.element.tag == "h1" for line in lines])
         self._widgets = np.array([line.is_widget for line in lines])
+        self._link_lines = np.array([line.is_only_links and not line.element.is_paragraph for line in lines])
         self._declared = [element for element in elements if element.is_article and element.end > element.first]
-        self._boxes = self._furniture()
+        self._headers = self._own_headers()
+        self._boxes = [box for box in elements if box.is_furniture and box not in self._headers] + [*self._comments()]
 
     def content(self) -> np.ndarray:
         """Which lines are the main text."""
@@ -104,10 +107,10 @@ class _Page:
             if dense[places].any():
                 body = slice(holder.first, holder.end) if holder in articles else self._body(holder, places, dense)
                 kept[body] |= furniture[body] == furniture[places[0]]
-        above = int(kept.argmax()) - 1
-        if best.tag != "article" and above >= 0 and not furniture[above] and not (kept & self._headlines).any():
-            kept[above] = self._headlines[above]
-        return kept & ~self._menus(articles)
+        if best.tag != "article" and not (kept & self._headlines).any():
+            kept |= self._title_before(int(kept.argmax())) & ~furniture
+        # A list of links is a menu, but within a believed article it names sources.
+        return kept & (~self._link_lines | self._covered(articles))
 
     def _dense(self, weights: np.ndarray) -> np.ndarray:
         """The upper cluster of the weighted ratios.
@@ -130,41 +133,46 @@ class _Page:
             changes[element.end] -= 1
         return changes[:-1].cumsum() > 0
 
-    def _furniture(self) -> list[Element]:
-        """The boxes that call themselves furniture, but for an article's own header, and the readers' comments."""
-        titles = np.append(0, np.cumsum(self._headings & self._covered(self._declared)))
-        boxes = [
-            element
-            for element in self._elements
-            if element.is_furniture and not (element.is_header and titles[element.end] > titles[element.first])
-        ]
-        return [*boxes, *self._comments()]
+    def _own_headers(self) -> set[Element]:
+        """The headers that open an article and not the site: those in an `article`, or with a title and no menu."""
+        in_article = self._covered(element for element in self._declared if element.tag == "article")
+
+        def has_only_a_title(header: Element) -> bool:
+            own = slice(header.first, header.end)
+            plain = (header.tag == "header" and not header.names) or any(map(_POST_HEADER.fullmatch, header.names))
+            return plain and not header.parent.is_page and self._headings[own].any() and not self._link_lines[own].any()
+
+        headers = (element for element in self._elements if element.is_header and element.end > element.first)
+        return {header for header in headers if in_article[header.first] or has_only_a_title(header)}
 
     def _comments(self) -> Iterator[Element]:
-        """The `article` elements after a heading such as "Comments", or after prose in another, with their headings."""
-        prose = np.append(0, np.cumsum(self._own_text * ~self._headings))
-        outer, own_end, thread_end = None, 0, 0
-        for element in (element for element in self._declared if element.tag == "article"):
-            heading = self._lines[element.first - 1] if element.first and self._headings[element.first - 1] else None
-            if heading and _COMMENTS.fullmatch(heading.text):
-                thread_end = heading.element.parent.end
-            if outer and outer.holds(element):
-                own_end = min(own_end, element.first)
-            else:
-                outer, own_end = element, element.end
-            if element.first < thread_end or (element is not outer and prose[own_end] > prose[outer.first]):
-                yield Element("aside", (), element.parent, element.first - bool(heading), element.end)
+        """The boxes under a heading such as "Comments", and any `article` that follows prose within another."""
+        lines = self._lines
+        for first in np.flatnonzero(self._headings):
+            if _COMMENTS.fullmatch(lines[first].text):
+                home, end = lines[first].element.container, first + 1
+                while end < home.end and lines[end].element.container is not home and lines[end].element.tag != "pre":
+                    end += 1
+                if end > first + 1:
+                    yield Element("aside", (), home, first, end)
+        prose, outer, own_end = np.append(0, np.cumsum(self._own_text * ~self._headings)), None, 0
+        for article in (element for element in self._declared if element.tag == "article"):
+            if not (outer and outer.holds(article)):
+                outer, own_end = article, article.end
+            elif prose[own_end := min(own_end, article.first)] > prose[outer.first]:
+                yield Element("aside", (), outer, article.first - int(self._headings[article.first - 1]), article.end)
 
     def _hinted_weights(self) -> np.ndarray:
         """Each line's weight before the article is known.
 
         A form may wrap the whole page, and so may a plain box around a headline or a declared article.
         """
-        landmarks = np.append(0, np.cumsum(self._headlines | self._covered(self._declared)))
+        headlines, declared = (np.append(0, row.cumsum()) for row in (self._headlines, self._covered(self._declared)))
 
         def may_wrap(box: Element) -> bool:
-            plain = box.container is box and not box.is_header and not any(map(_COMMENTS.search, box.names))
-            return box.tag == "form" or (plain and landmarks[box.end] > landmarks[box.first])
+            has_article = declared[box.end] > declared[box.first] and not any(map(_COMMENTS.search, box.names))
+            plain = box.container is box and not box.is_header
+            return box.tag == "form" or (plain and (has_article or headlines[box.end] > headlines[box.first]))
 
         hinted = self._covered(element for element in self._elements if element.hints_at_furniture)
         furniture = self._covered(box for box in self._boxes if not may_wrap(box)) | self._widgets
@@ -251,10 +259,11 @@ class _Page:
         ]
         return slice(core[0], core[-1] + 1)
 
-    def _menus(self, articles: list[Element]) -> np.ndarray:
-        """The lines of nothing but links. In a paragraph, or anywhere in a believed article, they are references."""
-        links = [line.is_only_links and (line.element.tag == "li" or not line.element.is_prose) for line in self._lines]
-        return links & ~self._covered(articles)
+    def _title_before(self, start: int) -> np.ndarray:
+        """The lines of the header or headline that ends where the content starts. A title of its own beats a header."""
+        if headers := [header for header in self._headers if header.end == start]:
+            return self._covered([] if self._headings[start] else headers)
+        return self._headlines & (np.arange(len(self._lines)) == start - 1)
 
 
 def _wrappers(line: Line, holder: Element) -> list[Element]:

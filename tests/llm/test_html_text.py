@@ -54,6 +54,16 @@ LAYOUTS = {
     "comments after the article": """
         <main><article>{title}{first}{rest}</article><h3>2 replies</h3>
         <article><p>{long}<p>{long}</article><article><p>{long}</article></main>""",
+    "comments in plain boxes": """
+        <article>{head}{first}{rest}<section><h2>Comments (2)</h2>
+        <div><b>{word}</b><p>{long}</p></div><div><b>{word}</b><p>{short}</p></div></section></article>""",
+    "own header outside an article": """
+        <div id=top><header><h1>{word}</h1>{menu}</header></div>
+        <div class=post><div class=post-header>{head}</div><div class=text>{first}{rest}</div></div>""",
+    "vendors' names": """
+        <div id=acme-consent-sdk><p>{long}<p>{long}<p>{long}</div><div>{title}{first}
+        <div class=acme-ad-leaderboard>{short}</div><div class=newsletter-cta><h3>{word}</h3></div>{rest}</div>""",
+    "title as id": "{menu}<div id=history-of-advertising>{title}{first}{rest}</div><div>{short}</div>",
     "teasers": "<article>{head}{first}{rest}</article><article><h2><a href=/>{short}</a></h2><p>{short}</p></article>",
 }
 
