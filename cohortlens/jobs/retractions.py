@@ -124,7 +124,7 @@ def indicator_retractions(spark: SparkSession, input_dir: str, store_dir: str |
 
 
 def _unsupported_keys(network: Network, notices: DataFrame, all_notices: DataFrame) -> DataFrame:
-    """The keys, on the patient-days of the new notices, that only deleted facts yield."""
+    """The keys, on the patient-days of the new notices, that only deleted facts in the network's tables yield."""
     facts = materialise(only(notices.select(*PATIENT_DAY))(network.tagged_facts()))
     return facts.select(*INDICATOR_KEY).subtract(without_deleted_facts(facts, all_notices).select(*INDICATOR_KEY))
 
