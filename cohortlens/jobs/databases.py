@@ -12,6 +12,7 @@ from cohortlens.jobs.indicators import DIFFERENTIAL_INDICATORS, INDICATOR_PARTS,
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, stored_measures
 from cohortlens.jobs.weekly_refresh import refresh_store
 from cohortlens.session import side_by_side
+from cohortlens.sources import files
 from cohortlens.sources.catalog import Database
 from cohortlens.sources.inputs import Inputs
 from cohortlens.sources.store import Store
@@ -53,7 +54,7 @@ def _indicators_query(store: Store) -> str:
         values = {"load_week": differential_week(store)} if part is DIFFERENTIAL_INDICATORS else {}
         columns = ", ".join(values.get(field.name, field.name) for field in fields)
         for folder, months in store.periods(part).items():
-            quoted = folder.replace("`", "``")
+            quoted = files.qualified(store.spark, folder).replace("`", "``")
             selects.append(f"SELECT {columns} FROM parquet.`{quoted}` WHERE {one_of('month', months)}")
     return " UNION ALL ".join(selects)
 

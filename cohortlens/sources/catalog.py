@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.expressions import literal
+from cohortlens.sources import files
 from cohortlens.sources.store import Store, Table
 
 
@@ -19,7 +20,8 @@ class Database:
 
     def __init__(self, store: Store, name: str):
         self.store, self.name, self._spark = store, name, store.spark
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(store.path(f'databases/{name}'))}")
+        location = files.qualified(self._spark, store.path(f"databases/{name}"))
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(location)}")
 
     def publish(self, table: Table, rows: DataFrame | None = None) -> None:
         """Make the store's table, or else the given rows, all that a reader finds under the table's name.
@@ -31,7 +33,7 @@ class Database:
             copy = self.copy_of(table)
             self.store.replace(copy, self.store.read(table) if rows is None else rows)
             folders = self.store.folders(copy)
-        self._point(f"{self.name}.{table.name}", table.schema, folders[0])
+        self._point(f"{self.name}.{table.name}", table.schema, files.qualified(self._spark, folders[0]))
 
     def copy_of(self, table: Table) -> Table:
         """The stored table that holds the editions which had to be copied."""

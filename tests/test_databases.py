@@ -1,5 +1,6 @@
 """Tables and views in the session's catalog."""
 
+import os
 from itertools import count
 from unittest.mock import patch
 
@@ -15,7 +16,7 @@ from cohortlens.session import unique_name
 from cohortlens.sources import files
 from cohortlens.sources.catalog import Database
 from cohortlens.sources.inputs import SCHEMAS, table_path
-from cohortlens.sources.store import Table
+from cohortlens.sources.store import Store, Table
 from cohortlens.study import INHALERS, REVIEW
 from tests.comparing import assert_same_rows, defined_rows
 from tests.records import day, episode, event, issue, plain_network, registration, write_tables
@@ -23,6 +24,12 @@ from tests.records import day, episode, event, issue, plain_network, registratio
 NUMBERS = Table("numbers", "id bigint", key=("id",))
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    """A store with a relative path, which a catalog would resolve against its own folders."""
+    return Store(spark, os.path.relpath(tmp_path / "the store"))
+
+
 @pytest.fixture
 def database(store):
     return Database(store, unique_name("test").replace("-", "_"))
