@@ -49,6 +49,7 @@ IS_DIFFERENTIAL = f"kind = {literal(DIFFERENTIAL)}"
 INDICATOR_PARTS = {BULK_INDICATORS: f"NOT {IS_DIFFERENTIAL}", DIFFERENTIAL_INDICATORS: IS_DIFFERENTIAL}
 
 _FACT_TABLES = tuple(feed.table for feed in FEEDS)
+_LOOKUPS = ("sources", "coverage", "concept_codes", "drug_codes")
 
 
 def has_indicators(store: Store) -> bool:
@@ -134,6 +135,7 @@ def load_indicators(
     pending = pending_sources(sources, store)
     for step in batched(pending, sources_per_step or max(len(pending), 1)):
         _load_step(tagged, sources, step, store, run)
+        _record_step(sources, step, store)
 
 
 def load_deliveries(network: Network, store: Store, run: int | None = None) -> None:
@@ -143,6 +145,7 @@ def load_deliveries(network: Network, store: Store, run: int | None = None) -> N
     differential would make other facts count, so after such a change all its files are read once more.
     """
     ledger = FileLedger(store, "differential", network.inputs, _FACT_TABLES, partial(_load_basis, network))
+    network.prepare(*_LOOKUPS)
     pending = pending_sources(network.sources, store)
     bulk = [source.data_source for source in pending if source.kind != DIFFERENTIAL]
     parts = {name: [] if (rows := ledger.new_rows(name)) is None else [rows] for name in _FACT_TABLES}
@@ -152,7 +155,7 @@ def load_deliveries(network: Network, store: Store, run: int | None = None) -> N
     feeds = Inputs(store.spark, lambda name: union(parts[name] or [no_rows(store.spark, SCHEMAS[name])]))
     tagged = network.tagged_facts(feeds=feeds) if pending and any(parts.values()) else None
     _load_step(tagged, network.sources, pending, store, run)
-    ledger.record()
+    side_by_side(store.spark, partial(_record_step, network.sources, pending, store), ledger.record)
 
 
 def catch_up_indicators(network: Network, store: Store) -> None:
@@ -202,19 +205,31 @@ def load_new_deliveries(
 def _load_step(
     tagged: DataFrame | None, sources: DataFrame, step: Sequence[Row], store: Store, run: int | None
 ) -> None:
-    """Add the indicators of some pending sources, if there are facts to read, and record the sources as finished."""
-    chosen = one_of("data_source", [source.data_source for source in step])
-    if step and step[-1].kind == DIFFERENTIAL:
-        restamp_differential(store, step[-1].load_week)
-    if tagged is not None:
-        append_indicators(store, unseen_indicators(tagged.where(chosen), sources, store), run)
+    """Add the indicators of some pending sources, if there are facts to read, and restamp the differential."""
+
+    def add() -> None:
+        if tagged is not None:
+            append_indicators(store, unseen_indicators(tagged.where(_from_sources(step)), sources, store), run)
+
+    def restamp() -> None:
+        if step and step[-1].kind == DIFFERENTIAL:
+            restamp_differential(store, step[-1].load_week)
+
+    side_by_side(store.spark, add, restamp)
+
+
+def _record_step(sources: DataFrame, step: Sequence[Row], store: Store) -> None:
     if not all(source.finished for source in step):
-        record_loads(store, sources.where(chosen))
+        record_loads(store, sources.where(_from_sources(step)))
+
+
+def _from_sources(step: Sequence[Row]) -> str:
+    return one_of("data_source", [source.data_source for source in step])
 
 
 def _load_basis(network: Network) -> str:
     """A fingerprint of all that decides which of the differential's facts count."""
-    network.prepare("sources", "coverage", "concept_codes", "drug_codes")
+    network.prepare(*_LOOKUPS)
     coverage = network.coverage.join(network.sources.where(IS_DIFFERENTIAL), "data_source", "left_semi")
     lookups = fingerprints(concepts=network.concept_codes, drugs=network.drug_codes, coverage=coverage)
     return f"{lookups} {network.study.start} {sorted(network.study.vendor_coded_drugs)}"

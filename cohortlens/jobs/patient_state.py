@@ -62,16 +62,15 @@ class CarriedState:
     """The state and the new rows that some weeks are built from, in place of the whole histories."""
 
     def __init__(self, network: Network, store: Store, weeks: range):
-        self._network, self._store, self._weeks = network, store, weeks
+        self._network, self._store, self._weeks = sharing_patients(network, store), store, weeks
         self._outdated_version = store.version(OUTDATED_PATIENTS)
         self._writes: list[Callable[[], None]] = []
-        records, self._indicators = side_by_side(store.spark, self._carry_records, self._carry_indicators)
-        self._ledger, self._records = records
+        steps = self._carry_records, self._carry_indicators, partial(self._network.prepare, "max_patients")
+        (self._ledger, self._records), self._indicators, _ = side_by_side(store.spark, *steps)
 
     def practice_counts(self) -> DataFrame:
         """The weeks' `Network.practice_counts`, without what the store withholds."""
-        network = sharing_patients(self._network, self._store).replacing(**self._records)
-        return network.practice_counts(self._indicators, self._weeks)
+        return self._network.replacing(**self._records).practice_counts(self._indicators, self._weeks)
 
     def save(self) -> None:
         """Take the new rows into the stored state. After a stop part-way, the next run reads the history again."""

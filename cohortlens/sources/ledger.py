@@ -1,6 +1,7 @@
 """Remembering which input files a job has read, so that its next run opens only the new ones."""
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -55,8 +56,10 @@ class FileLedger:
         }
         # Tables are opened after they are listed, so that no file is recorded without having been read.
         self.inputs = inputs.reopened()
-        self._basis, (self._changed_files, self._changes) = side_by_side(store.spark, basis, self._compare)
-        self.counts = bool(self._listings) and store.notes(self._table).get("basis") == self._basis
+        self.counts, self._basis, self._changes = False, cache(basis), {}
+        if self._listings and store.holds(self._table):
+            _, (self._changed_files, self._changes) = side_by_side(store.spark, self._basis, self._compare)
+            self.counts = store.notes(self._table).get("basis") == self._basis()
 
     def tracks(self, name: str) -> bool:
         """Whether the table is plain files."""
@@ -76,14 +79,11 @@ class FileLedger:
 
     def record(self, basis: str | None = None) -> None:
         """Note the listed files as read, once the job has stored what came of them. The basis may have moved on."""
-        basis = self._basis if basis is None else basis
-        if self._listings and (self._changes or not self.counts or basis != self._basis):
-            self._store.replace(self._table, union(self._listings.values()), basis=basis)
+        if self._listings and (self._changes or not self.counts or basis not in (None, self._basis())):
+            self._store.replace(self._table, union(self._listings.values()), basis=basis or self._basis())
 
-    def _compare(self) -> tuple[DataFrame | None, dict[str, Row]]:
+    def _compare(self) -> tuple[DataFrame, dict[str, Row]]:
         """The files that only the listing or only the record has, and whether each table `grew` or `lost` any."""
-        if not (self._listings and self._store.holds(self._table)):
-            return None, {}
         changed = differences(union(self._listings.values()), self._store.read(self._table))
         changed = materialise(changed.withColumnRenamed("in_left", "is_new"))
         changes = summarise(changed, ["table_name"], grew="any(is_new)", lost="any(NOT is_new)")
