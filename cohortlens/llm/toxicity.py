@@ -4,8 +4,8 @@ A text is described by its words and their first three to seven letters, which l
 gives up to three features: it is present, it is dense, it recurs. So a stray word in a long text can count for less
 than the same word in a short one. Features are counted over all confirmed and all unlabelled texts, and those that are
 clearly commoner in the confirmed ones are kept. The same counts give the share of toxic texts, and the weights come
-from the non-negative risk of `positive_unlabelled`. Copies of a text count once throughout, so that they cannot make its
-insults look ordinary. Scoring is a plain scan of whole texts.
+from the non-negative risk of `positive_unlabelled`. Copies of a text count once throughout, so that they cannot make
+its insults look ordinary. Scoring is a plain scan of whole texts.
 """
 
 from collections.abc import Iterator
