@@ -1,15 +1,15 @@
 """Public tokenizers, loaded in a task and applied to whole batches of texts.
 
 The libraries are slow per byte and need a hundred times a text's size while they encode it. So texts are split at the
-boundaries that a tokenizer's own settings prove safe, a piece that recurs is encoded once, and the library gets batches
-of about equal bytes. The tokens are those of the whole text. A tokenizer without such a proof gets whole texts.
+boundaries that a tokenizer's settings and vocabulary prove safe, a piece that recurs is encoded once, and the library
+gets batches of about equal bytes. The tokens are those of the whole text. A tokenizer without a proof gets whole texts.
 """
 
 import json
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence, Sized
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, count
 from pathlib import Path
 
@@ -20,13 +20,17 @@ import sentencepiece
 import tokenizers
 
 from cohortlens.llm.memo import Memo
-from cohortlens.llm.pieces import STRETCH_BYTES, Boundaries, bytes_of, split
+from cohortlens.llm.pieces import STRETCH_BYTES, Boundaries, bytes_of, seams_of, split
 from cohortlens.llm.ragged import Ragged
 from cohortlens.llm.words import chunks
 
 BATCH_BYTES = 1 << 15
 
 _SPACE_MARK = "\u2581"
+# Put before a piece that starts within a word, this keeps the space that SentencePiece adds from merging with it.
+_SHIELD = "\n"
+# The endings that the standard byte-level pattern takes as words of their own.
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 
 @dataclass(frozen=True)
@@ -115,7 +119,10 @@ class _JsonEncoder(Encoder):
         self._library.no_truncation()
         self._library.no_padding()
         self._library.encode_special_tokens = plain_specials
-        self.boundaries = _byte_level_boundaries(json.loads(content))
+        settings = json.loads(content)
+        self.boundaries = _byte_level_boundaries(settings)
+        if self.boundaries.stops:
+            self.boundaries = replace(self.boundaries, seams=_byte_level_seams(settings, self.spellings()))
 
     def spellings(self) -> pa.LargeBinaryArray:
         # A byte-level entry writes a visible byte as that character, and the others as the characters from U+0100 on.
@@ -138,9 +145,10 @@ class _PieceEncoder(Encoder):
         self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
         self._entries = self._library.id_to_piece(list(range(self._library.get_piece_size())))
         self.adds_space = self._library.normalize("a") == f"{_SPACE_MARK}a"
-        self._lone_space = []
+        self._lone_space, self._shield_ids = [], len(self._library.encode(_SHIELD))
         if self._never_merges_into_a_space():
-            self.boundaries, self._lone_space = Boundaries(" "), [self._library.piece_to_id(_SPACE_MARK)]
+            seams = None if any(_SHIELD in entry for entry in self._entries) else seams_of(self.spellings())
+            self.boundaries, self._lone_space = Boundaries(" ", seams=seams), [self._library.piece_to_id(_SPACE_MARK)]
 
     def spellings(self) -> pa.LargeBinaryArray:
         spelled = (
@@ -150,9 +158,15 @@ class _PieceEncoder(Encoder):
         return pa.array(spelled, pa.large_binary())
 
     def _encode(self, pieces: pa.Array) -> Sequence[Sized]:
-        """Where the library adds a space of its own, every piece starts with one, which is left off."""
+        """Where the library adds a space of its own, a piece leaves off its first, or from a seam on is shielded."""
         bare = pc.utf8_slice_codeunits(pieces, int(self.adds_space)).to_numpy(zero_copy_only=False).tolist()
-        return [ids or self._lone_space for ids in self._library.encode(bare, num_threads=1)] if bare else []
+        at_seams = pc.indices_nonzero(pc.invert(pc.starts_with(pieces, " "))).to_pylist() if self.adds_space else []
+        for place in at_seams:
+            bare[place] = _SHIELD + pieces[place].as_py()
+        encoded = [ids or self._lone_space for ids in self._library.encode(bare, num_threads=1)] if bare else []
+        for place in at_seams:
+            encoded[place] = encoded[place][self._shield_ids :]
+        return encoded
 
     def _never_merges_into_a_space(self) -> bool:
         """Whether the model leaves characters as they are, merges by rank, and has spaces only ahead of an entry."""
@@ -174,3 +188,15 @@ def _byte_level_boundaries(settings: dict) -> Boundaries:
     blanks, stops = (" ", "") if splitter["add_prefix_space"] else (" \t\r\n", '!"),./:;?')
     spared = dict.fromkeys(map(ord, "".join(token["content"] for token in added)))
     return Boundaries(blanks.translate(spared), stops.translate(spared))
+
+
+def _byte_level_seams(settings: dict, entries: pa.LargeBinaryArray) -> np.ndarray | None:
+    """The seams of a model that treats a part of a word as it does a word. No piece may start with a contraction."""
+    model, added = settings["model"], settings.get("added_tokens") or []
+    by_word = any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+    if "merges" not in model or by_word or any(token["single_word"] for token in added):
+        return None
+    matched_whole = pa.array([*_CONTRACTIONS, *(token["content"] for token in added)]).cast(entries.type)
+    if (seams := seams_of(pa.concat_arrays([entries, matched_whole]))) is not None:
+        seams[:, ord("'")] = False
+    return seams

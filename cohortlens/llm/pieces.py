@@ -1,18 +1,21 @@
 """Splitting texts at safe boundaries, which no token can span, so that the pieces can be encoded apart."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 
-from cohortlens.llm.ragged import Ragged
+from cohortlens.llm.ragged import Ragged, ranges, starts_run
 
 STRETCH_BYTES = 1 << 22
+LONG_RUN_BYTES = 1 << 12
 
 # Beyond ASCII: what Unicode counts or once counted as white space, and the mark that SentencePiece writes for a space.
 _WIDE_BLANKS = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+_NOT_BLANK, _LETTER_OR_DIGIT = 1, 2
 
 
 def bytes_of(strings: pa.Array) -> Ragged:
@@ -31,41 +34,76 @@ def as_strings(rows: Ragged) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
 
 
+def seams_of(entries: pa.Array) -> np.ndarray | None:
+    """For every two bytes, whether the second starts a character and no entry has them side by side.
+
+    No merge can cross such a seam. But a vocabulary that lacks a single byte may drop or fuse what it cannot spell, so
+    it has none.
+    """
+    spelled, seams = bytes_of(entries), np.ones((256, 256), bool)
+    if len(np.unique(spelled.values[spelled.offsets[:-1][spelled.lengths == 1]])) < 256:
+        return None
+    followers = np.flatnonzero(~starts_run(spelled.rows))
+    seams[spelled.values[followers - 1], spelled.values[followers]] = seams[:, _CONTINUATION_BYTES] = False
+    return seams
+
+
 @dataclass(frozen=True)
 class Boundaries:
-    """The ASCII characters before which a tokenizer always ends a token. By default there are none.
+    """Where a tokenizer always ends a token. By default it does so nowhere.
 
-    One of the `blanks` does so after any character that is not blank, and one of the `stops` after an ASCII letter or
-    digit.
+    It does before one of the ASCII `blanks` after any character that is not blank, and before one of the `stops` after
+    an ASCII letter or digit. These keep words whole. The `seams` also hold after any character that is not blank, and
+    serve for long runs without words, such as Chinese prose or encoded data.
     """
 
     blanks: str = ""
     stops: str = ""
+    seams: np.ndarray | None = field(default=None, compare=False)
 
     def marks(self, data: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Which of the UTF-8 bytes from `start` to before `stop` may open a piece. Two bytes back tell enough."""
-        opens, allows = np.zeros(256, np.uint8), np.ones((256, 256), np.uint8)
-        opens[list(self.blanks.encode())], opens[list(self.stops.encode())] = 1, 2
-        allows[:, : ord(" ") + 1], allows[:, list(f"{ascii_letters}{digits}".encode())] = 0, 1 | 2
-        for blank in _WIDE_BLANKS:
-            allows[*chr(blank).encode()[-2:]] = 0
-        marks = opens[data[start:stop]]
+        """Which of the UTF-8 bytes from `start` to before `stop` are blanks or stops that may open a piece."""
+        needs = np.zeros(256, np.uint8)
+        needs[list(self.blanks.encode())], needs[list(self.stops.encode())] = _NOT_BLANK, _LETTER_OR_DIGIT
+        marks = needs[data[start:stop]]
         places = np.flatnonzero(marks) + start
-        marks[places - start] &= allows[data[np.maximum(places - 2, 0)], data[places - 1]]
+        marks[places - start] &= _kind_before(data, places)
         return marks > 0
 
+    def seams_within(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, spacing: int) -> np.ndarray:
+        """The first seam in every `spacing` bytes of these runs."""
+        places = ranges(starts, stops - starts)
+        places = places[self.seams[data[places - 1], data[places]] & (_kind_before(data, places) > 0)]
+        return places[starts_run(places // spacing)]
+
+
+def _kind_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The bits of the character that ends before each place. Its last two bytes tell enough."""
+    kinds = np.full((256, 256), _NOT_BLANK, np.uint8)
+    kinds[:, : ord(" ") + 1] = 0
+    kinds[:, list(f"{ascii_letters}{digits}".encode())] |= _LETTER_OR_DIGIT
+    for blank in _WIDE_BLANKS:
+        kinds[*chr(blank).encode()[-2:]] = 0
+    return kinds[data[np.maximum(places - 2, 0)], data[places - 1]]
+
 
 def split(texts: Ragged, boundaries: Boundaries, stretch: int = STRETCH_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The pieces of the texts in order, with how many each text has among them, about `stretch` bytes at a time.
 
-    Many short texts share a stretch and a long one fills several. A run without any boundary stays one piece.
+    Many short texts share a stretch and a long one fills several. A long run without blanks and stops is cut at seams,
+    and stays one piece only if it has none, like a single letter repeated.
     """
-    done, total = 0, len(texts.values)
+    done, total, longest = 0, len(texts.values), min(stretch, LONG_RUN_BYTES)
     for start in range(1, total + 1, stretch):
         stop = min(start + stretch, total + 1)
         marks = np.resize(boundaries.marks(texts.values, start, stop), stop - start)
         marks[texts.offsets[(texts.offsets >= start) & (texts.offsets < stop)] - start] = True
         ends = np.flatnonzero(marks) + start
+        edges = np.concatenate([[done], ends, [min(stop, total)]])
+        if boundaries.seams is not None and len(long := np.flatnonzero(np.diff(edges) > longest)):
+            runs = np.maximum(edges[long] + 1, start), edges[long + 1]
+            marks[boundaries.seams_within(texts.values, *runs, longest) - start] = True
+            ends = np.flatnonzero(marks) + start
         if len(ends):
             pieces = as_strings(Ragged(texts.values, np.append(done, ends))).view(pa.large_string())
             yield pieces, np.diff(np.searchsorted(ends, texts.offsets, side="right"))

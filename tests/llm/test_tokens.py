@@ -2,6 +2,7 @@
 
 import json
 import random
+from base64 import b32encode
 from collections import Counter
 from functools import cache
 from hashlib import sha256
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from cohortlens.llm.alignment import Aligner, align_tokens, link_counts, score_links, with_group_ids
 from cohortlens.llm.encoders import TokenizerFile
 from cohortlens.llm.memo import Memo
-from cohortlens.llm.pieces import Boundaries, bytes_of, split
+from cohortlens.llm.pieces import LONG_RUN_BYTES, Boundaries, bytes_of, seams_of, split
 from cohortlens.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER, document_token_counts, read_table, token_alignments
 from cohortlens.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, plan_of, words, write_corpus
@@ -103,6 +104,35 @@ def test_texts_split_at_safe_boundaries_have_the_tokens_of_the_whole(name, texts
     assert encoder(name).ids(batch, stretch).to_arrow().to_pylist() == expected
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, PIECE_TOKENIZER])
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *"revlsのーンは的一ов=-_+"]) | st.characters(codec="utf-8")).map("".join))
+def test_a_text_cut_at_every_seam_has_the_tokens_of_the_whole(name, text):
+    assert encoder(name).ids(pa.array([text]), stretch=1).values.tolist() == plain_ids(name, text)
+
+
+@pytest.mark.parametrize("script", ["han", "kana", "encoded"])
+def test_a_long_text_without_blanks_reaches_the_libraries_in_small_pieces(script):
+    rng = random.Random(1)
+    text = {
+        "han": "".join(map(chr, rng.choices([*range(0x4E00, 0x5200), ord("。")], k=30_000))),
+        "kana": "".join(map(chr, rng.choices(range(0x3041, 0x30FD), k=30_000))),
+        "encoded": b32encode(rng.randbytes(50_000)).decode(),
+    }[script]
+    for name in (BYTE_TOKENIZER, PIECE_TOKENIZER):
+        stretches = split(bytes_of(pa.array([text])), encoder(name).boundaries, 20_000)
+        assert max(bytes_of(pieces).lengths.max() for pieces, _ in stretches) < 2 * LONG_RUN_BYTES
+        assert encoder(name).lengths(pa.array([text]), 20_000).tolist() == [len(plain_ids(name, text))]
+    assert aligner(5).align(pa.array([text]))["groups"].to_pylist() == [written(plain_groups(text))]
+
+
+def test_a_seam_lies_between_characters_that_no_entry_of_a_complete_vocabulary_joins():
+    entries = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    seams = seams_of(pa.array(entries))
+    assert [seams[*pair.encode()] for pair in ("ab", "bc", "ba", "ac", "é")] == [False, False, True, True, False]
+    assert seams_of(pa.array(entries[1:])) is None
+
+
 def test_a_long_text_is_worked_off_in_stretches_of_about_equal_bytes():
     texts = ["one", "two words, " * 1000, None, "x" * 700]
     stretches = [pieces.to_pylist() for pieces, _ in split(bytes_of(pa.array(texts)), Boundaries(" ", ","), 500)]
@@ -120,6 +150,9 @@ def test_only_boundaries_that_the_settings_prove_safe_are_used():
     with_a_phrase = changed(added_tokens=[{"id": 50256, "content": "St. John", **flags}])
     assert with_a_phrase.ids(pa.array(["St. John"])).values.tolist() == [50256]
     assert changed(normalizer={"type": "Strip", "strip_left": True, "strip_right": True}).boundaries == Boundaries()
+    by_word = json.loads(TokenizerFile.read(BYTE_TOKENIZER).content)["model"] | {"ignore_merges": True}
+    assert changed(model=by_word).boundaries.seams is None and with_a_phrase.boundaries.seams is not None
+    assert with_a_phrase.ids(pa.array(["St. John"]), stretch=1).values.tolist() == [50256]
     cut_short = changed(truncation={"direction": "Right", "max_length": 1, "strategy": "LongestFirst", "stride": 0})
     assert cut_short.lengths(pa.array(["qzqzqz"]))[0] == len(plain_ids(BYTE_TOKENIZER, "qzqzqz"))
     assert encoder(PIECE_TOKENIZER).boundaries == Boundaries(" ") and " " in encoder(BYTE_TOKENIZER).boundaries.blanks
