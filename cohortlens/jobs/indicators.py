@@ -165,11 +165,20 @@ def catch_up_indicators(network: Network, store: Store) -> None:
     are not missed, and tables without files not reread, while every source is finished for its present week.
     """
     if has_indicators(store):
-        in_files = all(path and files.exists(store.spark, path) for path in map(network.inputs.location, _FACT_TABLES))
+        located = (network.inputs.paths(name) for name in _FACT_TABLES)
+        in_files = all(paths is not None and all(files.exists(store.spark, one) for one in paths) for paths in located)
         if in_files or not all(source.finished for source in _load_states(network.sources, store)):
             load_deliveries(network, store)
 
 
+def load_or_catch_up(network: Network, store: Store) -> None:
+    """Load a new store, or bring a filled one up to date however it is fed."""
+    if has_indicators(store):
+        catch_up_indicators(network, store)
+    else:
+        load_deliveries(network, store)
+
+
 def load_patient_indicators(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the events and prescriptions of every source into the stored indicators and return them.
 

@@ -1,7 +1,8 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,48 +52,79 @@ EVENTS = Feed("clinical_events", "event_date", ("concept_id",))
 PRESCRIPTIONS = Feed("prescriptions", "issue_date", ("vendor_code", "product_code"))
 FEEDS = (EVENTS, PRESCRIPTIONS)
 
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     """Where an input folder keeps a table, as one file or a folder of files."""
     return f"{folder}/{name}.{file_format}"
 
 
+def catalog_paths(spark: SparkSession, table: str) -> list[str] | None:
+    """Where a catalog table's files are, or None for a view or a format whose rows are not just those of its files.
+
+    A partitioned table has the folders of its registered partitions, wherever they lie, and no others.
+    """
+    described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if described.get("Provider", "").lower() not in _FILE_FORMATS or "Location" not in described:
+        return None
+    if "# Partition Information" not in described:
+        return [described["Location"]]
+    return sorted({unquote(file.rpartition("/")[0]) for file in _current(spark, table).inputFiles()})
+
+
+def _current(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table with the files that it has now, not those that the session remembers."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 class Inputs:
     """The input tables by name. A table is opened when first used, so a job needs only those it reads."""
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], locations: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        locate: Callable[[str], list[str] | None] = lambda name: None,
     ):
         self.spark = spark
         self._read = read
-        self._locations = locations or {}
+        self._locate = locate
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Inputs":
         """Tables kept as `<folder>/<table>.<file_format>`."""
-        paths = {name: table_path(folder, name, file_format) for name in SCHEMAS}
-        return cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).format(file_format).load(paths[name]), paths)
+        paths = {name: [table_path(folder, name, file_format)] for name in SCHEMAS}
+        return cls(spark, lambda name: spark.read.load(paths[name], file_format, SCHEMAS[name]), paths.get)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Inputs":
         """Tables or views of one database in any catalog that the session knows."""
-        return cls(spark, lambda name: conform(spark.table(f"{database}.{name}"), SCHEMAS[name]))
+        return cls(
+            spark,
+            lambda name: conform(_current(spark, f"{database}.{name}"), SCHEMAS[name]),
+            lambda name: catalog_paths(spark, f"{database}.{name}"),
+        )
 
     def reopened(self) -> "Inputs":
         """The same tables as they are now. An opened table keeps to the files that it first saw."""
-        return Inputs(self.spark, self._read, self._locations)
+        return Inputs(self.spark, self._read, self._locate)
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same tables, but for the named ones."""
-        locations = {name: path for name, path in self._locations.items() if name not in tables}
-        inputs = Inputs(self.spark, lambda name: tables[name] if name in tables else self._read(name), locations)
+        inputs = Inputs(
+            self.spark,
+            lambda name: tables[name] if name in tables else self._read(name),
+            lambda name: None if name in tables else self._locate(name),
+        )
         inputs._opened = self._opened | tables
         return inputs
 
-    def location(self, name: str) -> str | None:
-        """Where the table's files are, if it is nothing but those."""
-        return self._locations.get(name)
+    def paths(self, name: str) -> list[str] | None:
+        """Where the table's files are now, if it is nothing but those."""
+        return self._locate(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

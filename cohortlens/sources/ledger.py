@@ -19,11 +19,11 @@ FILE_VERSIONS = "file_path string, file_size bigint, file_modification_time time
 _VERSION = ("file_path", "file_size", "file_modification_time")
 
 
-def listing(spark: SparkSession, path: str) -> DataFrame:
-    """The `FILE_VERSIONS` of the data files at a path. None of them is opened."""
-    if not files.exists(spark, path):
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `FILE_VERSIONS` of the data files at some paths. None of them is opened."""
+    if not (present := [path for path in paths if files.exists(spark, path)]):
         return no_rows(spark, FILE_VERSIONS)
-    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    found = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
     return found.select(*(f"_metadata.{name}" for name in _VERSION))
 
 
@@ -50,9 +50,9 @@ class FileLedger:
         self._store = store
         self._table = Table(f"files_read/{job}", f"table_name string, {FILE_VERSIONS}")
         self._listings = {
-            name: extend(listing(store.spark, path), table_name=literal(name))
+            name: extend(listing(store.spark, *paths), table_name=literal(name))
             for name in names
-            if (path := inputs.location(name))
+            if (paths := inputs.paths(name)) is not None
         }
         # Tables are opened after they are listed, so that no file is recorded without having been read.
         self.inputs = inputs.reopened()

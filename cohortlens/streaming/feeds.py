@@ -15,7 +15,8 @@ _ROWS_PER_FILE = 1_000_000
 
 def watch(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> Inputs:
     """Streams of the files that arrive in `<folder>/<table>`."""
-    return Inputs(spark, lambda name: _file_stream(spark, name, f"{folder}/{name}", files_per_batch))
+    inboxes = {name: [f"{folder}/{name}"] for name in SCHEMAS}
+    return Inputs(spark, lambda name: _file_stream(spark, name, *inboxes[name], files_per_batch), inboxes.get)
 
 
 def replay(input_dir: str, store: Store, batches: int = 3) -> Inputs:
@@ -25,13 +26,14 @@ def replay(input_dir: str, store: Store, batches: int = 3) -> Inputs:
     So each stream reads a landing folder in the store, to which every call adds the input rows that it lacks. Rows that
     have since left the input are not taken back. To follow files in place, use `watch`.
     """
+    landings = {name: [store.path(f"landing/{name}")] for name in SCHEMAS}
 
     def stream(name: str) -> DataFrame:
-        landing = store.path(f"landing/{name}")
+        [landing] = landings[name]
         landed_files = _land(store, name, input_dir, landing, batches)
         return _file_stream(store.spark, name, landing, min(max(landed_files // batches, 1), MAX_FILES_PER_BATCH))
 
-    return Inputs(store.spark, stream)
+    return Inputs(store.spark, stream, landings.get)
 
 
 def _land(store: Store, name: str, input_dir: str, landing: str, batches: int) -> int:

@@ -7,7 +7,8 @@ from unittest.mock import patch
 import pytest
 
 from cohortlens.jobs.databases import refresh_database
-from cohortlens.jobs.indicators import stored_indicators
+from cohortlens.jobs.indicators import load_deliveries, stored_indicators
+from cohortlens.jobs.practice_weeks import add_reported_weeks, stored_measures
 from cohortlens.jobs.retractions import apply_retractions
 from cohortlens.jobs.weekly_refresh import run_weekly_refresh
 from cohortlens.operators.constraints import ConstraintError
@@ -15,11 +16,13 @@ from cohortlens.plans.network import Network
 from cohortlens.session import unique_name
 from cohortlens.sources import files
 from cohortlens.sources.catalog import Database
-from cohortlens.sources.inputs import SCHEMAS, table_path
+from cohortlens.sources.inputs import SCHEMAS, Inputs, table_path
+from cohortlens.sources.ledger import FileLedger
 from cohortlens.sources.store import Store, Table
-from cohortlens.study import INHALERS, REVIEW
+from cohortlens.study import ATTACK, INHALERS, REVIEW
 from tests.comparing import assert_same_rows, defined_rows
-from tests.records import day, episode, event, issue, plain_network, registration, write_tables
+from tests.reading import add_file, unreadable
+from tests.records import day, episode, event, frame, issue, plain_network, registration, write_tables
 
 NUMBERS = Table("numbers", "id bigint", key=("id",))
 
@@ -101,3 +104,47 @@ def test_a_refresh_from_one_database_fills_another_and_its_view_follows(spark, s
     refresh_database(database.name, study, store)
     assert dashboard() == [(201901, 1, 0), (201902, 1, 0)]
     assert_same_rows(spark.table(f"{study}.indicators"), stored_indicators(store).drop("added_in_run"))
+
+
+def test_the_next_week_opens_only_the_new_files_of_catalog_tables(spark, store, database, tmp_path):
+    def deliver(patient):
+        add_file(folder, "practice_usage", [("daily", "A", 2019, patient, False)])
+        return [
+            add_file(folder, "clinical_events", [event(patient, "2019-01-01", ATTACK, source="daily")]),
+            add_file(folder, "smoking_events", [("A", patient, day("2010-01-01"), "ActiveSmoker")]),
+        ]
+
+    tables = plain_network(last_week=1) | {"episodes": [episode(1), episode(2)]}
+    folder = write_tables(tmp_path / "the input", tables | {"registrations": [registration(1), registration(2)]})
+    read = deliver(1)
+    for name in SCHEMAS:
+        spark.catalog.createTable(f"{database.name}.{name}", table_path(folder, name))
+    for step in (load_deliveries, add_reported_weeks):
+        step(Network(Inputs.from_catalog(spark, database.name)), store)
+    deliver(2)
+    with unreadable(*read, table_path(folder, "prescriptions"), table_path(folder, "vaccinations")):
+        add_reported_weeks(Network(Inputs.from_catalog(spark, database.name)), store)
+    weeks = stored_measures(store).select("iso_week", "asthma_attack", "asthma_active_smoker")
+    assert sorted(weeks.collect()) == [(1, 1, 1), (2, 2, 2)]
+
+
+def test_a_partition_is_new_once_it_is_registered_wherever_and_however_old_its_files_are(spark, database, tmp_path):
+    def new_patients():
+        ledger = FileLedger(database.store, "job", Inputs.from_catalog(spark, database.name), ["vaccinations"], str)
+        rows = ledger.new_rows("vaccinations")
+        patients = None if rows is None else sorted(row.patient_id for row in rows.collect())
+        ledger.record()
+        return patients
+
+    table, home, elsewhere = f"{database.name}.vaccinations", tmp_path / "home", tmp_path / "100% else+where"
+    for patient, folder in enumerate([home / "practice_id=A", home / "practice_id=B", elsewhere]):
+        frame(spark, [(patient, None)], "patient_id bigint, vaccination_date date").write.parquet(str(folder))
+    layout = f"USING parquet PARTITIONED BY (practice_id) LOCATION '{home}'"
+    spark.sql(f"CREATE TABLE {table} ({SCHEMAS['vaccinations']}) {layout}")
+    assert new_patients() == []
+    for patient, partition in enumerate(["= 'A')", "= 'B')", f"= 'C') LOCATION '{elsewhere}'"]):
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (practice_id {partition}")
+        assert new_patients() == [patient]
+    assert new_patients() is None
+    database.define_view("smoking_events", f"SELECT * FROM {table}")
+    assert Inputs.from_catalog(spark, database.name).paths("smoking_events") is None
