@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.expressions import one_of
 from cohortlens.jobs.amendments import Amendment
 from cohortlens.jobs.indicators import has_indicators, load_deliveries, unseen_indicators
+from cohortlens.jobs.origins import with_all_origins
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, built_weeks, stored_measures, stored_weeks
 from cohortlens.jobs.withheld import sharing_patients
 from cohortlens.operators.frames import extend
@@ -45,7 +46,7 @@ def add_practices(network: Network, store: Store, practices: DataFrame) -> None:
     if not has_indicators(store):
         load_deliveries(network, store)
     of_practices = only(store.read(JOINING_PRACTICES))
-    added = unseen_indicators(of_practices(network.tagged_facts()), network.sources, store)
+    added = unseen_indicators(of_practices(with_all_origins(network, store).tagged_facts()), network.sources, store)
     sharing = sharing_patients(network, store)
     amendment = Amendment(sharing, store, added, spells=of_practices(sharing.inputs["registrations"]))
     if amendment.weeks:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.dates import first_day, iso_number, last_day, week_number_of_iso, week_of
 from cohortlens.functions.expressions import array_of, literal, one_of
 from cohortlens.jobs.indicators import catch_up_indicators, has_indicators, stored_indicators
+from cohortlens.jobs.origins import with_all_origins
 from cohortlens.jobs.patient_state import CarriedState
 from cohortlens.jobs.withheld import sharing_patients, without_withheld_facts
 from cohortlens.operators.frames import conform, extend, scalar, summarise, union
@@ -252,5 +253,5 @@ def _build(
 def _add_weeks_delivered_by(network: Network, store: Store, day: date, weeks: range, run: int | None = None) -> None:
     """Indicators do not say when they were delivered, so this reads the facts, less those that the store withholds."""
     if pending_weeks(store, weeks):
-        delivered = without_withheld_facts(network.tagged_facts().where(f"extract_date <= {literal(day)}"), store)
-        add_missing_weeks(network, store, delivered, weeks, run)
+        delivered = with_all_origins(network, store).tagged_facts().where(f"extract_date <= {literal(day)}")
+        add_missing_weeks(network, store, without_withheld_facts(delivered, store), weeks, run)

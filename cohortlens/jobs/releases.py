@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.jobs.amendments import Amendment, change_log, log_changes, logged_changes
 from cohortlens.jobs.code_lists import CHANGED_CODES, CODE_LISTS, refresh_code_lists
 from cohortlens.jobs.indicators import has_indicators, indicators_with_keys
+from cohortlens.jobs.origins import with_all_origins
 from cohortlens.jobs.withheld import sharing_patients, without_withheld_facts
 from cohortlens.operators.frames import no_rows
 from cohortlens.operators.placement import as_lookup, materialise
@@ -36,7 +37,7 @@ def move_to_release(network: Network, store: Store, code_rules: DataFrame) -> No
     if changed_codes.isEmpty():
         return
     if has_indicators(store):
-        amendment = _amendment(network, store, changed_codes)
+        amendment = _amendment(with_all_origins(network, store), store, changed_codes)
         log_changes(store, RELEASE_LOG, amendment, release)
         amendment.apply()
     store.replace(CHANGED_CODES, no_rows(store.spark, CHANGED_CODES.schema), releases=release)

@@ -8,18 +8,21 @@ from cohortlens.jobs.indicators import (
     INDICATOR_PARTS,
     INDICATOR_SCHEMA,
     indicators_with_keys,
-    load_deliveries,
+    load_or_catch_up,
     not_in_store,
     stored_indicators,
 )
+from cohortlens.jobs.origins import with_all_origins
 from cohortlens.jobs.patient_state import STATE_TABLES
 from cohortlens.jobs.practice_weeks import add_missing_weeks
 from cohortlens.jobs.withheld import (
     CODE_COLUMNS,
     DELETED_FACTS,
+    DEPARTED,
     OPTED_OUT,
     PATIENT_DAY,
     without_deleted_facts,
+    without_departed,
     without_patients,
 )
 from cohortlens.operators.frames import differences, no_rows, summarise, union
@@ -64,7 +67,7 @@ def apply_retractions(network: Network, store: Store, run: int | None = None) ->
 
     Only the notices and choices that the store has not seen are worked through, and if there are none, nothing is
     written. An opt-out alone opens no fact table and no other practice's records. A patient who has chosen to share
-    again gets the indicators of their undeleted facts back, from every source.
+    again gets the indicators of their undeleted facts back, from every source, location and file stream.
 
     The log has the changes under `run`, by default the one after the last finished. The store's `REMNANTS` then lists
     the superseded folders that housekeeping must remove for the withdrawn rows to be gone.
@@ -81,7 +84,10 @@ def apply_retractions(network: Network, store: Store, run: int | None = None) ->
     if not (any_notices or any_leaving or any_returning):
         return
 
-    all_notices, registrations = store.read(DELETED_FACTS).union(notices), network.inputs["registrations"]
+    if any_notices or any_returning:
+        network = with_all_origins(network, store)
+    all_notices = store.read(DELETED_FACTS).union(notices)
+    registrations = without_departed(network.inputs["registrations"], store)
     ruled_out = [only(leaving)(stored_indicators(store))] if any_leaving else []
     if any_notices:
         ruled_out.append(indicators_with_keys(store, _unsupported_keys(network, notices, all_notices)))
@@ -95,18 +101,20 @@ def apply_retractions(network: Network, store: Store, run: int | None = None) ->
     run = finished_retractions(store) + 1 if run is None else run
     log_changes(store, RETRACTION_LOG, amendment, run)
     amendment.apply()
-    store.replace(REMNANTS, _remnants(store, leavers, all_notices))
+    store.replace(REMNANTS, _remnants(store, leavers, all_notices, store.read(DEPARTED)))
     if any_notices:
         store.append(DELETED_FACTS, notices)
     store.replace(OPTED_OUT, leavers, run=run)
 
 
-def withheld_remnants(store: Store) -> DataFrame:
+def withheld_remnants(store: Store, departed: DataFrame | None = None) -> DataFrame:
     """Each superseded `folder` that still has rows of opted-out patients or of deleted facts, and how many it has.
 
-    The carried state drops such rows when the next week is built, so ask again after that.
+    The rows of the `departed` practices, by default the store's, count too. The carried state drops all such rows when
+    the next week is built, so ask again after that.
     """
-    return _remnants(store, store.read(OPTED_OUT), store.read(DELETED_FACTS))
+    departed = store.read(DEPARTED) if departed is None else departed
+    return _remnants(store, store.read(OPTED_OUT), store.read(DELETED_FACTS), departed)
 
 
 def indicator_retractions(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -117,7 +125,7 @@ def indicator_retractions(spark: SparkSession, input_dir: str, store_dir: str |
     has the weekly measures by name. A count that is back at its first value is not listed.
     """
     network, store = Network.open(spark, input_dir), Store(spark, store_dir)
-    load_deliveries(network, store)
+    load_or_catch_up(network, store)
     add_missing_weeks(network, store)
     apply_retractions(network, store)
     return logged_changes(store, RETRACTION_LOG)
@@ -131,18 +139,19 @@ def _unsupported_keys(network: Network, notices: DataFrame, all_notices: DataFra
 
 def _readmitted(network: Network, store: Store, returning: DataFrame, notices: DataFrame) -> DataFrame:
     """A load never reopens a finished source, so the returning patients' history is read here."""
-    facts = without_deleted_facts(only(returning)(network.tagged_facts()), notices)
+    facts = without_deleted_facts(only(without_departed(returning, store))(network.tagged_facts()), notices)
     return not_in_store(first_source_wins(facts, network.sources), store)
 
 
-def _remnants(store: Store, leavers: DataFrame, notices: DataFrame) -> DataFrame:
+def _remnants(store: Store, leavers: DataFrame, notices: DataFrame, departed: DataFrame) -> DataFrame:
     folders = [folder for table in (*INDICATOR_PARTS, *STATE_TABLES) for folder in store.superseded(table)]
     if not folders:
         return no_rows(store.spark, REMNANTS.schema)
     own_folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B'))"
     rows = store.spark.read.schema(INDICATOR_SCHEMA).parquet(*folders, recursiveFileLookup=True)
     rows = rows.selectExpr(*INDICATOR_KEY, f"{own_folder} AS folder")
-    leavers, days = as_lookup(leavers), as_lookup(notices.select(*PATIENT_DAY).distinct())
+    departed, leavers, days = map(as_lookup, (departed, leavers, notices.select(*PATIENT_DAY).distinct()))
+    of_departed, rows = [rows.join(departed, "practice_id", how) for how in ("left_semi", "left_anti")]
     of_leavers, others = (rows.join(leavers, list(PATIENT), how) for how in ("left_semi", "left_anti"))
     deleted = not_in_store(others.join(days, list(PATIENT_DAY), "left_semi"), store)
-    return summarise(union([of_leavers, deleted]), ["folder"], withheld_rows="count(*)")
+    return summarise(union([of_departed, of_leavers, deleted]), ["folder"], withheld_rows="count(*)")

@@ -13,12 +13,13 @@ from cohortlens.jobs.indicators import (
     restamp_differential,
     unseen_indicators,
 )
+from cohortlens.jobs.origins import Origin, record_origins
 from cohortlens.operators.frames import extend, summarise, union
 from cohortlens.operators.placement import as_lookup
 from cohortlens.plans.indicators import INDICATOR_KEY, latest_load_week, load_order
 from cohortlens.plans.network import Network
 from cohortlens.sources import files
-from cohortlens.sources.inputs import EVENTS, PRESCRIPTIONS, SCHEMAS, Inputs, table_path
+from cohortlens.sources.inputs import EVENTS, FEEDS, PRESCRIPTIONS, SCHEMAS, Inputs, table_path
 from cohortlens.sources.store import Store, Table
 
 _COUNTS = ("event_rows", "prescription_rows", "offered", "added")
@@ -65,7 +66,7 @@ def load_from_locations(
     Args:
         network: The catalogue, the practice lists and the code rules. Its own fact tables are not read.
         locations: Each source's folder, which holds its fact tables without the `data_source` column.
-        store: Where the indicators, the finished sources and the ledger are kept.
+        store: Where the indicators, the finished sources, their locations and the ledger are kept.
         run: The number of this run. Give the same one when restarting it.
         weeks: The weeks reported so far, of which the last stamps the differential; by default the network's.
         sources_per_step: How many sources to load and record at once; by default all.
@@ -81,6 +82,8 @@ def load_from_locations(
     for step in batched(due, sources_per_step or max(len(due), 1)):
         chosen = sources.where(one_of("data_source", step))
         feeds = source_feeds(store.spark, {name: locations[name] for name in step})
+        origins = (Origin(feed.table, table_path(locations[name], feed.table), name) for name in step for feed in FEEDS)
+        record_origins(store, (origin for origin in origins if files.exists(store.spark, origin.path)))
         tagged = network.tagged_facts(feeds=feeds)
         unseen = unseen_indicators(tagged, sources, store)
         offered = tagged.select("data_source", *INDICATOR_KEY).distinct()

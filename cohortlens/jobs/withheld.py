@@ -12,6 +12,7 @@ PATIENT_DAY = (*PATIENT, "indicator_date")
 CODE_COLUMNS = tuple(name for feed in FEEDS for name in feed.code_columns)
 
 OPTED_OUT = Table("withheld/patients", "practice_id string, patient_id bigint", PATIENT)
+DEPARTED = Table("withheld/practices", "practice_id string", ("practice_id",))
 # Deletions are kept by their codes and not by category, so that they also hold under later code lists.
 DELETED_FACTS = Table(
     "withheld/facts",
@@ -37,17 +38,28 @@ def without_deleted_facts(tagged: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def without_leavers(rows: DataFrame, store: Store) -> DataFrame:
-    """The rows of the patients whose opt-out the store has not applied."""
+    """The rows of the patients who, as far as the store has applied, have not opted out or left with their practice."""
+    rows = without_departed(rows, store)
     return without_patients(rows, store.read(OPTED_OUT)) if store.holds(OPTED_OUT) else rows
 
 
+def without_departed(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows of the practices whose departure the store has not applied."""
+    return without_practices(rows, store.read(DEPARTED)) if store.holds(DEPARTED) else rows
+
+
+def without_practices(rows: DataFrame, practices: DataFrame) -> DataFrame:
+    """The rows of all other practices."""
+    return rows.join(as_lookup(practices), "practice_id", "left_anti").select(*rows.columns)
+
+
 def without_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """The rows of all other patients."""
     return rows.join(as_lookup(patients), list(PATIENT), "left_anti")
 
 
 def sharing_patients(network: Network, store: Store) -> Network:
-    """The network with the patients who have opted out unregistered, which takes them out of every count."""
-    if not store.holds(OPTED_OUT):
+    """The network with opted-out patients and those of departed practices unregistered, and so in no count."""
+    if not (store.holds(OPTED_OUT) or store.holds(DEPARTED)):
         return network
     return network.replacing(registrations=without_leavers(network.inputs["registrations"], store))

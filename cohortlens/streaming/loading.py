@@ -15,6 +15,7 @@ from cohortlens.jobs.indicators import (
     stored_indicators,
     unseen_indicators,
 )
+from cohortlens.jobs.origins import STREAMED_USAGE, Origin, record_origins
 from cohortlens.jobs.practice_weeks import add_missing_weeks, stored_measures
 from cohortlens.jobs.withheld import without_leavers
 from cohortlens.operators.frames import conform, extend, fingerprints, no_rows, union
@@ -28,7 +29,6 @@ from cohortlens.streaming.feeds import replay
 from cohortlens.streaming.running import finish, start_batches
 
 FULL_WEEKS_SEEN = Table("full_weeks_seen", "week int")
-STREAMED_USAGE = Table("streamed_usage", SCHEMAS["practice_usage"])
 # Rows of both fact tables whose practice or source is not listed yet.
 PARKED_FACTS = Table(
     "parked_facts", f"table_name string, event_date date, concept_id bigint, {SCHEMAS['prescriptions']}"
@@ -46,10 +46,13 @@ def start_differential_load(
     Each batch goes by the code lists, the practice lists and the latest week as they then stand. A fact whose practice
     or source is not listed yet is parked, and is loaded by the first batch or start that finds it listed. Further
     `usage` rows may arrive as a stream, so that they release parked facts without waiting for another fact.
+
+    The store notes the folders of file streams, since later corrections go back to their facts.
     """
     streams = {feed.table: plausible(feeds[feed.table], feed, network.study) for feed in FEEDS}
     if usage is not None:
         streams["practice_usage"] = usage
+    record_origins(store, (Origin(feed.table, path) for feed in FEEDS for path in feeds.paths(feed.table) or []))
     load = _DifferentialLoad(network, store)
     load.take(None)
     arrivals = union(extend(rows, table_name=literal(name)) for name, rows in streams.items())

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortlens.sources.inputs import SCHEMAS
-from cohortlens.study import CATEGORIES, CLINICAL_CATEGORIES, DRUG_CATEGORIES
+from cohortlens.study import CATEGORIES, CLINICAL_CATEGORIES, DRUG_CATEGORIES, PLAN_GIVEN, PREVENTER, RELIEVERS
 
 Tables = dict[str, list[tuple]]
 
@@ -83,6 +83,28 @@ def episode(patient: int, start: str = "2010-01-01", end: str | None = None, *,
     return practice, patient, group, day(start), day(end) or OPEN
 
 
+def coded(row, concept):
+    return (*row[:5], concept, *row[6:])
+
+
+def notice_for(row):
+    return (*row[1:3], "clinical_events", row[3], row[5], None, None, row[6])
+
+
+def three_practices() -> Tables:
+    """Two asthma patients each, whose inhaler ratios in week 6 run from 1 to 6, and who had a plan in 2018."""
+    tables = plain_network("ABC", last_week=8)
+    for patient, practice in enumerate("AABBCC", 1):
+        tables["registrations"].append(registration(patient, practice=practice))
+        tables["episodes"].append(episode(patient, practice=practice))
+        tables["smoking_events"].append((practice, patient, day("2010-01-01"), "ActiveSmoker"))
+        tables["vaccinations"].append((practice, patient, day("2010-01-01")))
+        tables["clinical_events"].append(event(patient, f"2018-0{patient}-01", PLAN_GIVEN, practice=practice))
+        issued = [(4, PREVENTER), *((4 + number, RELIEVERS[0]) for number in range(patient))]
+        tables["prescriptions"] += [issue(patient, f"2019-02-{on:02}", drug, practice=practice) for on, drug in issued]
+    return tables
+
+
 def awkward_rows(seed: int) -> Tables:
     """A random network whose few patients crowd their records around year ends and 29 February."""
     rng = random.Random(seed)

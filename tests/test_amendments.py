@@ -28,50 +28,30 @@ from cohortlens.sources.inputs import FEEDS, SCHEMAS, table_path
 from cohortlens.sources.store import Store
 from cohortlens.streaming.feeds import replay
 from cohortlens.streaming.loading import catch_up_differential
-from cohortlens.study import (
-    ATTACK,
-    CASUALTY,
-    CATEGORIES,
-    PLAN_DECLINED,
-    PLAN_GIVEN,
-    PREVENTER,
-    RELIEVERS,
-    REVIEW,
-    Study,
-)
+from cohortlens.study import ATTACK, CASUALTY, CATEGORIES, PLAN_DECLINED, PREVENTER, REVIEW, Study
 from tests.comparing import assert_same_rows, defined_rows
 from tests.reading import add_file, unreadable
-from tests.records import CODES, day, episode, event, frame, issue, plain_network, registration, write_tables
+from tests.records import (
+    CODES,
+    coded,
+    day,
+    episode,
+    event,
+    frame,
+    notice_for,
+    plain_network,
+    registration,
+    three_practices,
+    write_tables,
+)
 from tests.stopping import stopped_at
 
 
-def three_practices():
-    """Two asthma patients each, whose inhaler ratios in week 6 run from 1 to 6, and who had a plan in 2018."""
-    tables = plain_network("ABC", last_week=8)
-    for patient, practice in enumerate("AABBCC", 1):
-        tables["registrations"].append(registration(patient, practice=practice))
-        tables["episodes"].append(episode(patient, practice=practice))
-        tables["smoking_events"].append((practice, patient, day("2010-01-01"), "ActiveSmoker"))
-        tables["vaccinations"].append((practice, patient, day("2010-01-01")))
-        tables["clinical_events"].append(event(patient, f"2018-0{patient}-01", PLAN_GIVEN, practice=practice))
-        issued = [(4, PREVENTER), *((4 + number, RELIEVERS[0]) for number in range(patient))]
-        tables["prescriptions"] += [issue(patient, f"2019-02-{on:02}", drug, practice=practice) for on, drug in issued]
-    return tables
-
-
 def fill(network, store):
     load_deliveries(network, store)
     add_missing_weeks(network, store)
 
 
-def coded(row, concept):
-    return (*row[:5], concept, *row[6:])
-
-
-def notice_for(row):
-    return (*row[1:3], "clinical_events", row[3], row[5], None, None, row[6])
-
-
 def test_each_category_serves_the_weeks_of_its_own_window(spark):
     rows = frame(spark, [(name, day("2019-03-04")) for name in CATEGORIES], "category string, indicator_date date")
     week = week_number_of_iso(201910)
