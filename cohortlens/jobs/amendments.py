@@ -1,9 +1,9 @@
 """Changing what a filled store holds, at a cost that follows the change.
 
-Retractions, code releases and late practices all come down to indicators that are added or withdrawn, and patients who
-enter or leave the denominator. Those are mapped to the practice-weeks that they serve, and only these are rebuilt, from
-their own practices' patients. Every other practice's deviations follow from the stored moments, and only the months
-that lose an indicator are rewritten.
+Retractions, code releases and practices that join or leave all come down to indicators that are added or withdrawn, and
+patients who enter or leave the denominator. Those are mapped to the practice-weeks that they serve, and only these are
+rebuilt, from their own practices' patients. Every other practice's deviations follow from the stored moments, and only
+the months that lose an indicator are rewritten.
 
 A job logs an amendment, applies it, and only then records its cause as dealt with. After a stop it works out what is
 still to do. The log keeps a count's first old value, so the tables and the log end as they would have without the stop.
@@ -49,6 +49,7 @@ class Amendment:
         added: Indicator rows that the store lacks.
         withdrawn: Stored indicator rows that are to go, each once.
         spells: The registrations of the patients who enter or leave the denominator.
+        also_stale: Any further `practice_id` and `week` to rebuild.
 
     Attributes:
         weeks: The weeks in which any count or moment changes.
@@ -63,8 +64,9 @@ class Amendment:
         added: DataFrame | None = None,
         withdrawn: DataFrame | None = None,
         spells: DataFrame | None = None,
+        also_stale: DataFrame | None = None,
     ):
-        self._network, self._store = network, store
+        self._network, self._store, self._also_stale = network, store, also_stale
         self._spells = no_rows(store.spark, SCHEMAS["registrations"]) if spells is None else spells
         given = [extend(rows, step=literal(step)) for step, rows in ((1, added), (-1, withdrawn)) if rows is not None]
         changed = union([no_rows(store.spark, f"{INDICATOR_SCHEMA}, step int"), *given])
@@ -103,7 +105,9 @@ class Amendment:
         """The built practice-weeks that a changed indicator serves or a spell covers, and their weeks."""
         built, study = built_weeks(self._store), self._network.study
         weeks = range(built[0], built[-1] + 1) if built else range(0)
-        causes = (served_weeks(self._changed, weeks, study), qualifying_spells(self._spells, weeks, study))
+        causes = [served_weeks(self._changed, weeks, study), qualifying_spells(self._spells, weeks, study)]
+        if self._also_stale is not None:
+            causes.append(extend(self._also_stale, **dict.fromkeys(SPAN, "week")))
         spans = union(rows.select("practice_id", *SPAN) for rows in causes)
         covered = each_week(running_totals(spans, ["practice_id"], {"causes": "1"}).where("causes > 0"))
         stale = as_lookup(covered.where(one_of("week", built)).select(*_PRACTICE_WEEK))

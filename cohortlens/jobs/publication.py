@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import one_of
 from cohortlens.jobs.practice_weeks import WEEK_SCHEMA, stored_weeks, weeks_for_ratios, with_all_weeks
+from cohortlens.jobs.withheld import without_departed
 from cohortlens.operators.constraints import ConstraintError, require_key
 from cohortlens.plans import rates
 from cohortlens.plans.network import Network
@@ -45,8 +46,8 @@ def replace_rates(network: Network, store: Store) -> None:
 
 def replace_ratios(network: Network, store: Store, weekly: DataFrame | None = None) -> None:
     """Replace the ratios table with those of the `weekly` measures, by default the stored ones."""
-    inputs, weekly = network.inputs, stored_weeks(store) if weekly is None else weekly
-    store.replace(RATIOS, inhaler_ratios(weekly, inputs["practice_usage"], inputs["practice_keys"]))
+    weekly = stored_weeks(store) if weekly is None else weekly
+    store.replace(RATIOS, inhaler_ratios(weekly, _members_usage(network, store), network.inputs["practice_keys"]))
 
 
 def merge_measures(network: Network, store: Store, measures: Sequence[Measure]) -> None:
@@ -99,12 +100,16 @@ def _rate_rows(network: Network, store: Store, measures: Sequence[Measure], weig
     """
     _check_measures(measures)
     needed = [*measures, *(AGE_BAND_MEASURES[band] for band in weights)]
-    counts = rates.expected_counts(stored_weeks(store), network.inputs["practice_usage"], needed, network.study)
+    counts = rates.expected_counts(stored_weeks(store), _members_usage(network, store), needed, network.study)
     published = rates.for_publication(rates.with_network(counts), network.inputs["practice_keys"])
     require_key(published, ["year_week", "practice_id"], RATES.name)
     return rates.with_rate(rates.by_measure(rates.by_scope(published), measures, weights))
 
 
+def _members_usage(network: Network, store: Store) -> DataFrame:
+    return without_departed(network.inputs["practice_usage"], store)
+
+
 def _check_measures(measures: Sequence[Measure]) -> None:
     names = [STANDARDISED_MEASURE, *(measure.name for measure in measures)]
     if not all(names) or len(set(names)) < len(names):
