@@ -19,7 +19,7 @@ from cohortlens.sources.inputs import PATIENT
 from cohortlens.sources.store import Store
 
 DEPARTURE_LOG = change_log("departure_log")
-SILENT_WEEKS = 26
+SILENT_WEEKS = 13
 
 
 def silent_practices(practice_usage: DataFrame, weeks: range, silent_weeks: int = SILENT_WEEKS) -> DataFrame:

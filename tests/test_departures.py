@@ -42,6 +42,14 @@ def test_a_part_week_or_a_week_not_yet_reported_breaks_the_silence_but_an_unreal
         silent_practices(usage, weeks, 0)
 
 
+def test_the_samples_silent_practices_leave_as_their_definition_says(spark, store, data_dir):
+    folder = str(data_dir / "sf0.01")
+    weeks, departed = remove_departed_practices(spark, folder, store.folder), defined_rows("departed_practices", folder)
+    assert departed.num_rows and not logged_changes(store, DEPARTURE_LOG).isEmpty()
+    assert_same_rows(store.read(DEPARTED), departed)
+    assert_same_rows(weeks, defined_rows("remove_departed_practices", folder))
+
+
 def test_a_departure_reads_no_other_practice_survives_stops_and_outlasts_later_runs(spark, store, tmp_path):
     def depart():
         network = Network.open(spark, folder)
