@@ -5,7 +5,8 @@ space. Anchors cut the two id sequences into windows of about a word. Words recu
 once per task and then found by its pair of id tuples.
 
 Texts are never shuffled. Of two tokens that end together, one is a suffix of the other. So the vocabularies' total
-length bounds the number of linked id pairs, whatever the corpus, and their counts can go to every task.
+length bounds the number of linked id pairs, whatever the corpus. Their counts are measured and go to every task, or if
+they exceed the broadcast allowance, are joined to the rows' distinct links.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,9 @@ from cohortlens.llm.memo import Memo
 from cohortlens.llm.pieces import as_strings, bytes_of
 from cohortlens.llm.ragged import Ragged, look_up, ranges, starts_run
 from cohortlens.llm.words import chunks
-from cohortlens.operators.frames import extend, over, summarise
+from cohortlens.operators.frames import extend, over, scalar, summarise
+from cohortlens.operators.placement import fits_broadcast, materialise
+from cohortlens.session import task_count
 
 MEMO_WINDOWS = 1 << 17
 
@@ -30,6 +33,7 @@ _CHUNK_BYTES = 1 << 21
 _ALIGNED = """
     doc_id long, n_a long, n_b long, n_groups long, groups string,
     link_a array<int>, link_b array<int>, link_uses array<int>"""
+_EACH_LINK = "inline(arrays_zip(link_a, link_b, link_uses)) AS (a_id, b_id, uses)"
 _SCORES = ("n_links", "n_best", "count_sum")
 
 
@@ -67,8 +71,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     The best pairs map B's vocabulary to A's.
     """
-    links = aligned.selectExpr("inline(arrays_zip(link_a, link_b, link_uses)) AS (a_id, b_id, uses)")
-    counts = summarise(links, ["a_id", "b_id"], links="sum(uses)")
+    counts = summarise(aligned.selectExpr(_EACH_LINK), ["a_id", "b_id"], links="sum(uses)")
     return extend(counts, best=f"links = max(links) {over(['b_id'])}")
 
 
@@ -78,6 +81,28 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     Of a row's `n_links`, `n_best` join a best pair, and `count_sum` adds up the counts of all. Store or materialise
     `aligned` if the counts come from it too, or it is tokenised twice.
     """
+    counts = materialise(counts.select("a_id", "b_id", "links", "best"))
+    return _scored_in_tasks(aligned, counts) if fits_broadcast(counts) else _scored_by_join(aligned, counts)
+
+
+def _scored_by_join(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """A pair that more rows use than one task's share is salted, and its count is repeated for each salt."""
+    numbered = materialise(aligned.selectExpr("struct(*) AS whole", "monotonically_increasing_id() AS number"))
+    lists, pair = numbered.select("number", "whole.link_a", "whole.link_b", "whole.link_uses"), ["a_id", "b_id"]
+    links = lists.selectExpr("number", _EACH_LINK)
+    used = materialise(summarise(links, pair, rows="count(*)"))
+    share = scalar(used, "coalesce(sum(rows), 0)") // task_count(aligned.sparkSession) + 1
+    # Each of these holds more than one share, so there are fewer of them than tasks.
+    crowded = F.broadcast(used.where(f"rows > {share}").selectExpr(*pair, f"ceil(rows / {share}) AS salts"))
+    links = extend(links.join(crowded, pair, "left"), salt="pmod(xxhash64(number), coalesce(salts, 1))")
+    counts = extend(counts.join(crowded, pair, "left"), salt="explode(sequence(0L, coalesce(salts, 1) - 1))")
+    totals = dict(zip(_SCORES, ("sum(uses)", "sum(if(best, uses, 0))", "sum(uses * links)")))
+    scores = summarise(links.join(counts, [*pair, "salt"], "left"), ["number"], **totals)
+    kept = (F.col("whole")[name].alias(name) for name in aligned.columns if name.lower() not in _SCORES)
+    return numbered.join(scores, "number", "left").fillna(0, _SCORES).select(*kept, *_SCORES)
+
+
+def _scored_in_tasks(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     known = counts.toArrow().sort_by([("a_id", "ascending"), ("b_id", "ascending")])
     pairs = _paired(known["a_id"].to_numpy(), known["b_id"].to_numpy())
     totals, best = (np.append(known[name].to_numpy(), 0).astype(np.int64) for name in ("links", "best"))

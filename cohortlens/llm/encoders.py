@@ -7,6 +7,7 @@ gets batches of about equal bytes. The tokens are those of the whole text. A tok
 
 import json
 import os
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence, Sized
 from dataclasses import dataclass, replace
@@ -31,6 +32,17 @@ _SPACE_MARK = "\u2581"
 _SHIELD = "\n"
 # The endings that the standard byte-level pattern takes as words of their own.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+# Steps of a tokenizer that treat what comes before a blank and what comes from it on apart.
+_LOCAL_NORMALIZERS = (
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
+_BLANK_DROPPERS = (
+    {"type": "Whitespace"},
+    {"type": "WhitespaceSplit"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
 
 
 @dataclass(frozen=True)
@@ -120,7 +132,7 @@ class _JsonEncoder(Encoder):
         self._library.no_padding()
         self._library.encode_special_tokens = plain_specials
         settings = json.loads(content)
-        self.boundaries = _byte_level_boundaries(settings)
+        self.boundaries = Boundaries(" \t\r\n") if _drops_blanks(settings) else _byte_level_boundaries(settings)
         if self.boundaries.stops:
             self.boundaries = replace(self.boundaries, seams=_byte_level_seams(settings, self.spellings()))
 
@@ -179,6 +191,18 @@ class _PieceEncoder(Encoder):
         )
 
 
+def _drops_blanks(settings: dict) -> bool:
+    """Whether a tokenizer first splits at white space and drops it, so that it encodes every word on its own."""
+    normalizer, splitter = settings.get("normalizer") or {"normalizers": []}, settings.get("pre_tokenizer") or {}
+    first, *later = splitter.get("pretokenizers") or [splitter]
+    return (
+        first in _BLANK_DROPPERS
+        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        and all(re.fullmatch("[!-~]+", token["content"]) for token in settings.get("added_tokens") or [])
+    )
+
+
 def _byte_level_boundaries(settings: dict) -> Boundaries:
     """Where the standard byte-level pattern always splits: it keeps letters, digits, blanks and signs apart."""
     splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []

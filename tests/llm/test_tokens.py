@@ -21,8 +21,11 @@ from cohortlens.llm.memo import Memo
 from cohortlens.llm.pieces import LONG_RUN_BYTES, Boundaries, bytes_of, seams_of, split
 from cohortlens.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER, document_token_counts, read_table, token_alignments
 from cohortlens.llm.token_counts import count_tokens
+from cohortlens.operators.placement import BROADCAST_SETTING
+from cohortlens.session import PARTITIONS_SETTING, temporary_settings
 from tests.llm.corpus import documents, plan_of, words, write_corpus
 
+WORD_TOKENIZER = "word_bpe_49k.json"
 FRAGMENTS = [
     *" \t\r\n\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000\u2581\0",
     *"aZ7.,!\"')/:é😀你\u0301\ufffd",
@@ -95,7 +98,7 @@ def corpus(spark, data_dir, tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("tokens"), documents=enumerate(texts)), texts
 
 
-@pytest.mark.parametrize("name", [BYTE_TOKENIZER, PIECE_TOKENIZER, "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, PIECE_TOKENIZER, WORD_TOKENIZER])
 @settings(database=None, deadline=None, max_examples=300)
 @given(TEXTS, st.sampled_from([3, 16, 1000]))
 def test_texts_split_at_safe_boundaries_have_the_tokens_of_the_whole(name, texts, stretch):
@@ -160,6 +163,24 @@ def test_only_boundaries_that_the_settings_prove_safe_are_used():
         TokenizerFile.read("ranks.txt")
 
 
+@pytest.mark.parametrize(
+    ("changes", "is_split"),
+    [
+        ({}, True),
+        ({"normalizer": {"type": "NFKD"}, "pre_tokenizer": {"type": "Whitespace"}}, True),
+        ({"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}, True),
+        ({"normalizer": {"type": "Replace", "pattern": {"String": " "}, "content": ""}}, False),
+        ({"pre_tokenizer": None}, False),
+    ],
+)
+def test_a_tokenizer_that_drops_blanks_gets_long_texts_word_by_word(changes, is_split):
+    content = json.dumps(json.loads(TokenizerFile.read(WORD_TOKENIZER).content) | changes).encode()
+    changed, text = TokenizerFile("words.json", content).load(), "".join(random.Random(2).choices(FRAGMENTS, k=60_000))
+    longest = max(bytes_of(pieces).lengths.max() for pieces, _ in split(bytes_of(pa.array([text])), changed.boundaries))
+    assert (longest < LONG_RUN_BYTES) == is_split
+    assert changed.ids(pa.array([text])).values.tolist() == Tokenizer.from_buffer(content).encode(text).ids
+
+
 def test_a_memo_computes_a_key_again_only_once_commoner_ones_have_displaced_it():
     asked = []
     memo = Memo(lambda keys: asked.extend(keys.to_pylist()) or pa.compute.utf8_upper(keys), entries=2)
@@ -222,3 +243,18 @@ def test_groups_are_read_as_ids_and_scored_by_another_corpus_with_the_sides_swap
     rows = sorted(with_group_ids(score_links(aligned, link_counts(aligned.where("doc_id = 0")))).collect())
     assert [[(group.b, group.a) for group in row.group_ids] for row in rows] == list(map(plain_groups, texts))
     assert [(row.n_best, row.count_sum) for row in rows] == [(2, 2), (1, 1), (0, 0)]
+
+
+def test_counts_beyond_the_broadcast_allowance_are_joined_and_give_the_same_scores(spark):
+    rows = [(n, f"the cat {n % 7}") for n in range(200)]
+    rows += [(0, "the cat 0"), (None, "the the"), (7, None), (900, "zoo")]
+    tokenizers = map(TokenizerFile.read, (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = align_tokens(documents(spark, rows).coalesce(1), *tokenizers)
+    aligned = spark.createDataFrame(aligned.selectExpr("*", "'own' AS number", "-1 AS n_best").toArrow())
+    counts = link_counts(aligned.where("doc_id < 900"))
+    in_tasks = score_links(aligned, counts)
+    with temporary_settings(spark, {BROADCAST_SETTING: "0", PARTITIONS_SETTING: "16"}):
+        joined = score_links(aligned, counts).select(*in_tasks.columns)
+        assert "ArrowEvalPython" in plan_of(in_tasks) and "ArrowEvalPython" not in plan_of(joined)
+        assert sorted(joined.collect(), key=str) == sorted(in_tasks.collect(), key=str)
+        assert score_links(aligned.limit(0), counts).isEmpty()
