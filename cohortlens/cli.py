@@ -43,9 +43,12 @@ def build_parser(package_names: Sequence[str] = _COMMAND_PACKAGES) -> argparse.A
         command.add_argument("--output", help="new folder for the result; without it, a few rows are shown")
         command.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
         for parameter in inspect.signature(function).parameters.values():
-            if parameter.annotation in _OPTION_TYPES:
+            option = f"--{parameter.name.replace('_', '-')}"
+            if parameter.annotation is bool:
+                command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            elif parameter.annotation in _OPTION_TYPES:
                 command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
+                    option,
                     type=_OPTION_TYPES[parameter.annotation],
                     default=parameter.default,
                     help="default: %(default)s",

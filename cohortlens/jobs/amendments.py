@@ -27,7 +27,7 @@ from cohortlens.plans.cohort import qualifying_spells
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
 from cohortlens.plans.practice_weeks import COUNT_COLUMNS, RATIO_MOMENTS, whole_weeks
-from cohortlens.plans.reach import days_in_reach, served_weeks
+from cohortlens.plans.reach import days_in_reach, served_weeks, serving
 from cohortlens.session import side_by_side
 from cohortlens.sources.inputs import PATIENT, SCHEMAS
 from cohortlens.sources.store import Store, Table
@@ -118,7 +118,8 @@ class Amendment:
         _, last_day = days_in_reach(weeks, self._network.study)
         indicators = self._amended(stored_indicators(self._store, range(month_number(last_day) + 1)), self._changed)
         practices = self._network.replacing(**{name: of_practices(inputs[name]) for name in PATIENT_TABLES})
-        counts = practices.practice_counts(of_practices(indicators.select(*INDICATOR_KEY)), weeks)
+        needed = serving(of_practices(indicators.select(*INDICATOR_KEY)), stale, weeks, self._network.study)
+        counts = practices.practice_counts(needed, weeks)
         return counts.join(stale, _PRACTICE_WEEK, "left_semi").select(*_OWN_COLUMNS)
 
     def _amended(self, stored: DataFrame, changed: DataFrame) -> DataFrame:

@@ -69,6 +69,17 @@ def stored_indicators(store: Store, months: Container[int] | None = None) -> Dat
     return store.read_periods(BULK_INDICATORS, months).unionByName(differential).drop("month")
 
 
+def indicator_versions(store: Store) -> list[int]:
+    """How far the indicator table has been written, for a later call of `written_since`."""
+    return list(map(store.version, INDICATOR_PARTS))
+
+
+def written_since(store: Store, versions: Sequence[int] | None) -> DataFrame:
+    """The indicators that were added after those versions, or without any, all. Rewritten rows come along."""
+    after = dict(zip(INDICATOR_PARTS, versions or ()))
+    return union(store.read_periods(part, after=after.get(part, 0)) for part in INDICATOR_PARTS)
+
+
 def indicators_with_keys(store: Store, keys: DataFrame) -> DataFrame:
     """The stored indicators with any of these keys. Only the keys' own months are opened."""
     keys = as_lookup(keys.select(*INDICATOR_KEY))

@@ -1,9 +1,9 @@
 """Each patient's state, carried from one weekly run to the next.
 
-Plans, reviews, smoking and vaccination count however long ago they were recorded. So that a new week need not read all
-of that history, the store keeps the few records per patient that still decide anything (`plans.reach`). A run reads
-those and what has arrived since: the newer writes to the indicators, and the new files of the two input tables. The
-state has the form of the history itself, so a late record joins it like any other.
+Registrations, diagnoses, plans, smoking and vaccination count however long ago they were recorded. So that a new week
+need not read all of that history, the store keeps the few records per patient that still decide anything
+(`plans.reach`). A run reads those and what has arrived since: the newer writes to the indicators, and the new files of
+the four patient tables. The state has the form of the history itself, so a late record joins it like any other.
 
 A run adds what has arrived, and about once a quarter cuts the state down again. The history is read anew only for weeks
 older than the state, for a table that has lost or rewritten a file, and for patients who are marked as outdated.
@@ -19,13 +19,20 @@ from pyspark.sql import DataFrame
 
 from cohortlens.functions.dates import first_day, months_between
 from cohortlens.functions.expressions import literal, one_of
-from cohortlens.jobs.indicators import INDICATOR_PARTS, has_indicators, stored_indicators
-from cohortlens.jobs.withheld import sharing_patients, without_leavers, without_patients, without_withheld_facts
+from cohortlens.jobs.indicators import indicator_versions, stored_indicators, written_since
+from cohortlens.jobs.withheld import sharing_patients, without_leavers, without_patients
 from cohortlens.operators.frames import extend, union
 from cohortlens.operators.keys import only
 from cohortlens.plans.indicators import INDICATOR_KEY
-from cohortlens.plans.network import MEASURED_TOPICS, Network, categories_for
-from cohortlens.plans.reach import care_state, days_in_reach, smoking_state, vaccination_state
+from cohortlens.plans.network import Network
+from cohortlens.plans.reach import (
+    care_state,
+    days_in_reach,
+    episode_state,
+    registration_state,
+    smoking_state,
+    vaccination_state,
+)
 from cohortlens.session import side_by_side
 from cohortlens.sources.inputs import PATIENT, SCHEMAS
 from cohortlens.sources.ledger import FileLedger
@@ -35,6 +42,8 @@ from cohortlens.study import CARE
 # The state also serves at least this many of the last built weeks, so that those can be restated from it.
 RESTATABLE_WEEKS = 13
 
+REGISTRATION_STATE = Table("patient_state/registrations", SCHEMAS["registrations"])
+EPISODE_STATE = Table("patient_state/episodes", SCHEMAS["episodes"])
 CARE_STATE = Table("patient_state/care", "practice_id string, patient_id bigint, indicator_date date, category string")
 SMOKING_STATE = Table(
     "patient_state/smoking", f"{SCHEMAS['smoking_events']}, dormant boolean", partition_by=("dormant",)
@@ -44,11 +53,18 @@ OUTDATED_PATIENTS = Table("patient_state/outdated", "practice_id string, patient
 
 # Each part of the state, with how to cut a history down to it as of a day.
 STATE_TABLES: dict[Table, Callable[[DataFrame, date], DataFrame]] = {
+    REGISTRATION_STATE: registration_state,
+    EPISODE_STATE: episode_state,
     CARE_STATE: care_state,
     SMOKING_STATE: smoking_state,
     VACCINATION_STATE: lambda vaccinations, _: vaccination_state(vaccinations),
 }
-_RECORDS = {"smoking_events": SMOKING_STATE, "vaccinations": VACCINATION_STATE}
+_RECORDS = {
+    "registrations": REGISTRATION_STATE,
+    "episodes": EPISODE_STATE,
+    "smoking_events": SMOKING_STATE,
+    "vaccinations": VACCINATION_STATE,
+}
 
 
 def mark_outdated(store: Store, patients: DataFrame) -> None:
@@ -62,15 +78,15 @@ class CarriedState:
     """The state and the new rows that some weeks are built from, in place of the whole histories."""
 
     def __init__(self, network: Network, store: Store, weeks: range):
-        self._network, self._store, self._weeks = sharing_patients(network, store), store, weeks
+        self._network, self._store, self._weeks = network, store, weeks
         self._outdated_version = store.version(OUTDATED_PATIENTS)
         self._writes: list[Callable[[], None]] = []
-        steps = self._carry_records, self._carry_indicators, partial(self._network.prepare, "max_patients")
-        (self._ledger, self._records), self._indicators, _ = side_by_side(store.spark, *steps)
+        steps = self._carry_records, self._carry_indicators
+        (self._ledger, self._patients), self._indicators = side_by_side(store.spark, *steps)
 
     def practice_counts(self) -> DataFrame:
         """The weeks' `Network.practice_counts`, without what the store withholds."""
-        return self._network.replacing(**self._records).practice_counts(self._indicators, self._weeks)
+        return self._patients.practice_counts(self._indicators, self._weeks)
 
     def save(self) -> None:
         """Take the new rows into the stored state. After a stop part-way, the next run reads the history again."""
@@ -80,29 +96,26 @@ class CarriedState:
     def _record_versions(self) -> str:
         return str([self._store.version(table) for table in _RECORDS.values()])
 
-    def _carry_records(self) -> tuple[FileLedger, dict[str, DataFrame]]:
-        """The tables that stand in for smoking and vaccination records. One that is not plain files is read whole."""
+    def _carry_records(self) -> tuple[FileLedger, Network]:
+        """The network with stand-ins for its patient tables. One that is not plain files is read whole."""
         ledger = FileLedger(self._store, "patient_state", self._network.inputs, _RECORDS, self._record_versions)
         carried = {}
         for name in filter(ledger.tracks, _RECORDS):
             history, arrivals = partial(getitem, ledger.inputs, name), partial(ledger.new_rows, name)
             carried[name] = self._carry(_RECORDS[name], history, arrivals, ledger.is_intact(name))
-        return ledger, carried
+        return ledger, sharing_patients(self._network.replacing(**carried), self._store)
 
     def _carry_indicators(self) -> DataFrame:
-        """The stored indicators of the months in reach and the care state, or if there are none, the facts."""
+        """The stored indicators of the months in reach and the care state."""
         store, is_care = self._store, one_of("category", CARE)
-        if not has_indicators(store):
-            return without_withheld_facts(self._network.tagged_facts(categories_for(MEASURED_TOPICS)), store)
 
-        def care(after: list[int]) -> DataFrame:
-            parts = (store.read_periods(part, after=version) for part, version in zip(INDICATOR_PARTS, after))
-            return union(parts).where(is_care).select(*INDICATOR_KEY)
+        def care(after: list[int] | None = None) -> DataFrame:
+            return written_since(store, after).where(is_care).select(*INDICATOR_KEY)
 
-        versions, seen = list(map(store.version, INDICATOR_PARTS)), store.notes(CARE_STATE).get("indicator_versions")
+        versions, seen = indicator_versions(store), store.notes(CARE_STATE).get("indicator_versions")
         carried = self._carry(
             CARE_STATE,
-            history=lambda: care([0] * len(versions)),
+            history=care,
             arrivals=lambda: None if seen == versions else care(seen),
             intact=seen is not None,
             indicator_versions=versions,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.dates import first_day, iso_number, last_day, week_number_of_iso, week_of
 from cohortlens.functions.expressions import array_of, literal, one_of
-from cohortlens.jobs.indicators import catch_up_indicators, has_indicators, stored_indicators
+from cohortlens.jobs.indicators import catch_up_indicators, has_indicators, load_or_catch_up, stored_indicators
 from cohortlens.jobs.origins import with_all_origins
 from cohortlens.jobs.patient_state import CarriedState
 from cohortlens.jobs.withheld import sharing_patients, without_withheld_facts
@@ -21,7 +21,7 @@ from cohortlens.operators.frames import conform, extend, scalar, summarise, unio
 from cohortlens.operators.peers import join_weekly
 from cohortlens.operators.placement import as_lookup
 from cohortlens.plans.indicators import INDICATOR_KEY
-from cohortlens.plans.network import Network
+from cohortlens.plans.network import MEASURED_TOPICS, Network, categories_for
 from cohortlens.plans.practice_weeks import COUNT_COLUMNS, DEVIATION_COLUMNS, INHALER_SUMS, RATIO_MOMENTS, whole_weeks
 from cohortlens.plans.reporting import first_run_to_see, run_dates
 from cohortlens.session import side_by_side
@@ -104,9 +104,13 @@ def add_missing_weeks(
 
 
 def add_reported_weeks(network: Network, store: Store, run: int | None = None) -> None:
-    """Build the reported weeks that the store lacks, once its indicators are up to date."""
+    """Build the reported weeks that the store lacks, once its indicators are up to date.
+
+    A kept store that has no indicators is loaded first, so that its later runs need not go back to the facts.
+    """
     if pending_weeks(store, network.weeks):
-        catch_up_indicators(network, store)
+        load = load_or_catch_up if store.is_kept else catch_up_indicators
+        load(network, store)
         add_missing_weeks(network, store, run=run)
 
 
@@ -170,8 +174,8 @@ def add_weeks_as_of(network: Network, store: Store, year_week: int, run: int | N
 def build_practice_weeks(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Backfill the stored table of 44 asthma and population measures per practice and week, and return it.
 
-    A restart builds only the weeks that are still missing. If the store has indicators, those are brought up to date
-    and used, and a further week reads only what is recent or new. Otherwise the weeks come straight from the facts.
+    A restart builds only the weeks that are still missing. With `store_dir`, the indicators and each patient's state
+    are kept too, and a further week reads only those and new files. Without it, the weeks come straight from the facts.
     """
     _, store = with_all_weeks(spark, input_dir, store_dir)
     return stored_measures(store)
@@ -242,7 +246,11 @@ def for_storage(rows: DataFrame, run: int | None) -> DataFrame:
 def _build(
     network: Network, store: Store, indicators: DataFrame | None, weeks: range, keep: Callable[[DataFrame], None]
 ) -> None:
-    """Pass the weeks' rows to `keep`. Unless indicators are given, the carried state is used and moved on meanwhile."""
+    """Pass the weeks' rows to `keep`. With the store's own indicators, the carried state is used and moved on."""
+    if indicators is None and not has_indicators(store):
+        tag = partial(network.tagged_facts, categories_for(MEASURED_TOPICS))
+        tagged, _ = side_by_side(store.spark, tag, partial(network.prepare, "max_patients"))
+        indicators = without_withheld_facts(tagged, store)
     if indicators is None:
         state = CarriedState(network, store, weeks)
         side_by_side(store.spark, lambda: keep(whole_weeks(state.practice_counts())), state.save)

@@ -13,7 +13,7 @@ from cohortlens.jobs.indicators import (
     stored_indicators,
 )
 from cohortlens.jobs.origins import with_all_origins
-from cohortlens.jobs.patient_state import STATE_TABLES
+from cohortlens.jobs.patient_state import STATE_TABLES, mark_outdated
 from cohortlens.jobs.practice_weeks import add_missing_weeks
 from cohortlens.jobs.withheld import (
     CODE_COLUMNS,
@@ -101,6 +101,7 @@ def apply_retractions(network: Network, store: Store, run: int | None = None) ->
     run = finished_retractions(store) + 1 if run is None else run
     log_changes(store, RETRACTION_LOG, amendment, run)
     amendment.apply()
+    mark_outdated(store, moving)
     store.replace(REMNANTS, _remnants(store, leavers, all_notices, store.read(DEPARTED)))
     if any_notices:
         store.append(DELETED_FACTS, notices)

@@ -9,6 +9,7 @@ from cohortlens.functions.expressions import literal, stack
 from cohortlens.jobs.code_lists import CODE_LISTS, LIST_NAMES, refresh_code_lists
 from cohortlens.jobs.editions import publish_edition
 from cohortlens.jobs.indicators import load_deliveries, stored_indicators
+from cohortlens.jobs.late_records import keep_weeks_current
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, add_missing_weeks, pending_weeks, restate_weeks
 from cohortlens.jobs.publication import RATES, RATIOS
 from cohortlens.operators.frames import summarise, union
@@ -25,11 +26,13 @@ def refresh_store(
     restated_weeks: int = 0,
     publish_dir: str | None = None,
     publish_database: str | None = None,
+    absorb_late: bool = False,
 ) -> None:
     """Run every stage in order, each reading what the one before stored.
 
     Run it again after a stop or a week later: unchanged rules, loaded files and stored weeks are skipped.
-    `restated_weeks` also rebuilds that many of the last stored weeks, to take in late facts.
+    `restated_weeks` also rebuilds that many of the last stored weeks, to take in late facts. `absorb_late` rebuilds
+    just the practice-weeks that late records reach, however old.
     With `publish_dir` or `publish_database`, the rates and ratios are also put there for other tools to read.
     """
     refresh_code_lists(inputs, store)
@@ -38,7 +41,8 @@ def refresh_store(
     if restated_weeks:
         stop = min(pending_weeks(store, network.weeks), default=network.weeks.stop)
         restate_weeks(network, store, range(max(stop - restated_weeks, network.weeks.start), stop))
-    add_missing_weeks(network, store)
+    build_weeks = keep_weeks_current if absorb_late else add_missing_weeks
+    build_weeks(network, store)
     publish_edition(network, store, publish_dir, publish_database)
 
 
@@ -74,13 +78,15 @@ def run_weekly_refresh(
     restated_weeks: int = 0,
     publish_dir: str | None = None,
     publish_database: str | None = None,
+    absorb_late: bool = False,
 ) -> DataFrame:
     """Take raw records through code lists, indicators and weekly measures to published rates and ratios.
 
     Returns a summary of the store. The run can be repeated or restarted at any point. With `publish_dir`, a plain
     Parquet read of `rates` or `ratios` in that folder gives the current rows. With `publish_database`, so does a read
-    of those tables by name, and at no moment anything but one whole edition.
+    of those tables by name, and at no moment anything but one whole edition. With `absorb_late`, late and corrected
+    records also reach the weeks that are already stored.
     """
     inputs, store = Inputs.from_folder(spark, input_dir), Store(spark, store_dir)
-    refresh_store(inputs, store, Study(start=study_start), restated_weeks, publish_dir, publish_database)
+    refresh_store(inputs, store, Study(start=study_start), restated_weeks, publish_dir, publish_database, absorb_late)
     return summarise_store(store)

@@ -1,15 +1,17 @@
-"""Which indicators serve which weeks, and how little of a patient's past later weeks need."""
+"""Which indicators and records serve which weeks, and how little of a patient's past later weeks need."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions.dates import anniversary, first_day, last_day, week_of
+from cohortlens.functions.dates import anniversary, first_day, first_week_from, last_day, week_of
 from cohortlens.functions.expressions import literal, one_of, recode
-from cohortlens.operators.frames import extend, over, summarise
-from cohortlens.operators.spans import clip
+from cohortlens.operators.frames import extend, over, summarise, union
+from cohortlens.operators.placement import as_lookup
+from cohortlens.operators.spans import SPAN, clip, each_week, running_totals
+from cohortlens.plans.cohort import asthma_episodes, qualifying_spells
 from cohortlens.plans.smoking import RANKS, smoking_days
-from cohortlens.sources.inputs import PATIENT
+from cohortlens.sources.inputs import PATIENT, Inputs
 from cohortlens.study import ACTIVE_SMOKER, CARE, HOSPITAL_CONTACTS, INHALERS, REVIEW, TRIGGERS, Study
 
 
@@ -39,6 +41,51 @@ def served_weeks(indicators: DataFrame, weeks: range, study: Study) -> DataFrame
     return clip(measured, first, f"CASE {last} END", weeks)
 
 
+def serving(indicators: DataFrame, wanted: DataFrame, weeks: range, study: Study) -> DataFrame:
+    """The indicators that serve a `wanted` week of their own practice. All of those must lie in `weeks`."""
+    # A practice's calendar has one character per week, so an indicator's span is tested without being unrolled.
+    marks = f"transform(sequence({weeks.start}, {weeks.stop - 1}), week -> if(array_contains(weeks, week), 'x', '.'))"
+    calendars = summarise(wanted, ["practice_id"], weeks="collect_set(week)")
+    calendars = as_lookup(calendars.selectExpr("practice_id", f"array_join({marks}, '') AS calendar"))
+    served = served_weeks(indicators, weeks, study).join(calendars, "practice_id")
+    own_weeks = f"substr(calendar, first_week - {weeks.start - 1}, last_week - first_week + 1)"
+    return served.where(f"contains({own_weeks}, 'x')").select(*indicators.columns)
+
+
+def record_digests(inputs: Inputs, weeks: range, study: Study) -> DataFrame:
+    """A `digest` per practice and `week` of the spells, episodes, smoking records and vaccinations that serve it.
+
+    It is a sum of hashes, so it depends on neither order nor files, and is added up before any shuffle. An end date is
+    not hashed but bounds the span, so closing a spell changes only the digests of the weeks after it.
+    """
+    episodes = asthma_episodes(inputs["episodes"]).where("start_date IS NOT NULL")
+    smoking = inputs["smoking_events"].where("status_date IS NOT NULL")
+    vaccinations = inputs["vaccinations"].where("vaccination_date IS NOT NULL")
+    status_week = f"{first_week_from('status_date')} + {study.lead_in_weeks}"
+    spans = {
+        "birthday, sex, start_date": qualifying_spells(inputs["registrations"], weeks, study),
+        "start_date": clip(episodes, week_of("start_date"), week_of("end_date"), weeks),
+        "status_date, status": clip(smoking, status_week, "NULL", weeks),
+        "vaccination_date": clip(vaccinations, week_of("vaccination_date"), "NULL", weeks),
+    }
+    hashed = union(
+        rows.selectExpr("practice_id", *SPAN, f"xxhash64({kind}, patient_id, {content}) AS hash")
+        for kind, (content, rows) in enumerate(spans.items())
+    )
+    totals = running_totals(hashed, ["practice_id"], {"digest": "CAST(hash AS decimal(19))"})
+    return each_week(totals.where("digest != 0"))
+
+
+def registration_state(registrations: DataFrame, settled: date) -> DataFrame:
+    """The spells that had not ended before the `settled` day. An ended spell decides nothing about a later week."""
+    return registrations.where(_lasting_until(settled))
+
+
+def episode_state(episodes: DataFrame, settled: date) -> DataFrame:
+    """The asthma episodes that had not ended before the `settled` day, since a relapse has an onset of its own."""
+    return asthma_episodes(episodes).where(_lasting_until(settled))
+
+
 def care_state(care: DataFrame, settled: date) -> DataFrame:
     """The care indicators that weeks after the `settled` day need: each category's latest by then, and later ones."""
     dated = extend(care, later=f"if(indicator_date > {literal(settled)}, indicator_date, NULL)")
@@ -68,3 +115,7 @@ def smoking_state(smoking_events: DataFrame, settled: date) -> DataFrame:
     needed = days.where(f"NOT (dormant AND proof.rank <=> {RANKS[ACTIVE_SMOKER]})")
     status = recode("rank", {rank: name for name, rank in RANKS.items()})
     return needed.selectExpr(*PATIENT, "status_date", f"{status} AS status", "dormant")
+
+
+def _lasting_until(day: date) -> str:
+    return f"end_date IS NULL OR end_date >= {literal(day)}"

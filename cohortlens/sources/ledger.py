@@ -57,9 +57,10 @@ class FileLedger:
         # Tables are opened after they are listed, so that no file is recorded without having been read.
         self.inputs = inputs.reopened()
         self.counts, self._basis, self._changes = False, cache(basis), {}
+        self._recorded = store.notes(self._table)
         if self._listings and store.holds(self._table):
             _, (self._changed_files, self._changes) = side_by_side(store.spark, self._basis, self._compare)
-            self.counts = store.notes(self._table).get("basis") == self._basis()
+            self.counts = self._recorded.get("basis") == self._basis()
 
     def tracks(self, name: str) -> bool:
         """Whether the table is plain files."""
@@ -67,7 +68,8 @@ class FileLedger:
 
     def is_intact(self, name: str) -> bool:
         """Whether there is a record of the table, and all its files are still there unchanged."""
-        return self.counts and self.tracks(name) and not (name in self._changes and self._changes[name].lost)
+        recorded = self.counts and self.tracks(name) and name in self._recorded.get("tables", ())
+        return recorded and not (name in self._changes and self._changes[name].lost)
 
     def new_rows(self, name: str) -> DataFrame | None:
         """The rows of the table's new and rewritten files, or None if it has no such file."""
@@ -79,8 +81,10 @@ class FileLedger:
 
     def record(self, basis: str | None = None) -> None:
         """Note the listed files as read, once the job has stored what came of them. The basis may have moved on."""
-        if self._listings and (self._changes or not self.counts or basis not in (None, self._basis())):
-            self._store.replace(self._table, union(self._listings.values()), basis=basis or self._basis())
+        if self._listings:
+            notes = {"basis": basis or self._basis(), "tables": sorted(self._listings)}
+            if self._changes or notes != self._recorded:
+                self._store.replace(self._table, union(self._listings.values()), **notes)
 
     def _compare(self) -> tuple[DataFrame, dict[str, Row]]:
         """The files that only the listing or only the record has, and whether each table `grew` or `lost` any."""

@@ -71,10 +71,13 @@ class _PeriodFolder(NamedTuple):
 
 
 class Store:
-    """A folder of tables. Without `folder`, a new one is made inside the cluster's shared folder."""
+    """A folder of tables. Without `folder`, a new one is made inside the cluster's shared folder.
+
+    A store whose folder was named `is_kept`: later runs will come back to it, so jobs prepare for them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
+        self.spark, self.is_kept = spark, bool(folder)
         self.folder = str(folder or f"{shared_folder(spark)}/{unique_name('cohortlens-store')}").rstrip("/")
 
     def path(self, name: str) -> str:

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from cohortlens.functions.dates import first_day, iso_number, week_number
+from cohortlens.jobs.amendments import PATIENT_TABLES
 from cohortlens.jobs.code_lists import CODE_LISTS, refresh_code_lists
 from cohortlens.jobs.indicators import (
     BULK_INDICATORS,
@@ -17,8 +18,9 @@ from cohortlens.jobs.indicators import (
     not_in_store,
 )
 from cohortlens.jobs.lookups import REQUEST_SCHEMA, answer_requests
-from cohortlens.jobs.patient_state import CARE_STATE, SMOKING_STATE
-from cohortlens.jobs.practice_weeks import add_missing_weeks, stored_measures
+from cohortlens.jobs.patient_state import CARE_STATE, EPISODE_STATE, REGISTRATION_STATE, SMOKING_STATE
+from cohortlens.jobs.practice_weeks import add_missing_weeks, build_practice_weeks, stored_measures
+from cohortlens.jobs.retractions import apply_retractions
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
 from cohortlens.plans.reach import smoking_state
@@ -28,7 +30,7 @@ from cohortlens.sources.store import Store
 from cohortlens.study import ATTACK, CARE, PLAN_GIVEN, REVIEW, SMOKING_STATUSES
 from tests.comparing import assert_same_rows, defined_rows
 from tests.reading import add_file, scanned, unreadable
-from tests.records import day, episode, event, frame, plain_network, registration, write_tables
+from tests.records import day, episode, event, frame, plain_network, registration, three_practices, write_tables
 from tests.stopping import stopped_at
 
 PATIENTS = 100_000
@@ -163,8 +165,11 @@ def test_later_weeks_come_from_the_state_and_new_rows_and_equal_a_full_build(spa
         usage = [("daily", "A", *divmod(iso_number(start + weeks - 1), 100), False)]
         smoking = [("A", rng.choice(patients), rng.choice(days), rng.choice(statuses)) for _ in range(300)]
         care = [event(rng.choice(patients), str(rng.choice(days)), rng.choice(CARE), source="daily") for _ in range(99)]
+        spans = [(rng.randrange(100, 200), *map(str, sorted(rng.sample(days, 2)))) for _ in range(120)]
         add_file(folder, "practice_usage", usage)
         return [
+            add_file(folder, "registrations", [registration(who, start=on, end=end) for who, on, end in spans[::2]]),
+            add_file(folder, "episodes", [episode(*span) for span in spans[1::2]]),
             add_file(folder, "smoking_events", smoking),
             add_file(folder, "vaccinations", [("A", rng.choice(patients), rng.choice(days)) for _ in range(30)]),
             add_file(folder, "clinical_events", care),
@@ -191,6 +196,38 @@ def test_later_weeks_come_from_the_state_and_new_rows_and_equal_a_full_build(spa
     assert len(store.folders(SMOKING_STATE)) == len(store.folders(CARE_STATE)) == 2
 
 
+def test_a_backfill_into_a_kept_store_leaves_the_next_week_no_old_file_to_open(spark, store, tmp_path):
+    tables = three_practices()
+    tables["registrations"].append(registration(7, end="2015-01-01"))
+    tables["episodes"] += [episode(7, end="2015-01-01"), episode(7, group="Diabetes")]
+    growing = (*PATIENT_TABLES, "clinical_events", "prescriptions")
+    folder = write_tables(tmp_path / "input", tables | dict.fromkeys(growing, []))
+    history = [add_file(folder, name, tables[name]) for name in growing]
+    build_practice_weeks(spark, folder, store.folder)
+    assert [store.read(table).count() for table in (REGISTRATION_STATE, EPISODE_STATE)] == [6, 6]
+    add_file(folder, "practice_usage", [("daily", "A", 2019, 9, False)])
+    add_file(folder, "registrations", [registration(8, start="2018-12-03")])
+    add_file(folder, "clinical_events", [event(1, "2019-02-25", ATTACK, source="daily")])
+    with unreadable(*history):
+        weeks = build_practice_weeks(spark, folder, store.folder)
+    assert_same_rows(weeks, defined_rows("build_practice_weeks", folder))
+
+
+def test_a_patient_who_shares_again_before_being_registered_keeps_their_history(spark, store, tmp_path):
+    def next_week(number):
+        add_file(folder, "practice_usage", [("daily", "A", 2019, number, False)])
+        apply_retractions(Network.open(spark, folder), store)
+        return build_practice_weeks(spark, folder, store.folder).where(f"iso_week = {number}").first()
+
+    tables = plain_network(last_week=1) | {"registrations": [registration(1)], "episodes": [episode(2)]}
+    folder = write_tables(tmp_path / "input", tables | {"opt_outs": [("A", 2, day("2018-01-01"), True)]})
+    assert next_week(1).asthma_prevalence == 0
+    add_file(folder, "opt_outs", [("A", 2, day("2019-01-01"), False)])
+    apply_retractions(Network.open(spark, folder), store)
+    add_file(folder, "registrations", [registration(2)])
+    assert next_week(2).asthma_prevalence == 1
+
+
 def test_the_history_is_read_again_after_a_stop_a_rewrite_or_for_an_older_week(spark, store, tmp_path):
     def build(number):
         network = Network.open(spark, folder)
