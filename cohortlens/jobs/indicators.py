@@ -8,16 +8,16 @@ per month, so new keys are checked against their own months alone.
 """
 
 from collections.abc import Container, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortlens.functions.dates import last_day, month_number, month_of, week_number_of_iso
 from cohortlens.functions.expressions import literal, one_of
-from cohortlens.jobs.withheld import without_withheld_facts
+from cohortlens.jobs.withheld import DELETED_FACTS, without_withheld_facts
 from cohortlens.operators.frames import extend, fingerprints, no_rows, scalar, union
-from cohortlens.operators.keys import not_yet_stored
+from cohortlens.operators.keys import not_yet_stored, only
 from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.plans.indicators import DIFFERENTIAL, INDICATOR_KEY, first_source_wins, load_order
 from cohortlens.plans.network import Network
@@ -43,6 +43,8 @@ BULK_INDICATORS, DIFFERENTIAL_INDICATORS = (
 )
 DIFFERENTIAL_STAMP = Table("indicators/stamp", "load_week int")
 FINISHED_LOADS = Table("finished_loads", "data_source string, load_week int")
+# The differential's practices as they were listed when its files were read.
+COVERAGE_READ = Table("files_read/coverage", "data_source string, practice_id string")
 
 IS_DIFFERENTIAL = f"kind = {literal(DIFFERENTIAL)}"
 # Each part of the indicator table, with the rows that belong in it.
@@ -108,8 +110,16 @@ def record_loads(store: Store, sources: DataFrame) -> None:
 
 
 def unseen_indicators(tagged: DataFrame, sources: DataFrame, store: Store) -> DataFrame:
-    """The indicators that the facts yield, and that the store neither holds nor has withdrawn."""
-    return materialise(not_in_store(first_source_wins(without_withheld_facts(tagged, store), sources), store))
+    """The indicators that the facts yield, and that the store neither holds nor has withdrawn.
+
+    A deletion spares later extracts, so a week's delivery is joined to the recent notices and not to all of them.
+    """
+    first_extract = None
+    if store.holds(DELETED_FACTS):
+        tagged = materialise(tagged)
+        first_extract = scalar(tagged, "min(extract_date)")
+    allowed = without_withheld_facts(tagged, store, first_extract)
+    return materialise(not_in_store(first_source_wins(allowed, sources), store))
 
 
 def append_indicators(store: Store, unseen: DataFrame, run: int | None = None) -> None:
@@ -152,21 +162,17 @@ def load_indicators(
 def load_deliveries(network: Network, store: Store, run: int | None = None) -> None:
     """Load the network's unfinished bulk sources, and the differential's rows in the files that no load has read.
 
-    With nothing new, no fact file is opened. Other code lists, another study start or other practices for the
-    differential would make other facts count, so after such a change all its files are read once more.
+    With nothing new, no fact file is opened. Other code lists or another study start would make other facts count, so
+    after such a change all its files are read once more. A newly listed practice has only its own older rows fetched.
     """
-    ledger = FileLedger(store, "differential", network.inputs, _FACT_TABLES, partial(_load_basis, network))
+    deliveries = _Deliveries(network, store)
     network.prepare(*_LOOKUPS)
     pending = pending_sources(network.sources, store)
-    bulk = [source.data_source for source in pending if source.kind != DIFFERENTIAL]
-    parts = {name: [] if (rows := ledger.new_rows(name)) is None else [rows] for name in _FACT_TABLES}
-    for name, rows in parts.items():
-        if bulk and ledger.counts and ledger.tracks(name):
-            rows.append(ledger.inputs[name].where(one_of("data_source", bulk)))
+    parts = deliveries.unread([source.data_source for source in pending if source.kind != DIFFERENTIAL])
     feeds = Inputs(store.spark, lambda name: union(parts[name] or [no_rows(store.spark, SCHEMAS[name])]))
     tagged = network.tagged_facts(feeds=feeds) if pending and any(parts.values()) else None
     _load_step(tagged, network.sources, pending, store, run)
-    side_by_side(store.spark, partial(_record_step, network.sources, pending, store), ledger.record)
+    side_by_side(store.spark, partial(_record_step, network.sources, pending, store), deliveries.record)
 
 
 def catch_up_indicators(network: Network, store: Store) -> None:
@@ -247,12 +253,47 @@ def _from_sources(step: Sequence[Row]) -> str:
     return one_of("data_source", [source.data_source for source in step])
 
 
-def _load_basis(network: Network) -> str:
-    """A fingerprint of all that decides which of the differential's facts count."""
-    network.prepare(*_LOOKUPS)
-    coverage = network.coverage.join(network.sources.where(IS_DIFFERENTIAL), "data_source", "left_semi")
-    lookups = fingerprints(concepts=network.concept_codes, drugs=network.drug_codes, coverage=coverage)
-    return f"{lookups} {network.study.start} {sorted(network.study.vendor_coded_drugs)}"
+class _Deliveries:
+    """The fact files, beside the record of which were read, under which code lists and for which practices."""
+
+    def __init__(self, network: Network, store: Store):
+        self._network, self._store = network, store
+        self._ledger = FileLedger(store, "differential", network.inputs, _FACT_TABLES, self._basis)
+
+    def unread(self, bulk_sources: Sequence[str]) -> dict[str, list[DataFrame]]:
+        """Each table's rows in new files, of those bulk sources and of newly listed practices. They may overlap."""
+        ledger, older = self._ledger, []
+        if ledger.counts and bulk_sources:
+            older.append(lambda rows: rows.where(one_of("data_source", bulk_sources)))
+        if ledger.counts and self._coverage_changed():
+            older.append(only(self._coverage().subtract(self._store.read(COVERAGE_READ))))
+        parts = {name: [] if (rows := ledger.new_rows(name)) is None else [rows] for name in _FACT_TABLES}
+        for name in filter(ledger.tracks, _FACT_TABLES):
+            parts[name] += [select(ledger.inputs[name]) for select in older]
+        return parts
+
+    def record(self) -> None:
+        """The practices come first, so that no file is ever taken as read for a practice that was passed over."""
+        if any(map(self._ledger.tracks, _FACT_TABLES)) and self._coverage_changed():
+            self._store.replace(COVERAGE_READ, self._coverage(), digest=self._digests["coverage"])
+        self._ledger.record()
+
+    @cached_property
+    def _digests(self) -> dict[str, str]:
+        network = self._network
+        network.prepare(*_LOOKUPS)
+        return fingerprints(concepts=network.concept_codes, drugs=network.drug_codes, coverage=self._coverage())
+
+    def _basis(self) -> str:
+        study = self._network.study
+        return f"{self._digests['concepts']} {self._digests['drugs']} {study.start} {sorted(study.vendor_coded_drugs)}"
+
+    def _coverage(self) -> DataFrame:
+        listed = self._network.coverage.join(self._network.sources.where(IS_DIFFERENTIAL), "data_source", "left_semi")
+        return listed.select("data_source", "practice_id")
+
+    def _coverage_changed(self) -> bool:
+        return self._store.notes(COVERAGE_READ).get("digest") != self._digests["coverage"]
 
 
 def _load_states(sources: DataFrame, store: Store) -> list[Row]:

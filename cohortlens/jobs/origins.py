@@ -20,6 +20,10 @@ from cohortlens.sources.store import Store, Table
 
 ORIGINS = Table("origins", "table_name string, path string, data_source string")
 STREAMED_USAGE = Table("streamed_usage", SCHEMAS["practice_usage"])
+# Streamed rows of both fact tables whose practice or source is not listed yet.
+PARKED_FACTS = Table(
+    "parked_facts", f"table_name string, event_date date, concept_id bigint, {SCHEMAS['prescriptions']}"
+)
 
 # A path inside the store is kept from here on, so that the store can be moved.
 _IN_STORE = "./"

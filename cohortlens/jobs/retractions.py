@@ -12,7 +12,7 @@ from cohortlens.jobs.indicators import (
     not_in_store,
     stored_indicators,
 )
-from cohortlens.jobs.origins import with_all_origins
+from cohortlens.jobs.origins import PARKED_FACTS, with_all_origins
 from cohortlens.jobs.patient_state import STATE_TABLES, mark_outdated
 from cohortlens.jobs.practice_weeks import add_missing_weeks
 from cohortlens.jobs.withheld import (
@@ -145,7 +145,8 @@ def _readmitted(network: Network, store: Store, returning: DataFrame, notices: D
 
 
 def _remnants(store: Store, leavers: DataFrame, notices: DataFrame, departed: DataFrame) -> DataFrame:
-    folders = [folder for table in (*INDICATOR_PARTS, *STATE_TABLES) for folder in store.superseded(table)]
+    tables = (*INDICATOR_PARTS, *STATE_TABLES, PARKED_FACTS)
+    folders = [folder for table in tables for folder in store.superseded(table)]
     if not folders:
         return no_rows(store.spark, REMNANTS.schema)
     own_folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B'))"

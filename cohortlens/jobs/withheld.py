@@ -1,8 +1,11 @@
 """What a store has been told to forget, so that later loads and later weeks do not bring it back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.expressions import literal
 from cohortlens.operators.placement import as_lookup
 from cohortlens.plans.network import Network
 from cohortlens.sources.inputs import FEEDS, PATIENT
@@ -21,10 +24,16 @@ DELETED_FACTS = Table(
 )
 
 
-def without_withheld_facts(tagged: DataFrame, store: Store) -> DataFrame:
-    """The tagged facts that may be loaded or counted."""
+def without_withheld_facts(tagged: DataFrame, store: Store, first_extract: date | None = None) -> DataFrame:
+    """The tagged facts that may be loaded or counted. Give their `first_extract` date to skip the older notices."""
     tagged = without_leavers(tagged, store)
-    return without_deleted_facts(tagged, store.read(DELETED_FACTS)) if store.holds(DELETED_FACTS) else tagged
+    return without_deleted_facts(tagged, notices_from(store, first_extract)) if store.holds(DELETED_FACTS) else tagged
+
+
+def notices_from(store: Store, day: date | None) -> DataFrame:
+    """The stored notices that can name a fact which was extracted on that day or later; without a day, all."""
+    notices = store.read(DELETED_FACTS)
+    return notices if day is None else notices.where(f"deleted_date >= {literal(day)}")
 
 
 def without_deleted_facts(tagged: DataFrame, notices: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from cohortlens.jobs.indicators import (
     stored_indicators,
     unseen_indicators,
 )
-from cohortlens.jobs.origins import STREAMED_USAGE, Origin, record_origins
+from cohortlens.jobs.origins import PARKED_FACTS, STREAMED_USAGE, Origin, record_origins
 from cohortlens.jobs.practice_weeks import add_missing_weeks, stored_measures
-from cohortlens.jobs.withheld import without_leavers
+from cohortlens.jobs.withheld import DEPARTED, OPTED_OUT, without_leavers
 from cohortlens.operators.frames import conform, extend, fingerprints, no_rows, union
 from cohortlens.plans.facts import plausible
 from cohortlens.plans.indicators import latest_load_week
@@ -29,10 +29,6 @@ from cohortlens.streaming.feeds import replay
 from cohortlens.streaming.running import finish, start_batches
 
 FULL_WEEKS_SEEN = Table("full_weeks_seen", "week int")
-# Rows of both fact tables whose practice or source is not listed yet.
-PARKED_FACTS = Table(
-    "parked_facts", f"table_name string, event_date date, concept_id bigint, {SCHEMAS['prescriptions']}"
-)
 
 _PRACTICE_TABLES = ("practice_usage", "data_sources")
 _RULE_TABLES = ("code_rules", "concept_links")
@@ -45,7 +41,8 @@ def start_differential_load(
 
     Each batch goes by the code lists, the practice lists and the latest week as they then stand. A fact whose practice
     or source is not listed yet is parked, and is loaded by the first batch or start that finds it listed. Further
-    `usage` rows may arrive as a stream, so that they release parked facts without waiting for another fact.
+    `usage` rows may arrive as a stream, so that they release parked facts without waiting for another fact. The parked
+    facts of a patient who opts out meanwhile go with the next batch or start.
 
     The store notes the folders of file streams, since later corrections go back to their facts.
     """
@@ -74,14 +71,14 @@ class _DifferentialLoad:
         self._lists_seen = store.version(CODE_LISTS)
 
     def take(self, batch: DataFrame | None) -> None:
-        """Load a batch, if there is one, and the parked facts, if the listed practices have changed. Safe to repeat."""
+        """Load a batch, if there is one, and the parked facts, if who counts has changed. Safe to repeat."""
         store = self._store
         if batch is not None and "iso_week" in batch.columns:
             if not (usage := batch.where("table_name = 'practice_usage'")).isEmpty():
                 store.append(STREAMED_USAGE, usage)
         network = self._renewed()
         restamp_differential(store, latest_load_week(network.weeks))
-        listed = fingerprints(coverage=network.coverage)
+        listed = fingerprints(coverage=network.coverage) | {"leavers": list(map(store.version, (OPTED_OUT, DEPARTED)))}
         retrying = store.holds(PARKED_FACTS) and store.notes(PARKED_FACTS) != listed
         if batch is None and not retrying:
             return

@@ -11,6 +11,7 @@ import pytest
 from cohortlens.jobs.indicators import DIFFERENTIAL_INDICATORS, load_indicators, stored_indicators
 from cohortlens.jobs.practice_weeks import PRACTICE_WEEKS, stored_measures
 from cohortlens.jobs.publication import publish_rates
+from cohortlens.jobs.retractions import apply_retractions, withheld_remnants
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
 from cohortlens.sources.inputs import SCHEMAS, Inputs, table_path
@@ -122,6 +123,19 @@ def test_a_running_stream_renews_its_lookups_and_loads_parked_facts_once_they_ar
     assert len(stored()) == 5 and store.read(loading.PARKED_FACTS).isEmpty()
 
 
+def test_the_parked_facts_of_a_patient_who_opts_out_go_and_their_old_folder_is_reported(spark, store, inbox, tmp_path):
+    tables = plain_network(last_week=1) | {"opt_outs": [("B", 1, day("2019-02-01"), True)]}
+    network = Network.open(spark, write_tables(tmp_path / "input", tables))
+    facts = [event(patient, "2019-01-08", ATTACK, source="daily", practice="B") for patient in (1, 2)]
+    feeds = deliver(spark, inbox, clinical_events=facts)
+    finish(loading.start_differential_load(network, feeds, store))
+    apply_retractions(network, store)
+    finish(loading.start_differential_load(network, feeds, store))
+    assert [row.patient_id for row in store.read(loading.PARKED_FACTS).collect()] == [2]
+    remnants = [(Path(row.folder).parent.name, row.withheld_rows) for row in withheld_remnants(store).collect()]
+    assert remnants == [(loading.PARKED_FACTS.name, 1)]
+
+
 def test_weeks_are_built_as_their_usage_arrives(spark, store, awkward_dir, inbox):
     network = Network.open(spark, awkward_dir)
     load_indicators(network.tagged_facts(), network.sources, store)

@@ -16,11 +16,13 @@ from cohortlens.jobs.indicators import (
     load_deliveries,
     load_patient_indicators,
     not_in_store,
+    stored_indicators,
 )
 from cohortlens.jobs.lookups import REQUEST_SCHEMA, answer_requests
 from cohortlens.jobs.patient_state import CARE_STATE, EPISODE_STATE, REGISTRATION_STATE, SMOKING_STATE
 from cohortlens.jobs.practice_weeks import add_missing_weeks, build_practice_weeks, stored_measures
 from cohortlens.jobs.retractions import apply_retractions
+from cohortlens.jobs.withheld import notices_from
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
 from cohortlens.plans.reach import smoking_state
@@ -30,7 +32,17 @@ from cohortlens.sources.store import Store
 from cohortlens.study import ATTACK, CARE, PLAN_GIVEN, REVIEW, SMOKING_STATUSES
 from tests.comparing import assert_same_rows, defined_rows
 from tests.reading import add_file, scanned, unreadable
-from tests.records import day, episode, event, frame, plain_network, registration, three_practices, write_tables
+from tests.records import (
+    day,
+    episode,
+    event,
+    frame,
+    notice_for,
+    plain_network,
+    registration,
+    three_practices,
+    write_tables,
+)
 from tests.stopping import stopped_at
 
 PATIENTS = 100_000
@@ -116,6 +128,34 @@ def test_a_load_opens_only_new_files_until_its_lookups_change(spark, store, tmp_
     assert patients() == [1, 2, 3, 4]
 
 
+def test_a_newly_listed_practice_has_only_its_own_older_rows_fetched(spark, store, tmp_path):
+    def load():
+        load_deliveries(Network.open(spark, folder), store)
+        return sorted(row.practice_id for row in stored_indicators(store).collect())
+
+    folder = write_tables(tmp_path / "input", plain_network())
+    attacks = [event(1, "2019-01-15", ATTACK, source="daily", practice=practice) for practice in "ABC"]
+    events = table_path(folder, "clinical_events")
+    frame(spark, attacks, SCHEMAS["clinical_events"]).write.mode("overwrite").partitionBy("practice_id").parquet(events)
+    assert load() == ["A"]
+    add_file(folder, "practice_usage", [("daily", "B", 2019, 1, False)])
+    with unreadable(*Path(events).glob("practice_id=[AC]")):
+        assert load() == ["A", "B"]
+
+
+def test_a_delivery_meets_only_the_notices_that_are_as_recent_as_its_extracts(spark, store, tmp_path):
+    def attack(patient, extract):
+        return event(patient, "2019-01-15", ATTACK, source="daily", extract=extract)
+
+    notices = [notice_for(attack(1, "2019-02-28")), notice_for(attack(2, "2019-03-01"))]
+    folder = write_tables(tmp_path / "input", plain_network() | {"fact_deletions": notices})
+    apply_retractions(Network.open(spark, folder), store)
+    add_file(folder, "clinical_events", [attack(1, "2019-03-01"), attack(2, "2019-03-01"), attack(3, "2019-03-08")])
+    assert sorted(row.patient_id for row in load_patient_indicators(spark, folder, store.folder).collect()) == [1, 3]
+    assert [row.patient_id for row in notices_from(store, day("2019-03-01")).collect()] == [2]
+    assert scanned(notices_from(store, day("2019-03-02")), "numOutputRows") == 0
+
+
 @pytest.mark.parametrize("most_named", [1000, 0], ids=["few files", "many files"])
 def test_a_ledger_tells_new_files_from_rewritten_ones_and_leaves_views_alone(
     spark, store, tmp_path, monkeypatch, most_named
