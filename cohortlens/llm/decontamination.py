@@ -133,18 +133,18 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, rules: LeakRules =
 def _weighted_items(items: DataFrame, rules: LeakRules) -> tuple[DataFrame, int]:
     """Each item's words and its sorted distinct `terms` with their BM25 `weights`; and the total of words."""
 
-    @F.arrow_udf("array<long>")
-    def words_of(texts: pa.Array) -> pa.Array:
-        return word_hashes(*plain_words(texts)).to_arrow()
-
-    @F.arrow_udf("array<long>")
-    def terms_of(questions: pa.Array, answers: pa.Array) -> pa.Array:
-        parts = zip(questions.to_numpy(zero_copy_only=False), answers.to_numpy(zero_copy_only=False))
-        return pa.array([_terms(question, answer, rules) for question, answer in parts], pa.list_(pa.int64()))
+    # One function does both steps. A second that read its result would need a Python process of its own in each task,
+    # and executors keep those processes, with their memory, for the rest of the session.
+    @F.arrow_udf("question array<long>, answer array<long>, every_term array<long>")
+    def words_and_terms(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        parts = [word_hashes(*plain_words(texts)).to_arrow() for texts in (questions, answers)]
+        pairs = zip(*(part.to_numpy(zero_copy_only=False) for part in parts))
+        terms = pa.array([_terms(question, answer, rules) for question, answer in pairs], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([*parts, terms], ["question", "answer", "every_term"])
 
     worded = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").distinct()
-    worded = worded.withColumns({part: words_of(valid_text(part)) for part in ("question", "answer")})
-    worded = worded.withColumn("every_term", terms_of("question", "answer"))
+    worded = worded.withColumn("hashes", words_and_terms(valid_text("question"), valid_text("answer")))
+    worded = worded.select("item_id", "hashes.*")
     worded = materialise(extend(worded, item="monotonically_increasing_id()", words="size(question) + size(answer)"))
     worded = worded.where("words > 0")
     count, words = worded.selectExpr("count(*)", "coalesce(sum(words), 0)").first()

@@ -155,3 +155,18 @@ def test_the_report_flags_the_sample_documents_that_hold_an_item(spark, data_dir
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(expected.values())
     assert {row.doc_id: row.contaminated for row in benchmark_contamination(spark, folder).collect()} == expected
+
+
+def test_preparing_the_items_takes_one_python_process_per_task(spark, monkeypatch, capsys):
+    materialise, python_steps = decontamination.materialise, []
+
+    def counting(rows):
+        rows.explain()
+        python_steps.append(capsys.readouterr().out.count("ArrowEvalPython"))
+        return materialise(rows)
+
+    monkeypatch.setattr(decontamination, "materialise", counting)
+    items = spark.sql("SELECT 1L AS item_id, 'one two three' AS question, 'four five' AS answer")
+    texts = spark.sql("SELECT 7L AS doc_id, 'one two three four five' AS text")
+    assert [(leak.doc_id, leak.matched_words) for leak in find_leaks(texts, items).collect()] == [(7, 5)]
+    assert max(python_steps) == 1
