@@ -1,17 +1,20 @@
 """Tools for those who curate code lists and check terminology releases."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import array_of, recode
 from cohortlens.functions.statistics import quotient
-from cohortlens.operators.frames import extend, over, summarise, union
+from cohortlens.operators.frames import extend, over, scalar, summarise, union
 from cohortlens.operators.graph import cycles, reachable
 from cohortlens.operators.overlap import shared_items
-from cohortlens.operators.placement import as_lookup, materialise
+from cohortlens.operators.placement import as_lookup, fits_broadcast, materialise
 from cohortlens.plans import terminology
 from cohortlens.plans.facts import tag_events
 from cohortlens.plans.indicators import INDICATOR_KEY
 from cohortlens.plans.network import Network
+from cohortlens.session import task_count
 from cohortlens.sources.inputs import PATIENT, Inputs
 from cohortlens.sources.store import Store, Table
 from cohortlens.study import CLINICAL_CATEGORIES
@@ -19,6 +22,9 @@ from cohortlens.study import CLINICAL_CATEGORIES
 ANCESTORS = Table("concept_ancestors", "concept_id bigint, ancestor_id bigint, distance int")
 CODE_LIST_CHANGES = Table("code_list_changes", "category string, concept_id bigint, change string")
 
+# About the most pairs of a patient and an ancestor concept that one task has to tell apart.
+PAIRS_PER_TASK = 1_000_000
+
 
 def concept_code_list(spark: SparkSession, input_dir: str) -> DataFrame:
     """The clinical conditions' include and exclude rules, expanded over the hierarchy and labelled.
@@ -73,7 +79,7 @@ def concept_subtree_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     # These sets cannot outgrow the terminology.
     lineages = as_lookup(summarise(pairs, ["concept_id"], lineage="collect_set(ancestor_id)"))
 
-    own = lineages.join(summarise(events, ["concept_id"], events="count(*)"), "concept_id", "left")
+    own = materialise(lineages.join(summarise(events, ["concept_id"], events="count(*)"), "concept_id", "left"))
     rolled_up = summarise(
         own.selectExpr("concept_id AS member", "coalesce(events, 0) AS events", "explode(lineage) AS concept_id"),
         ["concept_id"],
@@ -81,8 +87,15 @@ def concept_subtree_usage(spark: SparkSession, input_dir: str) -> DataFrame:
         own_events="sum(if(member = concept_id, events, 0))",
         subtree_events="sum(events)",
     )
-    recorded = events.selectExpr(*PATIENT, "concept_id").distinct().repartition(*PATIENT).join(lineages, "concept_id")
-    covered = recorded.selectExpr(*PATIENT, "explode(lineage) AS concept_id").distinct()
+    # Each event becomes a row per ancestor after the shuffle, so tasks are sized by those rows and not by its bytes.
+    tasks = max(ceil(scalar(own, "coalesce(sum(events * size(lineage)), 0)") / PAIRS_PER_TASK), task_count(spark))
+    recorded = events.selectExpr(*PATIENT, "concept_id")
+    if fits_broadcast(lineages):
+        recorded = recorded.repartition(tasks, *PATIENT).distinct().join(lineages, "concept_id")
+    else:
+        recorded = recorded.distinct().join(lineages, "concept_id").repartition(tasks, *PATIENT)
+    merged = summarise(recorded, PATIENT, lineage="array_distinct(flatten(collect_list(lineage)))")
+    covered = merged.selectExpr("explode(lineage) AS concept_id")
     patients = summarise(covered, ["concept_id"], subtree_patients="count(*)")
     return rolled_up.join(patients, "concept_id", "left").fillna(0, ["subtree_patients"])
 
