@@ -1,5 +1,7 @@
 """Taking deleted facts and opted-out patients back out of the store, and readmitting those who share again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.expressions import literal
@@ -25,7 +27,7 @@ from cohortlens.jobs.withheld import (
     without_departed,
     without_patients,
 )
-from cohortlens.operators.frames import differences, no_rows, summarise, union
+from cohortlens.operators.frames import differences, extend, no_rows, summarise, union
 from cohortlens.operators.keys import only
 from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.plans.indicators import INDICATOR_KEY, first_source_wins
@@ -140,7 +142,8 @@ def _unsupported_keys(network: Network, notices: DataFrame, all_notices: DataFra
 
 def _readmitted(network: Network, store: Store, returning: DataFrame, notices: DataFrame) -> DataFrame:
     """A load never reopens a finished source, so the returning patients' history is read here."""
-    facts = without_deleted_facts(only(without_departed(returning, store))(network.tagged_facts()), notices)
+    of_returning = only(without_departed(returning, store))
+    facts = without_deleted_facts(of_returning(network.tagged_facts()), of_returning(notices))
     return not_in_store(first_source_wins(facts, network.sources), store)
 
 
@@ -152,8 +155,11 @@ def _remnants(store: Store, leavers: DataFrame, notices: DataFrame, departed: Da
     own_folder = "url_decode(replace(regexp_replace(_metadata.file_path, '/[^/]*$', ''), '+', '%2B'))"
     rows = store.spark.read.schema(INDICATOR_SCHEMA).parquet(*folders, recursiveFileLookup=True)
     rows = rows.selectExpr(*INDICATOR_KEY, f"{own_folder} AS folder")
-    departed, leavers, days = map(as_lookup, (departed, leavers, notices.select(*PATIENT_DAY).distinct()))
-    of_departed, rows = [rows.join(departed, "practice_id", how) for how in ("left_semi", "left_anti")]
-    of_leavers, others = (rows.join(leavers, list(PATIENT), how) for how in ("left_semi", "left_anti"))
-    deleted = not_in_store(others.join(days, list(PATIENT_DAY), "left_semi"), store)
-    return summarise(union([of_departed, of_leavers, deleted]), ["folder"], withheld_rows="count(*)")
+    marks = {"departed": departed, "opted_out": leavers, "noticed": notices.select(*PATIENT_DAY)}
+    lookups = (partial(as_lookup, extend(keys.distinct(), **{mark: "true"})) for mark, keys in marks.items())
+    for keys, lookup in zip(marks.values(), side_by_side(store.spark, *lookups)):
+        rows = rows.join(lookup, keys.columns, "left")
+    marked = materialise(rows.where(" OR ".join(marks)))
+    gone = "coalesce(departed, opted_out, false)"
+    deleted = not_in_store(marked.where(f"NOT {gone}"), store)
+    return summarise(union([marked.where(gone), deleted]), ["folder"], withheld_rows="count(*)")
