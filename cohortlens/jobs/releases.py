@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.jobs.amendments import Amendment, change_log, log_changes, logged_changes
 from cohortlens.jobs.code_lists import CHANGED_CODES, CODE_LISTS, refresh_code_lists
-from cohortlens.jobs.indicators import has_indicators, indicators_with_keys
+from cohortlens.jobs.indicators import has_indicators, indicators_with_keys, not_in_store
 from cohortlens.jobs.origins import with_all_origins
 from cohortlens.jobs.withheld import sharing_patients, without_withheld_facts
-from cohortlens.operators.frames import no_rows
+from cohortlens.operators.frames import no_rows, union
 from cohortlens.operators.placement import as_lookup, materialise
 from cohortlens.plans.indicators import INDICATOR_KEY, first_source_wins
 from cohortlens.plans.network import Network
@@ -57,9 +57,21 @@ def apply_code_release(spark: SparkSession, input_dir: str, store_dir: str | Non
 def _amendment(network: Network, store: Store, changed_codes: DataFrame) -> Amendment:
     network.prepare("sources", "coverage")
     key, released = list(INDICATOR_KEY), network.listing(store.read(CODE_LISTS))
-    in_question = as_lookup(network.listing(changed_codes).tagged_facts().select(*key).distinct())
+    in_question = as_lookup(_keys_in_question(network, store, changed_codes))
     facts = without_withheld_facts(released.tagged_facts().join(in_question, key, "left_semi"), store)
     yielded = materialise(first_source_wins(facts, network.sources))
     held = materialise(indicators_with_keys(store, in_question))
     added, withdrawn = yielded.join(held, key, "left_anti"), held.join(yielded, key, "left_anti")
     return Amendment(sharing_patients(released, store), store, added, withdrawn)
+
+
+def _keys_in_question(network: Network, store: Store, changed_codes: DataFrame) -> DataFrame:
+    """The keys of the facts with a dropped code, and those of the facts with a gained one that the store lacks.
+
+    A stored key that a gained code yields stays as it is. Most are such, as a prescription has two codes for one drug.
+    """
+    lists = store.read(CODE_LISTS)
+    gained, dropped = (changed_codes.join(lists, list(CODE_LISTS.key), how) for how in ("left_semi", "left_anti"))
+    gaining, losing = (network.listing(codes).tagged_facts() for codes in (gained, dropped))
+    missing = not_in_store(without_withheld_facts(gaining, store).select(*INDICATOR_KEY), store)
+    return union([missing, losing.select(*INDICATOR_KEY)]).distinct()
