@@ -28,3 +28,13 @@ def pack_counters(conditions: Mapping[str, str], at_most: int) -> PackedCounters
         terms.setdefault(f"counters_{column}", []).append(f"if({condition}, {1 << lane * width}L, 0L)")
         counts[name] = f"shiftright(counters_{column}, {lane * width}) & {(1 << width) - 1}L"
     return PackedCounters({column: " | ".join(lanes) for column, lanes in terms.items()}, counts)
+
+
+def word_of(number: str) -> str:
+    """Which 64-bit word holds an integer, in a set that has one bit for each."""
+    return f"shiftright({number}, 6)"
+
+
+def bit_of(number: str) -> str:
+    """An integer's own bit in its `word_of`."""
+    return f"shiftleft(1L, ({number}) & 63)"

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.functions.counters import bit_of, word_of
 from cohortlens.functions.expressions import literal, stack
 from cohortlens.jobs.practice_weeks import add_reported_weeks, add_weeks_as_of
 from cohortlens.jobs.publication import RATES, RATIOS, STANDARD_POPULATION, replace_rates, replace_ratios
@@ -60,16 +61,16 @@ def summarise_edition(spark: SparkSession, publish_dir: str) -> DataFrame:
     """Control figures per week, scope and measure of what an outside reader finds at the two locations."""
     rates, ratios = (spark.read.parquet(f"{publish_dir}/{table.name}") for table in (RATES, RATIOS))
     as_rates = {"numerator": "relievers", "denominator": "preventers", "rate": "ratio"}
-    return summarise(
-        union([rates, extend(ratios, measure=literal(RATIO_MEASURE), **as_rates)]),
-        ["year_week", "scope", "measure"],
-        row_count="count(*)",
-        practices="count(DISTINCT practice_id)",
-        numerator_total="sum(numerator)",
-        denominator_total="sum(denominator)",
-        value_total="sum(rate)",
-        uci_total="sum(uci)",
-    )
+    rows = union([rates, extend(ratios, measure=literal(RATIO_MEASURE), **as_rates)])
+    key = ["year_week", "scope", "measure"]
+    sums = {
+        "numerator_total": "sum(numerator)",
+        "denominator_total": "sum(denominator)",
+        "value_total": "sum(rate)",
+        "uci_total": "sum(uci)",
+    }
+    parts = [summarise(rows, key, row_count="count(*)", practices="0L", **sums), _practices_by_week(rows)]
+    return summarise(union(parts), key, **{name: f"sum({name})" for name in ("row_count", "practices", *sums)})
 
 
 def publish_dashboard_editions(
@@ -99,3 +100,17 @@ def publish_dashboard_editions(
             publish_edition(network, store, publish_dir, publish_database)
             store.merge(EDITIONS, extend(summarise_edition(spark, publish_dir), edition=literal(edition)))
     return store.read(EDITIONS)
+
+
+def _practices_by_week(rows: DataFrame) -> DataFrame:
+    """Counts of `practices` that add up to the distinct ones of each week, scope and measure.
+
+    A distinct count would shuffle every published row. A practice's weeks are gathered as bits before the shuffle
+    instead, and practices with the same weeks are unrolled together.
+    """
+    placed = extend(rows.where("practice_id IS NOT NULL"), word=word_of("year_week"))
+    series = ["scope", "measure", "word"]
+    present = summarise(placed, [*series, "practice_id"], weeks=f"bit_or({bit_of('year_week')})")
+    alike = summarise(present, [*series, "weeks"], practices="count(*)")
+    unrolled = extend(alike, year_week="explode(sequence(word * 64, word * 64 + 63))")
+    return unrolled.where(f"(weeks & {bit_of('year_week')}) != 0").drop("word", "weeks")

@@ -47,9 +47,17 @@ def unreadable(*paths: Path | str) -> Iterator[None]:
 
 def scanned(rows: DataFrame, metric: str) -> int:
     """Compute the rows, and total one metric over the plan's Parquet scans."""
+    return _plan_total(rows, "Scan parquet", metric)
 
+
+def shuffled(rows: DataFrame) -> int:
+    """Compute the rows, and count the records that the plan's shuffles write."""
+    return _plan_total(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def _plan_total(rows: DataFrame, step: str, metric: str) -> int:
     def total(node) -> int:
-        own = node.metrics().apply(metric).value() if node.nodeName().startswith("Scan parquet") else 0
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
         return own + sum(total(node.children().apply(place)) for place in range(node.children().size()))
 
     with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
