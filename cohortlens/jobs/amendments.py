@@ -127,16 +127,18 @@ class Amendment:
 
     def _indicator_counts(self) -> DataFrame:
         """Changes that cancel are kept, since a stop may come between them."""
-        week, key = week_of("indicator_date"), list(_COUNTED[1:])
+        week, key = week_of("indicator_date"), [*_PRACTICE_WEEK, "item"]
         # A week can lie in two months.
         first, last = (f"collect_set({month_of(day(week))})" for day in (monday, sunday))
         stored = stored_indicators(self._store, set(scalar(self._changed, f"concat({first}, {last})")))
         stored, changed = (
-            extend(rows, year_week=year_week(week), item="category")
+            extend(rows, week=week, item="category")
             for rows in (only(self._changed.select("practice_id"))(stored), self._changed)
         )
-        counts = summarise(changed, key, gain="sum(step)").join(summarise(stored, key, held="count(*)"), key, "left")
-        return counts.selectExpr(*key, "coalesce(held, 0) AS old_value", "coalesce(held, 0) + gain AS new_value")
+        gains = as_lookup(summarise(changed, key, gain="sum(step)"))
+        held = stored.join(gains, key, "left_semi").selectExpr(*key, "true AS held")
+        counts = summarise(union([gains, held]), key, old_value="count(held)", new_value="count(held) + sum(gain)")
+        return extend(counts, year_week=year_week("week")).drop("week")
 
     def _amend_part(self, part: Table, own: str) -> None:
         changed = self._changed.where(own)
