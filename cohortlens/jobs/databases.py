@@ -60,7 +60,11 @@ def _indicators_query(store: Store) -> str:
 
 
 def _dashboard_query(database: str) -> str:
-    """Each practice's figures beside its network's. A filter on week, practice or measure reaches the scans."""
+    """Each practice's figures beside its network's. A filter on week, practice or measure reaches the scans.
+
+    A group has only two rows, so they are dealt out by practice first. Merging them before the shuffle would save no
+    bytes, and each task would hold in memory, or spill, all that it reads.
+    """
     figures = ", ".join(
         f"max({name}) FILTER (WHERE scope = '{scope}') AS {prefix}{name}"
         for scope, prefix in (("Practice", ""), ("Network", "network_"))
@@ -69,11 +73,13 @@ def _dashboard_query(database: str) -> str:
     return f"""
         SELECT year_week, practice_id, measure, practice_key, {figures}
         FROM (
-            SELECT year_week, practice_id, practice_key, scope, measure, {", ".join(_FIGURES)}
-            FROM {database}.rates
-            UNION ALL
-            SELECT year_week, practice_id, practice_key, scope, {literal(RATIO_MEASURE)}, relievers, preventers, ratio,
-                lci, uci
-            FROM {database}.ratios
+            SELECT /*+ REPARTITION(practice_id) */ * FROM (
+                SELECT year_week, practice_id, practice_key, scope, measure, {", ".join(_FIGURES)}
+                FROM {database}.rates
+                UNION ALL
+                SELECT year_week, practice_id, practice_key, scope, {literal(RATIO_MEASURE)}, relievers, preventers,
+                    ratio, lci, uci
+                FROM {database}.ratios
+            )
         )
         GROUP BY year_week, practice_id, measure, practice_key"""

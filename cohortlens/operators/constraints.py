@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from cohortlens.functions.counters import bit_of, word_of
 from cohortlens.functions.expressions import stack
 from cohortlens.operators.frames import summarise
 
@@ -54,7 +55,23 @@ def find_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Raise `ConstraintError`, with examples, unless the key is unique and free of nulls."""
+    if _proven_by_bits(rows, key):
+        return
     offenders = summarise(rows, key, copies="count(*)").where(f"copies > 1 OR {any_null(key)}")
     examples = offenders.orderBy(*key).take(3)
     if examples:
         raise ConstraintError(f"Repeated or null keys for {table_name}: {[row.asDict() for row in examples]}")
+
+
+def _proven_by_bits(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the key has an int column, such as a week, and holds.
+
+    That column's values are gathered as bits, so up to 64 rows are shuffled as one. A repeat or a null sets no new bit.
+    """
+    number = next((name for name, kind in rows.dtypes if name in key and kind == "int"), None)
+    if number is None:
+        return False
+    others = [name for name in key if name != number]
+    placed = rows.selectExpr(*others, f"{word_of(number)} AS key_word", f"{bit_of(number)} AS key_bit")
+    words = summarise(placed, [*others, "key_word"], key_holds="count(*) <=> bit_count(bit_or(key_bit))")
+    return words.where(f"NOT key_holds OR {any_null(others)}").isEmpty()
