@@ -99,14 +99,17 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, empty if never written. Later writes do not change the result."""
         batches = self._live_batches(table)
-        rows = self._scan(table, self._live_folders(table, batches))
         merges = [batch for batch in batches[1:] if batch.action == "merge"]
+        # Nothing outdates the rows from the last merge on. With a scan of their own they are also split over all cores,
+        # so a reader of just those rows is not left with the few tasks that their share of the table would get.
+        current = batches.index(merges[-1]) if merges else 0
+        rows = self._scan(table, self._live_folders(table, batches[current:]))
         if merges:
             unit = table.merge_on or table.key
-            merged = self._scan(table, self._live_folders(table, merges))
+            older, merged = (self._scan(table, self._live_folders(table, some)) for some in (batches[:current], merges))
             newest = as_lookup(summarise(merged, unit, batch="max(batch)"))
             outdated = " AND ".join([*(f"old.{name} = new.{name}" for name in unit), "old.batch < new.batch"])
-            rows = rows.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti")
+            rows = older.alias("old").join(newest.alias("new"), F.expr(outdated), "left_anti").unionByName(rows)
         return conform(rows, table.schema)
 
     def read_periods(self, table: Table, periods: Container[int] | None = None, after: int = 0) -> DataFrame:
